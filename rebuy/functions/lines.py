@@ -3,17 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# All code points with the Unicode White_Space property.
-_SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-WHITE_SPACE = "".join(map(chr, _SPACES))
 # The letter that marks a return invoice, and the code that stands in for a missing one.
 RETURN_MARK = "C"
 MISSING_CODE = "nan"
 
 
 def strip(text: Column) -> Column:
-    """``text`` without leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """``text`` without leading and trailing Unicode white space, no-break spaces included.
+
+    Nearly all codes start and end with a visible ASCII character; those skip the regular expression.
+    """
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", ""))
 
 
 def clean_code(code: Column) -> Column:

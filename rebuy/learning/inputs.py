@@ -4,6 +4,8 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -29,15 +31,15 @@ def fit_scalings(
     panel: DataFrame, trainings: Iterable[TrainingSet], inputs: Sequence[str] = MODEL_INPUTS
 ) -> dict[TrainingSet, Scaling]:
     """The scaling of every training set from one pass: moments are taken per cutoff and then pooled."""
-    values = [F.col(name).cast("double") for name in inputs]
-    moments = [F.array(*map(moment, values)) for moment in (F.avg, F.var_pop, F.min, F.max)]
-    per_cutoff = sorted(panel.groupBy("cutoff_date").agg(F.count("*"), *moments).collect())
+    vectors = VectorAssembler(inputCols=list(inputs), outputCol="inputs").transform(panel)
+    moments = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("inputs"))
+    per_cutoff = dict(vectors.groupBy("cutoff_date").agg(moments).collect())
 
     def pooled(training: TrainingSet) -> Scaling:
-        parts = [row[1:] for row in per_cutoff if row.cutoff_date <= training.last_cutoff]
-        rows, means, variances, lows, highs = map(np.array, zip(*parts))
-        mean = np.average(means, axis=0, weights=rows)
-        deviation = np.sqrt(np.average(variances + (means - mean) ** 2, axis=0, weights=rows))
+        parts = [per_cutoff[day] for day in sorted(per_cutoff) if day <= training.last_cutoff]
+        rows, means, sample_variances, lows, highs = map(np.array, zip(*parts))
+        mean = rows @ means / rows.sum()
+        deviation = np.sqrt(((rows - 1) @ sample_variances + rows @ (means - mean) ** 2) / rows.sum())
         constant = lows.min(axis=0) == highs.max(axis=0)
         return Scaling(np.where(constant, lows[0], mean), np.where(constant, 1.0, deviation))
 

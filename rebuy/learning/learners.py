@@ -19,8 +19,7 @@ from rebuy.learning.models import BOOSTING, FOREST, LOGISTIC
 from rebuy.schemas import PANEL_KEY
 from rebuy.sources.folders import enable_checkpoints
 
-# Tree training makes hundreds of short passes, so small sets get few partitions and large ones bounded ones.
-_SMALL_PARTITION_ROWS = 10_000
+# MLlib caches a few kilobytes per row for a forest, which this keeps within an executor core's memory.
 _MAX_PARTITION_ROWS = 250_000
 
 
@@ -56,6 +55,9 @@ class _Trees(Learner):
 
     seed: int = 42
 
+    # A training set of up to this many rows is not worth a second task per pass.
+    _single_task_rows: ClassVar[int]
+
     @abstractmethod
     def _classifier(self) -> Estimator:
         """The configured MLlib estimator."""
@@ -72,7 +74,7 @@ class _Trees(Learner):
         MLlib samples by position, so this makes a seed give the same trees on any cluster and after
         the loss of an executor.
         """
-        partitions = max(math.sqrt(training.rows / _SMALL_PARTITION_ROWS), training.rows / _MAX_PARTITION_ROWS)
+        partitions = max(math.sqrt(training.rows / self._single_task_rows), training.rows / _MAX_PARTITION_ROWS)
         weight = F.when(F.col("target") == 1, training.class_weight(1)).otherwise(training.class_weight(0))
         return (
             panel.where(training.holds_row())
@@ -91,6 +93,7 @@ class Forest(_Trees):
     max_depth: int = 8
     min_leaf_rows: int = 10
     inputs_per_split: int = 3
+    _single_task_rows: ClassVar[int] = 1_000
 
     def _classifier(self) -> Estimator:
         return RandomForestClassifier(
@@ -100,6 +103,7 @@ class Forest(_Trees):
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=str(self.inputs_per_split),
+            cacheNodeIds=True,
             seed=self.seed,
         )
 
@@ -114,6 +118,7 @@ class Boosting(_Trees):
     max_depth: int = 3
     row_share: float = 0.85
     input_share: float = 0.85
+    _single_task_rows: ClassVar[int] = 10_000
 
     def _classifier(self) -> Estimator:
         return GBTClassifier(

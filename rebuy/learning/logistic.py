@@ -9,6 +9,7 @@ each fit's loss, gradient and Hessian over their rows, and Spark adds up these s
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from rebuy.sources.tables import literal_table
 MAX_PASSES = 100
 # Newton's method doubles the correct digits with each step, so one step this small ends at about 1e-10.
 STEP_TOLERANCE = 1e-5
+# The share of the loss that a further step may still promise to remove.
+LOSS_TOLERANCE = 1e-10
 # A loss may rise by this share through rounding alone.
 _LOSS_NOISE = 1e-12
 
@@ -43,6 +46,7 @@ class _Fit:
     step: np.ndarray | None = None
     hessian: np.ndarray | None = None
     converged: bool = False
+    loss_only: bool = False
 
     @classmethod
     def start(cls, training: TrainingSet, inputs: Sequence[str]) -> "_Fit":
@@ -52,8 +56,9 @@ class _Fit:
         """A fit that holds one more term at 0, started where this fit's curvature expects its optimum."""
         free = self.free & (np.arange(len(self.free)) != position)
         terms = np.where(free, self.terms, 0.0)
-        terms[free] += np.linalg.solve(self.hessian[np.ix_(free, free)], self.hessian[free, position]) * self.terms[position]
-        return _Fit(self.training, free, terms)
+        stand_ins = np.linalg.solve(self.hessian[np.ix_(free, free)], self.hessian[free, position])
+        terms[free] += stand_ins * self.terms[position]
+        return _Fit(self.training, free, terms, loss_only=True)
 
     def advance(self, sums: np.ndarray) -> None:
         """Take a Newton step from the sums at the current terms, or go half-way back if the loss rose."""
@@ -71,25 +76,33 @@ class _Fit:
         self.step = np.zeros(size)
         self.step[self.free] = -np.linalg.solve(self.hessian[np.ix_(self.free, self.free)], gradient[self.free])
         self.loss, self.terms = loss, self.terms + self.step
-        self.converged = np.abs(self.step).max() < STEP_TOLERANCE
+        loss_settled = -gradient @ self.step < LOSS_TOLERANCE * loss
+        self.converged = loss_settled and (self.loss_only or np.abs(self.step).max() < STEP_TOLERANCE)
 
 
-def _partition_sums(batches: Iterator[pa.RecordBatch], fits: list[tuple]) -> Iterator[pa.RecordBatch]:
-    """Weighted loss, gradient and Hessian of every fit over one partition, as one flat vector."""
+def _batch_sums(design: np.ndarray, bought: np.ndarray, weight: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Weighted loss, gradient and Hessian at ``terms``, as one flat vector. ``design`` has a column per row."""
+    margin = terms @ design
+    softplus = np.logaddexp(0, margin)
+    probability = np.exp(margin - softplus)
+    curved = design * np.sqrt(weight * probability * (1 - probability))
+    loss, gradient = weight @ (softplus - bought * margin), design @ (weight * (probability - bought))
+    return np.concatenate([[loss], gradient, (curved @ curved.T).ravel()])
+
+
+def _partition_sums(batches: Iterator[pa.RecordBatch], problems: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """The sums of all fits over one partition, one fit after the other."""
     totals = 0.0
     for batch in batches:
         cutoff_date, target, *inputs = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        values = np.array(inputs, dtype=float)
+        values = np.array([*inputs, np.ones(len(batch))], dtype=float)
         sums = []
-        for last_cutoff, class_weights, means, deviations, terms in fits:
+        for last_cutoff, class_weights, means, deviations, terms_per_fit in problems:
             rows = cutoff_date <= np.datetime64(last_cutoff)
-            design = np.vstack([(values[:, rows] - means[:, None]) / deviations[:, None], np.ones(rows.sum())])
-            bought, margin = target[rows], terms @ design
-            weight, softplus = np.take(class_weights, bought), np.logaddexp(0, margin)
-            probability, curvature = np.exp(margin - softplus), np.exp(margin - 2 * softplus)
-            sums.append([weight @ (softplus - bought * margin)])
-            sums.append(design @ (weight * (probability - bought)))
-            sums.append(((design * (weight * curvature)) @ design.T).ravel())
+            design, bought = values.compress(rows, axis=1), target[rows]
+            design[:-1] -= means[:, None]
+            design[:-1] /= deviations[:, None]
+            sums += [_batch_sums(design, bought, np.take(class_weights, bought), terms) for terms in terms_per_fit]
         totals = totals + np.concatenate(sums)
     if np.ndim(totals):
         yield pa.record_batch({"position": np.arange(len(totals)), "value": totals})
@@ -98,22 +111,23 @@ def _partition_sums(batches: Iterator[pa.RecordBatch], fits: list[tuple]) -> Ite
 def _minimize(
     panel: DataFrame, inputs: Sequence[str], scalings: dict[TrainingSet, Scaling], fits: Sequence[_Fit]
 ) -> None:
+    """Advance all fits to convergence, with one pass over the panel per step."""
     rows = panel.select("cutoff_date", "target", *inputs)
     for _ in range(MAX_PASSES):
         pending = [fit for fit in fits if not fit.converged]
         if not pending:
             return
-        described = [
+        problems = [
             (
-                fit.training.last_cutoff,
-                [fit.training.class_weight(0), fit.training.class_weight(1)],
-                scalings[fit.training].means,
-                scalings[fit.training].deviations,
-                fit.terms,
+                training.last_cutoff,
+                [training.class_weight(0), training.class_weight(1)],
+                scalings[training].means,
+                scalings[training].deviations,
+                [fit.terms for fit in same_rows],
             )
-            for fit in pending
+            for training, same_rows in groupby(pending, key=lambda fit: fit.training)
         ]
-        partials = rows.mapInArrow(partial(_partition_sums, fits=described), "position bigint, value double")
+        partials = rows.mapInArrow(partial(_partition_sums, problems=problems), "position bigint, value double")
         sums = partials.groupBy("position").agg(F.sum("value").alias("value")).toArrow().sort_by("position")
         for fit, own_sums in zip(pending, sums["value"].to_numpy().reshape(len(pending), -1)):
             fit.advance(own_sums)

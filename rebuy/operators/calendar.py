@@ -13,7 +13,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from rebuy.functions import clock
 from rebuy.functions.clock import HORIZON_DAYS, OBSERVATION_DAYS, SLOTS_PER_DAY
@@ -189,8 +189,15 @@ def _join_literal(rows: DataFrame, entries: list[tuple], schema: StructType) ->
     return rows.join(F.broadcast(table) if len(entries) <= BROADCAST_ROWS else table, schema.names[0])
 
 
-def _join_on_slot(lines: DataFrame, entries: list[tuple], **added) -> DataFrame:
-    slotted = lines.withColumn("slot", _line_slot())
+def _join_on_slot(lines: DataFrame, entries: list[tuple], **added: DataType) -> DataFrame:
+    """Join lines with entries that start with a slot. Plain date bounds let the scan skip all other days."""
+    slots = [entry[0] for entry in entries] or [0]
+    start, last_midnight = (clock.midnight(F.lit(clock.slot_day(slot))) for slot in (min(slots), max(slots)))
+    booked_at = F.col("invoice_date")
+    # A slot that cannot be null spares the join a filter that would compute it a second time.
+    slotted = lines.where((booked_at >= start) & (booked_at < last_midnight + clock.days(1))).withColumn(
+        "slot", F.coalesce(_line_slot(), F.lit(0))
+    )
     return _join_literal(slotted, entries, schema_of(slot=INT, **added)).drop("slot")
 
 

@@ -41,7 +41,7 @@ def roc_auc(rows: DataFrame, by: Sequence[str], score: str = "purchase_probabili
     return (
         with_running_totals(levels, by, [F.desc(score)], {"negatives": F.col("negatives")})
         .groupBy(*by)
-        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"), auc_of_levels().alias("auc"))
+        .agg(*_sums("positives", "negatives"), auc_of_levels().alias("auc"))
     )
 
 
@@ -50,7 +50,8 @@ def _best_first(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     order = ["purchase_probability", "customer_id", "target"]
     distinct = scores.groupBy(*by, *order).agg(F.count("*").alias("rows"))
     negatives = F.col("rows") * (1 - F.col("target"))
-    ranked = with_running_totals(distinct, by, list(map(F.desc, order)), {"rows": F.col("rows"), "negatives": negatives})
+    sums = {"rows": F.col("rows"), "negatives": negatives}
+    ranked = with_running_totals(distinct, by, list(map(F.desc, order)), sums)
     return ranked.withColumns({"negatives": negatives, "positives": F.col("rows") - negatives})
 
 

@@ -5,6 +5,8 @@ wholesale account over all tasks, and the last one sees at most one row per day
 much the customer buys. Catalyst drops the aggregates and joins behind columns that are not selected.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,25 +24,44 @@ SUM_DECIMALS = 8
 
 _MONEY = ["gross_monetary", "return_amount", *(f"spend_last_{span}d" for span in TRAILING_DAYS)]
 
-
-def _invoice_measures() -> dict[str, Column]:
-    """Aggregates of one invoice's observed lines that add up to the customer's figures."""
-    purchase = is_purchase()
-    measures = {
-        "line_count": F.count("*"),
-        "frequency": F.max(purchase.cast("int")),
-        "return_invoices": F.max("is_return"),
-        "net_monetary": F.sum("total_spend"),
-        "gross_monetary": F.sum("gross_spend"),
-        "return_amount": F.sum("return_amount"),
-        "gross_quantity": F.sum("gross_quantity"),
-        "return_quantity": F.sum("return_quantity"),
-    }
-    for span in TRAILING_DAYS:
-        recent = purchase & (F.col("age_days") <= span)
-        measures[f"freq_last_{span}d"] = F.max(recent.cast("int"))
-        measures[f"spend_last_{span}d"] = F.sum(F.when(recent, F.col("total_spend")))
-    return measures
+# Aggregates of one invoice's observed lines that add up to the customer's figures.
+_INVOICE_MEASURES = {
+    "invoice_count": "1",
+    "line_count": "count(*)",
+    "frequency": "max(int(purchase))",
+    "return_invoices": "max(is_return)",
+    "net_monetary": "sum(total_spend)",
+    "gross_monetary": "sum(gross_spend)",
+    "return_amount": "sum(return_amount)",
+    "gross_quantity": "sum(gross_quantity)",
+    "return_quantity": "sum(return_quantity)",
+    **{f"freq_last_{span}d": f"max(int(purchase AND age_days <= {span}))" for span in TRAILING_DAYS},
+    **{f"spend_last_{span}d": f"sum(if(purchase AND age_days <= {span}, total_spend, 0))" for span in TRAILING_DAYS},
+}
+_ROLL_UP = {
+    "first_purchase_at": "min(first_purchase_at)",
+    "last_purchase_at": "max(last_purchase_at)",
+    **{name: f"coalesce(sum({name}), 0)" for name in _INVOICE_MEASURES},
+}
+_RATIOS = {
+    "avg_basket_size": "line_count / invoice_count",
+    "mean_quantity_per_invoice": "gross_quantity / invoice_count",
+    "mean_spend_per_invoice": "gross_monetary / invoice_count",
+    "diversity_score": f"unique_products / (gross_quantity + double({DIVERSITY_SMOOTHING}))",
+    "customer_age_ratio": "recency / (lifetime_days + 1)",
+    "return_ratio": "try_divide(return_amount, gross_monetary)",
+}
+# Mean and sample deviation of the gaps between invoices, from exact integer sums.
+_RHYTHM = {
+    "purchase_interval_mean": "if(gap_count > 0, gap_sum / gap_count, observation_days)",
+    "purchase_interval_std": (
+        "if(gap_count > 1, sqrt((gap_count * gap_squares - gap_sum * gap_sum) / (gap_count * (gap_count - 1D))), 0)"
+    ),
+}
+
+
+def _named(formulas: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{formula} AS {name}") for name, formula in formulas.items()]
 
 
 def _gap_to_previous_day() -> Column:
@@ -54,23 +75,17 @@ def _gap_to_previous_day() -> Column:
 
 def _window_totals(lines: DataFrame, calendar: Calendar, cadence: bool) -> DataFrame:
     """Sums, counts and first and last purchase time per customer and cutoff; gap sums on request."""
-    measures = _invoice_measures()
-    purchased_at = F.when(is_purchase(), F.col("invoice_date"))
+    purchased_at = F.when(F.col("purchase"), F.col("invoice_date"))
     invoices = (
-        calendar.observed(lines)
+        calendar.observed(lines.withColumn("purchase", is_purchase()))
         .groupBy(*WINDOW_KEY, "invoice_no")
         .agg(
-            F.lit(1).alias("invoice_count"),
             F.min(purchased_at).alias("first_purchase_at"),
             F.max(purchased_at).alias("last_purchase_at"),
-            *(value.alias(name) for name, value in measures.items()),
+            *_named(_INVOICE_MEASURES),
         )
     )
-    rolled_up = [
-        F.min("first_purchase_at").alias("first_purchase_at"),
-        F.max("last_purchase_at").alias("last_purchase_at"),
-        *(total(name).alias(name) for name in ("invoice_count", *measures)),
-    ]
+    rolled_up = _named(_ROLL_UP)
     if not cadence:
         return invoices.groupBy(*WINDOW_KEY).agg(*rolled_up)
     gap = F.col("gap")
@@ -80,6 +95,7 @@ def _window_totals(lines: DataFrame, calendar: Calendar, cadence: bool) -> DataF
         .withColumn("gap", _gap_to_previous_day())
         .groupBy(*WINDOW_KEY)
         .agg(total(gap).alias("gap_sum"), total(gap * gap).alias("gap_squares"), *rolled_up)
+        .withColumn("gap_count", F.greatest(F.col("frequency") - 1, F.lit(0)))
     )
 
 
@@ -88,22 +104,6 @@ def _product_counts(lines: DataFrame, calendar: Calendar) -> DataFrame:
     return products.groupBy(*WINDOW_KEY).agg(F.count("*").alias("unique_products"))
 
 
-def _with_cadence(windows: DataFrame) -> DataFrame:
-    """Mean and sample deviation of the gaps, from exact integer sums."""
-    count, gap_sum = F.col("gap_count"), F.col("gap_sum")
-    variance = (count * F.col("gap_squares") - gap_sum * gap_sum) / (count * (count - 1.0))
-    rhythm = {
-        "purchase_interval_mean": F.coalesce(F.try_divide(gap_sum, count), F.col("observation_days")),
-        "purchase_interval_std": F.when(count > 1, F.sqrt(variance)).otherwise(0.0),
-    }
-    return (
-        windows.withColumn("gap_count", F.greatest(F.col("frequency") - 1, F.lit(0)))
-        .withColumns(rhythm)
-        .withColumn("recency_vs_cadence", F.col("recency") / (F.col("purchase_interval_mean") + 1))
-        .drop("gap_sum", "gap_squares")
-    )
-
-
 def customer_features(
     lines: DataFrame, calendar: Calendar, *, cadence: bool = True, money_decimals: int = SUM_DECIMALS
 ) -> DataFrame:
@@ -129,17 +129,11 @@ def customer_features(
         "net_monetary": net_amount(F.col("net_monetary")),
         **{name: F.round(name, money_decimals) for name in _MONEY},
     }
-    invoice_count = F.col("invoice_count")
-    ratios = {
-        "avg_basket_size": F.col("line_count") / invoice_count,
-        "mean_quantity_per_invoice": F.col("gross_quantity") / invoice_count,
-        "mean_spend_per_invoice": F.col("gross_monetary") / invoice_count,
-        "diversity_score": F.col("unique_products") / (F.col("gross_quantity") + DIVERSITY_SMOOTHING),
-        "customer_age_ratio": F.col("recency") / (F.col("lifetime_days") + 1),
-        "return_ratio": F.try_divide("return_amount", "gross_monetary"),
-    }
-    windows = windows.withColumns(settled).withColumns(ratios)
-    return _with_cadence(windows) if cadence else windows
+    windows = windows.withColumns(settled).select("*", *_named(_RATIOS))
+    if not cadence:
+        return windows
+    overdue = F.col("recency") / (F.col("purchase_interval_mean") + 1)
+    return windows.select("*", *_named(_RHYTHM)).withColumn("recency_vs_cadence", overdue)
 
 
 def purchase_gaps(lines: DataFrame, calendar: Calendar) -> DataFrame:

@@ -86,13 +86,14 @@ def feature_drift(panel: DataFrame, features: Sequence[str]) -> DataFrame:
     smoothed_rows = F.count("*") + DRIFT_SMOOTHING * bins
     shares = [(F.count_if(F.col("bin") == no) + DRIFT_SMOOTHING) / smoothed_rows for no in range(DRIFT_BINS)]
     terms = F.zip_with("shares", "first_shares", lambda now, then: (now - then) * F.log(now / then))
+    index = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
     return (
         binned.select("cutoff_date", "feature", (F.size("edges") + 1).alias("bins"), edges_below.alias("bin"))
         .groupBy("cutoff_date", "feature", "bins")
         .agg(F.slice(F.array(*shares), 1, bins).alias("shares"))
         .withColumn("first_shares", F.first("shares").over(Window.partitionBy("feature").orderBy("cutoff_date")))
         .where(~is_first)
-        .select("cutoff_date", "feature", "bins", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("stability_index"))
+        .select("cutoff_date", "feature", "bins", index.alias("stability_index"))
     )
 
 

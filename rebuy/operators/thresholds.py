@@ -72,7 +72,8 @@ def tune_thresholds(training_scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def tune_on_earlier_cutoffs(scores: DataFrame) -> DataFrame:
     """Tune each model's threshold for every cutoff but its first, on its ``train_cutoffs`` earlier ones."""
-    earlier = Window.partitionBy("model", "grid_index").orderBy("cutoff_date").rowsBetween(Window.unboundedPreceding, -1)
+    in_time_order = Window.partitionBy("model", "grid_index").orderBy("cutoff_date")
+    earlier = in_time_order.rowsBetween(Window.unboundedPreceding, -1)
     training_curves = (
         confusion_curve(threshold_histogram(scores, FOLD_KEY), FOLD_KEY)
         .withColumns({name: F.sum(name).over(earlier) for name in metrics.CONFUSION})

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rebuy.learning.folds import PanelSizes
 from rebuy.learning.learners import Logistic
 from rebuy.queries import inputs
-from rebuy.sources.folders import scratch_folder
+from rebuy.sources.folders import materialize, scratch_folder
 from rebuy.sources.tables import read_table
 from rebuy.streaming.alerts import LapseAlerts
 from rebuy.streaming.customers import CustomerState, MonthEndRfm
@@ -56,7 +56,7 @@ def stream_invoice_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel and a logistic model, then answer a stream of scoring requests from them."""
     workspace = inputs.new_workspace(spark, data_dir)
-    panel = inputs.computed_panel(spark, data_dir)
+    panel = materialize(workspace.panel.write(inputs.panel(spark, data_dir)))
     training = PanelSizes(panel).whole()
     if training.has_both_classes:
         workspace.final_model.write(*Logistic().fit(panel, [training]))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rebuy.functions import parsing
 from rebuy.schemas import CSV_RECORDS, RAW_LINES
+from rebuy.sources.tables import spread
 from rebuy.sources.workbooks import HEADERS
 
 BAD_STATUSES = ("bad_shape", "bad_value")
@@ -50,7 +51,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
     accepted = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in RAW_LINES.names]
     return (
-        records.withColumn("fields", F.when(raw_text.rlike(_RECORD), split))
+        spread(records, "record_id")
+        .withColumn("fields", F.when(raw_text.rlike(_RECORD), split))
         .withColumns(texts)
         .withColumns(values)
         .withColumn("status", status)

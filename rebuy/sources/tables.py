@@ -26,7 +26,7 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few splits, ahead of expensive per-row parsing."""
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal a scan's rows evenly to all cores, ahead of parsing that costs far more than this shuffle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(max(cores, rows.rdd.getNumPartitions()), *key)

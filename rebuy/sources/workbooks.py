@@ -53,7 +53,8 @@ def unpack_uploads(uploads: DataFrame, folder: str) -> str:
 
 def open_workbooks(workbooks: DataFrame) -> DataFrame:
     """One row of untyped ``cells`` per sheet row, and one row with a ``reason`` per rejected workbook."""
-    return spread(workbooks.select("workbook_id", "file_name", "content")).mapInArrow(_unzip_cells, _SHEET_ROWS)
+    files = spread(workbooks.select("workbook_id", "file_name", "content"), "workbook_id", "file_name")
+    return files.mapInArrow(_unzip_cells, _SHEET_ROWS)
 
 
 def rejected_workbooks(opened: DataFrame) -> DataFrame:

@@ -44,14 +44,21 @@ def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
 
 
-def _with_new_invoices(lines: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The lines, plus one row marked ``new_invoice`` when a key sees a purchase invoice for the first time.
+def _purchase_invoices(lines: DataFrame, *columns: str) -> DataFrame:
+    """Customer, invoice and ``columns`` of the purchases, without the copies that one task holds.
 
-    The seen invoices are state of their own, spread by invoice, so no customer's record grows. Streaming
-    deduplication has no map-side step, so copies are first dropped inside each task.
+    Streaming deduplication has no such map-side step of its own.
     """
-    invoices = lines.where(is_purchase()).select(*key, "invoice_no")
-    first_seen = invoices.mapInArrow(_without_local_copies, invoices.schema).dropDuplicates()
+    invoices = lines.where(is_purchase()).select("customer_id", "invoice_no", *columns)
+    return invoices.mapInArrow(_without_local_copies, invoices.schema)
+
+
+def _with_new_invoices(lines: DataFrame, invoices: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The lines, plus one row marked ``new_invoice`` when a key sees one of ``invoices`` for the first time.
+
+    The seen invoices are state of their own, spread by invoice, so no customer's record grows.
+    """
+    first_seen = invoices.select(*key, "invoice_no").dropDuplicates()
     return lines.unionByName(first_seen.withColumn("new_invoice", F.lit(1)), allowMissingColumns=True)
 
 
@@ -79,8 +86,9 @@ class CustomerState(_RunningAggregate):
         self.table = KeyedTable(spark, f"{folder}/customers", CUSTOMER_STATE, ["customer_id"])
 
     def writer(self, raw_lines: DataFrame) -> DataStreamWriter:
+        lines = _dated_lines(raw_lines)
         return self._upserting(
-            _with_new_invoices(_dated_lines(raw_lines), ["customer_id"])
+            _with_new_invoices(lines, _purchase_invoices(lines), ["customer_id"])
             .groupBy("customer_id")
             .agg(
                 F.count("invoice_date").alias("line_count"),
@@ -103,17 +111,12 @@ class MonthEndRfm(_RunningAggregate):
 
     def writer(self, raw_lines: DataFrame) -> DataStreamWriter:
         booked_at = F.col("invoice_date")
-        months_ahead = F.sequence(F.lit(0), F.lit(self.observation_days // _SHORTEST_MONTH_DAYS))
-        observed = (
-            _dated_lines(raw_lines)
-            .withColumns({"booking_day": booked_at.cast("date"), "first_day": clock.next_cutoff_day(booked_at)})
-            .withColumn("months_ahead", F.explode(months_ahead))
-            .withColumn("cutoff_date", F.last_day(F.add_months("first_day", F.col("months_ahead"))))
-            .where(F.datediff("cutoff_date", "booking_day") <= self.observation_days)
-        )
+        days = {"booking_day": booked_at.cast("date"), "first_day": clock.next_cutoff_day(booked_at)}
+        lines = _dated_lines(raw_lines).withColumns(days)
+        invoices = _purchase_invoices(lines, *days)
         cutoff = clock.midnight(F.col("cutoff_date"))
         return self._upserting(
-            _with_new_invoices(observed, PANEL_KEY.names)
+            _with_new_invoices(self._per_month_end(lines), self._per_month_end(invoices), PANEL_KEY.names)
             .groupBy(*PANEL_KEY.names)
             .agg(
                 recency(F.max("purchased_at"), cutoff, self.observation_days).alias("recency"),
@@ -122,3 +125,12 @@ class MonthEndRfm(_RunningAggregate):
             )
             .withColumn("segment", segment())
         )
+
+    def _per_month_end(self, rows: DataFrame) -> DataFrame:
+        """Each row once per month-end whose window holds it."""
+        months_ahead = F.sequence(F.lit(0), F.lit(self.observation_days // _SHORTEST_MONTH_DAYS))
+        return (
+            rows.withColumn("months_ahead", F.explode(months_ahead))
+            .withColumn("cutoff_date", F.last_day(F.add_months("first_day", F.col("months_ahead"))))
+            .where(F.datediff("cutoff_date", "booking_day") <= self.observation_days)
+        )

@@ -19,7 +19,8 @@ COMPACT_EVERY = 32
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, max_files: int = 1000) -> DataFrame:
     """A stream of the Parquet files that arrive under a folder, at most ``max_files`` per micro-batch."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=max_files).parquet(folder)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
+    return reader.parquet(folder)
 
 
 class StreamingJob(ABC):
@@ -51,18 +52,19 @@ class StreamingJob(ABC):
             query.stop()
 
 
-def replay(job: StreamingJob, *tables: DataFrame, deliveries: int = 3, seed: int = 42) -> DataFrame:
+def replay(job: StreamingJob, *tables: DataFrame, deliveries: int = 3, run_length: int = 64) -> DataFrame:
     """Feed whole stored tables through a new job and return its result, as a backfill or a rehearsal.
 
-    The rows are dealt at random into deliveries, so they come in no time order. The job stops after the
-    first delivery and is restarted from its checkpoint for the others.
+    Runs of ``run_length`` rows are dealt to the deliveries in turn, so most rows come late. The job stops
+    after the first delivery and is restarted from its checkpoint for the others.
     """
     spark = job.spark
     staging = folders.scratch_folder(spark, "replay")
     waiting = [f"{staging}/waiting-{table_no}" for table_no in range(len(tables))]
     inboxes = [folders.make_folder(spark, f"{staging}/inbox-{table_no}") for table_no in range(len(tables))]
+    delivery = F.floor(F.monotonically_increasing_id() / run_length) % deliveries
     for table, folder in zip(tables, waiting):
-        table.withColumn("delivery", F.floor(F.rand(seed) * deliveries)).write.partitionBy("delivery").parquet(folder)
+        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
 
     for arriving in (range(1), range(1, deliveries)):
         streams = []

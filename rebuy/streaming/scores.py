@@ -78,7 +78,8 @@ class ScoreConversions(StreamingJob):
             "first_purchase_at": F.min("purchased_at").over(horizon),
             "horizon_spend": F.sum("spend").over(horizon),
         }
-        self.conversions.replace(days.withColumns(outcomes).where(F.col("scored") & F.col("first_purchase_at").isNotNull()))
+        converted = F.col("scored") & F.col("first_purchase_at").isNotNull()
+        self.conversions.replace(days.withColumns(outcomes).where(converted))
         self.conversions.compact(COMPACT_EVERY)
         self.days.compact(_per_day, COMPACT_EVERY)
 
