@@ -34,9 +34,12 @@ def rfm_clusters(features: DataFrame, clusters: int = 4, restarts: int = 3, seed
     ]
     points = customers.withColumn("point", F.array(*scaled)).withColumn("features", array_to_vector(F.col("point")))
 
-    starts = [partial(_fit_centres, points, clusters, seed + restart) for restart in range(restarts)]
-    best = min(run_concurrently(spark, starts), key=lambda model: model.summary.trainingCost)
-    assigned = best.transform(points)
+    if any(varies for _, _, varies in moments):
+        starts = [partial(_fit_centres, points, clusters, seed + restart) for restart in range(restarts)]
+        best = min(run_concurrently(spark, starts), key=lambda model: model.summary.trainingCost)
+        assigned = best.transform(points)
+    else:
+        assigned = points.withColumn("prediction", F.lit(0))
 
     point, centre = F.col("point"), F.col("centre")
     centres = (

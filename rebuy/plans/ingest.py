@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rebuy.operators.changes import distinct_changes, standing_lines
 from rebuy.operators.cleaning import clean_lines
 from rebuy.operators.joins import lookup_join
-from rebuy.plans.workspace import Workspace
+from rebuy.plans.workspace import MissingSource, Workspace
 from rebuy.sources import csv_records, workbooks
 from rebuy.sources.folders import materialize
 
@@ -31,7 +31,7 @@ def load_or_clean(workspace: Workspace, force: bool = False) -> DataFrame:
     """The stored cleaned lines, built from the workspace's source if there are none or ``force`` is set."""
     if force or not workspace.cleaned_lines.exists():
         if workspace.source is None:
-            raise ValueError(f"{workspace.folder} needs a source of raw lines to build its cleaned table.")
+            raise MissingSource(f"{workspace.folder} needs a source of raw lines to build its cleaned table.")
         return workspace.cleaned_lines.write(clean_lines(workspace.source(workspace)))
     return workspace.cleaned_lines.read()
 

@@ -11,6 +11,10 @@ from rebuy.learning.learners import CANDIDATES, Learner
 from rebuy.sources.stored import CsvTable, Journal, KeyedTable, ParquetTable, StoredModel
 
 
+class MissingSource(ValueError):
+    """The cleaned table has to be built, but the workspace was given no raw lines."""
+
+
 class NotEnoughHistory(ValueError):
     """The lines give no usable cutoff, or the panel no usable fold."""
 

@@ -7,7 +7,7 @@ instead, so their shape and values are checked with built-in regular expressions
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuy.functions import parsing
@@ -28,6 +28,12 @@ _PARSERS = {
 }
 
 
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the CSV files under a folder, shaped like the table of till records."""
+    lines = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return lines.select(F.monotonically_increasing_id(), "_metadata.file_path", "value").toDF(*CSV_RECORDS.names)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

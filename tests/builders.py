@@ -134,7 +134,8 @@ def workbook(rows: list[list], shared_items: str = "") -> bytes:
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(*targets):
-        items = [f'<Relationship Id="r{no}" Type="{kinds}/{kind}" Target="{to}"/>' for no, (kind, to) in enumerate(targets)]
+        link = '<Relationship Id="r{}" Type="{}/{}" Target="{}"/>'
+        items = [link.format(no, kinds, kind, target) for no, (kind, target) in enumerate(targets)]
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     def sheet_row(row_no, values):

@@ -25,7 +25,8 @@ def _in_order(frame: pd.DataFrame) -> pd.DataFrame:
     return frame.loc[order].reset_index(drop=True)
 
 
-def _as_pandas(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
+def to_pandas(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
+    """Any of the three kinds of table as a pandas frame."""
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     return rows.to_pandas() if isinstance(rows, pa.Table) else rows
@@ -33,7 +34,7 @@ def _as_pandas(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """The same columns and the same rows, with numbers equal within the tolerance."""
-    actual, expected = _as_pandas(actual), _as_pandas(expected)
+    actual, expected = to_pandas(actual), to_pandas(expected)
     assert list(actual.columns) == list(expected.columns)
     assert len(actual) == len(expected)
     pd.testing.assert_frame_equal(
