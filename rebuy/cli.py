@@ -35,7 +35,8 @@ _STREAMS = {
 }
 
 
-def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of ``rebuy.queries`` by name."""
     return {
         name: query
         for module in (ingest, features, profiles, scores, models, streams)
@@ -96,7 +97,7 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    result = _queries()[options.name](spark, options.data)
+    result = ready_made_queries()[options.name](spark, options.data)
     if not options.output:
         return result
     result.write.parquet(options.output)
@@ -139,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="run one ready-made query")
     query.set_defaults(action=_run_query)
-    query.add_argument("name", choices=_queries(), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data", help="folder of the input tables")
     query.add_argument("--output", help="new folder for the whole result as Parquet")
     return parser

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rebuy.learning.folds import TrainingSet
 from rebuy.learning.inputs import MODEL_INPUTS
 from rebuy.learning.logistic import fit_logistic
-from rebuy.learning.models import BOOSTING, FOREST, LOGISTIC
+from rebuy.learning.models import BOOSTING, FOREST, LOGISTIC, alike_together
 from rebuy.schemas import PANEL_KEY
 from rebuy.sources.folders import enable_checkpoints
 
@@ -79,7 +79,7 @@ class _Trees(Learner):
         return (
             panel.where(training.holds_row())
             .repartition(math.ceil(partitions), *PANEL_KEY.names)
-            .sortWithinPartitions(*PANEL_KEY.names)
+            .sortWithinPartitions(*alike_together(self.inputs), *PANEL_KEY.names)
             .select(*self.inputs, "target", weight.alias("class_weight"))
         )
 
@@ -118,7 +118,7 @@ class Boosting(_Trees):
     max_depth: int = 3
     row_share: float = 0.85
     input_share: float = 0.85
-    _single_task_rows: ClassVar[int] = 10_000
+    _single_task_rows: ClassVar[int] = 20_000
 
     def _classifier(self) -> Estimator:
         return GBTClassifier(

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuy.learning.inputs import Scaling
@@ -53,12 +53,17 @@ def model_name(model: PipelineModel) -> str:
     return _NAMES[type(model.stages[-1])]
 
 
+def alike_together(inputs: Sequence[str]) -> list[Column]:
+    """A row order in which neighbours take the same paths through the trees, which suits the CPU caches."""
+    return [F.floor(F.log1p(F.abs(name))) for name in inputs if name != "cutoff_month"]
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``purchase_probability`` to rows that hold the model's inputs."""
-    scored = model.transform(rows)
-    if model_name(model) != LOGISTIC:
-        scored = scored.withColumn("purchase_probability", vector_to_array(F.col("probability"))[1])
-    return scored.select(*rows.columns, "purchase_probability")
+    if model_name(model) == LOGISTIC:
+        return model.transform(rows)
+    scored = model.transform(rows.sortWithinPartitions(*alike_together(model.stages[0].getInputCols())))
+    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("purchase_probability"))
 
 
 def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -70,11 +70,11 @@ def daily_window_counts(lines: DataFrame, observation_days: int = OBSERVATION_DA
 def feature_quantiles(
     panel: DataFrame, features: Sequence[str], percentiles: Sequence[int] = (1, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Approximate percentiles of each feature at each cutoff, off by at most 0.1 percent of its rows."""
+    """Approximate percentiles of each feature at each cutoff, off by at most 0.05 percent of its rows."""
     shares = F.lit([percentile / 100 for percentile in percentiles])
     sketched = panel.groupBy("cutoff_date").agg(
         F.count("*").alias("customers"),
-        *(F.percentile_approx(F.col(name).cast("double"), shares, 1000).alias(name) for name in features),
+        *(F.percentile_approx(F.col(name).cast("double"), shares, 2000).alias(name) for name in features),
     )
     return (
         sketched.unpivot(["cutoff_date", "customers"], list(features), "feature", "estimates")

@@ -56,7 +56,7 @@ def new_workspace(spark: SparkSession, data_dir: str, settings: Settings = Setti
 def shop_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """The workspace in which the experiment's stages hand their outputs on to each other.
 
-    It lasts as long as the Spark application and is tied to the input files as they are now.
+    It lasts as long as the Spark session and is tied to the input files as they are now.
     """
     return Workspace(spark, _stage_folder(spark, data_dir, "invoice_lines"), partial(_shop_lines, data_dir))
 

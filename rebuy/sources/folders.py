@@ -6,8 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_scratch_roots: dict[tuple[str, str | None], str] = {}
-_scratch_lock = threading.Lock()
+_run_folders: dict[str, str] = {}
+_run_folders_lock = threading.Lock()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -65,21 +65,24 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """This application's own folder under ``spark.checkpoint.dir``. It goes when the application ends."""
+    """This session's own folder under ``spark.checkpoint.dir``. It goes when the application ends."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    with _scratch_lock:
-        key = (context.applicationId, shared)
-        if key not in _scratch_roots:
-            parent = shared or context.getCheckpointDir()
-            if parent is None and not context.master.startswith("local"):
-                raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            parent = parent or f"file:{tempfile.gettempdir()}"
-            root = make_folder(spark, f"{parent}/rebuy-{uuid.uuid4().hex}")
-            file_system, location = _locate(spark, root)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared is None and not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    run_folder = _run_folder(spark, shared or f"file:{tempfile.gettempdir()}")
+    return f"{run_folder}/{spark._jsparkSession.sessionUUID()}"
+
+
+def _run_folder(spark: SparkSession, parent: str) -> str:
+    application_id = spark.sparkContext.applicationId
+    with _run_folders_lock:
+        if application_id not in _run_folders:
+            folder = make_folder(spark, f"{parent}/rebuy-{uuid.uuid4().hex}")
+            file_system, location = _locate(spark, folder)
             file_system.deleteOnExit(location)
-            _scratch_roots[key] = root
-        return _scratch_roots[key]
+            _run_folders[application_id] = folder
+        return _run_folders[application_id]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,16 +36,21 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpack_uploads(uploads: DataFrame, folder: str) -> str:
-    """Have the executors write each upload into a new folder as ``<workbook_id>.xlsx``."""
+    """Have the executors write each upload into a new folder as ``<workbook_id>.xlsx``.
+
+    A file gets its name only once it is complete, so a lost or repeated task leaves no cut-off workbook.
+    """
     folder_uri = folders.make_folder(uploads.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = FileSystem.from_uri(folder_uri.replace(" ", "%20"))
+        draft = f"{path}/_draft-{TaskContext.get().taskAttemptId()}"
         for batch in batches:
             for workbook_id, content in zip(batch["workbook_id"], batch["content"]):
-                with file_system.open_output_stream(f"{path}/{workbook_id}.xlsx") as file:
+                with file_system.open_output_stream(draft) as file:
                     # Spark skips files of length 0; a blank one is read and reported as empty.
                     file.write(content.as_py() or b"\n")
+                file_system.move(draft, f"{path}/{workbook_id}.xlsx")
             yield batch.select(["workbook_id"])
 
     uploads.select("workbook_id", "content").mapInArrow(write_files, "workbook_id bigint").count()
