@@ -15,6 +15,7 @@ from rebuy.queries import features, ingest, models, profiles, scores, streams
 from rebuy.session import build_session
 from rebuy.sources.csv_records import read_csv_folder
 from rebuy.sources.folders import materialize
+from rebuy.sources.tables import read_raw_lines
 from rebuy.sources.workbooks import read_workbook_folder
 from rebuy.streaming.alerts import LapseAlerts
 from rebuy.streaming.customers import CustomerState, MonthEndRfm
@@ -52,7 +53,7 @@ def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
         if options.csv:
             import_csv_records(workspace, read_csv_folder(spark, options.csv))
             return workspace.accepted_records.read()
-        return spark.read.schema(schemas.RAW_LINES).parquet(options.lines)
+        return read_raw_lines(spark, options.lines)
 
     has_source = options.workbooks or options.csv or options.lines
     settings = Settings(**{name: getattr(options, name) for name in _SETTINGS})

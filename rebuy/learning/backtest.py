@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebuy.functions import metrics
+from rebuy.functions.clock import HORIZON_DAYS
 from rebuy.learning.folds import Fold, PanelSizes
-from rebuy.learning.learners import CANDIDATES, Forest, Learner
+from rebuy.learning.learners import CANDIDATES, Forest, Learner, Logistic
 from rebuy.learning.models import score
 from rebuy.operators import evaluation
 from rebuy.operators.thresholds import tune_thresholds, with_decisions
@@ -90,6 +91,23 @@ def holdout_report(holdout: Backtest) -> DataFrame:
     )
 
 
+def lookahead_effect(panel: DataFrame, learner: Learner = Logistic(), embargo_days: int = HORIZON_DAYS) -> DataFrame:
+    """A learner's quality with and without an embargo, on the test cutoffs that both variants have."""
+    sizes = PanelSizes(panel)
+    embargoed = sizes.fittable_folds(embargo_days)
+    test_cutoffs = {fold.test_cutoff for fold in embargoed}
+    plain = [fold for fold in sizes.fittable_folds() if fold.test_cutoff in test_cutoffs]
+    jobs = [partial(backtest, panel, folds, [learner]) for folds in (plain, embargoed)]
+    figures = ("train_cutoffs", "auc", "macro_f1")
+    without, behind = (
+        result.fold_metrics().select("model", "test_cutoff", *figures)
+        for result in run_concurrently(panel.sparkSession, jobs)
+    )
+    behind = behind.withColumnsRenamed({name: f"embargoed_{name}" for name in figures})
+    gaps = {f"{name}_gap": F.col(name) - F.col(f"embargoed_{name}") for name in ("auc", "macro_f1")}
+    return without.join(behind, ["model", "test_cutoff"]).withColumns(gaps)
+
+
 def tune_forest(
     panel: DataFrame,
     forest: Forest = Forest(),

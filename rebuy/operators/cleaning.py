@@ -1,5 +1,8 @@
 """From raw invoice lines to lines with a return flag and measures split into sales and returns."""
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +58,20 @@ def derive_missing_measures(lines: DataFrame) -> DataFrame:
     )
 
 
+def combine_shops(shops: Mapping[str, DataFrame]) -> DataFrame:
+    """The cleaned lines of several shops as one table, so that a customer of more than one is seen whole.
+
+    Shops number their invoices independently. Each number gets its shop's name appended, in lower case so
+    that it cannot be taken for a return mark.
+    """
+
+    def tagged(shop: str) -> DataFrame:
+        invoice_no = F.concat("invoice_no", F.lit(f"@{shop.lower()}"))
+        return derive_missing_measures(shops[shop]).withColumn("invoice_no", invoice_no)
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(tagged, shops))
+
+
 def audit_cleaning(raw: DataFrame) -> DataFrame:
     """Count, per month, the raw lines that cleaning keeps or drops and the oddities among them."""
     price, quantity, invoice_no = F.col("unit_price"), F.col("quantity"), F.col("invoice_no")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rebuy.functions import clock
 from rebuy.functions.clock import HORIZON_DAYS
-from rebuy.functions.lines import is_purchase, is_repurchase
+from rebuy.functions.lines import is_purchase, is_repurchase, total
 from rebuy.operators.calendar import Calendar
 from rebuy.operators.features import WINDOW_KEY
 
@@ -29,6 +29,31 @@ def with_target(windows: DataFrame, lines: DataFrame, calendar: Calendar) -> Dat
     return labelled.withColumn("target", F.coalesce("target", F.lit(0)))
 
 
+def label_conflicts(lines: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per cutoff, the customers labelled 0 although the features count one of their later lines as a purchase.
+
+    That happens when the return mark stands inside an invoice number, as in ``WC12``.
+    """
+    later_purchases = (
+        calendar.future(lines.where(is_purchase()))
+        .groupBy(*WINDOW_KEY)
+        .agg(F.bool_or(is_repurchase()).alias("labelled"), F.sum("total_spend").alias("spend"))
+    )
+    missed = ~F.col("labelled")
+    per_cutoff = (
+        observed_customers(lines, calendar)
+        .join(later_purchases, WINDOW_KEY, "left")
+        .groupBy("cutoff_no")
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if("labelled").alias("buyers"),
+            F.count_if(missed).alias("missed_buyers"),
+            total(F.when(missed, F.col("spend"))).alias("missed_spend"),
+        )
+    )
+    return calendar.with_dates(per_cutoff).select("cutoff_date", *per_cutoff.columns[1:])
+
+
 def horizon_labels(
     lines: DataFrame, calendar: Calendar, horizons: Sequence[int] = (30, 60, 90, 180)
 ) -> DataFrame:

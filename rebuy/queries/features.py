@@ -5,12 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from rebuy.functions.customers import NET_DECIMALS, segment
 from rebuy.operators import features, labels, panel
 from rebuy.operators.calendar import Timeline, describe_month_ends, training_calendar
+from rebuy.operators.cleaning import clean_lines, combine_shops
 from rebuy.operators.requests import request_features
 from rebuy.plans import panel as panel_stage
 from rebuy.plans.ingest import merge_changes
 from rebuy.queries import inputs
-from rebuy.schemas import PANEL_KEY
+from rebuy.schemas import PANEL_KEY, RAW_LINES
+from rebuy.sources.csv_records import parse_records
+from rebuy.sources.folders import materialize
 from rebuy.sources.tables import read_table
+from rebuy.sources.workbooks import open_workbooks, workbook_lines
 
 
 def _per_window(spark: SparkSession, data_dir: str, *columns: str, cadence: bool = False) -> DataFrame:
@@ -34,6 +38,21 @@ def legacy_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.build_panel(lines, training_calendar(lines), money_decimals=NET_DECIMALS)
 
 
+def all_shops_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training panel over the main shop, the workbook uploads, the till records and the legacy lines."""
+    uploaded = workbook_lines(open_workbooks(read_table(spark, data_dir, "invoice_workbooks")))
+    recorded = parse_records(read_table(spark, data_dir, "invoice_exports"))
+    lines = combine_shops(
+        {
+            "main": inputs.cleaned_lines(spark, data_dir),
+            "uploads": clean_lines(materialize(uploaded)),
+            "tills": clean_lines(materialize(recorded.select(*RAW_LINES.names))),
+            "legacy": read_table(spark, data_dir, "legacy_lines"),
+        }
+    )
+    return panel.build_panel(lines, training_calendar(lines))
+
+
 def refresh_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel, merge the invoice changes and bring the panel up to date without a full rebuild."""
     workspace = inputs.new_workspace(spark, data_dir)
@@ -94,6 +113,11 @@ def repurchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.with_dates(labelled).select(*PANEL_KEY.names, "target")
 
 
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers the label misses at each cutoff because it reads the return mark more strictly."""
+    return labels.label_conflicts(*inputs.lines_and_calendar(spark, data_dir))
+
+
 def horizon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time to the next purchase and labels for four horizons, left open where the data ends too early."""
     return labels.horizon_labels(*inputs.lines_and_calendar(spark, data_dir))

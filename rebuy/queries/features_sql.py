@@ -173,6 +173,17 @@ candidates AS (
 SELECT customer_id, cutoff_date, recency, frequency, net_monetary, unique_products, target FROM panel
 """
 
+LABEL_CONFLICTS = f"""
+WITH {PANEL_STEPS}
+SELECT cutoff_date, count(*) AS customers, sum(target)::BIGINT AS buyers,
+       count(spend) FILTER (target = 0) AS missed_buyers, coalesce(sum(spend) FILTER (target = 0), 0) AS missed_spend
+FROM (SELECT cutoff_date, target,
+             (SELECT sum(total_spend) FROM lines WHERE lines.customer_id = panel.customer_id AND {PURCHASE}
+              AND invoice_date > cutoff_date AND invoice_date <= cutoff_date + 90) AS spend
+      FROM panel)
+GROUP BY cutoff_date
+"""
+
 _HORIZON_TARGETS = ", ".join(
     f"""if(cutoff_date + {days} <= (SELECT max(invoice_date) FROM lines),
            coalesce(next_purchase_at <= cutoff_date + {days}, false)::INT, NULL) AS target_{days}d"""

@@ -80,6 +80,11 @@ def embargoed_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.evaluate_learners(workspace, inputs.computed_panel(spark, data_dir))
 
 
+def lookahead_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better the logistic regression looks when recent labels may reach past the test cutoff."""
+    return backtest.lookahead_effect(inputs.computed_panel(spark, data_dir))
+
+
 def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three classifiers on the latest month-end, trained on the labels known by then."""
     report, _ = modelling.run_holdout(inputs.new_workspace(spark, data_dir), inputs.computed_panel(spark, data_dir))

@@ -28,6 +28,8 @@ RAW_LINES = schema_of(
     customer_id=LONG,
     country=STRING,
 )
+# The titles of these columns in workbooks and CSV files.
+HEADERS = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country")
 LEGACY_LINES = schema_of(RAW_LINES, total_spend=DOUBLE)
 CLEAN_LINES = schema_of(
     RAW_LINES,

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuy.functions import parsing
-from rebuy.schemas import CSV_RECORDS, RAW_LINES
+from rebuy.schemas import CSV_RECORDS, HEADERS, RAW_LINES
 from rebuy.sources.tables import spread
-from rebuy.sources.workbooks import HEADERS
 
 BAD_STATUSES = ("bad_shape", "bad_value")
 

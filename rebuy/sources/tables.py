@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rebuy.schemas import INPUT_TABLES
+from rebuy.schemas import HEADERS, INPUT_TABLES, RAW_LINES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw lines that another tool exported as Parquet, under the column names or the sheet headers.
+
+    Values are cast to the raw schema, so ids may be floats and times text; those that do not fit are null.
+    """
+    exported = spark.read.parquet(path).withColumnsRenamed(dict(zip(HEADERS, RAW_LINES.names)))
+    return exported.select(*(exported[field.name].try_cast(field.dataType).alias(field.name) for field in RAW_LINES))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A table of a few Python tuples. Going through Arrow lets the planner see its exact size."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -12,15 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuy.functions import parsing
-from rebuy.schemas import RAW_LINES
+from rebuy.schemas import HEADERS, RAW_LINES
 from rebuy.session import ship_with_tasks
 from rebuy.sources import folders, xlsx
 from rebuy.sources.tables import spread
 from rebuy.sources.xlsx import RejectedWorkbook, read_columns
 
-# The required headers, in the order of the raw line columns.
-HEADERS = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country")
-
 _SHEET_ROWS = "workbook_id bigint, file_name string, reason string, sheet_row int, cells array<string>"
 _ROWS_PER_BATCH = 10_000
 

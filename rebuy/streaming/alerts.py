@@ -10,9 +10,8 @@ from rebuy.functions.lines import is_purchase
 from rebuy.operators.cleaning import clean_lines
 from rebuy.operators.joins import lookup_join
 from rebuy.schemas import LONG, WALL_TIME, schema_of
-from rebuy.sources.folders import materialize
 from rebuy.sources.stored import Journal, KeyedTable
-from rebuy.streaming.jobs import COMPACT_EVERY, StreamingJob
+from rebuy.streaming.jobs import COMPACT_EVERY, StreamingJob, cached
 
 ALERTS = schema_of(customer_id=LONG, last_purchase_at=WALL_TIME, lapsed_at=WALL_TIME, came_back_at=WALL_TIME)
 _ACTIVITY = schema_of(
@@ -69,15 +68,14 @@ class LapseAlerts(StreamingJob):
         lapsed_at = F.col("last_purchase_at") + clock.days(self.lapse_days)
         purchases = activity.where(F.col("last_purchase_at").isNotNull())
         due = is_new | lapsed_at.between(clock_before, clock_now)
-        customers = materialize(purchases.where(due).select("customer_id").distinct())
-
         came_back_at = F.lead("first_purchase_at").over(Window.partitionBy("customer_id").orderBy("period"))
         stayed_away = F.col("came_back_at").isNull() | (F.col("came_back_at") > lapsed_at)
-        alerts = (
-            _per_period(lookup_join(purchases, customers, ["customer_id"], "left_semi"))
-            .withColumns({"lapsed_at": lapsed_at, "came_back_at": came_back_at})
-            .where((lapsed_at <= clock_now) & stayed_away)
-        )
-        self.alerts.replace(alerts, keys=customers)
+        with cached(purchases.where(due).select("customer_id").distinct()) as customers:
+            alerts = (
+                _per_period(lookup_join(purchases, customers, ["customer_id"], "left_semi"))
+                .withColumns({"lapsed_at": lapsed_at, "came_back_at": came_back_at})
+                .where((lapsed_at <= clock_now) & stayed_away)
+            )
+            self.alerts.replace(alerts, keys=customers)
         self.alerts.compact(COMPACT_EVERY)
         self.activity.compact(_per_period, COMPACT_EVERY)

@@ -5,6 +5,8 @@ only on which rows have arrived and never on their order or on how they were cut
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,32 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType, max_files:
     return reader.parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one micro-batch reads several times, and leave nothing behind afterwards."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def _partitions_for_the_cluster(spark: SparkSession) -> Iterator[None]:
+    """Give a starting stream one state partition per core, unless the session names a number.
+
+    Spark cannot coalesce state partitions, so its default of 200 suits neither a laptop nor a large cluster.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 class StreamingJob(ABC):
     """A job that keeps its result and its checkpoint under ``folder`` and resumes from there."""
 
@@ -41,7 +69,8 @@ class StreamingJob(ABC):
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. Without a ``trigger`` it works off what has arrived and then stops."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+        with _partitions_for_the_cluster(self.spark):
+            return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived."""

@@ -18,7 +18,7 @@ from rebuy.operators.thresholds import FOLD_KEY
 from rebuy.schemas import BOOLEAN, DATE, DOUBLE, LONG, PANEL_KEY, STRING, WALL_TIME, schema_of
 from rebuy.sources.folders import materialize
 from rebuy.sources.stored import Journal, KeyedTable
-from rebuy.streaming.jobs import COMPACT_EVERY, StreamingJob
+from rebuy.streaming.jobs import COMPACT_EVERY, StreamingJob, cached
 
 CONVERSIONS = schema_of(PANEL_KEY, first_purchase_at=WALL_TIME, horizon_spend=DOUBLE)
 SCORE_QUALITY = schema_of(
@@ -100,11 +100,11 @@ class ScoreMonitor(StreamingJob):
         return self.quality.read()
 
     def _update(self, histogram: DataFrame, _batch_id: int) -> None:
-        histogram = materialize(histogram)
-        at_default = histogram.groupBy(*FOLD_KEY).agg(*thresholds.histogram_confusion(F.col("predicted")))
-        best = thresholds.best_thresholds(thresholds.confusion_curve(histogram, FOLD_KEY), FOLD_KEY)
         rates = {"target_rate": (F.col("tp") + F.col("fn")) / F.col("scored_rows"), "macro_f1": metrics.macro_f1()}
-        self.quality.write(at_default.join(best, FOLD_KEY).withColumns(rates))
+        with cached(histogram):
+            at_default = histogram.groupBy(*FOLD_KEY).agg(*thresholds.histogram_confusion(F.col("predicted")))
+            best = thresholds.best_thresholds(thresholds.confusion_curve(histogram, FOLD_KEY), FOLD_KEY)
+            self.quality.write(at_default.join(best, FOLD_KEY).withColumns(rates))
 
 
 class ScoreRequests(StreamingJob):

@@ -1,13 +1,16 @@
 """The command line reaches the stages, streams and queries."""
 
+from datetime import datetime
+
+import pandas as pd
 import pytest
 
 from rebuy.cli import main
 from rebuy.plans.workspace import Workspace
+from rebuy.schemas import HEADERS
 from rebuy.sources.tables import table_path
-from rebuy.sources.workbooks import HEADERS
 from rebuy.streaming.customers import CustomerState
-from tests.builders import line, rows_of, table, workbook
+from tests.builders import NAN, line, rows_of, table, workbook
 
 
 @pytest.mark.parametrize("source", ["--workbooks", "--csv"])
@@ -22,6 +25,16 @@ def test_cleaning_a_folder_of_files(spark, tmp_path, source):
     assert rows_of(cleaned, "customer_id", "return_amount") == [(7, 3.0)]
 
 
+def test_cleaning_a_loosely_typed_parquet_export(spark, tmp_path):
+    exported = [(536365, 85123, "mug", 6, "2024-03-10 02:30:00", 2.5, customer, "X") for customer in (17850.0, NAN)]
+    pd.DataFrame(exported, columns=HEADERS).to_parquet(tmp_path / "export.parquet")
+    main(["clean", str(tmp_path / "out"), "--lines", str(tmp_path / "export.parquet")])
+    cleaned = Workspace(spark, str(tmp_path / "out")).cleaned_lines.read()
+    assert rows_of(cleaned, "invoice_no", "invoice_date", "customer_id") == [
+        ("536365", datetime(2024, 3, 10, 2, 30), 17850)
+    ]
+
+
 def test_later_stages_need_only_the_workspace(spark, odd_dir, tmp_path, capsys):
     with pytest.raises(SystemExit, match="needs a source"):
         main(["panel", str(tmp_path)])

@@ -12,9 +12,9 @@ from rebuy.operators.cleaning import clean_lines, derive_missing_measures
 from rebuy.operators.panel import build_panel, snapshot
 from rebuy.operators.requests import request_features
 from rebuy.queries import features, features_sql, inputs
-from rebuy.schemas import LONG, schema_of
+from rebuy.schemas import HEADERS, LONG, schema_of
 from rebuy.sources.tables import literal_table
-from tests.builders import NAN, line, rows_of, table, write_tables
+from tests.builders import NAN, line, rows_of, table, workbook, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 
 # The only cutoff is 2011-06-30: its window starts on 2011-03-02 and its label ends on 2011-09-28.
@@ -136,6 +136,20 @@ def test_later_lines_never_change_the_features(spark, odd_dir):
     assert_same_rows(*(build_panel(rows, calendar).drop("target") for rows in (lines, known_then)))
 
 
+def test_a_customer_of_four_shops_is_seen_whole_although_invoice_numbers_clash(spark, tmp_path):
+    uploaded = workbook([list(HEADERS), ["1", "B", "", 1, "2024-02-01 00:00:00", 10, 1]])
+    records = [",".join(HEADERS), "1,A,,1,2024-03-01,100,1,", "1,A,,two,2024-03-01,100,1,", None]
+    data_dir = write_tables(
+        tmp_path,
+        invoice_lines=[line("1", "2024-01-01", unit_price=1.0), line("2", "2024-07-29")],
+        invoice_workbooks=[(1, "a.xlsx", uploaded), (2, "b.xlsx", None)],
+        invoice_exports=[(no, "till.csv", text) for no, text in enumerate(records)],
+        legacy_lines=[(*line("1", "2024-04-01"), 1000.0), (*line("C1", "2024-04-02", quantity=-1), -0.5)],
+    )
+    columns = ("cutoff_date", "frequency", "net_monetary", "unique_products", "target")
+    assert rows_of(features.all_shops_panel(spark, data_dir), *columns) == [(date(2024, 4, 30), 4, 1110.5, 2, 1)]
+
+
 def test_a_request_sees_both_ends_of_its_window_and_each_invoice_once(spark, cleaned):
     times = ["2024-01-01 12:00", "2024-04-30 12:00", "2024-08-28 12:00:00.000001"]
     moments = ["2024-01-01 11:59", "2024-04-30 12:00", "2024-08-28 12:00", "2024-08-28 12:00:00.000001", "2025-06-01"]

@@ -1,7 +1,7 @@
 """The learners against direct solutions and held-out accuracy."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -67,6 +67,18 @@ def test_elimination_drops_the_feature_that_is_missed_least(spark, folder):
         left.remove(step.dropped_feature)
 
 
+def test_the_lookahead_effect_compares_the_same_test_rows(spark, odd_dir):
+    panel = to_pandas(inputs.panel(spark, odd_dir))
+    effects = models.lookahead_effect(spark, odd_dir).collect()
+    first_test = panel.cutoff_date.min() + timedelta(days=90)
+    assert sorted(row.test_cutoff for row in effects) == sorted(set(panel.cutoff_date[panel.cutoff_date >= first_test]))
+    for row in effects:
+        test = panel[panel.cutoff_date == row.test_cutoff]
+        trainings = [panel[panel.cutoff_date <= row.test_cutoff - timedelta(days=gap)] for gap in (1, 90)]
+        aucs = [brute_force.auc(test.target, BalancedLogistic(rows, MODEL_INPUTS).predict(test)) for rows in trainings]
+        assert (row.auc, row.embargoed_auc, row.auc_gap) == pytest.approx((*aucs, aucs[0] - aucs[1]))
+
+
 def test_full_size_trees_rank_held_out_customers_at_least_as_well_as_frequency(panel):
     [fold] = PanelSizes(panel).holdout()
     predictions = to_pandas(backtest(panel, [fold], [Boosting(), Forest()]).predictions).merge(to_pandas(panel))

@@ -35,6 +35,7 @@ SQL_OF = {
     features.customer_returns: features_sql.CUSTOMER_RETURNS,
     features.customer_segments: features_sql.CUSTOMER_SEGMENTS,
     features.repurchase_labels: features_sql.REPURCHASE_LABELS,
+    features.label_conflicts: features_sql.LABEL_CONFLICTS,
     features.horizon_labels: features_sql.HORIZON_LABELS,
     features.cohort_repeat_rates: features_sql.COHORT_REPEAT_RATES,
     features.planned_snapshots: features_sql.PLANNED_SNAPSHOTS,

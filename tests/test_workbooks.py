@@ -4,8 +4,8 @@ from datetime import datetime, timedelta
 
 from rebuy.operators.cleaning import clean_lines
 from rebuy.queries import ingest, inputs
-from rebuy.schemas import RAW_LINES
-from rebuy.sources.workbooks import HEADERS, open_workbooks, workbook_lines
+from rebuy.schemas import HEADERS, RAW_LINES
+from rebuy.sources.workbooks import open_workbooks, workbook_lines
 from tests.builders import odd_tables, rows_of, table, workbook, write_tables
 from tests.compare import assert_same_rows
 
