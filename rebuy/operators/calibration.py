@@ -1,5 +1,7 @@
 """Whether scores can be read as probabilities, and the monotone mapping that makes them so."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -41,8 +43,9 @@ def calibrate(scores: DataFrame) -> DataFrame:
     )
     points = into_slices(counted, ["model"], ["purchase_probability"])
     steps = (
-        points.groupBy("model", "slice_no")
-        .applyInPandas(_pool_slice, _POINTS)
+        points.repartition("model", "slice_no")
+        .sortWithinPartitions(*point_key)
+        .mapInPandas(_pool_slices, _POINTS)
         .groupBy("model")
         .applyInPandas(_rate_steps, f"{_POINTS}, step_rate double")
     )
@@ -66,10 +69,15 @@ def _pool(points: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.array(pools).T)
 
 
-def _pool_slice(points: pd.DataFrame) -> pd.DataFrame:
-    points = points.sort_values("purchase_probability")
-    starts, rows, buyers = _pool(points)
-    return points.iloc[starts].assign(scored_rows=rows, buyers=buyers)
+def _pool_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The staircase of each slice of a sorted partition. Only one batch of points is in memory at a time."""
+    staircases: dict[tuple, pd.DataFrame] = {}
+    for batch in batches:
+        for slice_key, further in batch.groupby(["model", "slice_no"]):
+            points = pd.concat([staircases.get(slice_key), further])
+            starts, rows, buyers = _pool(points)
+            staircases[slice_key] = points.iloc[starts].assign(scored_rows=rows, buyers=buyers)
+    yield from staircases.values()
 
 
 def _rate_steps(steps: pd.DataFrame) -> pd.DataFrame:

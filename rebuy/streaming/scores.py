@@ -69,8 +69,11 @@ class ScoreConversions(StreamingJob):
         return self.conversions.read()
 
     def _update(self, events: DataFrame, batch_id: int) -> None:
-        customers = self.days.append(_per_day(events), batch_id).select("customer_id").distinct()
-        days = _per_day(lookup_join(self.days.read(), customers, ["customer_id"], "left_semi"))
+        arrived = self.days.append(_per_day(events), batch_id)
+        # Only cutoffs within one horizon before the batch's earliest day can change, so older files are skipped.
+        earliest = F.lit(arrived.agg(F.min("day")).first()[0]).cast("date")
+        in_reach = self.days.read().where(F.col("day") >= F.date_sub(earliest, self.horizon_days))
+        days = _per_day(lookup_join(in_reach, arrived.select("customer_id").distinct(), ["customer_id"], "left_semi"))
         in_day_order = Window.partitionBy("customer_id").orderBy(clock.day_number(F.col("day")))
         horizon = in_day_order.rangeBetween(1, self.horizon_days)
         outcomes = {

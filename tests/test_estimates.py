@@ -113,7 +113,10 @@ def test_calibration_is_the_isotonic_regression(spark, odd_dir, many_slices):
     assert_same_rows(calibrated, points.assign(calibrated_probability=np.concatenate(fitted)).reset_index())
 
 
-def test_one_late_drop_pools_the_steps_of_many_slices(spark, many_slices):
+def test_one_late_drop_pools_the_steps_of_many_slices_and_batches(spark, many_slices, request):
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(batch_rows, 3)
+    request.addfinalizer(lambda: spark.conf.unset(batch_rows))
     rising = [(1, DAY, int(row < step), "m", step / 100) for step in range(60) for row in range(60)]
     history = table(spark, "score_history", rising + [(1, DAY, 0, "m", 0.99)] * 1500)
     points = to_pandas(calibration.calibrate(history).orderBy("purchase_probability"))
