@@ -65,7 +65,7 @@ def macro_f1(cells: Sequence[Column] | None = None) -> Column:
 
 
 def decision_metrics() -> dict[str, Column]:
-    """The five metrics by which models, rules and segments are judged."""
+    """The five metrics by which models, rules and segments are compared."""
     tp, fp, fn, tn = map(F.col, CONFUSION)
     return {
         "macro_f1": macro_f1(),

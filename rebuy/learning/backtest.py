@@ -1,4 +1,4 @@
-"""Out-of-time evaluation: fit and tune on the training rows of each fold, judge on its test cutoff."""
+"""Out-of-time evaluation: fit and tune on the training rows of each fold, measure on its test cutoff."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace

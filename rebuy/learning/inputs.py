@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from rebuy.learning.folds import PanelSizes, TrainingSet
+from rebuy.operators.joins import join_literal
 from rebuy.schemas import DATE, DOUBLE, FEATURES, PANEL_KEY, schema_of
-from rebuy.sources.tables import literal_table
 
 # Panel features that the models leave out because others carry nearly the same information.
 EXCLUDED_FEATURES = ("recency", "mean_quantity_per_invoice", "freq_last_60d", "spend_last_60d", "lifetime_days")
@@ -63,5 +63,4 @@ def standardized_folds(panel: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -
         for position, name in enumerate(inputs)
     ]
     is_test = (F.col("cutoff_date") == F.col("test_cutoff")).alias("is_test")
-    rows = panel.join(literal_table(panel.sparkSession, membership, schema), "cutoff_date")
-    return rows.select("test_cutoff", *PANEL_KEY.names, is_test, "target", *scaled)
+    return join_literal(panel, membership, schema).select("test_cutoff", *PANEL_KEY.names, is_test, "target", *scaled)

@@ -13,15 +13,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
 
 from rebuy.functions import clock
 from rebuy.functions.clock import HORIZON_DAYS, OBSERVATION_DAYS, SLOTS_PER_DAY
 from rebuy.functions.lines import total
-from rebuy.operators.joins import BROADCAST_ROWS
+from rebuy.operators.joins import join_literal
 from rebuy.schemas import DATE, INT, LONG, schema_of
 from rebuy.sources.folders import materialize
-from rebuy.sources.tables import literal_table
 
 # Cutoffs that share one bit mask; the sign bit of a long stays unused.
 _MASK_BITS = 63
@@ -172,21 +171,12 @@ class Calendar:
 
     def with_dates(self, rows: DataFrame) -> DataFrame:
         """Add ``cutoff_date``, ``observation_days`` and ``horizon_days`` to rows with a ``cutoff_no``."""
-        return _join_literal(rows, self._rows(), _CUTOFFS)
-
-    def _rows(self) -> list[tuple]:
-        return [
+        entries = [
             (cutoff_no, cutoff.day, cutoff.observation_days, cutoff.horizon_days)
             for cutoff_no, cutoff in enumerate(self.cutoffs)
         ]
-
-
-_CUTOFFS = schema_of(cutoff_no=INT, cutoff_date=DATE, observation_days=INT, horizon_days=INT)
-
-
-def _join_literal(rows: DataFrame, entries: list[tuple], schema: StructType) -> DataFrame:
-    table = literal_table(rows.sparkSession, entries, schema)
-    return rows.join(F.broadcast(table) if len(entries) <= BROADCAST_ROWS else table, schema.names[0])
+        schema = schema_of(cutoff_no=INT, cutoff_date=DATE, observation_days=INT, horizon_days=INT)
+        return join_literal(rows, entries, schema)
 
 
 def _join_on_slot(lines: DataFrame, entries: list[tuple], **added: DataType) -> DataFrame:
@@ -198,7 +188,7 @@ def _join_on_slot(lines: DataFrame, entries: list[tuple], **added: DataType) ->
     slotted = lines.where((booked_at >= start) & (booked_at < last_midnight + clock.days(1))).withColumn(
         "slot", F.coalesce(_line_slot(), F.lit(0))
     )
-    return _join_literal(slotted, entries, schema_of(slot=INT, **added)).drop("slot")
+    return join_literal(slotted, entries, schema_of(slot=INT, **added)).drop("slot")
 
 
 def training_calendar(

@@ -4,20 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebuy.functions.customers import segment
+from rebuy.functions.metrics import predicts_purchase
 from rebuy.operators.calendar import Calendar, Cutoff, Timeline
 from rebuy.operators.features import customer_features
+from rebuy.operators.joins import lookup_join
 from rebuy.operators.ranking import share_rounded_up, with_position, with_running_totals
 from rebuy.operators.scores import current_scores, valid_scores
+from rebuy.operators.sketches import QUANTILE_ACCURACY
+from rebuy.operators.thresholds import FOLD_KEY
 from rebuy.sources.folders import materialize
 
 
 def target_list(scores: DataFrame, percent: int = 10) -> DataFrame:
-    """The best-scored ``percent`` of customers per model and cutoff, rounded up, with their ``place``."""
-    by = ["model", "cutoff_date"]
+    """The best-scored ``percent`` of customers per model and cutoff, rounded up, with their ``place``.
+
+    A sketch first finds a score that is certain to lie below the exact cut. Only the customers who
+    reach it are then ranked, so the result is exact at a fraction of the sorting.
+    """
+    current = materialize(current_scores(scores))
+    safely_below = max(1 - (percent + 1) / 100, 0.0)
+    floors = current.groupBy(*FOLD_KEY).agg(
+        share_rounded_up(F.count("*"), percent).alias("places"),
+        F.percentile_approx("purchase_probability", safely_below, QUANTILE_ACCURACY).alias("floor"),
+    )
+    candidates = lookup_join(current, materialize(floors), FOLD_KEY, "inner").where(predicts_purchase(F.col("floor")))
     return (
-        with_position(current_scores(scores), by, [F.desc("purchase_probability"), F.desc("customer_id")])
-        .where(F.col("position") <= share_rounded_up(F.col("rows_total"), percent))
-        .select(*by, "customer_id", "purchase_probability", F.col("position").alias("place"))
+        with_position(candidates, FOLD_KEY, [F.desc("purchase_probability"), F.desc("customer_id")])
+        .where(F.col("position") <= F.col("places"))
+        .select(*FOLD_KEY, "customer_id", "purchase_probability", F.col("position").alias("place"))
     )
 
 

@@ -4,6 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rebuy.sources.tables import literal_table
 
 # Narrow tables of up to this many rows are broadcast.
 BROADCAST_ROWS = 500_000
@@ -11,6 +14,12 @@ BROADCAST_ROWS = 500_000
 HOT_SHARE = 0.001
 
 
+def join_literal(rows: DataFrame, entries: Sequence[tuple], schema: StructType) -> DataFrame:
+    """Inner join with Python tuples on their first column; they are broadcast unless there are too many."""
+    table = literal_table(rows.sparkSession, entries, schema)
+    return rows.join(F.broadcast(table) if len(entries) <= BROADCAST_ROWS else table, schema.names[0])
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:

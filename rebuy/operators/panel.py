@@ -9,9 +9,9 @@ from rebuy.functions.clock import HORIZON_DAYS, OBSERVATION_DAYS
 from rebuy.operators.calendar import Calendar, Cutoff, Timeline
 from rebuy.operators.cleaning import derive_missing_measures
 from rebuy.operators.features import SUM_DECIMALS, customer_features
+from rebuy.operators.joins import join_literal
 from rebuy.operators.labels import with_target
 from rebuy.schemas import FEATURES, INT, LONG, PANEL, PANEL_KEY, schema_of
-from rebuy.sources.tables import literal_table
 
 
 def _labelled_features(lines: DataFrame, calendar: Calendar, money_decimals: int = SUM_DECIMALS) -> DataFrame:
@@ -48,8 +48,8 @@ def planned_snapshots(lines: DataFrame, plans: DataFrame) -> DataFrame:
     calendar = Calendar(Timeline.of(lines), cutoffs.values()).usable()
     numbers = {cutoff: cutoff_no for cutoff_no, cutoff in enumerate(calendar.cutoffs)}
     requested = [(numbers[cutoff], plan_id) for plan_id, cutoff in cutoffs.items() if cutoff in numbers]
-    plan_ids = literal_table(lines.sparkSession, requested, schema_of(cutoff_no=INT, plan_id=LONG))
-    return _labelled_features(lines, calendar).join(plan_ids, "cutoff_no").select("plan_id", *PANEL.names)
+    planned = join_literal(_labelled_features(lines, calendar), requested, schema_of(cutoff_no=INT, plan_id=LONG))
+    return planned.select("plan_id", *PANEL.names)
 
 
 def current_features(

@@ -1,8 +1,8 @@
 """Estimates within stated errors, from mergeable sketches instead of sorts and distinct shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebuy.functions import clock, metrics
@@ -43,7 +43,7 @@ def daily_window_counts(lines: DataFrame, observation_days: int = OBSERVATION_DA
         F.explode("days").alias("day")
     )
 
-    def block_part(window_edge, towards_edge) -> DataFrame:
+    def block_part(window_edge: Column, towards_edge: Callable[[str], Column]) -> DataFrame:
         running = Window.partitionBy(F.floor(F.col("slot") / span)).orderBy(towards_edge("slot"))
         return (
             slots.unionByName(cutoff_days.withColumn("slot", window_edge), allowMissingColumns=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.operators.changes import distinct_changes, standing_lines
+from rebuy.operators.changes import distinct_changes, highest_revisions, standing_lines
 from rebuy.operators.cleaning import clean_lines
 from rebuy.operators.joins import lookup_join
 from rebuy.plans.workspace import MissingSource, Workspace
@@ -47,3 +47,4 @@ def merge_changes(workspace: Workspace, changes: DataFrame) -> None:
     invoices = workspace.change_log.append(distinct_changes(changes)).select("invoice_no").distinct()
     history = lookup_join(workspace.change_log.read(), invoices, ["invoice_no"], "left_semi")
     workspace.cleaned_lines.replace(standing_lines(history), keys=invoices)
+    workspace.change_log.compact(highest_revisions)

@@ -1,4 +1,4 @@
-"""Queries that judge and use the scores of outside models."""
+"""Queries that evaluate and use the scores of outside models."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

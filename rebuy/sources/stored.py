@@ -19,6 +19,8 @@ from rebuy.sources import folders
 from rebuy.sources.tables import literal_table
 
 FINISHED_MARKER = "_SUCCESS"
+# Patched tables and journals are rewritten after this many additions, to keep their readers fast.
+COMPACT_EVERY = 32
 
 _CSV_DIALECT = {
     "header": True,
@@ -167,7 +169,7 @@ class Journal(ParquetTable):
         full, additions = self._layers()
         return self.spark.read.schema(self.schema).parquet(*filter(None, [full, *additions]))
 
-    def compact(self, condense: Callable[[DataFrame], DataFrame], min_appends: int = 1) -> None:
+    def compact(self, condense: Callable[[DataFrame], DataFrame], min_appends: int = COMPACT_EVERY) -> None:
         """Replace the rows by their condensed form once there are ``min_appends`` appends."""
         if len(self._layers()[1]) >= min_appends:
             self.write(condense(self.read()))
@@ -208,6 +210,10 @@ class KeyedTable(ParquetTable):
             rows = rows.unionByName(lookup_join(self._load(full), newest, self.key, "left_anti"))
         return rows
 
+    def rewritten_at(self) -> int:
+        """When the last full version was completed, in milliseconds since 1970."""
+        return folders.modified_at(self.spark, f"{self._layers()[0]}/{FINISHED_MARKER}")
+
     def changed_rows(self) -> DataFrame:
         """Every row that a patch has added or displaced since the last full version."""
         full, patches = self._layers()
@@ -218,7 +224,7 @@ class KeyedTable(ParquetTable):
             rows = rows.unionByName(lookup_join(self._load(full), keys, self.key, "left_semi"))
         return rows
 
-    def compact(self, min_patches: int = 1) -> None:
+    def compact(self, min_patches: int = COMPACT_EVERY) -> None:
         """Fold the patches into a new full version once there are ``min_patches`` of them."""
         if len(self._layers()[1]) >= min_patches:
             self.write(self.read())

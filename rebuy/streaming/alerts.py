@@ -11,7 +11,7 @@ from rebuy.operators.cleaning import clean_lines
 from rebuy.operators.joins import lookup_join
 from rebuy.schemas import LONG, WALL_TIME, schema_of
 from rebuy.sources.stored import Journal, KeyedTable
-from rebuy.streaming.jobs import COMPACT_EVERY, StreamingJob, cached
+from rebuy.streaming.jobs import StreamingJob, cached
 
 ALERTS = schema_of(customer_id=LONG, last_purchase_at=WALL_TIME, lapsed_at=WALL_TIME, came_back_at=WALL_TIME)
 _ACTIVITY = schema_of(
@@ -77,5 +77,5 @@ class LapseAlerts(StreamingJob):
                 .where((lapsed_at <= clock_now) & stayed_away)
             )
             self.alerts.replace(alerts, keys=customers)
-        self.alerts.compact(COMPACT_EVERY)
-        self.activity.compact(_per_period, COMPACT_EVERY)
+        self.alerts.compact()
+        self.activity.compact(_per_period)

@@ -15,7 +15,7 @@ from rebuy.operators.cleaning import clean_lines
 from rebuy.schemas import DOUBLE, LONG, PANEL_KEY, STRING, WALL_TIME, schema_of
 from rebuy.session import ship_with_tasks
 from rebuy.sources.stored import KeyedTable
-from rebuy.streaming.jobs import COMPACT_EVERY, StreamingJob
+from rebuy.streaming.jobs import StreamingJob
 
 CUSTOMER_STATE = schema_of(
     customer_id=LONG,
@@ -75,7 +75,7 @@ class _RunningAggregate(StreamingJob):
 
     def _upsert(self, changed: DataFrame, _batch_id: int) -> None:
         self.table.replace(changed)
-        self.table.compact(COMPACT_EVERY)
+        self.table.compact()
 
 
 class CustomerState(_RunningAggregate):

@@ -15,9 +15,6 @@ from pyspark.sql.types import StructType
 
 from rebuy.sources import folders
 
-# Patched tables and journals are rewritten after this many micro-batches, to keep their readers fast.
-COMPACT_EVERY = 32
-
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, max_files: int = 1000) -> DataFrame:
     """A stream of the Parquet files that arrive under a folder, at most ``max_files`` per micro-batch."""

@@ -18,7 +18,7 @@ from rebuy.operators.thresholds import FOLD_KEY
 from rebuy.schemas import BOOLEAN, DATE, DOUBLE, LONG, PANEL_KEY, STRING, WALL_TIME, schema_of
 from rebuy.sources.folders import materialize
 from rebuy.sources.stored import Journal, KeyedTable
-from rebuy.streaming.jobs import COMPACT_EVERY, StreamingJob, cached
+from rebuy.streaming.jobs import StreamingJob, cached
 
 CONVERSIONS = schema_of(PANEL_KEY, first_purchase_at=WALL_TIME, horizon_spend=DOUBLE)
 SCORE_QUALITY = schema_of(
@@ -83,8 +83,8 @@ class ScoreConversions(StreamingJob):
         }
         converted = F.col("scored") & F.col("first_purchase_at").isNotNull()
         self.conversions.replace(days.withColumns(outcomes).where(converted))
-        self.conversions.compact(COMPACT_EVERY)
-        self.days.compact(_per_day, COMPACT_EVERY)
+        self.conversions.compact()
+        self.days.compact(_per_day)
 
 
 class ScoreMonitor(StreamingJob):
@@ -138,4 +138,4 @@ class ScoreRequests(StreamingJob):
         known_by_then = F.filter("ratings", lambda rating: rating.cutoff_date <= F.col("requested_at").cast("date"))
         latest = rated.withColumn("latest", F.array_max(known_by_then))
         self.answers.replace(latest.select("request_id", "customer_id", "latest.*"))
-        self.answers.compact(COMPACT_EVERY)
+        self.answers.compact()

@@ -30,8 +30,8 @@ STATUSES = {
     "bad_value": [
         *(record(quantity=text) for text in ("two", "1.5", "+1", " 1", "1.", "1e3", "１", str(2**63), "1\n")),
         *(record(price=text) for text in ("nan", '"1,5"', ".5", "1e3", "1d")),
-        *(record(when=text) for text in ("2023-02-29", "2024-1-2", "2024-01-02 24:00", "2024-01-02T03:04", "0000-01-01")),
-        record(when="2024-01-02 03:04:60"),
+        *(record(when=text) for text in ("2023-02-29", "2024-1-2", "2024-01-02 24:00", "2024-01-02T03:04")),
+        *(record(when=text) for text in ("0000-01-01", "2024-01-02 03:04:60")),
         record(customer="7.000000000000000000000001"),
     ],
     "ok": [",,,,,,,", '"","","","","","","",""', "invoiceno,,,,,,,", record(quantity=str(-(2**63)))],
@@ -55,7 +55,8 @@ def test_values_are_typed_and_nothing_is_trimmed(spark):
 
 def test_accepted_and_bad_records_are_stored_apart(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
-    import_csv_records(workspace, as_records(spark, [STATUSES["header"][0], record(), record(), "x", record(price="?")]))
+    texts = [STATUSES["header"][0], record(), record(), "x", record(price="?")]
+    import_csv_records(workspace, as_records(spark, texts))
     assert rows_of(workspace.accepted_records.read(), "invoice_no", "unit_price") == [("1", 1.5)] * 2
     assert rows_of(workspace.quarantine.read()) == [
         (3, "till.csv", "x", "bad_shape"),

@@ -17,6 +17,7 @@ from rebuy.plans.ingest import load_or_clean, merge_changes
 from rebuy.plans.panel import load_or_build_panel, refresh_panel, stored_panel
 from rebuy.plans.workspace import MissingSource, NotEnoughHistory, Settings, Workspace
 from rebuy.queries import features, inputs
+from rebuy.schemas import PANEL_KEY
 from tests import brute_force
 from tests.builders import QUICK_LEARNERS, change, line, rows_of, table
 from tests.compare import assert_same_rows, to_pandas
@@ -30,7 +31,8 @@ LINES = [
 
 
 def workspace_of(spark, folder, lines=LINES):
-    return Workspace(spark, str(folder), lambda _: table(spark, "invoice_lines", lines), Settings(learners=[Logistic()]))
+    raw_lines = table(spark, "invoice_lines", lines)
+    return Workspace(spark, str(folder), lambda _: raw_lines, Settings(learners=[Logistic()]))
 
 
 def stop_midway(output):
@@ -52,7 +54,8 @@ def test_fold_metrics_follow_from_the_stored_predictions(finished):
     panel, folds = to_pandas(finished.panel.read()), to_pandas(finished.fold_metrics.read())
     assert len(folds) == predictions.ngroups == 9
     for fold in folds.itertuples():
-        test, training = predictions.get_group((fold.model, fold.test_cutoff)), panel[panel.cutoff_date < fold.test_cutoff]
+        test = predictions.get_group((fold.model, fold.test_cutoff))
+        training = panel[panel.cutoff_date < fold.test_cutoff]
         top = test.nlargest(-(-len(test) // 10), ["purchase_probability", "customer_id"])
         assert (fold.train_cutoffs, fold.train_customers) == (training.cutoff_date.nunique(), len(training))
         assert fold.test_customers == len(test) == sum(panel.cutoff_date == fold.test_cutoff)
@@ -110,9 +113,10 @@ def test_the_holdout_report_follows_from_its_scorecard(spark, data_dir, panel):
         top = scorecard.nlargest(-(-len(scorecard) // 5), [column, "customer_id"])
         assert (row.train_cutoffs, row.test_cutoff, row.test_customers) == (3, date(2024, 8, 31), len(scorecard))
         assert row.auc == pytest.approx(brute_force.auc(target, probability))
-        assert row.f1_default_0_50 == pytest.approx(2 * sum(target[probability >= 0.5]) / sum(target + (probability >= 0.5)))
-        assert row.macro_f1_default_0_50 == pytest.approx(brute_force.macro_f1(target, probability >= 0.5))
-        assert row.selected_macro_f1 == pytest.approx(brute_force.macro_f1(target, probability >= row.selected_threshold))
+        by_default, selected = probability >= 0.5, probability >= row.selected_threshold
+        assert row.f1_default_0_50 == pytest.approx(2 * sum(target[by_default]) / (sum(target) + sum(by_default)))
+        assert row.macro_f1_default_0_50 == pytest.approx(brute_force.macro_f1(target, by_default))
+        assert row.selected_macro_f1 == pytest.approx(brute_force.macro_f1(target, selected))
         assert row.precision_top_20pct == pytest.approx(top.actual_target.mean())
 
 
@@ -120,7 +124,7 @@ def test_the_forecast_covers_every_active_customer_and_a_rerun_replaces_it(spark
     workspace, lines = Workspace(spark, str(tmp_path)), inputs.cleaned_lines(spark, data_dir)
     for learner in (Logistic(), Forest(trees=10)):
         forecast = to_pandas(modelling.run_forecast(workspace, lines, panel, learner))
-    current = features.current_features(spark, data_dir).select("customer_id", "cutoff_date", segment().alias("segment"))
+    current = features.current_features(spark, data_dir).select(*PANEL_KEY.names, segment().alias("segment"))
     assert_same_rows(forecast[current.columns], current)
     assert [folder.name for folder in (tmp_path / "forecasts").iterdir()] == [str(forecast.cutoff_date[0])]
     assert (forecast.prediction == (forecast.purchase_probability >= forecast.selected_threshold)).all()
@@ -172,9 +176,9 @@ def test_revisions_may_come_in_parts_twice_and_out_of_order(spark, tmp_path):
     workspace = workspace_of(spark, tmp_path, [line(no, None) for no in ("1", "1", "2", "3", "4", "4", "c5")])
     deliveries = [
         [change(1, 2, line(" 1", None, quantity=21)), change(2, 2, line("2", None), is_void=True)],
-        [change(3, 1, line("1", None, quantity=11)), change(4, 1, line("2", None)), change(5, 1, line("3", None, None))],
+        [change(3, 1, line("1", None, quantity=11)), change(4, 1, line("2", None))],
         [change(1, 2, line(" 1", None, quantity=21)), change(6, 2, line("1\t", None, quantity=21))],
-        [change(7, 1, line("C5", None, quantity=-1))] * 2,
+        [change(7, 1, line("C5", None, quantity=-1)), change(5, 1, line("3", None, customer_id=None))] * 2,
     ]
     for changes in deliveries:
         merge_changes(workspace, table(spark, "invoice_changes", changes))
@@ -202,3 +206,11 @@ def test_a_refresh_follows_moved_and_voided_invoices_and_can_be_repeated(spark,
     stop_midway(workspace.panel)
     merge_changes(workspace, table(spark, "invoice_changes", changes))
     assert_same_rows(refresh_panel(workspace).drop("is_new"), rebuilt)
+
+
+def test_a_refresh_after_a_compaction_still_sees_the_changes(spark, tmp_path):
+    workspace = workspace_of(spark, tmp_path)
+    stored_panel(workspace)
+    merge_changes(workspace, table(spark, "invoice_changes", [change(1, 1, line("607", "2024-06-10 09:00", 9))]))
+    workspace.cleaned_lines.compact(min_patches=1)
+    assert set(rows_of(refresh_panel(workspace).where("is_new"), "customer_id")) == {(9,)}

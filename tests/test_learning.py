@@ -18,6 +18,7 @@ from rebuy.learning.learners import Boosting, Forest
 from rebuy.learning.models import feature_importance, model_name, score
 from rebuy.queries import inputs, models
 from rebuy.schemas import DOUBLE, FEATURES, LONG, schema_of
+from rebuy.sources.folders import materialize
 from rebuy.sources.stored import StoredModel
 from rebuy.sources.tables import literal_table
 from tests import brute_force
@@ -132,6 +133,18 @@ def test_forest_tuning_marks_the_best_of_six(panel):
     assert grid.macro_f1[4, 50] == pytest.approx(brute_force.macro_f1(test.target, test.prediction))
 
 
+def test_a_training_set_of_two_equal_rows_still_gives_probabilities(panel):
+    customer = panel.orderBy("cutoff_date", "customer_id").limit(1).drop("customer_id", "cutoff_date", "target")
+    twins = materialize(
+        customer.selectExpr("*", "explode(sequence(0, 3)) AS customer_id").selectExpr(
+            "*", "date_add(date '2024-01-31', int(customer_id > 1)) AS cutoff_date", "customer_id % 2 AS target"
+        )
+    )
+    learners = [Boosting(trees=60), *QUICK_LEARNERS[1:]]
+    predictions = to_pandas(backtest(twins, PanelSizes(twins).fittable_folds(), learners).predictions)
+    assert len(predictions) == 6 and predictions.purchase_probability.between(0, 1).all()
+
+
 def test_one_class_gives_no_models(panel):
     buyers = panel.where("target = 1")
     assert backtest(buyers, PanelSizes(buyers).fittable_folds()).fold_metrics().isEmpty()

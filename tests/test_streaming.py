@@ -37,8 +37,8 @@ def test_a_crash_after_storing_and_compacting_a_batch_doubles_nothing(
     compact_table, compact_journal, catch_up = KeyedTable.compact, Journal.compact, job_type.catch_up
     batches = []
 
-    def compact_and_crash_once(stored, _min_patches):
-        compact_table(stored)
+    def compact_and_crash_once(stored):
+        compact_table(stored, min_patches=1)
         batches.append(stored)
         if len(batches) == 2:
             raise OSError("crash made up for the test")
@@ -50,9 +50,10 @@ def test_a_crash_after_storing_and_compacting_a_batch_doubles_nothing(
             catch_up(job_type(spark, job.folder), *streams)
 
     monkeypatch.setattr(KeyedTable, "compact", compact_and_crash_once)
-    monkeypatch.setattr(Journal, "compact", lambda journal, condense, _min: compact_journal(journal, condense))
+    monkeypatch.setattr(Journal, "compact", lambda journal, condense: compact_journal(journal, condense, 1))
     monkeypatch.setattr(job_type, "catch_up", catch_up_with_retry)
-    result = replay(job_type(spark, str(tmp_path)), *(read_table(spark, odd_dir, name) for name in tables), run_length=1)
+    stored_tables = [read_table(spark, odd_dir, name) for name in tables]
+    result = replay(job_type(spark, str(tmp_path)), *stored_tables, run_length=1)
     assert len(batches) == 4
     assert_matches_sql(result, sql, odd_dir)
 
@@ -89,6 +90,7 @@ def test_requests_are_answered_from_the_latest_panel_row(spark, request, tables)
 
 def test_requests_are_answered_without_a_model(spark, panel, tmp_path):
     known = panel.first()
-    requests = table(spark, "scoring_requests", [(1, known.customer_id, datetime(*known.cutoff_date.timetuple()[:3]))] * 3)
+    at_the_cutoff = datetime.combine(known.cutoff_date, datetime.min.time())
+    requests = table(spark, "scoring_requests", [(1, known.customer_id, at_the_cutoff)] * 3)
     answers = replay(ScoreRequests(spark, str(tmp_path), panel, None), requests, run_length=1)
     assert rows_of(answers, "request_id", "cutoff_date", "purchase_probability") == [(1, known.cutoff_date, None)]
