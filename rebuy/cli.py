@@ -10,7 +10,7 @@ from rebuy import schemas
 from rebuy.plans import experiment, modelling, reports
 from rebuy.plans.ingest import import_csv_records, import_workbooks, load_or_clean, merge_changes
 from rebuy.plans.panel import refresh_panel, stored_panel
-from rebuy.plans.workspace import MissingSource, NotEnoughHistory, Settings, Workspace
+from rebuy.plans.workspace import Settings, Workspace, WorkspaceError
 from rebuy.queries import features, ingest, models, profiles, scores, streams
 from rebuy.session import build_session
 from rebuy.sources.csv_records import read_csv_folder
@@ -20,13 +20,25 @@ from rebuy.sources.workbooks import read_workbook_folder
 from rebuy.streaming.alerts import LapseAlerts
 from rebuy.streaming.customers import CustomerState, MonthEndRfm
 from rebuy.streaming.jobs import read_inbox
-from rebuy.streaming.lines import CleanLines
-from rebuy.streaming.scores import ScoreConversions, ScoreMonitor
+from rebuy.streaming.lines import CleanLines, InvoiceUpserts
+from rebuy.streaming.scores import ScoreConversions, ScoreMonitor, ScoreRequests
 
 _SETTINGS = ("observation_days", "horizon_days", "embargo_days", "min_train_cutoffs")
 
-# Each streaming job with the schemas of its inboxes.
+
+def _invoice_upserts(spark: SparkSession, folder: str) -> InvoiceUpserts:
+    return InvoiceUpserts(Workspace(spark, folder))
+
+
+def _score_requests(spark: SparkSession, folder: str) -> ScoreRequests:
+    workspace = Workspace(spark, folder)
+    return ScoreRequests(spark, f"{folder}/score_requests", workspace.panel.read(), workspace.final_model.read())
+
+
+# How each streaming job is made from a folder, and the schemas of its inboxes.
 _STREAMS = {
+    "invoice-upserts": (_invoice_upserts, [schemas.INVOICE_CHANGES]),
+    "score-requests": (_score_requests, [schemas.SCORING_REQUESTS]),
     "clean-lines": (CleanLines, [schemas.RAW_LINES]),
     "customer-state": (CustomerState, [schemas.RAW_LINES]),
     "month-end-rfm": (MonthEndRfm, [schemas.RAW_LINES]),
@@ -85,10 +97,10 @@ def _run_stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job_type, inbox_schemas = _STREAMS[options.job]
+    make_job, inbox_schemas = _STREAMS[options.job]
     if len(options.inboxes) != len(inbox_schemas):
         raise SystemExit(f"{options.job} reads {len(inbox_schemas)} inbox folder(s).")
-    job = job_type(spark, options.folder)
+    job = make_job(spark, options.folder)
     inboxes = [read_inbox(spark, folder, schema) for folder, schema in zip(options.inboxes, inbox_schemas)]
     if options.every:
         job.start(*inboxes, processingTime=options.every).awaitTermination()
@@ -135,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", help="work off the files that have arrived for a streaming job")
     stream.set_defaults(action=_run_stream)
     stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("folder", help="folder for the job's result and checkpoint")
+    stream.add_argument("folder", help="folder for result and checkpoint; the workspace for the first two jobs")
     stream.add_argument("inboxes", nargs="+", help="folders where Parquet files arrive; scores before lines")
     stream.add_argument("--every", help="keep running and look for files at this interval, such as '5 minutes'")
 
@@ -152,5 +164,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.action(build_session(), options).show(30, truncate=False)
-    except (MissingSource, NotEnoughHistory) as problem:
+    except (WorkspaceError, FileNotFoundError) as problem:
         raise SystemExit(f"rebuy: {problem}") from problem

@@ -11,14 +11,22 @@ from rebuy.learning.learners import CANDIDATES, Learner
 from rebuy.sources.stored import CsvTable, Journal, KeyedTable, ParquetTable, StoredModel
 
 
-class MissingSource(ValueError):
+class WorkspaceError(ValueError):
+    """A stage cannot run on what the workspace holds."""
+
+
+class MissingSource(WorkspaceError):
     """The cleaned table has to be built, but the workspace was given no raw lines."""
 
 
-class NotEnoughHistory(ValueError):
+class NotEnoughHistory(WorkspaceError):
     """The lines give no usable cutoff, or the panel no usable fold."""
 
 
+class OtherWindows(WorkspaceError):
+    """The workspace's panel was built with other window lengths than the settings name."""
+
+
 @dataclass(frozen=True)
 class Settings:
     """The choices that shape the panel and the backtest."""

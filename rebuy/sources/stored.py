@@ -50,6 +50,10 @@ class StoredOutput:
         started = self._started()
         return bool(started) and self._is_finished(started[-1])
 
+    def is_built_after(self, source: "StoredOutput") -> bool:
+        """Whether this output and the one it is made from are both current, and this one is the later."""
+        return self.is_current() and source.is_current() and self.finished_at() >= source.finished_at()
+
     def finished_at(self) -> int:
         """When the newest finished version was completed, in milliseconds since 1970."""
         return folders.modified_at(self.spark, f"{self.latest_path()}/{FINISHED_MARKER}")

@@ -1,24 +1,29 @@
 """Invoice workbooks as a table of raw lines.
 
 A workbook cannot be split, so the work is spread by file: tasks unzip the cells, and Spark types them.
+The file format bounds what one task gets, as a sheet holds about a million rows at most.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from rebuy.functions import parsing
-from rebuy.schemas import HEADERS, RAW_LINES
+from rebuy.schemas import HEADERS, INT, LONG, RAW_LINES, STRING, schema_of
 from rebuy.session import ship_with_tasks
 from rebuy.sources import folders, xlsx
 from rebuy.sources.tables import spread
 from rebuy.sources.xlsx import RejectedWorkbook, read_columns
 
-_SHEET_ROWS = "workbook_id bigint, file_name string, reason string, sheet_row int, cells array<string>"
+_SHEET_ROWS = schema_of(workbook_id=LONG, file_name=STRING, reason=STRING, sheet_row=INT, cells=ArrayType(STRING))
+_ARROW_SHEET_ROWS = to_arrow_schema(_SHEET_ROWS)
 _ROWS_PER_BATCH = 10_000
 
 ship_with_tasks(__name__, xlsx.__name__)
@@ -101,28 +106,19 @@ def _as_time(kind: Column, stored: Column) -> Column:
 
 
 def _unzip_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = []
     for batch in batches:
-        for workbook_id, file_name, content in zip(*batch.columns):
-            workbook_id = workbook_id.as_py()
-            try:
-                sheet = read_columns(content.as_py(), HEADERS)
-                rows += [(workbook_id, None, None, row_no, cells) for row_no, cells in sheet]
-            except RejectedWorkbook as rejection:
-                rows.append((workbook_id, file_name.as_py(), str(rejection), None, None))
-            if len(rows) >= _ROWS_PER_BATCH:
-                yield _to_batch(rows)
-                rows = []
-    if rows:
-        yield _to_batch(rows)
-
-
-def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
-    columns = {
-        "workbook_id": pa.int64(),
-        "file_name": pa.string(),
-        "reason": pa.string(),
-        "sheet_row": pa.int32(),
-        "cells": pa.list_(pa.string()),
-    }
-    return pa.record_batch(list(zip(*rows)), schema=pa.schema(columns))
+        for upload in zip(*batch.columns):
+            yield from _sheet_batches(*(value.as_py() for value in upload))
+
+
+def _sheet_batches(workbook_id: int | None, file_name: str, content: bytes | None) -> list[pa.RecordBatch]:
+    """All rows of a workbook, or only its rejection if damage shows up anywhere in the sheet."""
+
+    def to_batch(rows: Sequence[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(zip(*rows)), schema=_ARROW_SHEET_ROWS)
+
+    sheet = ((workbook_id, None, None, row_no, cells) for row_no, cells in read_columns(content, HEADERS))
+    try:
+        return [to_batch(rows) for rows in batched(sheet, _ROWS_PER_BATCH)]
+    except RejectedWorkbook as rejection:
+        return [to_batch([(workbook_id, file_name, str(rejection), None, None)])]

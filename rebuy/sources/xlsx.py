@@ -17,7 +17,7 @@ class RejectedWorkbook(Exception):
     """The file cannot be used; the message says why."""
 
 
-def read_columns(content: bytes | None, headers: Sequence[str]) -> list[tuple[int, list[str | None]]]:
+def read_columns(content: bytes | None, headers: Sequence[str]) -> Iterator[tuple[int, list[str | None]]]:
     """The number and the cells under ``headers`` of every row below the header row."""
     if not content or content.isspace():
         raise RejectedWorkbook("empty file")
@@ -30,7 +30,8 @@ def read_columns(content: bytes | None, headers: Sequence[str]) -> list[tuple[in
             if missing:
                 raise RejectedWorkbook(f"missing headers: {', '.join(missing)}")
             columns = [positions[header] for header in headers]
-            return [(row_no, [cells.get(column) for column in columns]) for row_no, cells in rows]
+            for row_no, cells in rows:
+                yield row_no, [cells.get(column) for column in columns]
     except _DAMAGE as error:
         raise RejectedWorkbook(f"unreadable: {error}") from error
 

@@ -10,7 +10,7 @@ from rebuy.plans.workspace import Workspace
 from rebuy.schemas import HEADERS
 from rebuy.sources.tables import table_path
 from rebuy.streaming.customers import CustomerState
-from tests.builders import NAN, line, rows_of, table, workbook
+from tests.builders import NAN, change, line, rows_of, table, workbook
 
 
 @pytest.mark.parametrize("source", ["--workbooks", "--csv"])
@@ -42,6 +42,17 @@ def test_later_stages_need_only_the_workspace(spark, odd_dir, tmp_path, capsys):
     main(["panel", str(tmp_path), "--observation-days", "30"])
     assert "customer_age_ratio" in capsys.readouterr().out
     assert max(rows_of(Workspace(spark, str(tmp_path)).panel.read(), "recency")) == (60,)
+    with pytest.raises(SystemExit, match="30 days of history"):
+        main(["forecast", str(tmp_path)])
+
+
+def test_a_change_stream_reaches_the_workspace(spark, tmp_path):
+    lines, inbox, folder = (str(tmp_path / name) for name in ("lines", "inbox", "out"))
+    table(spark, "invoice_lines", [line("1", None), line("2", None)]).write.parquet(lines)
+    table(spark, "invoice_changes", [change(1, 1, line("1", None), is_void=True)]).write.parquet(inbox)
+    main(["clean", folder, "--lines", lines])
+    main(["stream", "invoice-upserts", folder, inbox])
+    assert rows_of(Workspace(spark, folder).cleaned_lines.read(), "invoice_no") == [("2",)]
 
 
 def test_a_stream_picks_up_where_it_stopped(spark, tmp_path):
