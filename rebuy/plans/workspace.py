@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rebuy import schemas
 from rebuy.functions.clock import HORIZON_DAYS, OBSERVATION_DAYS
 from rebuy.learning.learners import CANDIDATES, Learner
-from rebuy.sources.stored import CsvTable, Journal, KeyedTable, ParquetTable, StoredModel
+from rebuy.sources.incremental import Journal, KeyedTable
+from rebuy.sources.stored import CsvTable, StoredModel, StoredTable
 
 
 class WorkspaceError(ValueError):
@@ -57,8 +58,8 @@ class Workspace:
         self.settings = settings
 
         self.rejected_workbooks = CsvTable(spark, f"{folder}/rejected_workbooks", schemas.REJECTED_WORKBOOKS)
-        self.accepted_records = ParquetTable(spark, f"{folder}/accepted_records", schemas.RAW_LINES)
-        self.quarantine = ParquetTable(spark, f"{folder}/quarantine", schemas.QUARANTINED_RECORDS)
+        self.accepted_records = StoredTable(spark, f"{folder}/accepted_records", schemas.RAW_LINES)
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", schemas.QUARANTINED_RECORDS)
         self.cleaned_lines = KeyedTable(spark, f"{folder}/cleaned_lines", schemas.CLEAN_LINES, ["invoice_no"])
         self.change_log = Journal(spark, f"{folder}/change_log", schemas.INVOICE_CHANGES)
         self.panel = CsvTable(spark, f"{folder}/panel", schemas.PANEL)

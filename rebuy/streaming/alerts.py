@@ -10,7 +10,7 @@ from rebuy.functions.lines import is_purchase
 from rebuy.operators.cleaning import clean_lines
 from rebuy.operators.joins import lookup_join
 from rebuy.schemas import LONG, WALL_TIME, schema_of
-from rebuy.sources.stored import Journal, KeyedTable
+from rebuy.sources.incremental import Journal, KeyedTable
 from rebuy.streaming.jobs import StreamingJob, cached
 
 ALERTS = schema_of(customer_id=LONG, last_purchase_at=WALL_TIME, lapsed_at=WALL_TIME, came_back_at=WALL_TIME)

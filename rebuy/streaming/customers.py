@@ -14,7 +14,7 @@ from rebuy.functions.lines import is_purchase, total
 from rebuy.operators.cleaning import clean_lines
 from rebuy.schemas import DOUBLE, LONG, PANEL_KEY, STRING, WALL_TIME, schema_of
 from rebuy.session import ship_with_tasks
-from rebuy.sources.stored import KeyedTable
+from rebuy.sources.incremental import KeyedTable
 from rebuy.streaming.jobs import StreamingJob
 
 CUSTOMER_STATE = schema_of(

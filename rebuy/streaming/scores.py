@@ -17,7 +17,7 @@ from rebuy.operators.scores import usable_scores
 from rebuy.operators.thresholds import FOLD_KEY
 from rebuy.schemas import BOOLEAN, DATE, DOUBLE, LONG, PANEL_KEY, STRING, WALL_TIME, schema_of
 from rebuy.sources.folders import materialize
-from rebuy.sources.stored import Journal, KeyedTable
+from rebuy.sources.incremental import Journal, KeyedTable
 from rebuy.streaming.jobs import StreamingJob, cached
 
 CONVERSIONS = schema_of(PANEL_KEY, first_purchase_at=WALL_TIME, horizon_spend=DOUBLE)

@@ -10,7 +10,7 @@ from rebuy.functions.customers import segment
 from rebuy.learning.inputs import MODEL_INPUTS
 from rebuy.queries import inputs, streams, streams_sql
 from rebuy.schemas import RAW_LINES
-from rebuy.sources.stored import Journal, KeyedTable
+from rebuy.sources.incremental import Journal, KeyedTable
 from rebuy.sources.tables import read_table
 from rebuy.streaming.alerts import LapseAlerts
 from rebuy.streaming.customers import CustomerState, MonthEndRfm
