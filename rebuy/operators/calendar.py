@@ -147,28 +147,36 @@ class Calendar:
         pairs = [(slot, bisect_left(starts, slot) - 1) for slot in self.timeline.slots]
         return _join_on_slot(lines, [pair for pair in pairs if pair[1] >= 0], cutoff_no=INT)
 
-    def observed_distinct(self, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The distinct values of ``columns`` in each observation window, with ``cutoff_no``.
+    def observed_masks(self, lines: DataFrame) -> DataFrame:
+        """``observed`` without the copies: bit ``b`` of a line's ``mask`` stands for cutoff ``first_no + b``."""
+        return self._with_masks(lines, [cutoff.observed for cutoff in self.cutoffs])
 
-        Windows overlap. Instead of copying a value once per window, the shuffle carries it once, with a
-        bit mask of the windows that saw it.
-        """
-        masks = defaultdict(int)
-        for cutoff_no, cutoff in enumerate(self.cutoffs):
-            bit = cutoff_no % _MASK_BITS
-            for slot in self.timeline.within(cutoff.observed):
-                masks[slot, cutoff_no - bit] |= 1 << bit
-        pairs = [(slot, first_no, mask) for (slot, first_no), mask in masks.items()]
+    def future_masks(self, lines: DataFrame) -> DataFrame:
+        """``future`` without the copies."""
+        return self._with_masks(lines, [cutoff.future for cutoff in self.cutoffs])
+
+    def distinct_masks(self, lines: DataFrame, column: str) -> DataFrame:
+        """Each customer's distinct values of a column, with the mask of all windows that observe them."""
+        values = self.observed_masks(lines).groupBy("customer_id", column, "first_no")
+        return values.agg(F.bit_or("mask").alias("mask"))
+
+    def unpack_masks(self, rows: DataFrame) -> DataFrame:
+        """Each row once per bit of its mask, with that bit's ``cutoff_no``."""
         bits = F.sequence(F.lit(0), F.lit(min(max(len(self.cutoffs), 1), _MASK_BITS) - 1))
         return (
-            _join_on_slot(lines, pairs, first_no=INT, mask=LONG)
-            .groupBy(*columns, "first_no")
-            .agg(F.bit_or("mask").alias("mask"))
-            .withColumn("bit", F.explode(bits))
+            rows.withColumn("bit", F.explode(bits))
             .where(F.getbit("mask", "bit") == 1)
-            .select(*columns, (F.col("first_no") + F.col("bit")).alias("cutoff_no"))
+            .withColumn("cutoff_no", F.col("first_no") + F.col("bit"))
         )
 
+    def _with_masks(self, lines: DataFrame, windows: Sequence[range]) -> DataFrame:
+        masks = defaultdict(int)
+        for cutoff_no, window in enumerate(windows):
+            bit = cutoff_no % _MASK_BITS
+            for slot in self.timeline.within(window):
+                masks[slot, cutoff_no - bit] |= 1 << bit
+        return _join_on_slot(lines, [(*key, mask) for key, mask in masks.items()], first_no=INT, mask=LONG)
+
     def with_dates(self, rows: DataFrame) -> DataFrame:
         """Add ``cutoff_date``, ``observation_days`` and ``horizon_days`` to rows with a ``cutoff_no``."""
         entries = [

@@ -1,0 +1,54 @@
+"""A labelled RFM panel for calendars whose windows overlap many times over, such as weekly or daily ones.
+
+``customer_features`` shuffles each invoice once per window that sees it: 4 times for month-ends, but 17
+times for Mondays. Here every partial result travels once, with a bit mask of the windows that it counts
+for. The masks are unpacked only after the last shuffle, when a customer's rows are already together.
+"""
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rebuy.functions.clock import midnight
+from rebuy.functions.customers import net_amount, recency
+from rebuy.functions.lines import is_purchase, is_repurchase, total
+from rebuy.operators.calendar import Calendar
+from rebuy.operators.features import WINDOW_KEY
+
+
+def dense_rfm_panel(lines: DataFrame, calendar: Calendar) -> DataFrame:
+    """Recency, frequency, net spend, distinct products and label per cutoff and observed customer."""
+    purchases, once = lines.where(is_purchase()), F.lit(1)
+    purchased_at = F.when(is_purchase(), F.col("invoice_date"))
+    masked_key = ["customer_id", "first_no", "mask"]
+    contributions = [
+        calendar.observed_masks(lines).select(
+            *masked_key, "total_spend", once.alias("line_count"), purchased_at.alias("last_purchase_at")
+        ),
+        calendar.future_masks(lines.where(is_repurchase())).select(*masked_key, once.alias("repurchases")),
+        calendar.distinct_masks(purchases, "invoice_no").select(*masked_key, once.alias("frequency")),
+        calendar.distinct_masks(purchases, "stock_code").select(*masked_key, once.alias("unique_products")),
+    ]
+    added_up = [
+        F.max("last_purchase_at").alias("last_purchase_at"),
+        *(total(name).alias(name) for name in ("line_count", "repurchases", "frequency", "unique_products")),
+        total("total_spend").alias("total_spend"),
+    ]
+    # After the first grouping a customer has one row per distinct mask, which the calendar bounds.
+    per_mask = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), contributions)
+        .groupBy(*masked_key)
+        .agg(*added_up)
+        .repartition("customer_id")
+    )
+    windows = calendar.unpack_masks(per_mask).groupBy(*WINDOW_KEY).agg(*added_up).where(F.col("line_count") > 0)
+    return calendar.with_dates(windows).select(
+        "customer_id",
+        "cutoff_date",
+        recency(F.col("last_purchase_at"), midnight(F.col("cutoff_date")), F.col("observation_days")).alias("recency"),
+        "frequency",
+        net_amount(F.col("total_spend")).alias("net_monetary"),
+        "unique_products",
+        (F.col("repurchases") > 0).cast("int").alias("target"),
+    )

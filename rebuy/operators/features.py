@@ -100,7 +100,7 @@ def _window_totals(lines: DataFrame, calendar: Calendar, cadence: bool) -> DataF
 
 
 def _product_counts(lines: DataFrame, calendar: Calendar) -> DataFrame:
-    products = calendar.observed_distinct(lines.where(is_purchase()), ["customer_id", "stock_code"])
+    products = calendar.unpack_masks(calendar.distinct_masks(lines.where(is_purchase()), "stock_code"))
     return products.groupBy(*WINDOW_KEY).agg(F.count("*").alias("unique_products"))
 
 

@@ -6,6 +6,7 @@ from rebuy.functions.customers import NET_DECIMALS, segment
 from rebuy.operators import features, labels, panel
 from rebuy.operators.calendar import Timeline, describe_month_ends, training_calendar
 from rebuy.operators.cleaning import clean_lines, combine_shops
+from rebuy.operators.dense_panel import dense_rfm_panel
 from rebuy.operators.requests import request_features
 from rebuy.plans import panel as panel_stage
 from rebuy.plans.ingest import merge_changes
@@ -141,8 +142,7 @@ def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_rfm_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A denser labelled panel for weekly campaigns, with a cutoff every Monday."""
     lines = inputs.cleaned_lines(spark, data_dir)
-    windows = inputs.labelled_windows(lines, Timeline.of(lines).mondays().usable())
-    return windows.select(*PANEL_KEY.names, "recency", "frequency", "net_monetary", "unique_products", "target")
+    return dense_rfm_panel(lines, Timeline.of(lines).mondays().usable())
 
 
 def request_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
