@@ -4,10 +4,10 @@ A calendar grows with the number of days that the data spans and never with the
 is planned in Python. Lines meet it in an equi-join on their time slot (see ``rebuy.functions.clock``).
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from calendar import monthrange
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -49,6 +49,10 @@ class Cutoff:
         """The slots of the label window, which includes its end but not the cutoff."""
         return range(self.slot + 1, self.slot + self.horizon_days * SLOTS_PER_DAY + 1)
 
+    def trailing_start(self, days: int) -> int:
+        """The first observed slot whose lines are at most ``days`` whole days old."""
+        return max(self.slot - (days + 1) * SLOTS_PER_DAY + 1, self.observed.start)
+
 
 def month_end(day: date) -> date:
     """The last day of a date's month."""
@@ -123,59 +127,72 @@ class Calendar:
         kept = [cutoff for cutoff in self.cutoffs if booked(cutoff.observed) and booked(cutoff.future)]
         return Calendar(self.timeline, kept)
 
-    def observed(self, lines: DataFrame) -> DataFrame:
-        """Each line once per cutoff that observes it, with ``cutoff_no`` and its whole ``age_days`` then."""
-        pairs = [
-            (slot, cutoff_no, (cutoff.slot - slot) // SLOTS_PER_DAY)
+    def in_reach(self, lines: DataFrame, labelled: bool) -> DataFrame:
+        """The lines from the first window to the last cutoff or, if ``labelled``, label; with their ``slot``."""
+        last_slots = [(cutoff.future if labelled else cutoff.observed).stop for cutoff in self.cutoffs]
+        first_slots = [cutoff.observed.start for cutoff in self.cutoffs]
+        return _slotted(lines, self.timeline.within(range(min(first_slots, default=0), max(last_slots, default=0))))
+
+    def observed(self, rows: DataFrame, **bounds: Callable[[Cutoff], int]) -> DataFrame:
+        """Each line or slotted row once per cutoff that observes it, with ``cutoff_no`` and the named ``bounds``."""
+        entries = [
+            (slot, cutoff_no, *(bound(cutoff) for bound in bounds.values()))
             for cutoff_no, cutoff in enumerate(self.cutoffs)
             for slot in self.timeline.within(cutoff.observed)
         ]
-        return _join_on_slot(lines, pairs, cutoff_no=INT, age_days=INT)
+        return _join_on_slot(rows, entries, cutoff_no=INT, **dict.fromkeys(bounds, LONG))
 
     def future(self, lines: DataFrame) -> DataFrame:
         """Each line once per cutoff whose label window holds it, with ``cutoff_no``."""
-        pairs = [
+        entries = [
             (slot, cutoff_no)
             for cutoff_no, cutoff in enumerate(self.cutoffs)
             for slot in self.timeline.within(cutoff.future)
         ]
-        return _join_on_slot(lines, pairs, cutoff_no=INT)
+        return _join_on_slot(lines, entries, cutoff_no=INT)
 
     def following(self, lines: DataFrame) -> DataFrame:
         """The lines after the first cutoff, each with the ``cutoff_no`` of the last cutoff before it."""
-        starts = [cutoff.slot for cutoff in self.cutoffs]
-        pairs = [(slot, bisect_left(starts, slot) - 1) for slot in self.timeline.slots]
-        return _join_on_slot(lines, [pair for pair in pairs if pair[1] >= 0], cutoff_no=INT)
-
-    def observed_masks(self, lines: DataFrame) -> DataFrame:
-        """``observed`` without the copies: bit ``b`` of a line's ``mask`` stands for cutoff ``first_no + b``."""
-        return self._with_masks(lines, [cutoff.observed for cutoff in self.cutoffs])
-
-    def future_masks(self, lines: DataFrame) -> DataFrame:
-        """``future`` without the copies."""
-        return self._with_masks(lines, [cutoff.future for cutoff in self.cutoffs])
-
-    def distinct_masks(self, lines: DataFrame, column: str) -> DataFrame:
-        """Each customer's distinct values of a column, with the mask of all windows that observe them."""
-        values = self.observed_masks(lines).groupBy("customer_id", column, "first_no")
-        return values.agg(F.bit_or("mask").alias("mask"))
-
-    def unpack_masks(self, rows: DataFrame) -> DataFrame:
-        """Each row once per bit of its mask, with that bit's ``cutoff_no``."""
-        bits = F.sequence(F.lit(0), F.lit(min(max(len(self.cutoffs), 1), _MASK_BITS) - 1))
-        return (
-            rows.withColumn("bit", F.explode(bits))
-            .where(F.getbit("mask", "bit") == 1)
-            .withColumn("cutoff_no", F.col("first_no") + F.col("bit"))
-        )
-
-    def _with_masks(self, lines: DataFrame, windows: Sequence[range]) -> DataFrame:
-        masks = defaultdict(int)
-        for cutoff_no, window in enumerate(windows):
+        cutoff_slots = [cutoff.slot for cutoff in self.cutoffs]
+        entries = [(slot, bisect_left(cutoff_slots, slot) - 1) for slot in self.timeline.slots]
+        return _join_on_slot(lines, [entry for entry in entries if entry[1] >= 0], cutoff_no=INT)
+
+    def with_span_start(self, rows: DataFrame, starts: Iterable[Callable[[Cutoff], int]]) -> DataFrame:
+        """Add ``span_start``: the latest of any cutoff's ``starts`` that is not after the row's slot."""
+        edges = sorted({start(cutoff) for start in starts for cutoff in self.cutoffs})
+        reached = [(slot, bisect_right(edges, slot)) for slot in self.timeline.slots]
+        return _join_on_slot(rows, [(slot, edges[count - 1]) for slot, count in reached if count], span_start=LONG)
+
+    def with_masks(self, lines: DataFrame, **windows: Callable[[Cutoff], range]) -> DataFrame:
+        """Add a bit mask per named window instead of copying lines: bit ``b`` is cutoff ``first_no + b``."""
+        masks = defaultdict(lambda: dict.fromkeys(windows, 0))
+        for cutoff_no, cutoff in enumerate(self.cutoffs):
             bit = cutoff_no % _MASK_BITS
-            for slot in self.timeline.within(window):
-                masks[slot, cutoff_no - bit] |= 1 << bit
-        return _join_on_slot(lines, [(*key, mask) for key, mask in masks.items()], first_no=INT, mask=LONG)
+            for name, window in windows.items():
+                for slot in self.timeline.within(window(cutoff)):
+                    masks[slot, cutoff_no - bit][name] |= 1 << bit
+        entries = [(*key, *bits.values()) for key, bits in masks.items()]
+        return _join_on_slot(lines, entries, first_no=INT, **dict.fromkeys(windows, LONG))
+
+    def per_bit(self, formula: str) -> Column:
+        """An array of an SQL formula's values, with ``{bit}`` standing for each bit of the masks."""
+        bits = range(min(max(len(self.cutoffs), 1), _MASK_BITS))
+        return F.expr(f"array({', '.join(formula.format(bit=bit) for bit in bits)})")
+
+    def with_distinct_count(self, windows: DataFrame, lines: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the exact number of a column's distinct observed values to rows of customer and ``cutoff_no``."""
+        counts = (
+            self.with_masks(lines, mask=lambda cutoff: cutoff.observed)
+            .groupBy("customer_id", "first_no", column)
+            .agg(F.bit_or("mask").alias("mask"))
+            .groupBy("customer_id", "first_no")
+            .agg(self.per_bit("sum(getbit(mask, {bit}))").alias("counts"))
+            .groupBy("customer_id")
+            .agg(F.map_from_entries(F.collect_list(F.struct("first_no", "counts"))).alias(name))
+        )
+        bit = F.col("cutoff_no") % _MASK_BITS
+        count = F.coalesce(F.col(name)[F.col("cutoff_no") - bit][bit], F.lit(0))
+        return windows.join(counts, "customer_id", "left").withColumn(name, count)
 
     def with_dates(self, rows: DataFrame) -> DataFrame:
         """Add ``cutoff_date``, ``observation_days`` and ``horizon_days`` to rows with a ``cutoff_no``."""
@@ -187,16 +204,21 @@ class Calendar:
         return join_literal(rows, entries, schema)
 
 
-def _join_on_slot(lines: DataFrame, entries: list[tuple], **added: DataType) -> DataFrame:
-    """Join lines with entries that start with a slot. Plain date bounds let the scan skip all other days."""
-    slots = [entry[0] for entry in entries] or [0]
+def _slotted(lines: DataFrame, slots: Sequence[int]) -> DataFrame:
+    """The lines of the days that ``slots`` span, with their ``slot``. The plain date bounds reach the scan."""
+    if not slots:
+        return lines.limit(0).withColumn("slot", F.lit(0))
     start, last_midnight = (clock.midnight(F.lit(clock.slot_day(slot))) for slot in (min(slots), max(slots)))
     booked_at = F.col("invoice_date")
-    # A slot that cannot be null spares the join a filter that would compute it a second time.
-    slotted = lines.where((booked_at >= start) & (booked_at < last_midnight + clock.days(1))).withColumn(
-        "slot", F.coalesce(_line_slot(), F.lit(0))
-    )
-    return join_literal(slotted, entries, schema_of(slot=INT, **added)).drop("slot")
+    spanned = lines.where((booked_at >= start) & (booked_at < last_midnight + clock.days(1)))
+    # A slot that cannot be null spares a join the filter that would compute it a second time.
+    return spanned.withColumn("slot", F.coalesce(_line_slot(), F.lit(0)))
+
+
+def _join_on_slot(rows: DataFrame, entries: list[tuple], **added: DataType) -> DataFrame:
+    """Join lines, or rows that already have a ``slot``, with entries that start with one."""
+    slotted = rows if "slot" in rows.columns else _slotted(rows, [entry[0] for entry in entries])
+    return join_literal(slotted, entries, schema_of(slot=INT, **added))
 
 
 def training_calendar(

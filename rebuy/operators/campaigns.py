@@ -49,7 +49,7 @@ def expected_values(scores: DataFrame, lines: DataFrame) -> DataFrame:
     )
     calendar = Calendar(Timeline.of(lines), [Cutoff(day)] if day else [])
     at_horizon_length = F.col("net_monetary") * F.col("horizon_days") / F.col("observation_days")
-    standing = customer_features(lines, calendar, cadence=False).select(
+    standing = customer_features(lines, calendar).select(
         "customer_id", "frequency", "recency", at_horizon_length.alias("customer_value")
     )
     value = F.greatest("customer_value", F.lit(0.0))

@@ -1,19 +1,22 @@
-"""Point-in-time customer features for all cutoffs of a calendar in one plan.
+"""Point-in-time customer features and labels for all cutoffs of a calendar in one plan.
 
-Lines are rolled up in steps: to invoices, to days, and only then to customers. The first step spreads a
-wholesale account over all tasks, and the last one sees at most one row per day of the window, however
-much the customer buys. Catalyst drops the aggregates and joins behind columns that are not selected.
+Windows overlap, four times for month-ends and seventeen times for Mondays, but no row is copied before a
+shuffle. Lines are rolled up to invoices and then to *visits*, a customer's invoices of one time slot.
+Both steps spread a wholesale account over all tasks, and they leave it a number of rows that depends on
+the calendar and not on how much it buys. Only then does each customer come together in one task, where
+the visits meet their windows. Catalyst drops the work behind columns that are not selected.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebuy.functions.clock import days, midnight, whole_days
 from rebuy.functions.customers import net_amount, recency
-from rebuy.functions.lines import is_purchase, total
-from rebuy.operators.calendar import Calendar
+from rebuy.functions.lines import is_purchase, is_repurchase
+from rebuy.operators.calendar import Calendar, Cutoff
 
 WINDOW_KEY = ["customer_id", "cutoff_no"]
 TRAILING_DAYS = (60, 90)
@@ -23,25 +26,58 @@ DIVERSITY_SMOOTHING = 1e-5
 SUM_DECIMALS = 8
 
 _MONEY = ["gross_monetary", "return_amount", *(f"spend_last_{span}d" for span in TRAILING_DAYS)]
+# A customer's invoices are spread over this many groups per core while they are rolled up to visits.
+_SALTS_PER_CORE = 2
 
-# Aggregates of one invoice's observed lines that add up to the customer's figures.
+# The first slot of each span over which invoices are counted.
+_SPAN_STARTS = {
+    "window_start": lambda cutoff: cutoff.observed.start,
+    **{f"start_{span}d": partial(Cutoff.trailing_start, days=span) for span in TRAILING_DAYS},
+}
+
+# From lines to one row per invoice and slot.
 _INVOICE_MEASURES = {
-    "invoice_count": "1",
     "line_count": "count(*)",
-    "frequency": "max(int(purchase))",
-    "return_invoices": "max(is_return)",
+    "is_return": "max(is_return)",
+    "repurchase": "bool_or(repurchase)",
+    "first_purchase_at": "min(if(purchase, invoice_date, null))",
+    "last_purchase_at": "max(if(purchase, invoice_date, null))",
+    "purchase_spend": "sum(if(purchase, total_spend, 0))",
     "net_monetary": "sum(total_spend)",
     "gross_monetary": "sum(gross_spend)",
     "return_amount": "sum(return_amount)",
     "gross_quantity": "sum(gross_quantity)",
     "return_quantity": "sum(return_quantity)",
-    **{f"freq_last_{span}d": f"max(int(purchase AND age_days <= {span}))" for span in TRAILING_DAYS},
-    **{f"spend_last_{span}d": f"sum(if(purchase AND age_days <= {span}, total_spend, 0))" for span in TRAILING_DAYS},
 }
+_ADDITIVE = ("line_count", "net_monetary", "gross_monetary", "return_amount", "gross_quantity", "return_quantity")
 _ROLL_UP = {
     "first_purchase_at": "min(first_purchase_at)",
     "last_purchase_at": "max(last_purchase_at)",
-    **{name: f"coalesce(sum({name}), 0)" for name in _INVOICE_MEASURES},
+    **{name: f"coalesce(sum({name}), 0)" for name in _ADDITIVE},
+}
+# From invoices to visits.
+_VISIT_MEASURES = {
+    "invoices": "count(*)",
+    "purchase_invoices": "count(first_purchase_at)",
+    "return_invoices": "sum(is_return)",
+    "repurchase": "bool_or(repurchase)",
+    "last_invoice_at": "max(first_purchase_at)",
+    "purchase_spend": "coalesce(sum(purchase_spend), 0)",
+    **_ROLL_UP,
+}
+# From visits to windows. An invoice counts unless it was seen before within the same span.
+_WINDOW_MEASURES = {
+    "invoice_count": "sum(if(seen_before >= window_start, 0, invoices))",
+    "return_invoices": "sum(if(seen_before >= window_start, 0, return_invoices))",
+    "frequency": "sum(if(bought_before >= window_start, 0, purchase_invoices))",
+    **{
+        f"freq_last_{span}d": f"sum(if(slot < start_{span}d OR bought_before >= start_{span}d, 0, purchase_invoices))"
+        for span in TRAILING_DAYS
+    },
+    **{f"spend_last_{span}d": f"sum(if(slot < start_{span}d, 0, purchase_spend))" for span in TRAILING_DAYS},
+    "gap_sum": "coalesce(sum(gap), 0)",
+    "gap_squares": "coalesce(sum(gap * gap), 0)",
+    **_ROLL_UP,
 }
 _RATIOS = {
     "avg_basket_size": "line_count / invoice_count",
@@ -50,9 +86,6 @@ _RATIOS = {
     "diversity_score": f"unique_products / (gross_quantity + double({DIVERSITY_SMOOTHING}))",
     "customer_age_ratio": "recency / (lifetime_days + 1)",
     "return_ratio": "try_divide(return_amount, gross_monetary)",
-}
-# Mean and sample deviation of the gaps between invoices, from exact integer sums.
-_RHYTHM = {
     "purchase_interval_mean": "if(gap_count > 0, gap_sum / gap_count, observation_days)",
     "purchase_interval_std": (
         "if(gap_count > 1, sqrt((gap_count * gap_squares - gap_sum * gap_sum) / (gap_count * (gap_count - 1D))), 0)"
@@ -64,57 +97,66 @@ def _named(formulas: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{formula} AS {name}") for name, formula in formulas.items()]
 
 
-def _gap_to_previous_day() -> Column:
-    """Over one row per day of invoices: whole days from the previous day's last invoice to its first.
+def _visits(lines: DataFrame, calendar: Calendar, labelled: bool) -> DataFrame:
+    """A few rows per customer and slot, with all of a customer's rows in one partition.
 
-    All other gaps lie within one day and are therefore 0.
+    An invoice can have lines in several slots. ``seen_before`` and ``bought_before`` tell where its
+    previous line and its previous purchase lie, rounded down to the start of a span, and invoices that
+    agree in this share a row.
     """
-    in_time_order = Window.partitionBy(*WINDOW_KEY).orderBy("invoice_day")
-    return whole_days(F.lag("last_invoice_at").over(in_time_order), F.col("first_purchase_at"))
+    flagged = lines.withColumns({"purchase": is_purchase(), "repurchase": is_repurchase()})
+    slotted = calendar.in_reach(flagged, labelled)
+    invoices = slotted.groupBy("customer_id", "invoice_no", "slot").agg(*_named(_INVOICE_MEASURES))
+    salts = _SALTS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+    same_invoice = Window.partitionBy("customer_id", "salt", "invoice_no").orderBy("slot")
+    earlier = same_invoice.rowsBetween(Window.unboundedPreceding, -1)
+    span_start = F.col("span_start")
+    history = {
+        "seen_before": F.max(span_start).over(earlier),
+        "bought_before": F.max(F.when(F.col("first_purchase_at").isNotNull(), span_start)).over(earlier),
+    }
+    return (
+        calendar.with_span_start(invoices, _SPAN_STARTS.values())
+        .withColumn("salt", F.pmod(F.hash("invoice_no"), F.lit(salts)))
+        .repartition("customer_id", "salt")
+        .withColumns(history)
+        .groupBy("customer_id", "salt", "slot", *history)
+        .agg(*_named(_VISIT_MEASURES))
+        .repartition("customer_id")
+    )
 
 
-def _window_totals(lines: DataFrame, calendar: Calendar, cadence: bool) -> DataFrame:
-    """Sums, counts and first and last purchase time per customer and cutoff; gap sums on request."""
-    purchased_at = F.when(F.col("purchase"), F.col("invoice_date"))
-    invoices = (
-        calendar.observed(lines.withColumn("purchase", is_purchase()))
-        .groupBy(*WINDOW_KEY, "invoice_no")
-        .agg(
-            F.min(purchased_at).alias("first_purchase_at"),
-            F.max(purchased_at).alias("last_purchase_at"),
-            *_named(_INVOICE_MEASURES),
-        )
-    )
-    rolled_up = _named(_ROLL_UP)
-    if not cadence:
-        return invoices.groupBy(*WINDOW_KEY).agg(*rolled_up)
-    gap = F.col("gap")
+def _window_totals(lines: DataFrame, calendar: Calendar, labelled: bool) -> DataFrame:
+    """Counts, sums, first and last purchase time and, on request, the label per customer and cutoff."""
+    visits, measures = _visits(lines, calendar, labelled), _named(_WINDOW_MEASURES)
+    if labelled:
+        # The window's last visit decides: the repurchase that follows it is the first after the cutoff.
+        later = Window.partitionBy("customer_id").orderBy(F.desc("slot")).rangeBetween(Window.unboundedPreceding, -1)
+        visits = visits.withColumn("next_repurchase", F.min(F.when(F.col("repurchase"), F.col("slot"))).over(later))
+        measures += _named({"target": "min(if(next_repurchase <= label_end, 1, 0))"})
+
+    # Invoices of one slot are under a day apart, so only the step from an earlier slot can add to the gaps.
+    opens_invoices = F.expr("if(bought_before >= window_start, false, true)")
+    earlier = Window.partitionBy(*WINDOW_KEY).orderBy("first_purchase_at").rowsBetween(Window.unboundedPreceding, -1)
+    previous_invoice_at = F.max(F.when(opens_invoices, F.col("last_invoice_at"))).over(earlier)
     return (
-        invoices.groupBy(*WINDOW_KEY, F.col("first_purchase_at").cast("date").alias("invoice_day"))
-        .agg(F.max("first_purchase_at").alias("last_invoice_at"), *rolled_up)
-        .withColumn("gap", _gap_to_previous_day())
+        calendar.observed(visits, **_SPAN_STARTS, label_end=lambda cutoff: cutoff.future.stop - 1)
+        .withColumn("gap", F.when(opens_invoices, whole_days(previous_invoice_at, F.col("first_purchase_at"))))
         .groupBy(*WINDOW_KEY)
-        .agg(total(gap).alias("gap_sum"), total(gap * gap).alias("gap_squares"), *rolled_up)
-        .withColumn("gap_count", F.greatest(F.col("frequency") - 1, F.lit(0)))
+        .agg(*measures)
     )
 
 
-def _product_counts(lines: DataFrame, calendar: Calendar) -> DataFrame:
-    products = calendar.unpack_masks(calendar.distinct_masks(lines.where(is_purchase()), "stock_code"))
-    return products.groupBy(*WINDOW_KEY).agg(F.count("*").alias("unique_products"))
-
-
 def customer_features(
-    lines: DataFrame, calendar: Calendar, *, cadence: bool = True, money_decimals: int = SUM_DECIMALS
+    lines: DataFrame, calendar: Calendar, *, labelled: bool = False, money_decimals: int = SUM_DECIMALS
 ) -> DataFrame:
     """One row per cutoff and customer with an observed line, with every feature and its ingredients.
 
     Besides ``rebuy.schemas.FEATURES`` the rows carry invoice, line and gap counts, the first and last
-    purchase time and the return measures. ``cadence=False`` leaves out the features about gaps between
-    invoices, and the shuffle that they need.
+    purchase time and the return measures. ``labelled`` adds ``target``, for which later lines are read too.
     """
-    totals = _window_totals(lines, calendar, cadence)
-    windows = calendar.with_dates(totals.join(_product_counts(lines, calendar), WINDOW_KEY, "left"))
+    totals = calendar.with_dates(_window_totals(lines, calendar, labelled))
+    windows = calendar.with_distinct_count(totals, lines.where(is_purchase()), "stock_code", "unique_products")
 
     cutoff, observation_days = midnight(F.col("cutoff_date")), F.col("observation_days")
     first, last = F.col("first_purchase_at"), F.col("last_purchase_at")
@@ -125,15 +167,12 @@ def customer_features(
         "lifetime_days": F.coalesce(whole_days(first, cutoff), observation_days),
         "first_purchase_at": F.coalesce(first, window_start),
         "last_purchase_at": F.coalesce(last, window_start),
-        "unique_products": F.coalesce("unique_products", F.lit(0)),
+        "gap_count": F.greatest(F.col("frequency") - 1, F.lit(0)),
         "net_monetary": net_amount(F.col("net_monetary")),
         **{name: F.round(name, money_decimals) for name in _MONEY},
     }
-    windows = windows.withColumns(settled).select("*", *_named(_RATIOS))
-    if not cadence:
-        return windows
     overdue = F.col("recency") / (F.col("purchase_interval_mean") + 1)
-    return windows.select("*", *_named(_RHYTHM)).withColumn("recency_vs_cadence", overdue)
+    return windows.withColumns(settled).select("*", *_named(_RATIOS)).withColumn("recency_vs_cadence", overdue)
 
 
 def purchase_gaps(lines: DataFrame, calendar: Calendar) -> DataFrame:
@@ -147,14 +186,12 @@ def purchase_gaps(lines: DataFrame, calendar: Calendar) -> DataFrame:
         .groupBy(*WINDOW_KEY, "invoice_no")
         .agg(F.min("invoice_date").alias("invoice_time"))
     )
+    previous_at = F.lag("last_at").over(Window.partitionBy(*WINDOW_KEY).orderBy("invoice_day"))
     day_openers = (
         invoices.groupBy(*WINDOW_KEY, F.col("invoice_time").cast("date").alias("invoice_day"))
-        .agg(
-            F.min(F.struct("invoice_time", "invoice_no"))["invoice_no"].alias("invoice_no"),
-            F.min("invoice_time").alias("first_purchase_at"),
-            F.max("invoice_time").alias("last_invoice_at"),
-        )
-        .select(*WINDOW_KEY, "invoice_no", "invoice_day", _gap_to_previous_day().alias("gap"))
+        .agg(F.min(F.struct("invoice_time", "invoice_no")).alias("opener"), F.max("invoice_time").alias("last_at"))
+        .withColumn("gap", whole_days(previous_at, F.col("opener.invoice_time")))
+        .select(*WINDOW_KEY, "opener.invoice_no", "invoice_day", "gap")
     )
     return calendar.with_dates(invoices.join(day_openers, [*WINDOW_KEY, "invoice_no"], "left")).select(
         "customer_id",

@@ -17,16 +17,21 @@ def _latest_booking(lines: DataFrame) -> Column:
     return lines.agg(F.max("invoice_date")).scalar()
 
 
-def observed_customers(lines: DataFrame, calendar: Calendar) -> DataFrame:
-    """One row per ``cutoff_no`` and customer with any line in the observation window."""
-    return calendar.observed(lines).select(*WINDOW_KEY).distinct()
+def repurchase_labels(lines: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per ``cutoff_no`` and observed customer the ``target``: 1 after a purchase in the label window.
 
-
-def with_target(windows: DataFrame, lines: DataFrame, calendar: Calendar) -> DataFrame:
-    """Add ``target`` to rows keyed by customer and ``cutoff_no``: 1 after a purchase in the label window."""
-    buyers = calendar.future(lines.where(is_repurchase())).select(*WINDOW_KEY).distinct()
-    labelled = windows.join(buyers.withColumn("target", F.lit(1)), WINDOW_KEY, "left")
-    return labelled.withColumn("target", F.coalesce("target", F.lit(0)))
+    This takes one shuffle of two bit masks per customer.
+    """
+    masked = calendar.with_masks(lines, seen=lambda cutoff: cutoff.observed, ahead=lambda cutoff: cutoff.future)
+    customers = masked.groupBy("customer_id", "first_no").agg(
+        F.bit_or("seen").alias("seen"), F.bit_or(F.when(is_repurchase(), F.col("ahead")).otherwise(0)).alias("bought")
+    )
+    targets = calendar.per_bit("if(getbit(seen, {bit}) = 1, int(getbit(bought, {bit})), null)")
+    return (
+        customers.select("customer_id", "first_no", F.posexplode(targets).alias("bit", "target"))
+        .where(F.col("target").isNotNull())
+        .select("customer_id", (F.col("first_no") + F.col("bit")).alias("cutoff_no"), "target")
+    )
 
 
 def label_conflicts(lines: DataFrame, calendar: Calendar) -> DataFrame:
@@ -34,24 +39,20 @@ def label_conflicts(lines: DataFrame, calendar: Calendar) -> DataFrame:
 
     That happens when the return mark stands inside an invoice number, as in ``WC12``.
     """
-    later_purchases = (
-        calendar.future(lines.where(is_purchase()))
-        .groupBy(*WINDOW_KEY)
-        .agg(F.bool_or(is_repurchase()).alias("labelled"), F.sum("total_spend").alias("spend"))
-    )
-    missed = ~F.col("labelled")
-    per_cutoff = (
-        observed_customers(lines, calendar)
-        .join(later_purchases, WINDOW_KEY, "left")
+    later_purchases = calendar.future(lines.where(is_purchase()))
+    missed_spend = F.when(F.col("target") == 0, F.col("spend"))
+    conflicts = (
+        repurchase_labels(lines, calendar)
+        .join(later_purchases.groupBy(*WINDOW_KEY).agg(F.sum("total_spend").alias("spend")), WINDOW_KEY, "left")
         .groupBy("cutoff_no")
         .agg(
             F.count("*").alias("customers"),
-            F.count_if("labelled").alias("buyers"),
-            F.count_if(missed).alias("missed_buyers"),
-            total(F.when(missed, F.col("spend"))).alias("missed_spend"),
+            F.sum("target").alias("buyers"),
+            F.count(missed_spend).alias("missed_buyers"),
+            total(missed_spend).alias("missed_spend"),
         )
     )
-    return calendar.with_dates(per_cutoff).select("cutoff_date", *per_cutoff.columns[1:])
+    return calendar.with_dates(conflicts).select("cutoff_date", *conflicts.columns[1:])
 
 
 def horizon_labels(

@@ -10,13 +10,11 @@ from rebuy.operators.calendar import Calendar, Cutoff, Timeline
 from rebuy.operators.cleaning import derive_missing_measures
 from rebuy.operators.features import SUM_DECIMALS, customer_features
 from rebuy.operators.joins import join_literal
-from rebuy.operators.labels import with_target
 from rebuy.schemas import FEATURES, INT, LONG, PANEL, PANEL_KEY, schema_of
 
 
 def _labelled_features(lines: DataFrame, calendar: Calendar, money_decimals: int = SUM_DECIMALS) -> DataFrame:
-    lines = derive_missing_measures(lines)
-    return with_target(customer_features(lines, calendar, money_decimals=money_decimals), lines, calendar)
+    return customer_features(derive_missing_measures(lines), calendar, labelled=True, money_decimals=money_decimals)
 
 
 def build_panel(lines: DataFrame, calendar: Calendar, money_decimals: int = SUM_DECIMALS) -> DataFrame:

@@ -6,7 +6,6 @@ from rebuy.functions.customers import NET_DECIMALS, segment
 from rebuy.operators import features, labels, panel
 from rebuy.operators.calendar import Timeline, describe_month_ends, training_calendar
 from rebuy.operators.cleaning import clean_lines, combine_shops
-from rebuy.operators.dense_panel import dense_rfm_panel
 from rebuy.operators.requests import request_features
 from rebuy.plans import panel as panel_stage
 from rebuy.plans.ingest import merge_changes
@@ -18,8 +17,8 @@ from rebuy.sources.tables import read_table
 from rebuy.sources.workbooks import open_workbooks, workbook_lines
 
 
-def _per_window(spark: SparkSession, data_dir: str, *columns: str, cadence: bool = False) -> DataFrame:
-    windows = features.customer_features(*inputs.lines_and_calendar(spark, data_dir), cadence=cadence)
+def _per_window(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    windows = features.customer_features(*inputs.lines_and_calendar(spark, data_dir))
     return windows.select(*PANEL_KEY.names, *columns)
 
 
@@ -88,7 +87,7 @@ def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's buying rhythm, and how overdue they are against it."""
     columns = ("gap_count", "purchase_interval_mean", "purchase_interval_std", "recency_vs_cadence")
-    return _per_window(spark, data_dir, *columns, cadence=True)
+    return _per_window(spark, data_dir, *columns)
 
 
 def trailing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +109,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def repurchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each customer seen before a cutoff buys again within 90 days of it."""
     lines, calendar = inputs.lines_and_calendar(spark, data_dir)
-    labelled = labels.with_target(labels.observed_customers(lines, calendar), lines, calendar)
-    return calendar.with_dates(labelled).select(*PANEL_KEY.names, "target")
+    return calendar.with_dates(labels.repurchase_labels(lines, calendar)).select(*PANEL_KEY.names, "target")
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +140,8 @@ def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_rfm_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A denser labelled panel for weekly campaigns, with a cutoff every Monday."""
     lines = inputs.cleaned_lines(spark, data_dir)
-    return dense_rfm_panel(lines, Timeline.of(lines).mondays().usable())
+    weekly = panel.build_panel(lines, Timeline.of(lines).mondays().usable())
+    return weekly.select(*PANEL_KEY.names, "recency", "frequency", "net_monetary", "unique_products", "target")
 
 
 def request_time_features(spark: SparkSession, data_dir: str) -> DataFrame:

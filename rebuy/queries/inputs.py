@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rebuy.operators.calendar import Calendar, training_calendar
 from rebuy.operators.cleaning import clean_lines
-from rebuy.operators.features import customer_features
-from rebuy.operators.labels import with_target
 from rebuy.operators.panel import build_panel
 from rebuy.operators.scores import usable_scores
 from rebuy.plans.ingest import import_workbooks
@@ -28,13 +26,8 @@ def lines_and_calendar(spark: SparkSession, data_dir: str) -> tuple[DataFrame, C
     return lines, training_calendar(lines)
 
 
-def labelled_windows(lines: DataFrame, calendar: Calendar) -> DataFrame:
-    """The panel without the cadence features, which are the most expensive ones."""
-    return with_target(customer_features(lines, calendar, cadence=False), lines, calendar)
-
-
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel as a plan, for queries that read it once."""
+    """The panel as a plan, for queries that read it once. Only the columns that they use are computed."""
     return build_panel(*lines_and_calendar(spark, data_dir))
 
 

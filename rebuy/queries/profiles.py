@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rebuy.learning.folds import describe_folds
 from rebuy.learning.inputs import MODEL_INPUTS, standardized_folds
 from rebuy.operators import baselines, profiling, segments, sketches
+from rebuy.operators.features import customer_features
+from rebuy.operators.panel import build_panel
 from rebuy.queries import inputs
 from rebuy.queries.features import repurchase_labels
 from rebuy.schemas import FEATURES
@@ -12,25 +14,24 @@ from rebuy.schemas import FEATURES
 
 def cutoff_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, repurchase rate and turnover of customers at each cutoff."""
-    return profiling.cutoff_profile(inputs.labelled_windows(*inputs.lines_and_calendar(spark, data_dir)))
+    return profiling.cutoff_profile(customer_features(*inputs.lines_and_calendar(spark, data_dir), labelled=True))
 
 
 def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between segments from one cutoff to the next, and how often they then buy."""
     lines, calendar = inputs.lines_and_calendar(spark, data_dir)
     cutoff_days = [cutoff.day for cutoff in calendar.cutoffs]
-    return segments.segment_transitions(inputs.labelled_windows(lines, calendar), cutoff_days)
+    return segments.segment_transitions(build_panel(lines, calendar), cutoff_days)
 
 
 def baseline_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's recency rank and the verdict of the five marketing rules at each cutoff."""
-    return baselines.apply_rules(inputs.labelled_windows(*inputs.lines_and_calendar(spark, data_dir)))
+    return baselines.apply_rules(inputs.panel(spark, data_dir))
 
 
 def baseline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five marketing rules, ranked by their mean quality over all cutoffs."""
-    windows = inputs.labelled_windows(*inputs.lines_and_calendar(spark, data_dir))
-    return baselines.baseline_summary(baselines.baseline_metrics(windows))
+    return baselines.baseline_summary(baselines.baseline_metrics(inputs.panel(spark, data_dir)))
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:

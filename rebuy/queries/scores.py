@@ -113,13 +113,12 @@ def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def outside_score_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the best outside model in each customer segment."""
     labelled = materialize(label_scores(spark, data_dir)).where(F.col("target").isNotNull())
-    return segments.best_model_segments(labelled, inputs.labelled_windows(*inputs.lines_and_calendar(spark, data_dir)))
+    return segments.best_model_segments(labelled, inputs.panel(spark, data_dir))
 
 
 def models_versus_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each outside model beats each simple rule on the very same customers and cutoffs."""
-    windows = inputs.labelled_windows(*inputs.lines_and_calendar(spark, data_dir))
-    return baselines.models_versus_baselines(_current_scores(spark, data_dir), windows)
+    return baselines.models_versus_baselines(_current_scores(spark, data_dir), inputs.panel(spark, data_dir))
 
 
 def campaign_target_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,9 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from rebuy.operators.calendar import Timeline
+from rebuy.operators.cleaning import clean_lines
+from rebuy.operators.features import _visits, customer_features
 from rebuy.operators.joins import lookup_join
 from rebuy.operators.ranking import into_slices, with_running_totals
 from rebuy.queries import features, inputs, scores
@@ -73,10 +76,29 @@ def test_plans_have_only_equi_joins_and_no_single_partition_step(spark, odd_dir,
 
 def test_unselected_features_cost_nothing(spark, odd_dir):
     plan = physical_plan(features.trailing_activity(spark, odd_dir))
-    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 3 and plan.count("Window [") == 1
     assert "stock_code" not in plan and "description" not in plan
 
 
+def test_an_accounts_rows_in_one_task_do_not_grow_with_its_invoices(spark):
+    def account(invoices):
+        raw = spark.range(invoices).selectExpr(
+            "string(id) AS invoice_no",
+            "'A' AS stock_code",
+            "'' AS description",
+            "1L AS quantity",
+            "timestamp_ntz '2024-01-01 10:00:00' + make_dt_interval(int(id % 3), 0, 0, id / 100) AS invoice_date",
+            "1D AS unit_price",
+            "1L AS customer_id",
+            "'' AS country",
+        )
+        return clean_lines(raw)
+
+    calendar = Timeline.of(account(3)).today()
+    assert _visits(account(30_000), calendar, False).count() == _visits(account(300_000), calendar, False).count()
+    assert rows_of(customer_features(account(300_000), calendar), "frequency", "gap_count") == [(300_000, 299_999)]
+
+
 def test_first_visits_are_limited_before_the_shuffle(spark, odd_dir):
     plan = physical_plan(features.cohort_repeat_rates(spark, odd_dir))
     assert any("WindowGroupLimit" in step and "Partial" in step for step in plan.splitlines())
