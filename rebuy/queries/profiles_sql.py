@@ -140,7 +140,7 @@ FROM long_form AS a JOIN long_form AS b USING (customer_id, cutoff_date)
 WHERE a.feature < b.feature GROUP BY feature_a, feature_b
 """
 
-_ROUNDED = "round(round({}::DOUBLE * 1e6, 5)) / 1e6"
+_ROUNDED = "round({}::DOUBLE, 6)"
 
 FEATURE_AUC = f"""
 WITH {PANEL_STEPS}, {_long_form(FEATURES.names, _ROUNDED)}

@@ -124,8 +124,9 @@ class ScoreRequests(StreamingJob):
         rating = F.struct("cutoff_date", segment().alias("segment"), "purchase_probability")
         # A customer has at most one rating per cutoff.
         self.ratings = materialize(scored.groupBy("customer_id").agg(F.collect_list(rating).alias("ratings")))
-        most_ratings = self.ratings.agg(F.max(F.size("ratings"))).first()[0]
+        customers, most_ratings = self.ratings.agg(F.count("*"), F.max(F.size("ratings"))).first()
         self.broadcast_customers = BROADCAST_ROWS // (most_ratings or 1)
+        self.fits_broadcast = customers <= self.broadcast_customers
 
     def writer(self, requests: DataFrame) -> DataStreamWriter:
         return requests.writeStream.foreachBatch(self._answer)
@@ -134,7 +135,11 @@ class ScoreRequests(StreamingJob):
         return self.answers.read()
 
     def _answer(self, requests: DataFrame, _batch_id: int) -> None:
-        rated = lookup_join(requests.distinct(), self.ratings, ["customer_id"], "left", self.broadcast_customers)
+        ratings, key = self.ratings, ["customer_id"]
+        if not self.fits_broadcast:
+            # Picking out the requested customers first spares each micro-batch a shuffle of all the others.
+            ratings = lookup_join(ratings, requests.select(*key).distinct(), key, "left_semi")
+        rated = lookup_join(requests.distinct(), ratings, key, "left", self.broadcast_customers)
         known_by_then = F.filter("ratings", lambda rating: rating.cutoff_date <= F.col("requested_at").cast("date"))
         latest = rated.withColumn("latest", F.array_max(known_by_then))
         self.answers.replace(latest.select("request_id", "customer_id", "latest.*"))

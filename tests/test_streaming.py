@@ -72,8 +72,9 @@ def test_an_alert_is_raised_by_the_clock_then_closed_then_withdrawn(spark, tmp_p
     assert deliver(line("5", "2024-04-01 09:00")) == []
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-def test_requests_are_answered_from_the_latest_panel_row(spark, request, tables):
+@pytest.mark.parametrize(("tables", "broadcast_rows"), [("data_dir", 10**6), ("odd_dir", 10**6), ("odd_dir", 50)])
+def test_requests_are_answered_from_the_latest_panel_row(spark, request, monkeypatch, tables, broadcast_rows):
+    monkeypatch.setattr("rebuy.streaming.scores.BROADCAST_ROWS", broadcast_rows)
     folder = request.getfixturevalue(tables)
     panel = to_pandas(inputs.panel(spark, folder).withColumn("segment", segment()))
     panel["probability"] = BalancedLogistic(panel, MODEL_INPUTS).predict(panel)
