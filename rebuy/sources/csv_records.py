@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rebuy.functions import parsing
 from rebuy.schemas import CSV_RECORDS, HEADERS, RAW_LINES
-from rebuy.sources.tables import spread
+from rebuy.sources.tables import parsing_tasks
 
 BAD_STATUSES = ("bad_shape", "bad_value")
 
@@ -56,7 +56,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
     accepted = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in RAW_LINES.names]
     return (
-        spread(records, "record_id")
+        records.repartition(parsing_tasks(records), "record_id")
         .withColumn("fields", F.when(raw_text.rlike(_RECORD), split))
         .withColumns(texts)
         .withColumns(values)

@@ -35,7 +35,6 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal a scan's rows evenly to all cores, ahead of parsing that costs far more than this shuffle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, rows.rdd.getNumPartitions()), *key)
+def parsing_tasks(scan: DataFrame) -> int:
+    """How many tasks to deal a scan's rows to, ahead of parsing that costs far more than that shuffle."""
+    return max(scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions())

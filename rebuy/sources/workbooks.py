@@ -1,11 +1,11 @@
 """Invoice workbooks as a table of raw lines.
 
-A workbook cannot be split, so the work is spread by file: tasks unzip the cells, and Spark types them.
-The file format bounds what one task gets, as a sheet holds about a million rows at most.
+A first step only unzips and checks each file and cuts its sheet into pieces. The pieces are shuffled, so
+that a very large workbook is read by many tasks. Those pull out the cell texts, and Spark types them.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -16,15 +16,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from rebuy.functions import parsing
-from rebuy.schemas import HEADERS, INT, LONG, RAW_LINES, STRING, schema_of
+from rebuy.schemas import BINARY, HEADERS, INT, LONG, RAW_LINES, STRING, schema_of
 from rebuy.session import ship_with_tasks
 from rebuy.sources import folders, xlsx
-from rebuy.sources.tables import spread
-from rebuy.sources.xlsx import RejectedWorkbook, read_columns
+from rebuy.sources.tables import parsing_tasks
+from rebuy.sources.xlsx import Piece, RejectedWorkbook, cut_sheet, read_piece
 
-_SHEET_ROWS = schema_of(workbook_id=LONG, file_name=STRING, reason=STRING, sheet_row=INT, cells=ArrayType(STRING))
-_ARROW_SHEET_ROWS = to_arrow_schema(_SHEET_ROWS)
-_ROWS_PER_BATCH = 10_000
+PIECE_BYTES = 1 << 20
+
+_FILE = schema_of(workbook_id=LONG, file_name=STRING, reason=STRING)
+_PIECES = schema_of(_FILE, rows_before=INT, xml=BINARY, shared_texts=ArrayType(STRING), columns=ArrayType(INT))
+_SHEET_ROWS = schema_of(_FILE, sheet_row=INT, cells=ArrayType(STRING))
 
 ship_with_tasks(__name__, xlsx.__name__)
 
@@ -59,10 +61,16 @@ def unpack_uploads(uploads: DataFrame, folder: str) -> str:
     return folder_uri
 
 
-def open_workbooks(workbooks: DataFrame) -> DataFrame:
+def open_workbooks(workbooks: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """One row of untyped ``cells`` per sheet row, and one row with a ``reason`` per rejected workbook."""
-    files = spread(workbooks.select("workbook_id", "file_name", "content"), "workbook_id", "file_name")
-    return files.mapInArrow(_unzip_cells, _SHEET_ROWS)
+    tasks = parsing_tasks(workbooks)
+    return (
+        workbooks.select("workbook_id", "file_name", "content")
+        .repartition(tasks, "workbook_id", "file_name")
+        .mapInArrow(partial(_cut_workbooks, piece_bytes=piece_bytes), _PIECES)
+        .repartition(tasks, "workbook_id", "file_name", "rows_before")
+        .mapInArrow(_read_pieces, _SHEET_ROWS)
+    )
 
 
 def rejected_workbooks(opened: DataFrame) -> DataFrame:
@@ -105,20 +113,28 @@ def _as_time(kind: Column, stored: Column) -> Column:
     )
 
 
-def _unzip_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for upload in zip(*batch.columns):
-            yield from _sheet_batches(*(value.as_py() for value in upload))
+def _cut_workbooks(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(_PIECES)
+    for workbook_id, file_name, content in _tuples(batches):
+        try:
+            for piece in cut_sheet(content, HEADERS, piece_bytes):
+                yield _batch([(workbook_id, file_name, None, *piece)], schema)
+        except RejectedWorkbook as rejection:
+            yield _batch([(workbook_id, file_name, str(rejection), *[None] * len(Piece._fields))], schema)
+
+
+def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(_SHEET_ROWS)
+    for workbook_id, file_name, reason, *piece in _tuples(batches):
+        if reason:
+            yield _batch([(workbook_id, file_name, reason, None, None)], schema)
+        elif rows := read_piece(Piece(*piece)):
+            yield _batch([(workbook_id, None, None, *row) for row in rows], schema)
 
 
-def _sheet_batches(workbook_id: int | None, file_name: str, content: bytes | None) -> list[pa.RecordBatch]:
-    """All rows of a workbook, or only its rejection if damage shows up anywhere in the sheet."""
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
 
-    def to_batch(rows: Sequence[tuple]) -> pa.RecordBatch:
-        return pa.record_batch(list(zip(*rows)), schema=_ARROW_SHEET_ROWS)
 
-    sheet = ((workbook_id, None, None, row_no, cells) for row_no, cells in read_columns(content, HEADERS))
-    try:
-        return [to_batch(rows) for rows in batched(sheet, _ROWS_PER_BATCH)]
-    except RejectedWorkbook as rejection:
-        return [to_batch([(workbook_id, file_name, str(rejection), None, None)])]
+def _batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch(list(zip(*rows)), schema=schema)

@@ -1,39 +1,63 @@
-"""Pulls the stored cell values out of the first sheet of one XLSX file. Spark does all the typing."""
+"""Cuts the first sheet of an XLSX file into pieces and reads their stored cell texts. Spark does the typing."""
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from itertools import chain
+from typing import NamedTuple
+from xml.etree.ElementTree import Element, ParseError, XMLPullParser, fromstring
+from xml.parsers import expat
 
 # A cell comes out as one of these kind letters followed by its stored text.
 TEXT, NUMBER, ISO_DATE = "t", "n", "d"
 _KINDS = {"n": NUMBER, "d": ISO_DATE, "s": TEXT, "str": TEXT, "inlineStr": TEXT}
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+
+_BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+_BAD_CONTENT = (expat.ExpatError, ParseError, LookupError, ValueError)
+_ROW_START = re.compile(rb"<(?:\w+:)?row[\s/>]")
 
 
 class RejectedWorkbook(Exception):
     """The file cannot be used; the message says why."""
 
 
-def read_columns(content: bytes | None, headers: Sequence[str]) -> Iterator[tuple[int, list[str | None]]]:
-    """The number and the cells under ``headers`` of every row below the header row."""
+class Piece(NamedTuple):
+    """Consecutive rows of a sheet, with all that is needed to read them on their own."""
+
+    rows_before: int
+    xml: bytes
+    shared_texts: Sequence[str]
+    columns: Sequence[int]
+
+
+def cut_sheet(content: bytes | None, headers: Sequence[str], piece_bytes: int) -> Iterator[Piece]:
+    """Check the whole sheet and its header row, and then give its pieces one by one."""
     if not content or content.isspace():
         raise RejectedWorkbook("empty file")
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            rows = _sheet_rows(archive)
-            row_no, titles = next(rows, (1, {}))
-            positions = {title[1:]: column for column, title in sorted(titles.items(), reverse=True)}
-            missing = [header for header in headers if row_no != 1 or header not in positions]
-            if missing:
-                raise RejectedWorkbook(f"missing headers: {', '.join(missing)}")
-            columns = [positions[header] for header in headers]
-            for row_no, cells in rows:
-                yield row_no, [cells.get(column) for column in columns]
-    except _DAMAGE as error:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        sheet, shared = _first_sheet(archive)
+        # Every piece carries the shared texts, so none is smaller than they are.
+        size = max(piece_bytes, sum(map(len, shared))) if _is_plain_markup(archive, sheet) else -1
+        pieces = _cut_at_rows(archive, sheet, size)
+        first = next(pieces)
+        row_no, titles = next(_rows(*first, shared), (1, {}))
+    except _BAD_ARCHIVE + _BAD_CONTENT as error:
         raise RejectedWorkbook(f"unreadable: {error}") from error
+    positions = {title[1:]: column for column, title in sorted(titles.items(), reverse=True)}
+    missing = [header for header in headers if row_no != 1 or header not in positions]
+    if missing:
+        raise RejectedWorkbook(f"missing headers: {', '.join(missing)}")
+    return (Piece(*piece, shared, [positions[header] for header in headers]) for piece in chain([first], pieces))
+
+
+def read_piece(piece: Piece) -> list[tuple[int, list[str | None]]]:
+    """The number and the wanted cells of each of the piece's rows below the header row."""
+    rows = _rows(piece.rows_before, piece.xml, piece.shared_texts)
+    return [(row_no, [cells.get(column) for column in piece.columns]) for row_no, cells in rows if row_no > 1]
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -46,39 +70,70 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return parts
 
 
-def _sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str]]]:
-    """The filled cells of each row of the first tab, by column number."""
-    workbook_path = _related_parts(archive, "")["officeDocument"]
-    parts = _related_parts(archive, workbook_path)
-    workbook = fromstring(archive.read(workbook_path))
-    ns = workbook.tag.removesuffix("workbook")
-    first_tab = workbook.findall(f"{ns}sheets/{ns}sheet")[0]
+def _first_sheet(archive: zipfile.ZipFile) -> tuple[str, list[str]]:
+    """The path of the first tab, and the texts that cells refer to by number."""
+    workbook = _related_parts(archive, "")["officeDocument"]
+    parts = _related_parts(archive, workbook)
+    first_tab = fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
     link_id = {name.rpartition("}")[2]: value for name, value in first_tab.items()}["id"]
-    shared = []
-    if "sharedStrings" in parts:
-        shared = [_joined_text(item, ns) for item in _elements(archive, parts["sharedStrings"], f"{ns}si")]
-
-    row_no = 0
-    for row in _elements(archive, parts[link_id], f"{ns}row"):
-        row_no = int(row.get("r", row_no + 1))
-        column, cells = 0, {}
+    items = fromstring(archive.read(parts["sharedStrings"])).findall("{*}si") if "sharedStrings" in parts else []
+    return parts[link_id], [_joined_text(item, item.tag.removesuffix("si")) for item in items]
+
+
+def _is_plain_markup(archive: zipfile.ZipFile, sheet: str) -> bool:
+    """Raise if the sheet is malformed. Otherwise tell whether all that looks like a tag in it is one."""
+    verbatim = []
+    checker = expat.ParserCreate(namespace_separator="}")
+    checker.CommentHandler = checker.StartCdataSectionHandler = checker.ProcessingInstructionHandler = (
+        lambda *found: verbatim.append(found)
+    )
+    with archive.open(sheet) as stream:
+        while block := stream.read(1 << 20):
+            checker.Parse(block)
+    checker.Parse(b"", True)
+    return not verbatim
+
+
+def _cut_at_rows(archive: zipfile.ZipFile, sheet: str, size: int) -> Iterator[tuple[int, bytes]]:
+    """Runs of whole rows of about ``size`` bytes, each behind the sheet's opening tags."""
+    with archive.open(sheet) as stream:
+        rows_before, opening, pending = 0, b"", stream.read(size)
+        while further := stream.read(size):
+            starts = [match.start() for match in _ROW_START.finditer(pending)]
+            if len(starts) > 1:
+                yield rows_before, opening + pending[: starts[-1]]
+                rows_before += len(starts) - 1
+                opening, pending = opening or pending[: starts[0]], pending[starts[-1] :]
+            pending += further
+        yield rows_before, opening + pending
+
+
+def _rows(row_no: int, xml: bytes, shared: Sequence[str]) -> Iterator[tuple[int, dict[int, str]]]:
+    """The filled cells of each row, by column number. Rows and cells without an address follow the last one."""
+    for row in _row_elements(xml):
+        ns = row.tag.removesuffix("row")
+        row_no, column, cells = _small_number(row.get("r", ""), row_no + 1), 0, {}
         for cell in row.findall(f"{ns}c"):
             address, kind = cell.get("r"), cell.get("t", "n")
             column = _column_number(address.rstrip("0123456789")) if address else column + 1
             inline = cell.find(f"{ns}is")
-            value = cell.findtext(f"{ns}v") if inline is None else _joined_text(inline, ns)
-            if value and kind == "s":
-                value = shared[int(value)]
+            value = cell.findtext(f"{ns}v", "") if inline is None else _joined_text(inline, ns)
+            if kind == "s":
+                position = _small_number(value, len(shared))
+                value = shared[position] if position < len(shared) else ""
             if value and kind in _KINDS:
                 cells[column] = _KINDS[kind] + value
         yield row_no, cells
 
 
-def _elements(archive: zipfile.ZipFile, path: str, tag: str) -> Iterator[Element]:
-    """Stream the elements with one tag, freeing each after use."""
-    with archive.open(path) as stream:
-        for _, element in iterparse(stream):
-            if element.tag == tag:
+def _row_elements(xml: bytes, step: int = 2048) -> Iterator[Element]:
+    """Parse no further than the rows are asked for. The closing tags of the sheet may be missing."""
+    parser = XMLPullParser()
+    for start in range(0, len(xml), step):
+        parser.feed(xml[start : start + step])
+        parser.flush()
+        for _, element in parser.read_events():
+            if element.tag.endswith("}row"):
                 yield element
                 element.clear()
 
@@ -88,8 +143,12 @@ def _joined_text(item: Element, ns: str) -> str:
     return item.findtext(f"{ns}t", "") + "".join(run.findtext(f"{ns}t", "") for run in item.findall(f"{ns}r"))
 
 
+def _small_number(text: str, otherwise: int) -> int:
+    return int(text) if text.isdecimal() and len(text) < 10 else otherwise
+
+
 def _column_number(letters: str) -> int:
     number = 0
-    for letter in letters:
+    for letter in letters[:3]:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number

@@ -3,6 +3,7 @@
 import io
 import random
 import zipfile
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from xml.sax.saxutils import escape
 
@@ -128,7 +129,7 @@ def cell(address: str, value) -> str:
     return f'<c r="{address}" t="{kind}">{body}</c>'
 
 
-def workbook(rows: list[list], shared_items: str = "") -> bytes:
+def workbook(rows: list[list], shared_items: str = "", restyle: Callable[[str], str] = str) -> bytes:
     """An XLSX file whose first tab holds ``rows``. It is stored as the second sheet, behind an empty one."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -154,7 +155,7 @@ def workbook(rows: list[list], shared_items: str = "") -> bytes:
         ),
         "xl/sharedStrings.xml": f"<sst {main}>{shared_items}</sst>",
         "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData/></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{sheet}</sheetData></worksheet>",
+        "xl/worksheets/sheet2.xml": restyle(f"<worksheet {main}><sheetData>{sheet}</sheetData></worksheet>"),
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:

@@ -1,11 +1,15 @@
 """Workbooks become typed lines, whatever way their cells are stored; unusable files are set aside."""
 
+import re
 from datetime import datetime, timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
 from rebuy.operators.cleaning import clean_lines
 from rebuy.queries import ingest, inputs
 from rebuy.schemas import HEADERS, RAW_LINES
-from rebuy.sources.workbooks import open_workbooks, workbook_lines
+from rebuy.sources.workbooks import PIECE_BYTES, open_workbooks, workbook_lines
 from tests.builders import odd_tables, rows_of, table, workbook, write_tables
 from tests.compare import assert_same_rows
 
@@ -14,9 +18,9 @@ PLAIN_ROW = ["1", "A", "mug", 2, "2024-01-02 03:04:05", 1.5, 7, "X"]
 PLAIN_LINE = ("1", "A", "mug", 2, datetime(2024, 1, 2, 3, 4, 5), 1.5, 7, "X")
 
 
-def read(spark, content):
+def read(spark, content, piece_bytes=PIECE_BYTES):
     uploads = table(spark, "invoice_workbooks", [(1, "a.xlsx", content)])
-    return {row.sheet_row: tuple(row)[2:] for row in workbook_lines(open_workbooks(uploads)).collect()}
+    return {row.sheet_row: tuple(row)[2:] for row in workbook_lines(open_workbooks(uploads, piece_bytes)).collect()}
 
 
 def test_columns_are_found_by_name_and_the_leftmost_counts(spark):
@@ -62,6 +66,34 @@ def test_odd_lines_survive_a_round_trip(spark):
     assert read(spark, workbook([HEADER_ROW, *rows])) == dict(enumerate(lines, 2))
 
 
+@pytest.mark.parametrize(
+    "restyle",
+    [
+        str,
+        lambda xml: re.sub(r' r="\w+"', "", xml),
+        lambda xml: re.sub(r"<(/?)", r"<\1x:", xml).replace("xmlns=", "xmlns:x="),
+        lambda xml: xml.replace("&lt;row &gt;", "<![CDATA[<row >]]>"),
+        lambda xml: xml.replace("</sheetData>", '</sheetData><rowBreaks count="0"/>'),
+    ],
+    ids=["plain", "no addresses", "prefixed", "verbatim text", "trailing parts"],
+)
+def test_a_sheet_cut_into_pieces_gives_the_same_rows(spark, restyle):
+    rows = [[no, ("s", "<v>0</v>"), "月 <row >" * no, *PLAIN_ROW[3:]] for no in range(2, 60)]
+    content = workbook([HEADER_ROW, *rows], "<si><t>A</t></si>", restyle)
+    expected = {no: (str(no), "A", "月 <row >" * no, *PLAIN_LINE[3:]) for no in range(2, 60)}
+    assert read(spark, content, piece_bytes=50) == read(spark, content, piece_bytes=3000) == expected
+
+
+def test_one_large_workbook_is_read_by_many_tasks_or_not_at_all(spark):
+    rows = [HEADER_ROW, *[PLAIN_ROW] * 2000]
+    # The damage in the last row is made up for the test.
+    uploads = [(1, "a.xlsx", workbook(rows)), (2, "b.xlsx", workbook([*rows, [("n", "<v>unclosed")]]))]
+    lines = workbook_lines(open_workbooks(table(spark, "invoice_workbooks", uploads).repartition(8), piece_bytes=5000))
+    per_task = rows_of(lines.groupBy("workbook_id", F.spark_partition_id()).count(), "workbook_id", "count")
+    assert {no for no, _ in per_task} == {1} and sum(count for _, count in per_task) == 2000
+    assert max(count for _, count in per_task) < 500
+
+
 def test_unusable_files_are_listed_and_repeated_ones_stay(spark, tmp_path):
     good = workbook([HEADER_ROW, PLAIN_ROW])
     # The damaged files are made up for the test.
