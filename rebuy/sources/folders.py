@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[tuple[str, str | None], str] = {}
 _run_folders_lock = threading.Lock()
 
 
@@ -66,23 +66,21 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def scratch_root(spark: SparkSession) -> str:
     """This session's own folder under ``spark.checkpoint.dir``. It goes when the application ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared is None and not context.master.startswith("local"):
-        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    run_folder = _run_folder(spark, shared or f"file:{tempfile.gettempdir()}")
-    return f"{run_folder}/{spark._jsparkSession.sessionUUID()}"
-
-
-def _run_folder(spark: SparkSession, parent: str) -> str:
-    application_id = spark.sparkContext.applicationId
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    run = (spark.sparkContext.applicationId, shared)
     with _run_folders_lock:
-        if application_id not in _run_folders:
-            folder = make_folder(spark, f"{parent}/rebuy-{uuid.uuid4().hex}")
-            file_system, location = _locate(spark, folder)
+        if run not in _run_folders:
+            _run_folders[run] = make_folder(spark, f"{shared or _unconfigured_scratch(spark)}/rebuy-{uuid.uuid4().hex}")
+            file_system, location = _locate(spark, _run_folders[run])
             file_system.deleteOnExit(location)
-            _run_folders[application_id] = folder
-        return _run_folders[application_id]
+    return f"{_run_folders[run]}/{spark._jsparkSession.sessionUUID()}"
+
+
+def _unconfigured_scratch(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None and not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return context.getCheckpointDir() or f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
