@@ -128,10 +128,10 @@ class Calendar:
         return Calendar(self.timeline, kept)
 
     def in_reach(self, lines: DataFrame, labelled: bool) -> DataFrame:
-        """The lines from the first window to the last cutoff or, if ``labelled``, label; with their ``slot``."""
-        last_slots = [(cutoff.future if labelled else cutoff.observed).stop for cutoff in self.cutoffs]
+        """The lines that the observation windows span, and the label windows if ``labelled``, with ``slot``."""
+        stop_slots = [(cutoff.future if labelled else cutoff.observed).stop for cutoff in self.cutoffs]
         first_slots = [cutoff.observed.start for cutoff in self.cutoffs]
-        return _slotted(lines, self.timeline.within(range(min(first_slots, default=0), max(last_slots, default=0))))
+        return _slotted(lines, self.timeline.within(range(min(first_slots, default=0), max(stop_slots, default=0))))
 
     def observed(self, rows: DataFrame, **bounds: Callable[[Cutoff], int]) -> DataFrame:
         """Each line or slotted row once per cutoff that observes it, with ``cutoff_no`` and the named ``bounds``."""
