@@ -21,15 +21,21 @@ def join_literal(rows: DataFrame, entries: Sequence[tuple], schema: StructType)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, broadcast_rows: int = BROADCAST_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str,
+    broadcast_rows: int = BROADCAST_ROWS,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join of skewed ``rows`` with a ``lookup`` that has one row per key.
 
     A lookup that is counted to be small is broadcast. Otherwise only its entries for the hot keys are:
     their rows stay where they are, and the remaining, evenly spread rows take a shuffle join.
+    A caller that knows an upper bound on the lookup's rows saves the count by giving ``lookup_rows``.
     """
     key = list(key)
-    if lookup.count() <= broadcast_rows:
+    if (lookup.count() if lookup_rows is None else lookup_rows) <= broadcast_rows:
         return rows.join(F.broadcast(lookup), key, how)
     key_hash = F.xxhash64(*key)
     hot_hashes = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_SHARE).first()[0]

@@ -4,7 +4,8 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 _run_folders_lock = threading.Lock()
@@ -103,3 +104,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+    """The materialized table, its number of rows and the number that meet each condition, from one job."""
+    counts = Observation()
+    measures = [F.count_if(condition).alias(f"count_{no}") for no, condition in enumerate((F.lit(True), *conditions))]
+    return materialize(rows.observe(counts, *measures)), *counts.get.values()
