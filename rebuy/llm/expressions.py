@@ -49,3 +49,13 @@ def unpacked(rows: DataFrame, results: Sequence[str] = ()) -> DataFrame:
     """The columns inside ``row`` again, then the ``results``; a result replaces an input column of its name."""
     columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
     return rows.select(*(columns | {name.lower(): F.col(name) for name in results}).values())
+
+
+def document_key() -> Column:
+    """A 64-bit name for a row's ``doc_id`` and ``text``, which works where ids are null or used twice."""
+    return F.xxhash64("doc_id", "text")
+
+
+def seniority(*more: str) -> Column:
+    """Orders rows by ``doc_id``, nulls last, then by their ``doc_key`` and any further columns."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key", *more)

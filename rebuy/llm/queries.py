@@ -3,10 +3,68 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.llm import secrets, warc
+from rebuy.llm import decontamination, jaccard, language, lines, mixing, secrets, warc
+from rebuy.llm.language_model import fit_language_model
 from rebuy.llm.tables import read_corpus_table
+from rebuy.llm.urls import url_host
 from rebuy.sources.folders import scratch_folder
 
+# The curated sources of each domain; all others are web text.
+CURATED_SOURCES = {"books": ("src1", "src2", "src3"), "news": ("src4", "src5", "src6", "src7"), "science": ("src8",)}
+DOMAIN_WEIGHTS = {"web": 0.5, "books": 0.2, "news": 0.2, "science": 0.1}
+LANGUAGE_WEIGHTS = {"en": 0.46, "de": 0.18, "es": 0.18, "fr": 0.18}
+
+
+def training_mixture() -> mixing.Mixture:
+    """The target mix: curated domains and smaller languages are raised, and a domain's sources weigh the same."""
+    curated = [F.when(F.col("source").isin(*sources), domain) for domain, sources in CURATED_SOURCES.items()]
+    levels = (
+        mixing.Level("domain", F.coalesce(*curated, F.lit("web")), DOMAIN_WEIGHTS),
+        mixing.Level("lang", "lang", LANGUAGE_WEIGHTS, default_weight=0.02),
+        mixing.Level("source", "source"),
+    )
+    return mixing.Mixture(levels, max_epochs=3)
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every page; a row has either a ``doc_id`` or a ``page_id``.
+
+    A page brings its declared language and its host. A document's source stands in for the host, and its
+    ``lang`` only trains the text model.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pages = read_corpus_table(spark, data_dir, "pages").select(
+        "page_id",
+        language.visible_text("html").alias("text"),
+        url_host("url").alias("host"),
+        language.declared_language("html").alias("declared"),
+    )
+    texts = docs.select("doc_id", "text", F.col("source").alias("host")).unionByName(pages, allowMissingColumns=True)
+    identified = language.identify_languages(texts, fit_language_model(docs), host="host", declared="declared")
+    return identified.select("doc_id", "page_id", "language", "confidence", "accepted")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, how many, and the closest with its word edits."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.mark_contaminated(docs.select("doc_id", "text"), items).drop("text")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that occur earlier in the corpus, exactly or nearly."""
+    return lines.dedup_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of the training mixture, once for each epoch in which they are used."""
+    return mixing.mix(read_corpus_table(spark, data_dir, "documents"), training_mixture()).drop("text", "n_chars")
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component under links of 85 percent Jaccard similarity on four-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard.jaccard_components(docs, jaccard.Similarity(words=4, percent=85))
+
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of secrets of each known shape, a digest of their places, and all findings."""
