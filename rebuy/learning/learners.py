@@ -1,6 +1,5 @@
 """The three candidate classifiers and their settings."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,11 +16,9 @@ from rebuy.learning.inputs import MODEL_INPUTS
 from rebuy.learning.logistic import fit_logistic
 from rebuy.learning.models import BOOSTING, FOREST, LOGISTIC, alike_together
 from rebuy.schemas import PANEL_KEY
+from rebuy.session import shuffle_partitions
 from rebuy.sources.folders import enable_checkpoints
 
-# MLlib caches a few kilobytes per row for a forest, which this keeps within an executor core's memory.
-_MAX_PARTITION_ROWS = 250_000
-
 
 @dataclass(frozen=True)
 class Learner(ABC):
@@ -51,12 +48,14 @@ class Logistic(Learner):
 
 @dataclass(frozen=True)
 class _Trees(Learner):
-    """An MLlib tree ensemble on unscaled inputs."""
+    """An MLlib tree ensemble on unscaled inputs.
 
-    seed: int = 42
+    ``partitions`` is the number of tasks per pass. It defaults to the session's shuffle partitions, or to its
+    cores if it names none. MLlib samples by position, so pin it to get the same trees on every cluster.
+    """
 
-    # A training set of up to this many rows is not worth a second task per pass.
-    _single_task_rows: ClassVar[int]
+    seed: int = 42
+    partitions: int | None = None
 
     @abstractmethod
     def _classifier(self) -> Estimator:
@@ -69,16 +68,12 @@ class _Trees(Learner):
         return [pipeline.fit(self._training_rows(panel, training)) for training in trainings]
 
     def _training_rows(self, panel: DataFrame, training: TrainingSet) -> DataFrame:
-        """The rows in a layout that depends on nothing but the data.
-
-        MLlib samples by position, so this makes a seed give the same trees on any cluster and after
-        the loss of an executor.
-        """
-        partitions = max(math.sqrt(training.rows / self._single_task_rows), training.rows / _MAX_PARTITION_ROWS)
+        """The rows in a layout that only the data and the number of partitions decide, also after a lost executor."""
+        partitions = self.partitions or shuffle_partitions(panel.sparkSession)
         weight = F.when(F.col("target") == 1, training.class_weight(1)).otherwise(training.class_weight(0))
         return (
             panel.where(training.holds_row())
-            .repartition(math.ceil(partitions), *PANEL_KEY.names)
+            .repartition(partitions, *PANEL_KEY.names)
             .sortWithinPartitions(*alike_together(self.inputs), *PANEL_KEY.names)
             .select(*self.inputs, "target", weight.alias("class_weight"))
         )
@@ -93,7 +88,6 @@ class Forest(_Trees):
     max_depth: int = 8
     min_leaf_rows: int = 10
     inputs_per_split: int = 3
-    _single_task_rows: ClassVar[int] = 1_000
 
     def _classifier(self) -> Estimator:
         return RandomForestClassifier(
@@ -118,7 +112,6 @@ class Boosting(_Trees):
     max_depth: int = 3
     row_share: float = 0.85
     input_share: float = 0.85
-    _single_task_rows: ClassVar[int] = 20_000
 
     def _classifier(self) -> Estimator:
         return GBTClassifier(

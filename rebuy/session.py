@@ -23,6 +23,11 @@ def build_session(app_name: str = "rebuy") -> SparkSession:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions, or its cores if it names none; Spark's default of 200 suits few clusters."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' task functions along with the job, so executors need no copy of the package."""
     for name in module_names:

@@ -89,6 +89,13 @@ def test_full_size_trees_rank_held_out_customers_at_least_as_well_as_frequency(p
         assert brute_force.auc(test.target, test.purchase_probability) >= floor > 0.6
 
 
+def test_the_training_layout_follows_the_setting_and_not_the_size(panel):
+    sizes = PanelSizes(panel)
+    for training in (sizes.folds()[0].training, sizes.whole(), replace(sizes.whole(), rows=10**9)):
+        layouts = [learner._training_rows(panel, training) for learner in (Boosting(), Forest(), Forest(partitions=3))]
+        assert [rows.rdd.getNumPartitions() for rows in layouts] == [8, 8, 3]
+
+
 def test_test_rows_and_partitioning_never_influence_a_fit(panel):
     fold = PanelSizes(panel).fittable_folds()[1]
     unknown = F.col("cutoff_date") >= fold.test_cutoff
