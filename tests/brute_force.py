@@ -48,7 +48,7 @@ class BalancedLogistic:
         penalty = np.diag([1.0] * len(self.inputs) + [0.0])
         self.terms = np.zeros(design.shape[1])
         for _ in range(500):
-            probability = self.predict(training)
+            probability = _sigmoid(design @ self.terms)
             gradient = design.T @ (weight * (probability - target)) + penalty @ self.terms
             if np.abs(gradient).max() < 1e-9:
                 break
@@ -65,5 +65,10 @@ class BalancedLogistic:
         return np.column_stack([scaled, np.ones(len(rows))])
 
     def predict(self, rows: pd.DataFrame) -> np.ndarray:
-        """The probability of buying."""
-        return (1 + np.tanh(self._design(rows) @ self.terms / 2)) / 2
+        """The probability of buying. Each distinct input is scored once, so equal inputs tie on any processor."""
+        distinct, places = np.unique(self._design(rows), axis=0, return_inverse=True)
+        return _sigmoid(distinct @ self.terms)[places]
+
+
+def _sigmoid(margin: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margin / 2)) / 2
