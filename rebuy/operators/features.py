@@ -3,8 +3,9 @@
 Windows overlap, four times for month-ends and seventeen times for Mondays, but no row is copied before a
 shuffle. Lines are rolled up to invoices and then to *visits*, a customer's invoices of one time slot.
 Both steps spread a wholesale account over all tasks, and they leave it a number of rows that depends on
-the calendar and not on how much it buys. Only then does each customer come together in one task, where
-the visits meet their windows. Catalyst drops the work behind columns that are not selected.
+the calendar, and neither on how much it buys nor on the size of the cluster. Only then does each customer
+come together in one task, where the visits meet their windows. Catalyst drops the work behind columns that
+are not selected.
 """
 
 from collections.abc import Mapping
@@ -26,8 +27,6 @@ DIVERSITY_SMOOTHING = 1e-5
 SUM_DECIMALS = 8
 
 _MONEY = ["gross_monetary", "return_amount", *(f"spend_last_{span}d" for span in TRAILING_DAYS)]
-# A customer's invoices are spread over this many groups per core while they are rolled up to visits.
-_SALTS_PER_CORE = 2
 
 # The first slot of each span over which invoices are counted.
 _SPAN_STARTS = {
@@ -107,8 +106,7 @@ def _visits(lines: DataFrame, calendar: Calendar, labelled: bool) -> DataFrame:
     flagged = lines.withColumns({"purchase": is_purchase(), "repurchase": is_repurchase()})
     slotted = calendar.in_reach(flagged, labelled)
     invoices = slotted.groupBy("customer_id", "invoice_no", "slot").agg(*_named(_INVOICE_MEASURES))
-    salts = _SALTS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
-    same_invoice = Window.partitionBy("customer_id", "salt", "invoice_no").orderBy("slot")
+    same_invoice = Window.partitionBy("customer_id", "invoice_no").orderBy("slot")
     earlier = same_invoice.rowsBetween(Window.unboundedPreceding, -1)
     span_start = F.col("span_start")
     history = {
@@ -117,10 +115,8 @@ def _visits(lines: DataFrame, calendar: Calendar, labelled: bool) -> DataFrame:
     }
     return (
         calendar.with_span_start(invoices, _SPAN_STARTS.values())
-        .withColumn("salt", F.pmod(F.hash("invoice_no"), F.lit(salts)))
-        .repartition("customer_id", "salt")
         .withColumns(history)
-        .groupBy("customer_id", "salt", "slot", *history)
+        .groupBy("customer_id", "slot", *history)
         .agg(*_named(_VISIT_MEASURES))
         .repartition("customer_id")
     )

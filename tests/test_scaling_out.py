@@ -76,13 +76,13 @@ def test_plans_have_only_equi_joins_and_no_single_partition_step(spark, odd_dir,
 
 def test_unselected_features_cost_nothing(spark, odd_dir):
     plan = physical_plan(features.trailing_activity(spark, odd_dir))
-    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 3 and plan.count("Window [") == 1
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 4 and plan.count("Window [") == 1
     assert "stock_code" not in plan and "description" not in plan
 
 
-def test_an_accounts_rows_in_one_task_do_not_grow_with_its_invoices(spark):
-    def account(invoices):
-        raw = spark.range(invoices).selectExpr(
+def test_an_accounts_rows_in_one_task_grow_neither_with_its_invoices_nor_with_the_cluster(spark, many_slices):
+    def account(session, invoices):
+        raw = session.range(invoices).selectExpr(
             "string(id) AS invoice_no",
             "'A' AS stock_code",
             "'' AS description",
@@ -94,9 +94,14 @@ def test_an_accounts_rows_in_one_task_do_not_grow_with_its_invoices(spark):
         )
         return clean_lines(raw)
 
-    calendar = Timeline.of(account(3)).today()
-    assert _visits(account(30_000), calendar, False).count() == _visits(account(300_000), calendar, False).count()
-    assert rows_of(customer_features(account(300_000), calendar), "frequency", "gap_count") == [(300_000, 299_999)]
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "300")
+    wide.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    calendar = Timeline.of(account(spark, 3)).today()
+    for session, invoices in [(spark, 30_000), (spark, 300_000), (wide, 30_000)]:
+        lines = account(session, invoices)
+        assert _visits(lines, calendar, False).count() == 3
+        assert rows_of(customer_features(lines, calendar), "frequency", "gap_count") == [(invoices, invoices - 1)]
 
 
 def test_first_visits_are_limited_before_the_shuffle(spark, odd_dir):
