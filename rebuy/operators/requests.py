@@ -5,7 +5,7 @@ Instead, each request places two probes on its customer's timeline, at both ends
 feature is the difference between the running totals there. The cost is that of one sort.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebuy.functions import clock
@@ -14,14 +14,47 @@ from rebuy.functions.customers import net_amount, recency, segment
 from rebuy.functions.lines import is_purchase
 from rebuy.operators.joins import lookup_join
 from rebuy.operators.ranking import with_running_totals
+from rebuy.sources.folders import materialize
 
 # Order of simultaneous entries. Both window ends are inclusive, so bookings lie between the probes.
 _WINDOW_START, _BOOKING, _WINDOW_END = -1, 0, 1
-# Differences of long running sums need exact arithmetic.
-_EXACT_MONEY = "decimal(28,10)"
+# Differences of long running sums need exact arithmetic. No decimal type spans the range of a double, so an
+# amount is carried as its whole multiples of this unit plus a rest, and infinite amounts are counted.
+_COARSE_UNIT = 2.0**50
+_INFINITY = float("inf")
+_MONEY_PARTS = ("coarse", "fine", "above_all", "below_all")
 
 
-def _invoice_runs(lines: DataFrame, observation_days: int) -> DataFrame:
+def _money_parts(amount: Column) -> dict[str, Column]:
+    finite = F.when(F.abs(amount) < _INFINITY, amount).otherwise(0.0)
+    coarse = ((finite - finite % _COARSE_UNIT) / _COARSE_UNIT).try_cast("decimal(28,0)")
+    parts = (
+        F.coalesce(coarse, F.raise_error(F.format_string("A booking of %s is too large to add up exactly.", amount))),
+        (finite % _COARSE_UNIT).cast("decimal(28,10)"),
+        *((sign * amount >= _INFINITY).cast("int") for sign in (1, -1)),
+    )
+    return dict(zip(_MONEY_PARTS, parts))
+
+
+def _whole_money() -> Column:
+    above, below = (F.when(F.col(name) > 0, _INFINITY).otherwise(0.0) for name in ("above_all", "below_all"))
+    exact = F.try_add(F.col("coarse").try_cast("decimal(10,0)") * int(_COARSE_UNIT), "fine").cast("double")
+    return F.coalesce(exact, F.col("coarse") * _COARSE_UNIT + F.col("fine"), F.lit(0.0)) + above - below
+
+
+def _invoice_moments(lines: DataFrame, requests: DataFrame, observation_days: int) -> DataFrame:
+    """One row per requested customer, invoice and booking time within the requests' reach, from one scan."""
+    span = requests.agg(F.min("requested_at").cast("string"), F.max("requested_at").cast("string")).first()
+    earliest, latest = (F.lit(moment).cast("timestamp_ntz") for moment in span)
+    moments = materialize(
+        lines.where(F.col("invoice_date").between(earliest - clock.days(observation_days), latest))
+        .groupBy("customer_id", "invoice_no", "invoice_date")
+        .agg(F.sum("total_spend").alias("spend"), F.count("*").alias("lines"), F.bool_or(is_purchase()).alias("bought"))
+    )
+    return lookup_join(moments, requests.select("customer_id").distinct(), ["customer_id"], "left_semi")
+
+
+def _invoice_runs(moments: DataFrame, observation_days: int) -> DataFrame:
     """Timeline entries where an invoice's purchases start and stop, with no pause longer than the window.
 
     A window sees an invoice exactly if it overlaps one such run, and it can never overlap two. Its
@@ -33,7 +66,7 @@ def _invoice_runs(lines: DataFrame, observation_days: int) -> DataFrame:
     starts = F.when(F.lag(last_at).over(in_time_order) + window >= first_at, 0).otherwise(1)
     stops = F.when(F.lead(first_at).over(in_time_order) - window <= last_at, 0).otherwise(1)
     return (
-        lines.where(is_purchase())
+        moments.where("bought")
         .groupBy("customer_id", "invoice_no", clock.period_number(F.col("invoice_date"), observation_days))
         .agg(F.min("invoice_date").alias("first_at"), F.max("invoice_date").alias("last_at"))
         .withColumns({"starts": starts, "stops": stops})
@@ -44,24 +77,22 @@ def _invoice_runs(lines: DataFrame, observation_days: int) -> DataFrame:
     )
 
 
-def _bookings(lines: DataFrame, observation_days: int) -> DataFrame:
+def _bookings(moments: DataFrame, observation_days: int) -> DataFrame:
     """One timeline entry per customer and booking time."""
-    booked = lines.select(
-        "customer_id",
-        F.col("invoice_date").alias("at"),
-        "total_spend",
-        F.lit(1).alias("lines"),
-        F.when(is_purchase(), F.col("invoice_date")).alias("purchase"),
+    booked_at = F.col("invoice_date")
+    booked = moments.select(
+        "customer_id", booked_at.alias("at"), "spend", "lines", F.when(F.col("bought"), booked_at).alias("purchase")
     )
     return (
-        booked.unionByName(_invoice_runs(lines, observation_days), allowMissingColumns=True)
+        booked.unionByName(_invoice_runs(moments, observation_days), allowMissingColumns=True)
         .groupBy("customer_id", "at")
         .agg(
             F.lit(_BOOKING).alias("side"),
-            F.sum("total_spend").try_cast(_EXACT_MONEY).alias("spend"),
             F.max("purchase").alias("purchase"),
-            *(F.sum(name).alias(name) for name in ("lines", "starts", "stops")),
+            *(F.sum(name).alias(name) for name in ("spend", "lines", "starts", "stops")),
         )
+        .withColumns(_money_parts(F.col("spend")))
+        .drop("spend")
     )
 
 
@@ -69,37 +100,40 @@ def request_features(requests: DataFrame, lines: DataFrame, observation_days: in
     """Line count, recency, frequency, net spend and segment per distinct request, as of ``requested_at``."""
     requests = requests.distinct()
     known = requests.where(F.col("customer_id").isNotNull())
-    dated = lines.where(F.col("invoice_date").isNotNull())
-    asked_for = lookup_join(dated, known.select("customer_id").distinct(), ["customer_id"], "left_semi")
+    moments = _invoice_moments(lines, known, observation_days)
 
     requested_at = F.col("requested_at")
     ends = (requested_at - clock.days(observation_days), F.lit(_WINDOW_START), requested_at, F.lit(_WINDOW_END))
     probes = known.select("request_id", "customer_id", F.stack(F.lit(2), *ends).alias("at", "side"))
     timeline = with_running_totals(
-        _bookings(asked_for, observation_days).unionByName(probes, allowMissingColumns=True),
+        _bookings(moments, observation_days).unionByName(probes, allowMissingColumns=True),
         ["customer_id"],
         ["at", "side", "request_id"],
-        sums={name: F.col(name) for name in ("lines", "spend", "starts", "stops")},
+        sums={name: F.col(name) for name in ("lines", "starts", "stops", *_MONEY_PARTS)},
         maxima={"purchase": F.col("purchase")},
     )
 
     side = F.col("side")
     at_end = side == _WINDOW_END
+
+    def between_probes(name: str) -> Column:
+        return F.sum(F.when(at_end, F.col(f"{name}_before")).otherwise(-F.col(f"{name}_before"))).alias(name)
+
     answered = (
         timeline.where(side != _BOOKING)
         .groupBy("request_id", "customer_id")
         .agg(
             F.max("at").alias("requested_at"),
-            F.sum(side * F.col("lines_before")).alias("observed_count"),
+            between_probes("lines").alias("observed_count"),
             F.sum(F.when(at_end, F.col("starts_before")).otherwise(-F.col("stops_before"))).alias("frequency"),
-            F.sum(F.when(at_end, F.col("spend_before")).otherwise(-F.col("spend_before"))).alias("spend"),
+            *map(between_probes, _MONEY_PARTS),
             F.max("purchase_before").alias("last_purchase_at"),
         )
     )
     last_in_window = F.when(F.col("frequency") > 0, F.col("last_purchase_at"))
     return (
         answered.unionByName(requests.where(F.col("customer_id").isNull()), allowMissingColumns=True)
-        .fillna(0, ["observed_count", "frequency", "spend"])
+        .fillna(0, ["observed_count", "frequency"])
         .select(
             "request_id",
             "customer_id",
@@ -107,7 +141,7 @@ def request_features(requests: DataFrame, lines: DataFrame, observation_days: in
             "observed_count",
             recency(last_in_window, requested_at, observation_days).alias("recency"),
             "frequency",
-            net_amount(F.col("spend")).alias("net_monetary"),
+            net_amount(_whole_money()).alias("net_monetary"),
         )
         .withColumn("segment", segment())
     )

@@ -11,10 +11,12 @@ from rebuy.operators.cleaning import clean_lines
 from rebuy.operators.features import _visits, customer_features
 from rebuy.operators.joins import lookup_join
 from rebuy.operators.ranking import into_slices, with_running_totals
-from rebuy.queries import features, inputs, scores
+from rebuy.queries import features, features_sql, inputs, scores
 from rebuy.schemas import LONG, STRING, schema_of
+from rebuy.sources.folders import materialize
 from rebuy.sources.tables import literal_table
 from tests.builders import rows_of
+from tests.compare import assert_matches_sql
 
 
 def physical_plan(rows) -> str:
@@ -104,6 +106,22 @@ def test_an_accounts_rows_in_one_task_grow_neither_with_its_invoices_nor_with_th
         assert rows_of(customer_features(lines, calendar), "frequency", "gap_count") == [(invoices, invoices - 1)]
 
 
+def test_request_features_scan_the_lines_once_and_only_within_the_requests_reach(spark, odd_dir, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(lookup_join, "__defaults__", (-1, None))
+    for module in ("requests", "ranking"):
+        monkeypatch.setattr(f"rebuy.operators.{module}.materialize", recording)
+    answers = features.request_time_features(spark, odd_dir)
+    [scan] = [step for plan in (*plans, physical_plan(answers)) for step in plan.splitlines() if "invoice_lines" in step]
+    assert "GreaterThanOrEqual(invoice_date" in scan and "LessThanOrEqual(invoice_date" in scan
+    assert_matches_sql(answers, features_sql.REQUEST_TIME_FEATURES, odd_dir)
+
+
 def test_first_visits_are_limited_before_the_shuffle(spark, odd_dir):
     plan = physical_plan(features.cohort_repeat_rates(spark, odd_dir))
     assert any("WindowGroupLimit" in step and "Partial" in step for step in plan.splitlines())
