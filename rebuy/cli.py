@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rebuy import schemas
+from rebuy.learning.folds import stored_by_cutoff
 from rebuy.plans import experiment, modelling, reports
 from rebuy.plans.ingest import import_csv_records, import_workbooks, load_or_clean, merge_changes
 from rebuy.plans.panel import refresh_panel, stored_panel
@@ -14,7 +15,6 @@ from rebuy.plans.workspace import Settings, Workspace, WorkspaceError
 from rebuy.queries import features, ingest, models, profiles, scores, streams
 from rebuy.session import build_session
 from rebuy.sources.csv_records import read_csv_folder
-from rebuy.sources.folders import materialize
 from rebuy.sources.tables import read_raw_lines
 from rebuy.sources.workbooks import read_workbook_folder
 from rebuy.streaming.alerts import LapseAlerts
@@ -88,9 +88,10 @@ def _run_stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         case "reports":
             return reports.run_reports(workspace)
         case "holdout":
-            return modelling.run_holdout(workspace, materialize(stored_panel(workspace)))[0]
+            return modelling.run_holdout(workspace, stored_by_cutoff(stored_panel(workspace)))[0]
         case "forecast":
-            return modelling.run_forecast(workspace, load_or_clean(workspace), materialize(stored_panel(workspace)))
+            panel = stored_by_cutoff(stored_panel(workspace))
+            return modelling.run_forecast(workspace, load_or_clean(workspace), panel)
         case _:
             merge_changes(workspace, spark.read.schema(schemas.INVOICE_CHANGES).parquet(options.changes))
             return refresh_panel(workspace)

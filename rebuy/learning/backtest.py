@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +14,34 @@ from rebuy.learning.folds import Fold, PanelSizes
 from rebuy.learning.learners import CANDIDATES, Forest, Learner, Logistic
 from rebuy.learning.models import score
 from rebuy.operators import evaluation
-from rebuy.operators.thresholds import tune_thresholds, with_decisions
+from rebuy.operators.thresholds import threshold_histogram, tune_on_histogram, with_decisions
 from rebuy.schemas import DATE, HOLDOUT_REPORT, INT, LABELLED_SCORES, LONG, STRING, schema_of
 from rebuy.session import run_concurrently
 from rebuy.sources.folders import materialize
 from rebuy.sources.tables import literal_table
 
-_FOLD_SCORES = schema_of(LABELLED_SCORES, test_cutoff=DATE, train_cutoffs=LONG)
+_FIT_KEY = schema_of(model=STRING, test_cutoff=DATE, train_cutoffs=LONG)
+_HISTOGRAMS = schema_of(_FIT_KEY, reached=INT, positives=LONG, negatives=LONG)
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A named model and the fold that it was fitted for."""
+
+    name: str
+    model: PipelineModel
+    fold: Fold
+
+    def test_scores(self, panel: DataFrame) -> DataFrame:
+        """The scores of the fold's test rows."""
+        scored = score(self.model, panel.where(F.col("cutoff_date") == self.fold.test_cutoff))
+        return scored.withColumn("model", F.lit(self.name)).select(*LABELLED_SCORES.names)
+
+    def training_histogram(self, panel: DataFrame) -> DataFrame:
+        """The training rows, counted by threshold as they are scored; their scores are not kept."""
+        scored = score(self.model, panel.where(self.fold.training.holds_row()))
+        key = (self.name, self.fold.test_cutoff, self.fold.training.cutoffs)
+        return threshold_histogram(scored, []).withColumns(dict(zip(_FIT_KEY.names, map(F.lit, key)))).to(_HISTOGRAMS)
 
 
 @dataclass(frozen=True)
@@ -29,6 +51,13 @@ class Backtest:
     predictions: DataFrame
     tuned: DataFrame
 
+    @classmethod
+    def of(cls, test_scores: DataFrame, training_histograms: DataFrame) -> "Backtest":
+        """Tune each fit's threshold on its histogram and decide its test rows with it."""
+        tuned = tune_on_histogram(training_histograms, _FIT_KEY.names)
+        tuned = materialize(tuned.withColumnRenamed("test_cutoff", "cutoff_date"))
+        return cls(with_decisions(test_scores, tuned), tuned)
+
     def fold_metrics(self) -> DataFrame:
         """One row of training and test figures per model and fold."""
         return evaluation.fold_metrics(self.predictions, self.tuned)
@@ -44,25 +73,19 @@ def backtest(panel: DataFrame, folds: Sequence[Fold], learners: Sequence[Learner
         for batch in ([largest_first] if learner.shares_passes else [[fold] for fold in largest_first])
         if batch
     ]
-    scores = reduce(DataFrame.unionByName, run_concurrently(spark, jobs), literal_table(spark, [], _FOLD_SCORES))
-    is_test = F.col("cutoff_date") == F.col("test_cutoff")
-    tuned = tune_thresholds(scores.where(~is_test), ["model", "test_cutoff", "train_cutoffs"])
-    tuned = materialize(tuned.withColumnRenamed("test_cutoff", "cutoff_date"))
-    return Backtest(with_decisions(scores.where(is_test).select(*LABELLED_SCORES.names), tuned), tuned)
-
-
-def _fit_and_score(panel: DataFrame, learner: Learner, folds: Sequence[Fold]) -> DataFrame:
-    """The stored scores of each fold's training and test rows, after which the models can be forgotten."""
-    scored = []
-    for fold, model in zip(folds, learner.fit(panel, [fold.training for fold in folds])):
-        rows = panel.where(fold.training.holds_row() | (F.col("cutoff_date") == fold.test_cutoff))
-        labels = {
-            "model": F.lit(learner.name),
-            "test_cutoff": F.lit(fold.test_cutoff),
-            "train_cutoffs": F.lit(fold.training.cutoffs).cast("long"),
-        }
-        scored.append(score(model, rows).withColumns(labels).select(*_FOLD_SCORES.names))
-    return materialize(reduce(DataFrame.unionByName, scored))
+    results = [(literal_table(spark, [], LABELLED_SCORES), literal_table(spark, [], _HISTOGRAMS))]
+    results += run_concurrently(spark, jobs)
+    return Backtest.of(*(reduce(DataFrame.unionByName, tables) for tables in zip(*results)))
+
+
+def _fit_and_score(panel: DataFrame, learner: Learner, folds: Sequence[Fold]) -> tuple[DataFrame, DataFrame]:
+    """The stored test scores and training histograms of the folds, after which the models can be forgotten."""
+    models = learner.fit(panel, [fold.training for fold in folds])
+    fits = [Fit(learner.name, model, fold) for model, fold in zip(models, folds)]
+    return (
+        materialize(reduce(DataFrame.unionByName, [fit.test_scores(panel) for fit in fits])),
+        materialize(reduce(DataFrame.unionByName, [fit.training_histogram(panel) for fit in fits])),
+    )
 
 
 def holdout_report(holdout: Backtest) -> DataFrame:

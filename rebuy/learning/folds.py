@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from rebuy.functions.clock import HORIZON_DAYS
 from rebuy.operators.calendar import month_end
 from rebuy.schemas import DATE, DOUBLE, INT, LONG, schema_of
+from rebuy.sources.folders import materialize
 from rebuy.sources.tables import literal_table
 
 
+def stored_by_cutoff(panel: DataFrame) -> DataFrame:
+    """The panel as a scratch table with a folder per cutoff, so that each fold reads only its own rows."""
+    return materialize(panel, partition_by=["cutoff_date"])
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """The panel rows of all cutoffs up to and including ``last_cutoff``."""

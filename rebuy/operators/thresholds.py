@@ -67,7 +67,12 @@ def _as_tuned(best: DataFrame) -> DataFrame:
 
 def tune_thresholds(training_scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's ``selected_threshold``, with its ``train_macro_f1`` and ``train_customers``."""
-    return _as_tuned(best_thresholds(confusion_curve(threshold_histogram(training_scores, by), by), by))
+    return tune_on_histogram(threshold_histogram(training_scores, by), by)
+
+
+def tune_on_histogram(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same from scores that ``threshold_histogram`` has counted already."""
+    return _as_tuned(best_thresholds(confusion_curve(histogram, by), by))
 
 
 def tune_on_earlier_cutoffs(scores: DataFrame) -> DataFrame:

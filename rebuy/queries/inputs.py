@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rebuy.learning.folds import stored_by_cutoff
 from rebuy.operators.calendar import Calendar, training_calendar
 from rebuy.operators.cleaning import clean_lines
 from rebuy.operators.panel import build_panel
@@ -33,7 +34,7 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def computed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel as a scratch table, for queries that read it repeatedly."""
-    return folders.materialize(panel(spark, data_dir))
+    return stored_by_cutoff(panel(spark, data_dir))
 
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -95,15 +96,17 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     Unlike a cache, the table outlives any executor, supports column pruning and has a known size.
+    Filters on the columns ``partition_by`` skip whole folders.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def materialize_counted(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, *tuple[int, ...]]:

@@ -1,11 +1,15 @@
 """The building blocks that keep large groups and hot keys spread out, and the shape of the plans."""
 
 import random
+import re
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from rebuy.learning.backtest import backtest
+from rebuy.learning.folds import PanelSizes
+from rebuy.learning.learners import Logistic
 from rebuy.operators.calendar import Timeline
 from rebuy.operators.cleaning import clean_lines
 from rebuy.operators.features import _visits, customer_features
@@ -122,6 +126,21 @@ def test_request_features_scan_the_lines_once_and_only_within_the_requests_reach
     assert_matches_sql(answers, features_sql.REQUEST_TIME_FEATURES, odd_dir)
 
 
+def test_a_backtest_reads_folds_by_partition_and_stores_no_training_score(panel, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append((physical_plan(rows), materialize(rows)))
+        return stored[-1][1]
+
+    monkeypatch.setattr("rebuy.learning.backtest.materialize", recording)
+    fold = PanelSizes(panel).fittable_folds()[-1]
+    backtest(panel, [fold], [Logistic()])
+    (test_plan, test_scores), (training_plan, histogram), _ = stored
+    assert all(re.search(r"PartitionFilters: \[[^]]*cutoff_date", plan) for plan in (test_plan, training_plan))
+    assert test_scores.count() == fold.test_rows and histogram.count() <= 92 < fold.training.rows
+
+
 def test_first_visits_are_limited_before_the_shuffle(spark, odd_dir):
     plan = physical_plan(features.cohort_repeat_rates(spark, odd_dir))
     assert any("WindowGroupLimit" in step and "Partial" in step for step in plan.splitlines())
