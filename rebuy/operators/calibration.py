@@ -12,6 +12,9 @@ from rebuy.session import ship_with_tasks
 
 BANDS = 10
 
+# The staircases of at most this many neighbouring runs of scores are pooled in one task.
+FAN_IN = 256
+
 _POINTS = "model string, slice_no int, purchase_probability double, scored_rows bigint, buyers bigint"
 
 ship_with_tasks(__name__)
@@ -35,20 +38,20 @@ def calibrate(scores: DataFrame) -> DataFrame:
 
     Adjacent scores whose buying rates are out of order may be pooled in any sequence with the same
     result. Each slice of a model's scores is therefore pooled on its own, which leaves a short
-    staircase. Only those steps meet in one task per model, and their final rates go back to the slices.
+    staircase. Neighbouring staircases are pooled in turn until one per model is left, and its rates go back
+    to the slices.
     """
     point_key = ["model", "slice_no", "purchase_probability"]
     counted = scores.groupBy("model", "purchase_probability").agg(
         F.count("*").alias("scored_rows"), F.sum("target").alias("buyers")
     )
     points = into_slices(counted, ["model"], ["purchase_probability"])
-    steps = (
-        points.repartition("model", "slice_no")
-        .sortWithinPartitions(*point_key)
-        .mapInPandas(_pool_slices, _POINTS)
-        .groupBy("model")
-        .applyInPandas(_rate_steps, f"{_POINTS}, step_rate double")
-    )
+    steps, width = _pool_runs(points, 1), FAN_IN
+    while width < int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        steps, width = _pool_runs(steps, width), width * FAN_IN
+    # A slice may begin in the middle of a step, so its first score asks for its rate as a point without rows.
+    slice_starts = points.groupBy("model", "slice_no").agg(F.min("purchase_probability"), F.lit(0), F.lit(0))
+    steps = steps.union(slice_starts).groupBy("model").applyInPandas(_rate_steps, f"{_POINTS}, step_rate double")
     in_score_order = Window.partitionBy("model", "slice_no").orderBy("purchase_probability")
     return (
         points.unionByName(steps.select(*point_key, "step_rate"), allowMissingColumns=True)
@@ -58,29 +61,41 @@ def calibrate(scores: DataFrame) -> DataFrame:
     )
 
 
-def _pool(points: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First position, rows and buyers of each run of sorted points, pooled until the rates strictly rise."""
+def _pool_runs(points: DataFrame, slices: int) -> DataFrame:
+    """The staircase of each run of so many slices."""
+    runs = points.withColumn("run", F.floor(F.col("slice_no") / slices)).repartition("model", "run")
+    return runs.sortWithinPartitions("model", "run", "purchase_probability").mapInPandas(_pool_batches, _POINTS)
+
+
+def _pool(points: pd.DataFrame) -> pd.DataFrame:
+    """Sorted points, pooled until their rates strictly rise; each pool is named by its first point.
+
+    Whole falling runs are pooled at once, for as long as that thins the points out. A single pass over
+    the few steps that are left then finishes the staircase.
+    """
+    starts, rows, buyers = np.arange(len(points)), points["scored_rows"].to_numpy(), points["buyers"].to_numpy()
+    while len(rising := np.flatnonzero(np.diff(buyers / rows, prepend=-1) > 0)) < 0.99 * len(rows):
+        starts, rows, buyers = starts[rising], np.add.reduceat(rows, rising), np.add.reduceat(buyers, rising)
     pools: list[tuple[int, int, int]] = []
-    for start, (rows, buyers) in enumerate(zip(points["scored_rows"].tolist(), points["buyers"].tolist())):
-        while pools and pools[-1][2] * rows >= buyers * pools[-1][1]:
-            start, earlier_rows, earlier_buyers = pools.pop()
-            rows, buyers = rows + earlier_rows, buyers + earlier_buyers
-        pools.append((start, rows, buyers))
-    return tuple(np.array(pools).T)
+    for start, size, bought in zip(starts.tolist(), rows.tolist(), buyers.tolist()):
+        while pools and pools[-1][2] * size >= bought * pools[-1][1]:
+            start, earlier_size, earlier_bought = pools.pop()
+            size, bought = size + earlier_size, bought + earlier_bought
+        pools.append((start, size, bought))
+    starts, rows, buyers = np.array(pools).T
+    return points.iloc[starts].assign(scored_rows=rows, buyers=buyers)
 
 
-def _pool_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The staircase of each slice of a sorted partition. Only one batch of points is in memory at a time."""
+def _pool_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The staircase of each run of a sorted partition. Only one batch of points is in memory at a time."""
     staircases: dict[tuple, pd.DataFrame] = {}
     for batch in batches:
-        for slice_key, further in batch.groupby(["model", "slice_no"]):
-            points = pd.concat([staircases.get(slice_key), further])
-            starts, rows, buyers = _pool(points)
-            staircases[slice_key] = points.iloc[starts].assign(scored_rows=rows, buyers=buyers)
-    yield from staircases.values()
+        for run, further in batch.groupby(["model", "run"]):
+            staircases[run] = _pool(pd.concat([staircases.get(run), further]))
+    yield from (staircase.drop(columns="run") for staircase in staircases.values())
 
 
 def _rate_steps(steps: pd.DataFrame) -> pd.DataFrame:
-    steps = steps.sort_values("purchase_probability")
-    starts, rows, buyers = _pool(steps)
-    return steps.assign(step_rate=np.repeat(buyers / rows, np.diff(starts, append=len(steps))))
+    staircase = _pool(steps[steps["scored_rows"] > 0].sort_values("purchase_probability"))
+    step_nos = staircase["purchase_probability"].searchsorted(steps["purchase_probability"], side="right") - 1
+    return steps.assign(step_rate=(staircase["buyers"] / staircase["scored_rows"]).to_numpy()[step_nos])
