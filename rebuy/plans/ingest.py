@@ -13,7 +13,7 @@ from rebuy.sources.folders import materialize
 
 def import_workbooks(workspace: Workspace, files: DataFrame) -> DataFrame:
     """Open every workbook once, store the list of rejected ones and return the raw lines of the others."""
-    opened = materialize(workbooks.open_workbooks(files))
+    opened = workbooks.open_workbooks(files)
     workspace.rejected_workbooks.write(workbooks.rejected_workbooks(opened))
     return workbooks.workbook_lines(opened)
 

@@ -1,8 +1,10 @@
 """Queries for cutoffs, customer features and labels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rebuy.functions.customers import NET_DECIMALS, segment
+from rebuy.functions.lines import clean_code
 from rebuy.operators import features, labels, panel
 from rebuy.operators.calendar import Timeline, describe_month_ends, training_calendar
 from rebuy.operators.cleaning import clean_lines, combine_shops
@@ -42,12 +44,13 @@ def all_shops_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One training panel over the main shop, the workbook uploads, the till records and the legacy lines."""
     uploaded = workbook_lines(open_workbooks(read_table(spark, data_dir, "invoice_workbooks")))
     recorded = parse_records(read_table(spark, data_dir, "invoice_exports"))
+    tidy_codes = {code: clean_code(F.col(code)) for code in ("invoice_no", "stock_code")}
     lines = combine_shops(
         {
             "main": inputs.cleaned_lines(spark, data_dir),
             "uploads": clean_lines(materialize(uploaded)),
             "tills": clean_lines(materialize(recorded.select(*RAW_LINES.names))),
-            "legacy": read_table(spark, data_dir, "legacy_lines"),
+            "legacy": read_table(spark, data_dir, "legacy_lines").withColumns(tidy_codes),
         }
     )
     return panel.build_panel(lines, training_calendar(lines))

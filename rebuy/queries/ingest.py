@@ -16,7 +16,7 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that have to be sent again, each with the reason."""
-    return workbooks.rejected_workbooks(workbooks.open_workbooks(read_table(spark, data_dir, "invoice_workbooks")))
+    return workbooks.rejected_workbooks(workbooks.check_workbooks(read_table(spark, data_dir, "invoice_workbooks")))
 
 
 def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:

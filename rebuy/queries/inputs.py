@@ -13,7 +13,7 @@ from rebuy.plans.ingest import import_workbooks
 from rebuy.plans.workspace import Settings, Workspace
 from rebuy.sources import folders
 from rebuy.sources.tables import read_table, table_path
-from rebuy.sources.workbooks import read_workbook_folder, unpack_uploads
+from rebuy.sources.workbooks import unpack_uploads
 
 
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +70,5 @@ def _shop_lines(data_dir: str, workspace: Workspace) -> DataFrame:
 
 def _uploaded_lines(data_dir: str, workspace: Workspace) -> DataFrame:
     spark = workspace.spark
-    folder = unpack_uploads(read_table(spark, data_dir, "invoice_workbooks"), folders.scratch_folder(spark, "uploads"))
-    return import_workbooks(workspace, read_workbook_folder(spark, folder))
+    files = unpack_uploads(read_table(spark, data_dir, "invoice_workbooks"), folders.scratch_folder(spark, "uploads"))
+    return import_workbooks(workspace, files)

@@ -1,11 +1,14 @@
 """Invoice workbooks as a table of raw lines.
 
-A first step only unzips and checks each file and cuts its sheet into pieces. The pieces are shuffled, so
-that a very large workbook is read by many tasks. Those pull out the cell texts, and Spark types them.
+A first step unzips and checks each file, cuts its sheet into pieces and reads the first piece, which is all
+that most sheets have. Only further pieces are shuffled, so that a very large workbook is read by many tasks.
+Python pulls out the cell texts, and Spark types them.
 """
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -16,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from rebuy.functions import parsing
+from rebuy.operators.joins import lookup_join
 from rebuy.schemas import BINARY, HEADERS, INT, LONG, RAW_LINES, STRING, schema_of
 from rebuy.session import ship_with_tasks
 from rebuy.sources import folders, xlsx
@@ -25,8 +29,10 @@ from rebuy.sources.xlsx import Piece, RejectedWorkbook, cut_sheet, read_piece
 PIECE_BYTES = 1 << 20
 
 _FILE = schema_of(workbook_id=LONG, file_name=STRING, reason=STRING)
-_PIECES = schema_of(_FILE, rows_before=INT, xml=BINARY, shared_texts=ArrayType(STRING), columns=ArrayType(INT))
 _SHEET_ROWS = schema_of(_FILE, sheet_row=INT, cells=ArrayType(STRING))
+_CUT = schema_of(_SHEET_ROWS, rows_before=INT, xml=BINARY, shared_texts=ArrayType(STRING), columns=ArrayType(INT))
+# Hadoop's names of file systems that PyArrow knows under another one.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 ship_with_tasks(__name__, xlsx.__name__)
 
@@ -39,15 +45,23 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def unpack_uploads(uploads: DataFrame, folder: str) -> str:
-    """Have the executors write each upload into a new folder as ``<workbook_id>.xlsx``.
+def arrow_uri(hadoop_uri: str) -> str:
+    """A folder's address in the form that PyArrow opens."""
+    scheme, _, rest = hadoop_uri.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
 
-    A file gets its name only once it is complete, so a lost or repeated task leaves no cut-off workbook.
+
+def unpack_uploads(uploads: DataFrame, folder: str) -> DataFrame:
+    """Have the executors write each upload into a new folder, and read the files back under the uploads' names.
+
+    A file becomes ``<workbook_id>.xlsx`` only once it is complete, so a lost or repeated task leaves no cut-off
+    workbook. The tasks write through PyArrow, which finds its credentials by itself and not through Hadoop.
     """
-    folder_uri = folders.make_folder(uploads.sparkSession, folder)
+    folder = folders.make_folder(uploads.sparkSession, folder)
+    folder_uri = arrow_uri(folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = FileSystem.from_uri(folder_uri.replace(" ", "%20"))
+        file_system, path = FileSystem.from_uri(folder_uri)
         draft = f"{path}/_draft-{TaskContext.get().taskAttemptId()}"
         for batch in batches:
             for workbook_id, content in zip(batch["workbook_id"], batch["content"]):
@@ -58,24 +72,34 @@ def unpack_uploads(uploads: DataFrame, folder: str) -> str:
             yield batch.select(["workbook_id"])
 
     uploads.select("workbook_id", "content").mapInArrow(write_files, "workbook_id bigint").count()
-    return folder_uri
+    workbook_id = F.regexp_extract("file_name", r"([^/]+)\.xlsx$", 1).cast("long").alias("workbook_id")
+    files = read_workbook_folder(uploads.sparkSession, folder).select(workbook_id, "content")
+    return lookup_join(files, uploads.select("workbook_id", "file_name"), ["workbook_id"], "left")
 
 
 def open_workbooks(workbooks: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """One row of untyped ``cells`` per sheet row, and one row with a ``reason`` per rejected workbook."""
-    tasks = parsing_tasks(workbooks)
-    return (
-        workbooks.select("workbook_id", "file_name", "content")
-        .repartition(tasks, "workbook_id", "file_name")
-        .mapInArrow(partial(_cut_workbooks, piece_bytes=piece_bytes), _PIECES)
-        .repartition(tasks, "workbook_id", "file_name", "rows_before")
+    """One row of untyped ``cells`` per sheet row, and one row with a ``reason`` per rejected workbook.
+
+    The files are opened once, right away, however often the result is read.
+    """
+    cut = folders.materialize(_spread(workbooks).mapInArrow(partial(_cut_workbooks, piece_bytes=piece_bytes), _CUT))
+    later_pieces = cut.where(F.col("xml").isNotNull()).select("workbook_id", "file_name", *Piece._fields)
+    later_rows = (
+        later_pieces.repartition(parsing_tasks(later_pieces), "workbook_id", "file_name", "rows_before")
         .mapInArrow(_read_pieces, _SHEET_ROWS)
+        .withColumn("reason", F.lit(None))
     )
+    return cut.where(F.col("xml").isNull()).select(*_SHEET_ROWS.names).unionByName(later_rows)
+
+
+def check_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Each workbook with the ``reason`` for which it would be rejected, if any. No sheet row is built."""
+    return _spread(workbooks).mapInArrow(_check_workbooks, _FILE)
 
 
-def rejected_workbooks(opened: DataFrame) -> DataFrame:
-    """The workbooks that are empty, unreadable or short of a header, with the reason."""
-    return opened.where(F.col("reason").isNotNull()).select("workbook_id", "file_name", "reason")
+def rejected_workbooks(examined: DataFrame) -> DataFrame:
+    """Of opened or checked workbooks, those that are empty, unreadable or short of a header, with the reason."""
+    return examined.where(F.col("reason").isNotNull()).select(*_FILE.names)
 
 
 def workbook_lines(opened: DataFrame) -> DataFrame:
@@ -113,22 +137,39 @@ def _as_time(kind: Column, stored: Column) -> Column:
     )
 
 
+def _spread(workbooks: DataFrame) -> DataFrame:
+    files = workbooks.select("workbook_id", "file_name", "content")
+    return files.repartition(parsing_tasks(workbooks), "workbook_id", "file_name")
+
+
+def _check_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(_FILE)
+    for workbook_id, file_name, content in _tuples(batches):
+        reason = None
+        try:
+            deque(cut_sheet(content, HEADERS, PIECE_BYTES), maxlen=0)
+        except RejectedWorkbook as rejection:
+            reason = str(rejection)
+        yield _batch([(workbook_id, file_name, reason)], schema)
+
+
 def _cut_workbooks(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(_PIECES)
+    schema, no_piece = to_arrow_schema(_CUT), [None] * len(Piece._fields)
     for workbook_id, file_name, content in _tuples(batches):
         try:
-            for piece in cut_sheet(content, HEADERS, piece_bytes):
-                yield _batch([(workbook_id, file_name, None, *piece)], schema)
+            for piece_no, piece in enumerate(cut_sheet(content, HEADERS, piece_bytes)):
+                if piece_no:
+                    yield _batch([(workbook_id, file_name, None, None, None, *piece)], schema)
+                elif rows := read_piece(piece):
+                    yield _batch([(workbook_id, None, None, *row, *no_piece) for row in rows], schema)
         except RejectedWorkbook as rejection:
-            yield _batch([(workbook_id, file_name, str(rejection), *[None] * len(Piece._fields))], schema)
+            yield _batch([(workbook_id, file_name, str(rejection), None, None, *no_piece)], schema)
 
 
 def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(_SHEET_ROWS)
-    for workbook_id, file_name, reason, *piece in _tuples(batches):
-        if reason:
-            yield _batch([(workbook_id, file_name, reason, None, None)], schema)
-        elif rows := read_piece(Piece(*piece)):
+    for workbook_id, _, *piece in _tuples(batches):
+        if rows := read_piece(Piece(*piece)):
             yield _batch([(workbook_id, None, None, *row) for row in rows], schema)
 
 

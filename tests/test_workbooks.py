@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rebuy.operators.cleaning import clean_lines
 from rebuy.queries import ingest, inputs
 from rebuy.schemas import HEADERS, RAW_LINES
-from rebuy.sources.workbooks import PIECE_BYTES, open_workbooks, workbook_lines
+from rebuy.sources.workbooks import arrow_uri, PIECE_BYTES, open_workbooks, workbook_lines
 from tests.builders import odd_tables, rows_of, table, workbook, write_tables
 from tests.compare import assert_same_rows
 
@@ -111,7 +111,20 @@ def test_unusable_files_are_listed_and_repeated_ones_stay(spark, tmp_path):
         (9, "unreadable"),
     ]
     assert rows_of(ingest.clean_workbooks(spark, data_dir), *RAW_LINES.names) == [PLAIN_LINE] * 2
-    assert inputs.workbook_workspace(spark, data_dir).rejected_workbooks.read().count() == len(rejected)
+    listed = inputs.workbook_workspace(spark, data_dir).rejected_workbooks.read()
+    assert rows_of(listed, "file_name") == [("../a.xlsx",)] * len(rejected)
+
+
+def test_listing_rejections_builds_no_sheet_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rebuy.sources.workbooks.read_piece", None)
+    uploads = [(1, "good.xlsx", workbook([HEADER_ROW, PLAIN_ROW])), (2, "empty.xlsx", None)]
+    rejected = ingest.rejected_workbooks(spark, write_tables(tmp_path, invoice_workbooks=uploads))
+    assert rows_of(rejected) == [(2, "empty.xlsx", "empty file")]
+
+
+def test_hadoop_addresses_are_translated_for_the_tasks_that_unpack():
+    assert arrow_uri("s3a://bucket/shared folder/uploads") == "s3://bucket/shared%20folder/uploads"
+    assert arrow_uri("hdfs://host:8020/100%") == "hdfs://host:8020/100%25"
 
 
 def test_a_folder_of_files_gives_the_same_lines_as_the_uploads(spark, data_dir):
