@@ -38,8 +38,7 @@ def _money_parts(amount: Column) -> dict[str, Column]:
 
 def _whole_money() -> Column:
     above, below = (F.when(F.col(name) > 0, _INFINITY).otherwise(0.0) for name in ("above_all", "below_all"))
-    exact = F.try_add(F.col("coarse").try_cast("decimal(10,0)") * int(_COARSE_UNIT), "fine").cast("double")
-    return F.coalesce(exact, F.col("coarse") * _COARSE_UNIT + F.col("fine"), F.lit(0.0)) + above - below
+    return F.coalesce(F.col("coarse") * _COARSE_UNIT + F.col("fine"), F.lit(0.0)) + above - below
 
 
 def _invoice_moments(lines: DataFrame, requests: DataFrame, observation_days: int) -> DataFrame:

@@ -113,7 +113,8 @@ def test_calibration_is_the_isotonic_regression(spark, odd_dir, many_slices):
     assert_same_rows(calibrated, points.assign(calibrated_probability=np.concatenate(fitted)).reset_index())
 
 
-def test_one_late_drop_pools_the_steps_of_many_slices_and_batches(spark, many_slices, request):
+def test_one_late_drop_pools_the_steps_of_many_slices_and_batches(spark, many_slices, request, monkeypatch):
+    monkeypatch.setattr(calibration, "FAN_IN", 2)
     batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
     spark.conf.set(batch_rows, 3)
     request.addfinalizer(lambda: spark.conf.unset(batch_rows))

@@ -136,7 +136,7 @@ def test_later_lines_never_change_the_features(spark, odd_dir):
     assert_same_rows(*(build_panel(rows, calendar).drop("target") for rows in (lines, known_then)))
 
 
-def test_a_customer_of_four_shops_is_seen_whole_although_invoice_numbers_clash(spark, tmp_path):
+def test_a_customer_of_four_shops_is_seen_whole_although_numbers_clash_and_codes_are_padded(spark, tmp_path):
     uploaded = workbook([list(HEADERS), ["1", "B", "", 1, "2024-02-01 00:00:00", 10, 1]])
     records = [",".join(HEADERS), "1,A,,1,2024-03-01,100,1,", "1,A,,two,2024-03-01,100,1,", None]
     data_dir = write_tables(
@@ -144,7 +144,7 @@ def test_a_customer_of_four_shops_is_seen_whole_although_invoice_numbers_clash(s
         invoice_lines=[line("1", "2024-01-01", unit_price=1.0), line("2", "2024-07-29")],
         invoice_workbooks=[(1, "a.xlsx", uploaded), (2, "b.xlsx", None)],
         invoice_exports=[(no, "till.csv", text) for no, text in enumerate(records)],
-        legacy_lines=[(*line("1", "2024-04-01"), 1000.0), (*line("C1", "2024-04-02", quantity=-1), -0.5)],
+        legacy_lines=[(*line("1", "2024-04-01", stock_code="A "), 1000.0), (*line(" C1", "2024-04-02"), -0.5)],
     )
     columns = ("cutoff_date", "frequency", "net_monetary", "unique_products", "target")
     assert rows_of(features.all_shops_panel(spark, data_dir), *columns) == [(date(2024, 4, 30), 4, 1110.5, 2, 1)]
@@ -164,6 +164,16 @@ def test_a_request_sees_both_ends_of_its_window_and_each_invoice_once(spark, cle
     ]
 
 
+def test_no_booking_is_too_large_for_a_request_or_blurs_a_later_one(spark, cleaned):
+    amounts = {"2020-01-01": [2e18, 5.0], "2021-01-01": [math.inf, 5.0], "2022-01-01": [3e40], "2023-01-01": [0.0001]}
+    lines = [line("1", day, unit_price=price) for day, prices in amounts.items() for price in prices]
+    requests = table(spark, "scoring_requests", [(no, 1, datetime.fromisoformat(at)) for no, at in enumerate(amounts)])
+    answers = rows_of(request_features(requests, cleaned(lines)), "request_id", "net_monetary")
+    assert answers == list(enumerate(map(sum, amounts.values())))
+    with pytest.raises(Exception, match="too large to add up"):
+        request_features(requests, cleaned([line("1", "2020-01-01", unit_price=1e300)])).collect()
+
+
 def test_segment_bounds(spark):
     expected = {
         (0, 150): "New_or_One_Time",
