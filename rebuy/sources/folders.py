@@ -1,5 +1,6 @@
 """Folder operations on whatever file system a path names, and scratch space for intermediate tables."""
 
+import posixpath
 import tempfile
 import threading
 import uuid
@@ -51,6 +52,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def set_aside(spark: SparkSession, path: str, shelf: str) -> None:
+    """Keep a file or folder under ``shelf``, where readers of its old place no longer meet it."""
+    move(spark, path, f"{make_folder(spark, shelf)}/{posixpath.basename(path)}-{uuid.uuid4().hex}")
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     """When a file was last written, in milliseconds since 1970."""
     file_system, location = _locate(spark, path)

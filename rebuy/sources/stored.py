@@ -2,10 +2,14 @@
 
 An output is a folder of numbered versions. Every write goes to a new version, and only versions with
 a ``_SUCCESS`` marker are ever read. A job can therefore replace a table that it is reading, readers
-keep a consistent view meanwhile, and nothing is deleted: expiring old versions is left to the
-storage's retention rules. Each output expects one writer at a time.
+keep a consistent view meanwhile, and nothing is deleted. Once a write has finished, what stopped writes
+left behind is kept in the folder ``_unfinished`` beside the output. Each output expects one writer at a time.
 """
 
+import posixpath
+from collections.abc import Iterator
+from itertools import takewhile
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +30,22 @@ _CSV_DIALECT = {
 _CSV_READING = {"nullValue": "\x00", "mode": "FAILFAST"}
 
 
+def save_parquet(rows: DataFrame, path: str) -> None:
+    """Write Parquet files to a new folder."""
+    rows.write.parquet(path)
+
+
+def save_csv(rows: DataFrame, path: str) -> None:
+    """Write CSV files with a header to a new folder."""
+    rows.write.options(**_CSV_DIALECT).csv(path)
+
+
+def load_csv(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """Read back exactly what ``save_csv`` wrote."""
+    may_hold_line_breaks = any(field.dataType == STRING for field in schema)
+    return spark.read.schema(schema).options(**_CSV_DIALECT, **_CSV_READING, multiLine=may_hold_line_breaks).csv(path)
+
+
 class StoredOutput:
     """The numbered sub-folders of one output, named like ``v000003-full``."""
 
@@ -36,7 +56,7 @@ class StoredOutput:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._finished())
+        return any(self._finished())
 
     def is_current(self) -> bool:
         """Whether the most recent write has finished, as opposed to none being made or one being stopped."""
@@ -57,10 +77,9 @@ class StoredOutput:
 
     def latest_path(self) -> str:
         """The folder of the newest finished version."""
-        finished = self._finished()
-        if not finished:
-            raise FileNotFoundError(f"No finished version in {self.path}")
-        return finished[-1]
+        for version in self._finished():
+            return version
+        raise FileNotFoundError(f"No finished version in {self.path}")
 
     @staticmethod
     def _number(version: str) -> int:
@@ -79,22 +98,25 @@ class StoredOutput:
             self._known_finished.add(version)
         return version in self._known_finished
 
-    def _finished(self) -> list[str]:
-        return [version for version in self._started() if self._is_finished(version)]
+    def _finished(self) -> Iterator[str]:
+        """The finished versions, newest first. Old ones are only looked at if the caller reads on."""
+        return filter(self._is_finished, reversed(self._started()))
 
     def _layers(self) -> tuple[str | None, list[str]]:
         """The newest finished full version, and the finished additions after it."""
-        full, additions = None, []
+        additions = []
         for version in self._finished():
             if version.endswith("-full"):
-                full, additions = version, []
-            else:
-                additions.append(version)
-        return full, additions
+                return version, additions
+            additions.append(version)
+        return None, additions
 
     def _mark_finished(self, version: str) -> None:
         folders.touch(self.spark, f"{version}/{FINISHED_MARKER}")
         self._known_finished.add(version)
+        parent, name = posixpath.split(self.path)
+        for stopped in takewhile(lambda earlier: not self._is_finished(earlier), reversed(self._started()[:-1])):
+            folders.set_aside(self.spark, stopped, posixpath.join(parent, "_unfinished", name))
 
 
 class StoredModel(StoredOutput):
@@ -133,7 +155,7 @@ class StoredTable(StoredOutput):
         return self._load(version)
 
     def _save(self, rows: DataFrame, version: str) -> None:
-        rows.write.parquet(version)
+        save_parquet(rows, version)
 
     def _load(self, version: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(version)
@@ -143,9 +165,7 @@ class CsvTable(StoredTable):
     """A table in CSV files with a header, for outputs that people and other tools open."""
 
     def _save(self, rows: DataFrame, version: str) -> None:
-        rows.write.options(**_CSV_DIALECT).csv(version)
+        save_csv(rows, version)
 
     def _load(self, version: str) -> DataFrame:
-        may_hold_line_breaks = any(field.dataType == STRING for field in self.schema)
-        reader = self.spark.read.schema(self.schema).options(**_CSV_DIALECT, **_CSV_READING)
-        return reader.option("multiLine", may_hold_line_breaks).csv(version)
+        return load_csv(self.spark, self.schema, version)

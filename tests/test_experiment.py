@@ -155,6 +155,8 @@ def test_resuming_redoes_only_what_is_unfinished_or_stale(spark, tmp_path):
     first = resume()
     assert list(first.index[first.reused]) == ["cleaned_lines"]
     assert first.row_count["panel"] == build_panel(lines, training_calendar(lines)).count()
+    [leftover] = [file for file in tmp_path.rglob("*.csv") if "2000-01-" in file.read_text()]
+    assert leftover.is_relative_to(tmp_path / "_unfinished")
     assert resume().reused.all()
 
     stop_midway(workspace.final_model)
@@ -208,6 +210,16 @@ def test_a_refresh_follows_moved_and_voided_invoices_and_can_be_repeated(spark,
     assert_same_rows(refresh_panel(workspace).drop("is_new"), rebuilt)
 
 
+def test_a_stopped_refresh_run_again_marks_the_same_rows_without_a_rebuild(spark, tmp_path, monkeypatch):
+    workspace = workspace_of(spark, tmp_path)
+    before = set(rows_of(stored_panel(workspace), "customer_id", "cutoff_date"))
+    merge_changes(workspace, table(spark, "invoice_changes", [change(1, 1, line("607", "2024-06-10 09:00", 9))]))
+    stop_midway(workspace.panel)
+    monkeypatch.setattr("rebuy.plans.panel.build_panel", None)
+    flags = rows_of(refresh_panel(workspace), "customer_id", "cutoff_date", "is_new")
+    assert all(row[2] == (row[:2] not in before) for row in flags) and any(row[2] for row in flags)
+
+
 def test_a_refresh_after_a_compaction_still_sees_the_changes(spark, tmp_path):
     workspace = workspace_of(spark, tmp_path)
     stored_panel(workspace)
