@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rebuy.operators.changes import distinct_changes, highest_revisions, standing_lines
 from rebuy.operators.cleaning import clean_lines
-from rebuy.operators.joins import lookup_join
 from rebuy.plans.workspace import MissingSource, Workspace
 from rebuy.sources import csv_records, workbooks
 from rebuy.sources.folders import materialize
@@ -45,6 +44,5 @@ def merge_changes(workspace: Workspace, changes: DataFrame) -> None:
     if not workspace.cleaned_lines.exists():
         load_or_clean(workspace)
     invoices = workspace.change_log.append(distinct_changes(changes)).select("invoice_no").distinct()
-    history = lookup_join(workspace.change_log.read(), invoices, ["invoice_no"], "left_semi")
-    workspace.cleaned_lines.replace(standing_lines(history), keys=invoices)
+    workspace.cleaned_lines.replace(standing_lines(workspace.change_log.read_keys(invoices)), keys=invoices)
     workspace.change_log.compact(highest_revisions)

@@ -61,7 +61,7 @@ class Workspace:
         self.accepted_records = StoredTable(spark, f"{folder}/accepted_records", schemas.RAW_LINES)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", schemas.QUARANTINED_RECORDS)
         self.cleaned_lines = KeyedTable(spark, f"{folder}/cleaned_lines", schemas.CLEAN_LINES, ["invoice_no"])
-        self.change_log = Journal(spark, f"{folder}/change_log", schemas.INVOICE_CHANGES)
+        self.change_log = Journal(spark, f"{folder}/change_log", schemas.INVOICE_CHANGES, "invoice_no")
         self.panel = CsvTable(spark, f"{folder}/panel", schemas.PANEL)
         self.predictions = CsvTable(spark, f"{folder}/predictions", schemas.PREDICTIONS)
         self.fold_metrics = CsvTable(spark, f"{folder}/fold_metrics", schemas.FOLD_METRICS)

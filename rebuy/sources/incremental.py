@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,27 +14,54 @@ from rebuy.sources.tables import literal_table
 
 # A table is rewritten after this many additions, to keep its readers fast.
 COMPACT_EVERY = 32
+# A journal spreads its keys over this many buckets, so a reader names at most that many.
+BUCKETS = 4096
 
 
 class Journal(StoredTable):
-    """A Parquet table that grows by appends, in which each micro-batch lands once."""
+    """A Parquet table that grows by appends, in which each micro-batch lands once.
+
+    Its rows are stored in the order of the ``time`` columns and of a hash bucket of their ``key``. Parquet's
+    statistics so let a reader skip the times and the buckets that it does not ask for.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, time: Sequence[str] = ()):
+        super().__init__(spark, path, schema)
+        self.key = key
+        self._order = [*time, "bucket"]
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add ``rows``, unless ``batch_id`` was added before, and return them as stored."""
         if batch_id is None:
             return self._store(rows, "rows")
-        delivered = [version for version in self._finished() if version.endswith(f"-batch{batch_id}")]
+        delivered = [version for version in self._started() if version.endswith(f"-batch{batch_id}")]
+        delivered = list(filter(self._is_finished, delivered))
         return self._load(delivered[0]) if delivered else self._store(rows, f"batch{batch_id}")
 
     def read(self) -> DataFrame:
         """All rows added so far."""
-        full, additions = self._layers()
-        return self.spark.read.schema(self.schema).parquet(*filter(None, [full, *additions]))
+        return self._scan().drop("bucket")
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows of the distinct ``keys``, read from their buckets only."""
+        sizes = dict(keys.groupBy(self._bucket()).count().collect())
+        touched = self._scan().where(f"bucket IN ({', '.join(map(str, sorted(sizes) or [-1]))})").drop("bucket")
+        return lookup_join(touched, keys, [self.key], "left_semi", lookup_rows=sum(sizes.values()))
 
     def compact(self, condense: Callable[[DataFrame], DataFrame], min_appends: int = COMPACT_EVERY) -> None:
         """Replace the rows by their condensed form once there are ``min_appends`` appends."""
         if len(self._layers()[1]) >= min_appends:
-            self.write(condense(self.read()))
+            self.write(condense(self.read()).withColumn("bucket", self._bucket()).repartitionByRange(*self._order))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(BUCKETS)).cast("int")
+
+    def _scan(self) -> DataFrame:
+        full, additions = self._layers()
+        return self.spark.read.schema(schema_of(self.schema, bucket=INT)).parquet(*filter(None, [full, *additions]))
+
+    def _save(self, rows: DataFrame, version: str) -> None:
+        super()._save(rows.withColumn("bucket", self._bucket()).sortWithinPartitions(*self._order), version)
 
 
 class KeyedTable(StoredTable):

@@ -8,25 +8,22 @@ from rebuy.functions import clock
 from rebuy.functions.customers import DORMANT_DAYS
 from rebuy.functions.lines import is_purchase
 from rebuy.operators.cleaning import clean_lines
-from rebuy.operators.joins import lookup_join
-from rebuy.schemas import LONG, WALL_TIME, schema_of
+from rebuy.schemas import DATE, LONG, WALL_TIME, schema_of
 from rebuy.sources.incremental import Journal, KeyedTable
 from rebuy.streaming.jobs import StreamingJob, cached
 
 ALERTS = schema_of(customer_id=LONG, last_purchase_at=WALL_TIME, lapsed_at=WALL_TIME, came_back_at=WALL_TIME)
-_ACTIVITY = schema_of(
-    customer_id=LONG,
-    period=LONG,
-    first_purchase_at=WALL_TIME,
-    last_purchase_at=WALL_TIME,
-    booked_at=WALL_TIME,
-    batch_id=LONG,
-)
+_ACTIVITY = schema_of(customer_id=LONG, period=LONG, first_purchase_at=WALL_TIME, last_purchase_at=WALL_TIME, day=DATE)
+_READINGS = schema_of(batch_id=LONG, booked_at=WALL_TIME)
 
 
 def _per_period(activity: DataFrame) -> DataFrame:
-    latest = [F.max(name).alias(name) for name in ("last_purchase_at", "booked_at", "batch_id")]
-    return activity.groupBy("customer_id", "period").agg(F.min("first_purchase_at").alias("first_purchase_at"), *latest)
+    last = F.max("last_purchase_at")
+    return activity.groupBy("customer_id", "period").agg(
+        F.min("first_purchase_at").alias("first_purchase_at"),
+        last.alias("last_purchase_at"),
+        last.cast("date").alias("day"),
+    )
 
 
 class LapseAlerts(StreamingJob):
@@ -34,13 +31,15 @@ class LapseAlerts(StreamingJob):
 
     The clock is the latest booking seen. No lapse fits inside a period of ``lapse_days``, so the first
     and last purchase per customer and period are all there is to remember. A micro-batch revisits only
-    the customers who bought in it and those whose deadline the clock has just passed.
+    the customers who bought in it and those whose deadline the clock has just passed. It finds the
+    latter by the day of their last purchase and reads their history by bucket, never the whole journal.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lapse_days: int = DORMANT_DAYS + 1):
         super().__init__(spark, folder)
         self.lapse_days = lapse_days
-        self.activity = Journal(spark, f"{folder}/activity", _ACTIVITY)
+        self.activity = Journal(spark, f"{folder}/activity", _ACTIVITY, "customer_id", time=["day"])
+        self.readings = Journal(spark, f"{folder}/clock", _READINGS, "batch_id")
         self.alerts = KeyedTable(spark, f"{folder}/alerts", ALERTS, ["customer_id"])
 
     def writer(self, raw_lines: DataFrame) -> DataStreamWriter:
@@ -59,23 +58,26 @@ class LapseAlerts(StreamingJob):
         return self.alerts.read()
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        self.activity.append(_per_period(batch.withColumn("batch_id", F.lit(batch_id).cast("long"))), batch_id)
-        activity = self.activity.read()
-        is_new, booked_at = F.col("batch_id") == batch_id, F.col("booked_at")
-        readings = activity.agg(F.max(F.when(~is_new, booked_at)).cast("string"), F.max(booked_at).cast("string"))
+        with cached(batch):
+            arrived = self.activity.append(_per_period(batch.dropna(subset="last_purchase_at")), batch_id)
+            reading = batch.agg(F.lit(batch_id).cast("long"), F.max("booked_at")).toDF(*_READINGS.names)
+            self.readings.append(reading, batch_id)
+        earlier = F.when(F.col("batch_id") < batch_id, F.col("booked_at"))
+        readings = self.readings.read().agg(F.max(earlier).cast("string"), F.max("booked_at").cast("string"))
         clock_before, clock_now = (F.lit(reading).cast("timestamp_ntz") for reading in readings.first())
 
         lapsed_at = F.col("last_purchase_at") + clock.days(self.lapse_days)
-        purchases = activity.where(F.col("last_purchase_at").isNotNull())
-        due = is_new | lapsed_at.between(clock_before, clock_now)
+        due_days = (F.date_sub(moment.cast("date"), self.lapse_days) for moment in (clock_before, clock_now))
+        due = self.activity.read().where(F.col("day").between(*due_days) & lapsed_at.between(clock_before, clock_now))
         came_back_at = F.lead("first_purchase_at").over(Window.partitionBy("customer_id").orderBy("period"))
         stayed_away = F.col("came_back_at").isNull() | (F.col("came_back_at") > lapsed_at)
-        with cached(purchases.where(due).select("customer_id").distinct()) as customers:
+        with cached(arrived.unionByName(due).select("customer_id").distinct()) as customers:
             alerts = (
-                _per_period(lookup_join(purchases, customers, ["customer_id"], "left_semi"))
+                _per_period(self.activity.read_keys(customers))
                 .withColumns({"lapsed_at": lapsed_at, "came_back_at": came_back_at})
                 .where((lapsed_at <= clock_now) & stayed_away)
             )
             self.alerts.replace(alerts, keys=customers)
         self.alerts.compact()
         self.activity.compact(_per_period)
+        self.readings.compact(DataFrame.distinct)

@@ -29,7 +29,11 @@ class InvoiceUpserts(StreamingJob):
         load_or_clean(workspace)
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
-        return changes.writeStream.foreachBatch(lambda batch, _batch_id: merge_changes(self.workspace, batch))
+        return changes.writeStream.foreachBatch(self._merge)
 
     def result(self) -> DataFrame:
         return self.workspace.cleaned_lines.read()
+
+    def _merge(self, changes: DataFrame, _batch_id: int) -> None:
+        merge_changes(self.workspace, changes)
+        self.workspace.cleaned_lines.compact()

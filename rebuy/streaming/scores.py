@@ -51,7 +51,7 @@ class ScoreConversions(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, horizon_days: int = HORIZON_DAYS):
         super().__init__(spark, folder)
         self.horizon_days = horizon_days
-        self.days = Journal(spark, f"{folder}/customer_days", _CUSTOMER_DAYS)
+        self.days = Journal(spark, f"{folder}/customer_days", _CUSTOMER_DAYS, "customer_id", time=["day"])
         self.conversions = KeyedTable(spark, f"{folder}/conversions", CONVERSIONS, PANEL_KEY.names)
 
     def writer(self, scores: DataFrame, raw_lines: DataFrame) -> DataStreamWriter:
@@ -72,8 +72,8 @@ class ScoreConversions(StreamingJob):
         arrived = self.days.append(_per_day(events), batch_id)
         # Only cutoffs within one horizon before the batch's earliest day can change, so older files are skipped.
         earliest = F.lit(arrived.agg(F.min("day")).first()[0]).cast("date")
-        in_reach = self.days.read().where(F.col("day") >= F.date_sub(earliest, self.horizon_days))
-        days = _per_day(lookup_join(in_reach, arrived.select("customer_id").distinct(), ["customer_id"], "left_semi"))
+        touched = self.days.read_keys(arrived.select("customer_id").distinct())
+        days = _per_day(touched.where(F.col("day") >= F.date_sub(earliest, self.horizon_days)))
         in_day_order = Window.partitionBy("customer_id").orderBy(clock.day_number(F.col("day")))
         horizon = in_day_order.rangeBetween(1, self.horizon_days)
         outcomes = {

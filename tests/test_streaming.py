@@ -8,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from rebuy.functions.customers import segment
 from rebuy.learning.inputs import MODEL_INPUTS
-from rebuy.queries import inputs, streams, streams_sql
+from rebuy.queries import ingest_sql, inputs, streams, streams_sql
 from rebuy.schemas import RAW_LINES
 from rebuy.sources.incremental import Journal, KeyedTable
 from rebuy.sources.tables import read_table
 from rebuy.streaming.alerts import LapseAlerts
 from rebuy.streaming.customers import CustomerState, MonthEndRfm
 from rebuy.streaming.jobs import read_inbox, replay
+from rebuy.streaming.lines import InvoiceUpserts
 from rebuy.streaming.scores import ANSWERS, ScoreConversions, ScoreRequests
 from tests.brute_force import BalancedLogistic
 from tests.builders import line, rows_of, table
@@ -58,6 +59,14 @@ def test_a_crash_after_storing_and_compacting_a_batch_doubles_nothing(
     assert_matches_sql(result, sql, odd_dir)
 
 
+def test_the_upsert_stream_folds_its_patches_in(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(KeyedTable.compact, "__defaults__", (3,))
+    workspace = inputs.new_workspace(spark, odd_dir)
+    merged = replay(InvoiceUpserts(workspace), read_table(spark, odd_dir, "invoice_changes"), run_length=1)
+    assert workspace.cleaned_lines.latest_path().endswith("v000005-full")
+    assert_matches_sql(merged, ingest_sql.MERGED_LINES, odd_dir)
+
+
 def test_an_alert_is_raised_by_the_clock_then_closed_then_withdrawn(spark, tmp_path):
     def deliver(*lines):
         table(spark, "invoice_lines", lines).write.mode("append").parquet(str(tmp_path / "inbox"))
