@@ -3,12 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rebuy import schemas
 from rebuy.learning.folds import stored_by_cutoff
-from rebuy.plans import experiment, modelling, reports
+from rebuy.plans import experiment, exports, modelling, reports, serving
 from rebuy.plans.ingest import import_csv_records, import_workbooks, load_or_clean, merge_changes
 from rebuy.plans.panel import refresh_panel, stored_panel
 from rebuy.plans.workspace import Settings, Workspace, WorkspaceError
@@ -92,6 +93,14 @@ def _run_stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         case "forecast":
             panel = stored_by_cutoff(stored_panel(workspace))
             return modelling.run_forecast(workspace, load_or_clean(workspace), panel)
+        case "retrain":
+            if not workspace.serving_model.exists():
+                serving.install_model(workspace)
+            return serving.retrain_and_promote(workspace)
+        case "export":
+            paths = {name: f"{options.target}/{name}" for name in options.outputs}
+            exports.export_outputs(workspace, paths)
+            return reduce(DataFrame.unionByName, [exports.describe_export(spark, *export) for export in paths.items()])
         case _:
             merge_changes(workspace, spark.read.schema(schemas.INVOICE_CHANGES).parquet(options.changes))
             return refresh_panel(workspace)
@@ -144,6 +153,10 @@ def _parser() -> argparse.ArgumentParser:
     stage("holdout", "compare the classifiers on the latest month-end")
     stage("forecast", "score today's active customers")
     stage("merge", "merge invoice changes and refresh the panel").add_argument("changes", help="Parquet change feed")
+    stage("retrain", "retrain, promote a model that beats the serving one, and score today's customers")
+    export = stage("export", "copy stored outputs to plain Parquet and CSV folders")
+    export.add_argument("target", help="folder that gets one sub-folder per output")
+    export.add_argument("--outputs", nargs="+", choices=exports.OUTPUTS, default=exports.OUTPUTS, help="default all")
 
     stream = commands.add_parser("stream", help="work off the files that have arrived for a streaming job")
     stream.set_defaults(action=_run_stream)
@@ -165,5 +178,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.action(build_session(), options).show(30, truncate=False)
-    except (WorkspaceError, FileNotFoundError) as problem:
+    except (WorkspaceError, FileNotFoundError, FileExistsError) as problem:
         raise SystemExit(f"rebuy: {problem}") from problem

@@ -1,15 +1,16 @@
 """The forecast itself: who will buy within the coming horizon."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebuy.functions.customers import segment
 from rebuy.functions.metrics import predicts_purchase
 from rebuy.learning.folds import PanelSizes
-from rebuy.learning.learners import Forest, Learner
+from rebuy.learning.learners import Forest, Learner, Logistic
 from rebuy.learning.models import score
 from rebuy.operators.thresholds import tune_thresholds
-from rebuy.schemas import FORECAST
+from rebuy.schemas import FORECAST, SCORE_REASONS
 from rebuy.sources.tables import literal_table
 
 
@@ -20,10 +21,37 @@ def forecast(panel: DataFrame, current: DataFrame, learner: Learner = Forest())
         return literal_table(panel.sparkSession, [], FORECAST)
     [model] = learner.fit(panel, [training])
     panel_scores = score(model, panel).withColumn("model", F.lit(learner.name))
-    threshold = tune_thresholds(panel_scores, ["model"]).first().selected_threshold
+    return decide(model, tune_thresholds(panel_scores, ["model"]).first().selected_threshold, current)
+
+
+def decide(model: PipelineModel, threshold: float, current: DataFrame) -> DataFrame:
+    """The segment, probability and decision of each of the ``current`` feature rows."""
     decided = {
         "segment": segment(),
         "selected_threshold": F.lit(threshold),
         "prediction": predicts_purchase(threshold).cast("int"),
     }
     return score(model, current).withColumns(decided).select(*FORECAST.names)
+
+
+def score_reasons(panel: DataFrame, current: DataFrame) -> DataFrame:
+    """Per current customer and input, what it adds to the log odds under the whole panel's logistic regression.
+
+    ``place`` ranks a customer's inputs by the size of that contribution. None if the panel holds one class.
+    """
+    training = PanelSizes(panel).whole()
+    if not training.has_both_classes:
+        return literal_table(panel.sparkSession, [], SCORE_REASONS)
+    [model] = Logistic().fit(panel, [training])
+    reasons = [
+        F.struct(
+            (-F.abs(contribution)).alias("order"),
+            F.lit(name).alias("feature"),
+            F.col(name).cast("double").alias("feature_value"),
+            (contribution + 0.0).alias("contribution"),
+        )
+        for name, contribution in model.stages[0].contributions().items()
+    ]
+    ranked = F.posexplode(F.sort_array(F.array(*reasons))).alias("reason_no", "reason")
+    explained = score(model, current).select("customer_id", "purchase_probability", ranked)
+    return explained.select("*", "reason.*", (F.col("reason_no") + 1).alias("place")).select(*SCORE_REASONS.names)

@@ -38,11 +38,15 @@ class LogisticModel(Transformer, HasInputCols, DefaultParamsReadable, DefaultPar
         """The coefficient of each standardized input, and the ``intercept``."""
         return dict(zip([*self.getInputCols(), "intercept"], self.getOrDefault(self.weights)))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def contributions(self) -> dict[str, Column]:
+        """What each input adds to the log odds, compared with the average training row."""
         terms = self.terms
         scaling = zip(self.getInputCols(), self.getOrDefault(self.means), self.getOrDefault(self.deviations))
-        margin = sum((F.col(name) - mean) * (terms[name] / deviation) for name, mean, deviation in scaling)
-        return dataset.withColumn("purchase_probability", 1 / (1 + F.exp(-(margin + terms["intercept"]))))
+        return {name: (F.col(name) - mean) * (terms[name] / deviation) for name, mean, deviation in scaling}
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        log_odds = sum(self.contributions().values()) + self.terms["intercept"]
+        return dataset.withColumn("purchase_probability", 1 / (1 + F.exp(-log_odds)))
 
 
 _NAMES = {LogisticModel: LOGISTIC, RandomForestClassificationModel: FOREST, GBTClassificationModel: BOOSTING}

@@ -1,5 +1,10 @@
 """Putting scores to use: whom a campaign contacts, and how much it spends on each customer."""
 
+import math
+from collections.abc import Collection, Sequence
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +12,25 @@ from rebuy.functions.customers import segment
 from rebuy.functions.metrics import predicts_purchase
 from rebuy.operators.calendar import Calendar, Cutoff, Timeline
 from rebuy.operators.features import customer_features
-from rebuy.operators.joins import lookup_join
+from rebuy.operators.joins import join_literal, lookup_join
 from rebuy.operators.ranking import share_rounded_up, with_position, with_running_totals
-from rebuy.operators.scores import current_scores, valid_scores
+from rebuy.operators.scores import current_scores
 from rebuy.operators.sketches import QUANTILE_ACCURACY
 from rebuy.operators.thresholds import FOLD_KEY
+from rebuy.schemas import DATE, DOUBLE, LONG, PANEL_KEY, schema_of
 from rebuy.sources.folders import materialize
 
+_BUDGETS = schema_of(cutoff_date=DATE, budget_id=LONG, total_budget=DOUBLE, customer_limit=DOUBLE)
+
+
+class Budget(NamedTuple):
+    """Money to spread over the customers scored at one cutoff, and the most that one of them may get."""
+
+    cutoff_date: date
+    budget_id: int
+    total_budget: float
+    customer_limit: float
+
 
 def target_list(scores: DataFrame, percent: int = 10) -> DataFrame:
     """The best-scored ``percent`` of customers per model and cutoff, rounded up, with their ``place``.
@@ -35,30 +52,34 @@ def target_list(scores: DataFrame, percent: int = 10) -> DataFrame:
     )
 
 
-def expected_values(scores: DataFrame, lines: DataFrame) -> DataFrame:
-    """What each customer scored at the latest cutoff is expected to spend within the horizon.
+def usable_budgets(planned: DataFrame) -> list[Budget]:
+    """The hand-written budgets with a date and positive amounts. A limit that is null or NaN is no limit."""
+    limited = planned.withColumn("customer_limit", F.least("customer_limit", "total_budget")).dropna()
+    usable = limited.where((F.col("customer_limit") > 0) & (F.col("total_budget") < math.inf))
+    return [Budget(*budget) for budget in usable.select(*Budget._fields).collect()]
+
+
+def expected_values(scores: DataFrame, lines: DataFrame, days: Collection[date]) -> DataFrame:
+    """What each customer scored at one of the cutoff ``days`` is expected to spend within the horizon.
 
     ``purchase_probability`` is the mean of the models' current scores. ``customer_value`` is the net
     spend of the observation window at the horizon's length, and 0 if that is negative or unknown.
     """
-    day = valid_scores(scores).agg(F.max("cutoff_date")).first()[0]
     consensus = (
-        current_scores(scores.where(F.col("cutoff_date") == F.lit(day).cast("date")))
-        .groupBy("customer_id", "cutoff_date")
+        current_scores(scores.where(F.col("cutoff_date").isin(*days)))
+        .groupBy(*PANEL_KEY.names)
         .agg(F.avg("purchase_probability").alias("purchase_probability"))
     )
-    calendar = Calendar(Timeline.of(lines), [Cutoff(day)] if day else [])
     at_horizon_length = F.col("net_monetary") * F.col("horizon_days") / F.col("observation_days")
-    standing = customer_features(lines, calendar).select(
-        "customer_id", "frequency", "recency", at_horizon_length.alias("customer_value")
+    standing = customer_features(lines, Calendar(Timeline.of(lines), map(Cutoff, days))).select(
+        *PANEL_KEY.names, "frequency", "recency", at_horizon_length.alias("customer_value")
     )
     value = F.greatest("customer_value", F.lit(0.0))
     return (
-        consensus.join(standing, "customer_id", "left")
+        consensus.join(standing, PANEL_KEY.names, "left")
         .fillna({"frequency": 0})
         .select(
-            "customer_id",
-            "cutoff_date",
+            *PANEL_KEY.names,
             segment().alias("segment"),
             "purchase_probability",
             value.alias("customer_value"),
@@ -67,17 +88,14 @@ def expected_values(scores: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def allocate_budget(
-    customers: DataFrame, budget: float | None = None, budget_rate: float = 0.05, customer_limit: float = 100.0
-) -> DataFrame:
-    """Share a budget in proportion to ``expected_value``, with at most ``customer_limit`` per customer.
+def allocate_budgets(customers: DataFrame, budgets: Sequence[Budget]) -> DataFrame:
+    """Share each budget among the customers of its cutoff in proportion to ``expected_value``, up to its limit.
 
-    The budget defaults to ``budget_rate`` of the total expected value. What the limit withholds from the
-    largest accounts goes to the others, so the whole budget is spent unless everybody is at the limit.
-    Each row also gets its segment's total as ``segment_budget``.
+    What the limit withholds from the largest accounts goes to the others, so the whole budget is spent
+    unless everybody is at the limit. Each row also gets its segment's total as ``segment_budget``.
     """
     customers = materialize(customers)
-    value = F.col("expected_value")
+    value, limit = F.col("expected_value"), F.col("customer_limit")
     ranked = with_running_totals(
         customers.where(value > 0).select("cutoff_date", "customer_id", "expected_value"),
         ["cutoff_date"],
@@ -85,11 +103,12 @@ def allocate_budget(
         {"rows": F.lit(1), "value": value},
     )
     # Supposing that everybody above a row is at the limit gives a rate; the true rate is the highest of them.
-    funds = F.col("value_total") * budget_rate if budget is None else F.lit(budget)
     at_limit = F.col("rows_total") - F.col("rows_before") - 1
-    rate = ranked.agg(F.max((funds - at_limit * customer_limit) / (F.col("value_before") + value))).first()[0]
+    rate = F.max((F.col("total_budget") - at_limit * limit) / (F.col("value_before") + value)).alias("rate")
+    rates = materialize(join_literal(ranked, budgets, _BUDGETS).groupBy("budget_id").agg(rate))
 
-    allocated = customers.withColumn("budget", F.least(value * (rate or 0.0), F.lit(customer_limit)))
-    # The broadcast holds one row for each of the four segments.
-    per_segment = allocated.groupBy("segment").agg(F.sum("budget").alias("segment_budget"))
-    return allocated.join(F.broadcast(per_segment), "segment").select(*allocated.columns, "segment_budget")
+    rated = lookup_join(join_literal(customers, budgets, _BUDGETS), rates, ["budget_id"], "left").fillna({"rate": 0})
+    allocated = rated.select("budget_id", *customers.columns, F.least(value * F.col("rate"), limit).alias("budget"))
+    per_segment = materialize(allocated.groupBy("budget_id", "segment").agg(F.sum("budget").alias("segment_budget")))
+    with_totals = lookup_join(allocated, per_segment, ["budget_id", "segment"], "inner")
+    return with_totals.select(*allocated.columns, "segment_budget")

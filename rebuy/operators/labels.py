@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from rebuy.functions import clock
 from rebuy.functions.clock import HORIZON_DAYS
+from rebuy.functions.customers import segment
 from rebuy.functions.lines import is_purchase, is_repurchase, total
 from rebuy.operators.calendar import Calendar
-from rebuy.operators.features import WINDOW_KEY
+from rebuy.operators.features import WINDOW_KEY, customer_features
+from rebuy.schemas import PANEL_KEY
 
 
 def _latest_booking(lines: DataFrame) -> Column:
@@ -90,6 +92,33 @@ def horizon_labels(
     )
 
 
+def repurchase_survival(lines: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per segment and day after a cutoff, the Kaplan-Meier share of customers who have bought again.
+
+    A customer counts once per cutoff, and without a next purchase is censored on the day the data ends.
+    """
+    days_covered = clock.whole_days(clock.midnight(F.col("cutoff_date")), _latest_booking(lines))
+    bought = F.col("days_to_next_purchase").isNotNull()
+    endings = (
+        horizon_labels(lines, calendar, horizons=())
+        .join(customer_features(lines, calendar).select(*PANEL_KEY.names, segment().alias("segment")), PANEL_KEY.names)
+        .withColumn("last_day", F.coalesce("days_to_next_purchase", days_covered))
+        .groupBy("segment", "last_day")
+        .agg(F.count_if(bought).alias("buyers"), F.count_if(~bought).alias("censored"))
+    )
+    first_day = F.coalesce(F.lag("last_day").over(Window.partitionBy("segment").orderBy("last_day")) + 1, F.lit(0))
+    ends_today = (F.col("day_no") == F.col("last_day")).cast("long")
+    so_far = Window.partitionBy("segment").orderBy("day_no")
+    at_risk = F.sum(F.col("buyers") + F.col("censored")).over(Window.partitionBy("segment").orderBy(F.desc("day_no")))
+    return (
+        endings.withColumn("first_day", first_day)
+        .withColumn("day_no", F.explode(F.sequence("first_day", "last_day")))
+        .withColumns({name: F.col(name) * ends_today for name in ("buyers", "censored")})
+        .select("segment", "day_no", at_risk.alias("at_risk"), "buyers", "censored")
+        .withColumn("repurchased_share", 1 - F.product(1 - F.col("buyers") / F.col("at_risk")).over(so_far))
+    )
+
+
 def with_outcome(scores: DataFrame, lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Add ``target`` to rows with any ``customer_id`` and ``cutoff_date``; null until the horizon has passed.
 

@@ -9,7 +9,7 @@ from rebuy import schemas
 from rebuy.functions.clock import HORIZON_DAYS, OBSERVATION_DAYS
 from rebuy.learning.learners import CANDIDATES, Learner
 from rebuy.sources.incremental import Journal, KeyedTable
-from rebuy.sources.stored import CsvTable, StoredModel, StoredTable
+from rebuy.sources.stored import CsvTable, ServingModel, StoredModel, StoredTable
 
 
 class WorkspaceError(ValueError):
@@ -67,6 +67,7 @@ class Workspace:
         self.fold_metrics = CsvTable(spark, f"{folder}/fold_metrics", schemas.FOLD_METRICS)
         self.model_summary = CsvTable(spark, f"{folder}/model_summary", schemas.MODEL_SUMMARY)
         self.final_model = StoredModel(spark, f"{folder}/final_model")
+        self.serving_model = ServingModel(spark, f"{folder}/serving_model")
         self.baseline_metrics = CsvTable(spark, f"{folder}/baseline_metrics", schemas.BASELINE_METRICS)
         self.baseline_summary = CsvTable(spark, f"{folder}/baseline_summary", schemas.BASELINE_SUMMARY)
         self.feature_importance = CsvTable(spark, f"{folder}/feature_importance", schemas.FEATURE_IMPORTANCE)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rebuy.functions.customers import NET_DECIMALS, segment
 from rebuy.functions.lines import clean_code
-from rebuy.operators import features, labels, panel
+from rebuy.operators import features, labels, panel, returns
 from rebuy.operators.calendar import Timeline, describe_month_ends, training_calendar
 from rebuy.operators.cleaning import clean_lines, combine_shops
 from rebuy.operators.requests import request_features
@@ -104,6 +104,11 @@ def customer_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_window(spark, data_dir, *columns)
 
 
+def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every returned unit, traced to the customer's latest sale of that product that was not yet taken back."""
+    return returns.match_returns(inputs.cleaned_lines(spark, data_dir))
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketing segment of every customer at every cutoff."""
     return _per_window(spark, data_dir, "frequency", "recency").withColumn("segment", segment())
@@ -125,6 +130,11 @@ def horizon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.horizon_labels(*inputs.lines_and_calendar(spark, data_dir))
 
 
+def repurchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, the share of customers who have bought again by each day after a cutoff."""
+    return labels.repurchase_survival(*inputs.lines_and_calendar(spark, data_dir))
+
+
 def cohort_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time buyers buy again within 90 days, and how soon."""
     return labels.cohort_repeat_rates(inputs.cleaned_lines(spark, data_dir))

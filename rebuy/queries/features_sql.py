@@ -201,6 +201,22 @@ SELECT *, date_sub('day', cutoff_date::TIMESTAMP, next_purchase_at) AS days_to_n
 FROM upcoming
 """
 
+REPURCHASE_SURVIVAL = f"""
+WITH {PANEL_STEPS},
+endings AS (
+    SELECT segment, next_at IS NOT NULL AS bought,
+           date_sub('day', cutoff_date::TIMESTAMP, coalesce(next_at, (SELECT max(invoice_date) FROM lines))) AS ends_on
+    FROM (SELECT *, (SELECT min(invoice_date) FROM lines WHERE lines.customer_id = panel.customer_id
+                     AND invoice_date > cutoff_date AND {REPURCHASE}) AS next_at FROM panel)
+),
+days AS (
+    SELECT segment, day_no, count(*) AS at_risk, count(*) FILTER (bought AND day_no = ends_on) AS buyers,
+           count(*) FILTER (NOT bought AND day_no = ends_on) AS censored
+    FROM (SELECT *, unnest(generate_series(0, ends_on)) AS day_no FROM endings) GROUP BY ALL
+)
+SELECT *, 1 - product(1 - buyers / at_risk) OVER (PARTITION BY segment ORDER BY day_no) AS repurchased_share FROM days
+"""
+
 COHORT_REPEAT_RATES = f"""
 WITH {CLEAN_STEPS},
 invoices AS (

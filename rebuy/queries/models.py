@@ -1,19 +1,23 @@
 """Queries that fit models: the stages of the experiment, and studies on the side."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuy.functions.clock import HORIZON_DAYS
-from rebuy.learning import backtest, clusters, logistic
+from rebuy.learning import backtest, clusters, forecast, logistic
 from rebuy.learning.folds import PanelSizes
 from rebuy.learning.learners import Boosting, Forest, Learner, Logistic
 from rebuy.learning.models import model_name, score
 from rebuy.operators.panel import current_features
-from rebuy.plans import experiment, modelling, reports
-from rebuy.plans.panel import stored_panel
-from rebuy.plans.workspace import Settings
+from rebuy.plans import experiment, exports, modelling, reports, serving
+from rebuy.plans.ingest import merge_changes
+from rebuy.plans.panel import refresh_panel, stored_panel
+from rebuy.plans.workspace import NotEnoughHistory, Settings
 from rebuy.queries import inputs
-from rebuy.schemas import FEATURES, LABELLED_SCORES
+from rebuy.schemas import FEATURES, LABELLED_SCORES, PROMOTION
+from rebuy.sources.tables import literal_table, read_table
 
 
 def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +58,31 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_reports(inputs.shop_workspace(spark, data_dir))
 
 
+def export_outputs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export lines and panel, take in the changes, backtest and export everything again; return control totals."""
+    workspace = inputs.new_workspace(spark, data_dir)
+    paths = {name: f"{folder or workspace.folder + '/exports'}/{name}" for name in exports.OUTPUTS}
+    stored_panel(workspace)
+    exports.export_outputs(workspace, {name: paths[name] for name in ("cleaned_lines", "panel")})
+    merge_changes(workspace, read_table(spark, data_dir, "invoice_changes"))
+    refresh_panel(workspace)
+    modelling.run_backtest(workspace)
+    exports.export_outputs(workspace, paths)
+    return reduce(DataFrame.unionByName, [exports.describe_export(spark, *export) for export in paths.items()])
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve a forest, take in the changes, and promote the best of three retrained models if it beats that forest."""
+    workspace = inputs.new_workspace(spark, data_dir)
+    try:
+        serving.install_model(workspace)
+        merge_changes(workspace, read_table(spark, data_dir, "invoice_changes"))
+        refresh_panel(workspace)
+        return serving.retrain_and_promote(workspace)
+    except NotEnoughHistory:
+        return literal_table(spark, [], PROMOTION)
+
+
 def _walk_forward_scores(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
     panel = inputs.computed_panel(spark, data_dir)
     return backtest.backtest(panel, PanelSizes(panel).fittable_folds(), [learner]).predictions
@@ -97,6 +126,12 @@ def score_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.run_forecast(inputs.new_workspace(spark, data_dir), lines, panel)
 
 
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input raises or lowers every active customer's odds under the logistic regression."""
+    current = current_features(inputs.cleaned_lines(spark, data_dir))
+    return forecast.score_reasons(inputs.computed_panel(spark, data_dir), current)
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's effect on the odds of buying, from the logistic regression on the whole panel."""
     return logistic.odds_ratios(inputs.computed_panel(spark, data_dir))

@@ -126,7 +126,9 @@ def campaign_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.target_list(read_table(spark, data_dir, "customer_scores"))
 
 
-def campaign_budget_allocation(spark: SparkSession, data_dir: str, budget: float | None = None) -> DataFrame:
-    """Each currently scored customer's and segment's part of a budget, by probability times value."""
-    scores = read_table(spark, data_dir, "customer_scores")
-    return campaigns.allocate_budget(campaigns.expected_values(scores, inputs.cleaned_lines(spark, data_dir)), budget)
+def campaign_budget_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored customer's and segment's part of every planned budget, by probability times value."""
+    budgets = campaigns.usable_budgets(read_table(spark, data_dir, "campaign_budgets"))
+    scores, lines = read_table(spark, data_dir, "customer_scores"), inputs.cleaned_lines(spark, data_dir)
+    customers = campaigns.expected_values(scores, lines, {budget.cutoff_date for budget in budgets})
+    return campaigns.allocate_budgets(customers, budgets)

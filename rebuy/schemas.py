@@ -49,6 +49,7 @@ REJECTED_WORKBOOKS = schema_of(file_name=STRING, reason=STRING)
 CSV_RECORDS = schema_of(record_id=LONG, file_name=STRING, raw_text=STRING)
 QUARANTINED_RECORDS = schema_of(CSV_RECORDS, status=STRING)
 CUTOFF_PLANS = schema_of(plan_id=LONG, cutoff_date=DATE, observation_days=INT, horizon_days=INT)
+CAMPAIGN_BUDGETS = schema_of(budget_id=LONG, cutoff_date=DATE, total_budget=DOUBLE, customer_limit=DOUBLE)
 SCORING_REQUESTS = schema_of(request_id=LONG, customer_id=LONG, requested_at=WALL_TIME)
 
 PANEL_KEY = schema_of(customer_id=LONG, cutoff_date=DATE)
@@ -151,6 +152,21 @@ HOLDOUT_REPORT = schema_of(
     precision_top_20pct=DOUBLE,
     lift_top_20pct=DOUBLE,
 )
+MODEL_CARD = schema_of(model=STRING, train_customers=LONG, selected_threshold=DOUBLE)
+PROMOTION = schema_of(
+    role=STRING,
+    model=STRING,
+    test_cutoff=DATE,
+    train_customers=LONG,
+    test_customers=LONG,
+    selected_threshold=DOUBLE,
+    auc=DOUBLE,
+    macro_f1=DOUBLE,
+    is_serving=BOOLEAN,
+)
+SCORE_REASONS = schema_of(
+    customer_id=LONG, feature=STRING, feature_value=DOUBLE, contribution=DOUBLE, purchase_probability=DOUBLE, place=INT
+)
 
 INPUT_TABLES = {
     "invoice_lines": RAW_LINES,
@@ -162,4 +178,5 @@ INPUT_TABLES = {
     "customer_scores": CUSTOMER_SCORES,
     "scoring_requests": SCORING_REQUESTS,
     "cutoff_plans": CUTOFF_PLANS,
+    "campaign_budgets": CAMPAIGN_BUDGETS,
 }

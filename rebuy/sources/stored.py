@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rebuy.schemas import STRING
+from rebuy.schemas import MODEL_CARD, STRING
 from rebuy.sources import folders
 
 FINISHED_MARKER = "_SUCCESS"
@@ -133,6 +133,25 @@ class StoredModel(StoredOutput):
         return PipelineModel.load(self.latest_path())
 
 
+class ServingModel(StoredOutput):
+    """A fitted pipeline and the card with its threshold, which only ever change together."""
+
+    def write(self, model: PipelineModel, card: DataFrame) -> None:
+        """Save a new version."""
+        version = self.next_path()
+        model.write().save(f"{version}/model")
+        save_csv(card.select(*MODEL_CARD.names), f"{version}/card")
+        self._mark_finished(version)
+
+    def read(self) -> PipelineModel:
+        """Load the newest finished version."""
+        return PipelineModel.load(f"{self.latest_path()}/model")
+
+    def card(self) -> DataFrame:
+        """One row with that version's name, training rows and threshold."""
+        return load_csv(self.spark, MODEL_CARD, f"{self.latest_path()}/card")
+
+
 class StoredTable(StoredOutput):
     """A table that is replaced as a whole, in Parquet unless a subclass says otherwise."""
 

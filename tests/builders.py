@@ -108,6 +108,17 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
             for _ in range(2500)
         ],
         "scoring_requests": with_copies([(no, *moment) for no, moment in enumerate(moments)]),
+        "campaign_budgets": [
+            (1, days[3], 1500.0, 100.0),
+            (2, days[3], 1500.0, None),
+            (3, days[2], 1e9, 5.0),
+            (4, days[2], 70.0, NAN),
+            (5, days[2], NAN, 5.0),
+            (6, days[2], -1.0, None),
+            (7, days[2], 10.0, 0.0),
+            (8, None, 10.0, 1.0),
+            (9, date(2030, 1, 1), 10.0, 1.0),
+        ],
         "cutoff_plans": [
             (1, date(2024, 6, 30), None, None),
             (2, date(2024, 6, 30), 120, 90),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rebuy.operators import calibration, campaigns, sketches
 from rebuy.queries import inputs, profiles, scores
 from rebuy.schemas import DOUBLE, PANEL_KEY, STRING, schema_of
-from rebuy.sources.tables import literal_table
+from rebuy.sources.tables import literal_table, read_table
 from tests import brute_force
 from tests.builders import line, rows_of, table, write_tables
 from tests.compare import assert_same_rows, to_pandas
@@ -154,25 +154,34 @@ def test_bootstrap_bounds_match_resampling_with_replacement(spark, folder, histo
 def test_a_budget_flows_past_the_customers_at_their_limit(spark, many_slices, budget, expected):
     rows = [(no, DAY, "ab"[no > 1], value) for no, value in enumerate([1000.0, 60.0, 30.0, 10.0, 0.0])]
     customers = literal_table(spark, rows, schema_of(PANEL_KEY, segment=STRING, expected_value=DOUBLE))
-    allocated = to_pandas(campaigns.allocate_budget(customers, budget).orderBy("customer_id"))
+    planned = [campaigns.Budget(DAY, 1, budget, 100.0)]
+    allocated = to_pandas(campaigns.allocate_budgets(customers, planned).orderBy("customer_id"))
     assert list(allocated.budget) == pytest.approx(expected)
     assert list(allocated.segment_budget) == pytest.approx([sum(expected[:2])] * 2 + [sum(expected[2:])] * 3)
 
 
-def test_expected_values_use_the_latest_valid_scores_and_no_later_lines(spark, tmp_path):
+def test_expected_values_use_the_cutoffs_valid_scores_and_no_later_lines(spark, tmp_path):
     noon = pd.Timestamp("2024-06-30 12:00")
     scored = [(1, DAY, "a", 0.2), (1, DAY, "b", 0.6), (2, DAY, "a", 1.0), (3, DAY, "a", 1.0)]
     scored += [(1, date(2024, 5, 31), "a", 0.9), (1, date(2024, 7, 31), "a", 7.0)]
     lines = [line("1", "2024-06-01", 1, 80), line("2", "2024-07-01", 1), line("C3", "2024-06-01", 2, -1)]
-    data_dir = write_tables(tmp_path, invoice_lines=lines, customer_scores=[(*row, noon) for row in scored])
+    tables = {"customer_scores": [(*row, noon) for row in scored], "campaign_budgets": [(1, DAY, 6.0, 100.0)]}
+    data_dir = write_tables(tmp_path, invoice_lines=lines, **tables)
     allocated = scores.campaign_budget_allocation(spark, data_dir)
     assert rows_of(allocated, "customer_id", "purchase_probability", "customer_value", "budget") == [
         pytest.approx(row) for row in [(1, 0.4, 300, 6), (2, 1, 0, 0), (3, 1, 0, 0)]
     ]
 
 
-def test_the_whole_budget_is_spent(spark, folder):
-    allocated = to_pandas(scores.campaign_budget_allocation(spark, folder, budget=1500.0))
-    assert allocated.customer_id.is_unique and allocated.budget.between(0, 100).all()
-    assert allocated.budget.sum() == pytest.approx(1500)
-    assert allocated.sort_values("expected_value").budget.is_monotonic_increasing
+def test_every_usable_budget_is_spent_as_far_as_its_limit_allows(spark, folder):
+    planned = to_pandas(read_table(spark, folder, "campaign_budgets")).fillna({"customer_limit": np.inf})
+    scored_days = set(to_pandas(read_table(spark, folder, "customer_scores")).cutoff_date)
+    usable = planned[(planned.total_budget > 0) & (planned.customer_limit > 0) & planned.cutoff_date.isin(scored_days)]
+    allocations = to_pandas(scores.campaign_budget_allocation(spark, folder)).groupby("budget_id")
+    assert set(allocations.groups) == set(usable.budget_id)
+    for plan in usable.itertuples():
+        allocated = allocations.get_group(plan.budget_id)
+        assert allocated.customer_id.is_unique and allocated.budget.between(0, plan.customer_limit).all()
+        most = plan.customer_limit * sum(allocated.expected_value > 0)
+        assert allocated.budget.sum() == pytest.approx(min(plan.total_budget, most))
+        assert allocated.sort_values("expected_value").budget.is_monotonic_increasing

@@ -37,6 +37,7 @@ SQL_OF = {
     features.repurchase_labels: features_sql.REPURCHASE_LABELS,
     features.label_conflicts: features_sql.LABEL_CONFLICTS,
     features.horizon_labels: features_sql.HORIZON_LABELS,
+    features.repurchase_survival: features_sql.REPURCHASE_SURVIVAL,
     features.cohort_repeat_rates: features_sql.COHORT_REPEAT_RATES,
     features.planned_snapshots: features_sql.PLANNED_SNAPSHOTS,
     features.current_features: features_sql.CURRENT_FEATURES,

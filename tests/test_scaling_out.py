@@ -121,7 +121,8 @@ def test_request_features_scan_the_lines_once_and_only_within_the_requests_reach
     for module in ("requests", "ranking"):
         monkeypatch.setattr(f"rebuy.operators.{module}.materialize", recording)
     answers = features.request_time_features(spark, odd_dir)
-    [scan] = [step for plan in (*plans, physical_plan(answers)) for step in plan.splitlines() if "invoice_lines" in step]
+    plans.append(physical_plan(answers))
+    [scan] = [step for plan in plans for step in plan.splitlines() if "invoice_lines" in step]
     assert "GreaterThanOrEqual(invoice_date" in scan and "LessThanOrEqual(invoice_date" in scan
     assert_matches_sql(answers, features_sql.REQUEST_TIME_FEATURES, odd_dir)
 
