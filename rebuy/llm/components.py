@@ -112,11 +112,11 @@ def _with_pivots(members: DataFrame, quota: int, count: int) -> DataFrame:
     """The members of buckets with several components, with the number of ``outsiders`` and a ``pivot`` flag."""
     open_buckets = (
         members.groupBy("bucket", "component")
-        .agg(F.count("*").alias("nodes"), F.min_by("node", "rank").alias("node"), F.min("rank").alias("rank"))
+        .agg(F.count("*").alias("nodes"), F.min(F.struct("rank", "node")).alias("best"))
         .groupBy("bucket")
         .agg(
-            F.min_by("node", "rank").alias("leader"),
-            F.max_by("component", "nodes").alias("core"),
+            F.min("best")["node"].alias("leader"),
+            F.max(F.struct("nodes", "component"))["component"].alias("core"),
             (F.sum("nodes") - F.max("nodes")).alias("outsiders"),
         )
         .where(F.col("outsiders") > 0)
