@@ -27,10 +27,12 @@ def map_rows(
 
 
 def _tuples(batches: Iterable[pa.RecordBatch], buffers: bool) -> Iterator[tuple]:
+    def values(cells: pa.Array) -> list:
+        return [cell.as_buffer() for cell in cells] if buffers else cells.to_pylist()
+
     for batch in batches:
         for start in range(0, len(batch), _ROWS_IN):
-            columns = batch.slice(start, _ROWS_IN).columns
-            yield from zip(*([cell.as_buffer() for cell in cells] if buffers else cells.to_pylist() for cells in columns))
+            yield from zip(*map(values, batch.slice(start, _ROWS_IN).columns))
 
 
 def _batched(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -55,7 +55,8 @@ class Template:
 
     def masked_texts(self, formatted: Column, loss_spans: Column) -> Column:
         """The original of each text under the loss mask."""
-        return F.transform(loss_spans, lambda span: self.unescape(formatted.substr(span.start + 1, span.end - span.start)))
+        escaped = F.transform(loss_spans, lambda span: formatted.substr(span.start + 1, span.end - span.start))
+        return F.transform(escaped, self.unescape)
 
 
 def format_conversations(

@@ -108,9 +108,11 @@ def _with_seniors(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows, members = _group(docs, similarity)
     heads = members.where(F.col("text_key") == F.col("node"))
     linked = similarity.links(F.col("one"), F.col("other"))
-    components, refused = connect_buckets(
-        _prefix_postings(members, similarity), _compatible, lambda pairs: _expand(pairs, heads).withColumn("linked", linked)
-    )
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        return _expand(pairs, heads).withColumn("linked", linked)
+
+    components, refused = connect_buckets(_prefix_postings(members, similarity), _compatible, verify)
     refused = components.label(components.label(refused, "left", "left_root"), "right", "right_root")
     apart, count = materialize_counted(refused.where("left_root != right_root").select("left", "right"))
     if count:
@@ -138,9 +140,9 @@ def _group(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
     grouped = with_first(sets, "prefix_key", F.col("text_key"), "node").drop("prefix_key")
     is_head = F.col("text_key") == F.col("node")
     one, other = F.col("one"), F.col("other")
-    followers = _side(grouped.where(~is_head), "node", "one").join(_side(grouped.where(is_head), "node", "other"), "node")
+    paired = _side(grouped.where(~is_head), "node", "one").join(_side(grouped.where(is_head), "node", "other"), "node")
     node = F.when(similarity.links(one, other), F.col("node")).otherwise(one.text_key).alias("node")
-    followers = followers.select("one.text_key", "one.tokens", "one.size", node)
+    followers = paired.select("one.text_key", "one.tokens", "one.size", node)
     return rows, materialize(grouped.where(is_head).unionByName(followers))
 
 
@@ -176,5 +178,5 @@ def _side(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 def _expand(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """The members of each pair of groups, as the structs ``one`` and ``other``."""
-    ones, others = _side(members, "node", "one").toDF("left", "one"), _side(members, "node", "other").toDF("right", "other")
-    return pairs.join(ones, "left").join(others, "right")
+    sides = _side(members, "node", "member")
+    return pairs.join(sides.toDF("left", "one"), "left").join(sides.toDF("right", "other"), "right")

@@ -93,7 +93,7 @@ def keep_identified(
 
 
 def _judge(
-    rows: DataFrame, model: LanguageModel, sources: Sequence[Column | str | None], min_confidence: float, smoothing: float
+    rows: DataFrame, model: LanguageModel, sources: Sequence, min_confidence: float, smoothing: float
 ) -> tuple[DataFrame, DataFrame]:
     """The packed rows with a ``row_key`` for their evidence, and the verdict on each such key."""
     text, host, declared = (F.lit("") if source is None else or_empty(source) for source in sources)
@@ -107,12 +107,12 @@ def _judge(
     texts = rows.select(row_key, host, declared, text.cast("binary")).toDF("row_key", "host", "declared", "body")
     scored = map_rows(texts, score, columns)
     evidence = materialize(scored.dropDuplicates(["row_key"]).withColumn("vote", _softmax(F.col("likelihoods"))))
+    fused = _fuse(evidence, model.languages, smoothing)
     posterior = F.col("posterior")
-    fused = _fuse(evidence, model.languages, smoothing) if model.languages else evidence.withColumn("posterior", F.col("vote"))
-    best = F.get(F.lit([UNDETERMINED, *model.languages]), F.array_position(posterior, F.array_max(posterior)).cast("int"))
+    best_no = F.array_position(posterior, F.array_max(posterior)).cast("int")
     verdicts = fused.select(
         "row_key",
-        F.coalesce(best, F.lit(UNDETERMINED)).alias("language"),
+        F.get(F.lit([UNDETERMINED, *model.languages]), F.coalesce(best_no, F.lit(0))).alias("language"),
         F.coalesce(F.array_max(posterior), F.lit(0.0)).alias("confidence"),
         F.coalesce(F.array_max(posterior) >= min_confidence, F.lit(False)).alias("accepted"),
     )
@@ -122,6 +122,8 @@ def _judge(
 def _fuse(evidence: DataFrame, languages: Sequence[str], smoothing: float) -> DataFrame:
     """Add the ``posterior``. A row's own vote is taken out of its priors, so its text counts only once."""
     count, vote = len(languages), F.col("vote")
+    if not count:
+        return evidence.withColumn("posterior", vote)
     declared_no = F.array_position(F.lit(list(languages)), F.col("declared")).cast("int") - 1
     agreement = F.get(vote, declared_no)
     votes, agreed, declarations = evidence.agg(_sums(vote, count), F.sum(agreement), F.count(agreement)).first()
@@ -144,8 +146,8 @@ def _fuse(evidence: DataFrame, languages: Sequence[str], smoothing: float) -> Da
 
     prior = F.when(F.col("host") == "", corpus).otherwise(prior)
     scores = F.transform(F.zip_with("likelihoods", prior, lambda text, share: text + F.log(share)), with_declaration)
-    hosts = _host_votes(evidence, languages)
-    joined = lookup_join(evidence.withColumn("host_key", F.xxhash64("host")), hosts, ["host_key"], "left", _limit(count))
+    keyed = evidence.withColumn("host_key", F.xxhash64("host"))
+    joined = lookup_join(keyed, _host_votes(evidence, languages), ["host_key"], "left", _limit(count))
     return joined.withColumn("posterior", _softmax(scores))
 
 
@@ -180,7 +182,10 @@ def _sums(vector: Column, length: int) -> Column:
 
 
 def _normalised(weights: Column) -> Column:
-    return let(weights, lambda values: let(total(values), lambda whole: F.transform(values, lambda value: value / whole)))
+    def shares(values: Column) -> Column:
+        return let(total(values), lambda whole: F.transform(values, lambda value: value / whole))
+
+    return let(weights, shares)
 
 
 def _softmax(scores: Column) -> Column:

@@ -48,7 +48,8 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     one document and are changed alike. Other columns pass through; ``lines_removed`` is replaced.
     """
     lines = _lines(docs, matching)
-    places = materialize(similar_lines(lines, matching).label(lines).select("doc_id", "doc_key", "line_no", "component"))
+    labelled = similar_lines(lines, matching).label(lines)
+    places = materialize(labelled.select("doc_id", "doc_key", "line_no", "component"))
     place = seniority("line_no")
     repeats = with_first(places, "component", place).where(F.col("first") != place)
     removals = materialize(repeats.groupBy("doc_key").agg(F.collect_set("line_no").alias("removed")))

@@ -75,7 +75,8 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
             (budget % supply).alias("remainder"),
         )
     )
-    placed = lookup_join(units.withColumn("leaf", F.xxhash64("path")).drop("path"), leaves, ["leaf"], "inner", lookup_rows=count)
+    units = units.select("unit", "n_tokens", F.xxhash64("path").alias("leaf"))
+    placed = lookup_join(units, leaves, ["leaf"], "inner", lookup_rows=count)
     placed = placed.withColumn("lot", _shuffle_key(mixture, F.col("epochs")))
     ranked = with_running_totals(placed, ["leaf"], ["lot", "unit"], {"tokens": F.col("n_tokens")})
     epochs = F.col("epochs") + (F.col("tokens_before") < F.col("remainder")).cast("long")
@@ -120,14 +121,15 @@ def _allocate(rows: DataFrame, mixture: Mixture) -> DataFrame:
         nodes = leaves.groupBy(
             F.xxhash64(F.slice("path", 1, depth - 1)).alias("parent"), "node", weight.alias("weight"), "budget"
         ).agg((F.sum("tokens") * mixture.max_epochs).alias("capacity"))
-        leaves = materialize(lookup_join(leaves.drop("budget"), _share_out(nodes, count), ["node"], "inner", lookup_rows=count))
+        shares = _share_out(nodes, count)
+        leaves = materialize(lookup_join(leaves.drop("budget"), shares, ["node"], "inner", lookup_rows=count))
     return leaves.select("path", "tokens", F.round("budget").cast("long").alias("budget"))
 
 
 def _weight(level: Level, depth: int) -> Column:
-    path = F.slice("path", 1, depth)
-    by_path = [F.when(path == F.lit(list(key)), value) for key, value in level.weights.items() if isinstance(key, tuple)]
-    by_name = [F.when(path[depth - 1] == key, value) for key, value in level.weights.items() if isinstance(key, str)]
+    path, weights = F.slice("path", 1, depth), level.weights.items()
+    by_path = [F.when(path == F.lit(list(key)), value) for key, value in weights if isinstance(key, tuple)]
+    by_name = [F.when(path[depth - 1] == key, value) for key, value in weights if isinstance(key, str)]
     return F.coalesce(*by_path, *by_name, F.lit(level.default_weight)).cast("double")
 
 
@@ -138,8 +140,10 @@ def _share_out(nodes: DataFrame, count: int) -> DataFrame:
     of tokens per weight for the rest, and the true rate is the greatest of these.
     """
     weight, capacity = F.col("weight"), F.col("capacity")
-    ranked = with_running_totals(nodes, ["parent"], [capacity / weight, "node"], {"weight": weight, "capacity": capacity})
+    sums = {"weight": weight, "capacity": capacity}
+    ranked = with_running_totals(nodes, ["parent"], [capacity / weight, "node"], sums)
+    open_budget = F.col("budget") - F.col("capacity_before")
     open_weight = F.greatest(F.col("weight_total") - F.col("weight_before"), weight)
-    rates = ranked.groupBy("parent").agg(F.max((F.col("budget") - F.col("capacity_before")) / open_weight).alias("rate"))
+    rates = ranked.groupBy("parent").agg(F.max(open_budget / open_weight).alias("rate"))
     rated = lookup_join(nodes, rates, ["parent"], "inner", lookup_rows=count)
     return rated.select("node", F.least(capacity, F.col("rate") * weight).alias("budget"))

@@ -54,9 +54,8 @@ def shared_shingles(docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
     spark = docs.sparkSession
     body = or_empty("text").cast("binary")
     texts = docs.select("doc_id", document_key(), F.xxhash64(body).alias("text_key"), body.alias("body"))
-    census = materialize(
-        map_rows(texts, partial(_census, words=words), "doc_id long, doc_key long, text_key long, shingle long, size long")
-    )
+    columns = "doc_id long, doc_key long, text_key long, shingle long, size long"
+    census = materialize(map_rows(texts, partial(_census, words=words), columns))
     rows = census.where(F.col("shingle").isNull()).drop("shingle")
     total = rows.agg(F.sum("size")).first()[0] or 0
     frequent = census.dropna(subset="shingle").groupBy("shingle").agg(F.sum("size").alias("texts"))

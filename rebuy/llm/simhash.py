@@ -44,16 +44,20 @@ def fingerprint_texts(rows: DataFrame, text: str = "text") -> DataFrame:
         .select(*keys, "text_key", F.xxhash64(words[end]).alias("term"), weight.alias("weight"))
     )
     ayes = [F.shiftright("term", bit).bitwiseAND(1 << _LANE | 1) * F.col("weight") for bit in range(_LANE)]
-    tallies = terms.groupBy(*keys, "text_key").agg(F.array(*map(F.sum, ayes)).alias("ayes"), F.sum("weight").alias("all"))
+    tallies = terms.groupBy(*keys, "text_key").agg(
+        F.array(*map(F.sum, ayes)).alias("ayes"), F.sum("weight").alias("all_votes")
+    )
+    return tallies.select(*keys, _winning_bits(F.col("ayes"), F.col("all_votes"))).toDF(*names, "fingerprint")
+
 
+def _winning_bits(ayes: Column, all_votes: Column) -> Column:
     def won(votes: Column, bit: Column) -> Column:
-        return F.call_function("shiftleft", (2 * votes > F.col("all")).cast("long"), bit)
+        return F.call_function("shiftleft", (2 * votes > all_votes).cast("long"), bit)
 
-    bits = F.transform(
-        "ayes", lambda both, bit: won(both.bitwiseAND((1 << _LANE) - 1), bit) + won(F.shiftright(both, _LANE), bit + _LANE)
-    )
-    fingerprint = F.aggregate(bits, F.lit(0).cast("long"), lambda so_far, more: so_far.bitwiseOR(more))
-    return tallies.select(*keys, fingerprint).toDF(*names, "fingerprint")
+    def won_in_lanes(both: Column, bit: Column) -> Column:
+        return won(both.bitwiseAND((1 << _LANE) - 1), bit) + won(F.shiftright(both, _LANE), bit + _LANE)
+
+    return F.aggregate(F.transform(ayes, won_in_lanes), F.lit(0).cast("long"), lambda bits, more: bits.bitwiseOR(more))
 
 
 def hamming_distance(one: Column, other: Column) -> Column:

@@ -102,7 +102,8 @@ def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
 
 def _mark_listed(rows: DataFrame, block_list: DataFrame, bits_per_url: float) -> DataFrame:
     """Add ``listed``. Both sides of the exact join are plain shuffles, so Spark splits a hot URL's partition."""
-    entries, size = materialize_counted(block_list.select(canonical_url("url").alias("canonical_url")).dropna().distinct())
+    canonical = block_list.select(canonical_url("url").alias("canonical_url"))
+    entries, size = materialize_counted(canonical.distinct().dropna())
     probed = probe_bloom_filter(rows, entries, "canonical_url", math.ceil(size * bits_per_url / (64 * len(_WORDS))))
     misses = probed.where(~F.col("possible")).withColumn("listed", F.lit(False))
     exact = entries.withColumn("listed", F.lit(True)).hint("shuffle_hash")

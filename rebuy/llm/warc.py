@@ -122,7 +122,7 @@ def reassemble(segments: DataFrame) -> DataFrame:
 
 
 def payload_index(captures: DataFrame) -> DataFrame:
-    """Per capture of ``read_archives``, the size and digest of its full payload, which a revisit takes from its response.
+    """Per row of ``read_archives``, its full payload's size and digest, which a revisit takes from its response.
 
     ``refers_to`` is that response's page id. A revisit whose response is missing or damaged gets a problem.
     """

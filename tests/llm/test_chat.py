@@ -16,7 +16,8 @@ EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 
 
 def _read_back(spark, rows, template=Template(), **options):
-    turns = canonical_turns(with_clashes(table(spark, rows, TURNS), "turns", "part", "chars"), as_record("role", "text"))
+    records = with_clashes(table(spark, rows, TURNS), "turns", "part", "chars")
+    turns = canonical_turns(records, as_record("role", "text"))
     parts = format_conversations(turns, "turn", template, **options)
     assert not runs_python(turns) and not runs_python(parts)
     formatted = F.col("formatted")
@@ -27,11 +28,12 @@ def _read_back(spark, rows, template=Template(), **options):
 def test_each_layout_is_recognised_whatever_else_a_record_holds(spark):
     messages = [{"role": role, "content": text, "rating": {"stars": 5}} for role, text in EXCHANGE]
     speakers = [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]
+    addition = [("user", "Add\n\n1 2"), ("assistant", "3")]
     cases = [
         ({"id": 1, "messages": messages}, "messages", EXCHANGE),
         ({"system": "Be brief", "conversations": speakers}, "speakers", [("system", "Be brief"), *EXCHANGE]),
         ({"output": "Hello", "input": "", "instruction": "Hi"}, "instruction_output", EXCHANGE),
-        ({"instruction": "Add", "input": "1 2", "output": 3}, "instruction_output", [("user", "Add\n\n1 2"), ("assistant", "3")]),
+        ({"instruction": "Add", "input": "1 2", "output": 3}, "instruction_output", addition),
         ({"instruction": "Hi", "response": "Hello", "system": None}, "instruction_response", EXCHANGE),
         ({"prompt": "Hi", "completion": "Hello", "meta": {"answer": 1}}, "prompt_completion", EXCHANGE),
         ({"question": "Hi", "answer": None}, "question_answer", [("user", "Hi"), ("assistant", "")]),
@@ -57,9 +59,13 @@ def test_a_new_nested_layout_needs_only_a_declaration(spark):
 @pytest.mark.parametrize("template", [Template(), Template("[|start|]", "[|says|]", "$end")])
 def test_texts_full_of_markers_come_back_exactly(spark, template):
     rng = random.Random(1)
-    pieces = ["<turn>", "<text>", "</turn>", "[|says|]", "$end", "\\", "\\\\", "<", "/turn>", "\n", "😀", '"', "$1", "\0", "a"]
-    roles = ["user", "assistant", "odd<text>\\"]
-    talks = [[(rng.choice(roles), "".join(rng.choices(pieces, k=rng.randint(0, 9)))) for _ in range(9)] for _ in range(40)]
+    pieces = ["<turn>", "<text>", "</turn>", "/turn>", "[|says|]", "$end", "$1", *'\\\\<\n😀"\0a']
+
+    def turn():
+        text = "".join(rng.choices(pieces, k=rng.randint(0, 9)))
+        return rng.choice(["user", "assistant", "odd<text>\\"]), text
+
+    talks = [[turn() for _ in range(9)] for _ in range(40)]
     talks.append([("assistant", "long \\ " * 100_000)])
     rows = [(conv_id, no, *turn) for conv_id, talk in enumerate(talks) for no, turn in enumerate(talk)]
     parts = _read_back(spark, rng.sample(rows, len(rows)), template)
@@ -69,7 +75,7 @@ def test_texts_full_of_markers_come_back_exactly(spark, template):
 
 
 def test_nulls_ties_and_repeated_rows_have_their_place(spark):
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a"), (1, -1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), *[(1, 5, "user", "a")] * 2, (1, -1, None, None)]
     parts = _read_back(spark, [*rows, (None, 0, "user", "no id")])
     assert [part.turns for part in parts] == [
         [("user", "no id")],

@@ -47,20 +47,21 @@ def test_blocks_of_items_find_exactly_the_matches_within_the_budget(spark):
     rng = random.Random(1)
     items = [prose(rng, words) for words in (5, 12, 20, 35, 70)]
     docs = [prose(rng, rng.randint(0, 30)) + edited(rng, item, rng.randint(0, len(item) // 3)) for item in items * 12]
-    leaks = find_leaks(
-        table(spark, enumerate(map(" ".join, docs))), table(spark, enumerate(map(" ".join, items)), ITEMS), block_chars=500
-    )
-    distances = [(doc_no, no, _table_distance(item, doc)) for doc_no, doc in enumerate(docs) for no, item in enumerate(items)]
+    corpus, benchmark = (enumerate(map(" ".join, texts)) for texts in (docs, items))
+    leaks = find_leaks(table(spark, corpus), table(spark, benchmark, ITEMS), block_chars=500)
+    distances = [(at, no, _table_distance(item, doc)) for at, doc in enumerate(docs) for no, item in enumerate(items)]
     expected = [match for match in distances if match[2] <= Tolerance().edits(len(items[match[1]]))]
     assert 20 < len(expected) < 60 and sorted(leaks.drop("doc_key").collect()) == expected
 
 
 def test_odd_rows_are_marked_and_only_leaks_are_dropped(spark):
     # The questions are made up for the test.
-    question, unspaced = "Which river flows past the old mill before it joins the lake?", "古い水車の横を流れる川はどれですか"
+    question = "Which river flows past the old mill before it joins the lake?"
+    unspaced = "古い水車の横を流れる川はどれですか"
     items = table(spark, [(2, question), (1, question), (1, question), (None, unspaced), (3, None), (4, "?")], ITEMS)
     filler = " ".join(prose(random.Random(2), 50_000))
-    leaking = [(1, f"{filler}\nWHICH river flows, past the new mill\nbefore it joins the lake"), (None, f"問{unspaced}。")]
+    leaking = [(1, f"{filler}\nWHICH river flows, past the new mill\nbefore it joins the lake")]
+    leaking += [(None, f"問{unspaced}。")]
     clean = [(1, "same id, other text"), (2, None), (3, ""), (4, filler), (4, filler)]
     docs = with_clashes(table(spark, leaking + clean), "distance", "closest")
 

@@ -23,7 +23,8 @@ def model(spark):
 def test_held_out_documents_get_their_language(spark, data_dir):
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = F.xxhash64("text") % 2 == 0
-    identified = identify_languages(docs.where(held_out), fit_language_model(docs.where(~held_out), sample_rows=50), host="source")
+    fitted = fit_language_model(docs.where(~held_out), sample_rows=50)
+    identified = identify_languages(docs.where(held_out), fitted, host="source")
     right, accepted = identified.selectExpr("avg(int(language = lang))", "avg(int(accepted))").first()
     assert right > 0.97 and accepted > 0.99
 
@@ -44,7 +45,7 @@ def test_each_kind_of_evidence_decides_a_text_that_says_nothing(spark, model):
     ]
     evidence = table(spark, rows + [case[:4] for case in cases], EVIDENCE)
     identified = identify_languages(evidence, model, host="host", declared="declared").dropna(subset="name").collect()
-    assert {row.name: (row.language, row.accepted) for row in identified} == {case[0]: (case[4], True) for case in cases}
+    assert {row.name: row.language for row in identified if row.accepted} == {case[0]: case[4] for case in cases}
 
 
 def test_ties_and_texts_of_no_known_language_are_rejected(spark, model):
@@ -68,7 +69,8 @@ def test_markup_gives_its_prose_and_its_declaration(spark):
         '<meta http-equiv="Content-Language" content="fr">les mots<style>never closed': (FRENCH, "fr"),
         '<html><p lang="fr">1 < 2': ("1 < 2", ""),
     }
-    found = table(spark, [(html,) for html in pages], "html string").select("html", visible_text("html"), declared_language("html"))
+    markup = table(spark, [(html,) for html in pages], "html string")
+    found = markup.select("html", visible_text("html"), declared_language("html"))
     assert {html: (" ".join(text.split()), declared) for html, text, declared in found.collect()} == pages
 
 

@@ -14,8 +14,10 @@ def _expected(texts):
     lines = {(doc_id, no): line for doc_id, text in texts.items() for no, line in enumerate((text or "").split("\n"))}
     sets = {place: _shingles(line.strip()) for place, line in lines.items() if line.strip()}
     first = classes(sets, lambda one, other: similar(sets[one], sets[other], 80))
-    kept = [(place[0], line) for place, line in lines.items() if first.get(place, place) == place]
-    return {doc_id: text and "\n".join(line for owner, line in kept if owner == doc_id) for doc_id, text in texts.items()}
+    kept = {doc_id: [] for doc_id in texts}
+    for place, line in lines.items():
+        kept[place[0]] += [line] * (first.get(place, place) == place)
+    return {doc_id: text and "\n".join(kept[doc_id]) for doc_id, text in texts.items()}
 
 
 def test_the_first_line_of_each_component_stays(spark, no_broadcasts):
@@ -39,9 +41,8 @@ def test_the_default_bands_find_pairs_just_above_the_threshold_and_none_below(sp
     pairs = [(" ".join(words), " ".join(edited(rng, words, 1 + len(words) // 22))) for words in originals]
     deduped = dedup_lines(table(spark, [(no, "\n".join(pair)) for no, pair in enumerate(pairs)]))
     found = {row.doc_id for row in deduped.where("lines_removed = 1").collect()}
-    at_least = {
-        percent: {no for no, pair in enumerate(pairs) if similar(*map(_shingles, pair), percent)} for percent in (80, 84)
-    }
+    sets = [list(map(_shingles, pair)) for pair in pairs]
+    at_least = {percent: {no for no, pair in enumerate(sets) if similar(*pair, percent)} for percent in (80, 84)}
     barely = at_least[80] - at_least[84]
     assert found <= at_least[80] and len(barely) > 200
     assert len(found & barely) >= 0.98 * len(barely)

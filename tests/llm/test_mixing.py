@@ -25,12 +25,13 @@ def _water_filled(capacities, weights, budget, path=()):
     while (unfilled := [name for name in below if shares[name] < below[name]]) and budget - sum(shares.values()) > 1e-6:
         rate = (budget - sum(shares.values())) / sum(weights.get(name, 1) for name in unfilled)
         shares |= {name: min(below[name], shares[name] + rate * weights.get(name, 1)) for name in unfilled}
-    return {k: v for name, share in shares.items() for k, v in _water_filled(capacities, weights, share, (*path, name)).items()}
+    children = [_water_filled(capacities, weights, share, (*path, name)) for name, share in shares.items()]
+    return {leaf: share for child in children for leaf, share in child.items()}
 
 
 def test_a_shortage_goes_to_siblings_before_cousins(spark):
     supplies = [("a", "small", 10), ("a", "large", 900), ("b", "only", 900), ("c", "tiny", 20), ("c", "off", 900)]
-    docs = table(spark, [(no, None, domain, None, source, size) for no, (domain, source, size) in enumerate(supplies)], DOCS)
+    docs = table(spark, supplies, "domain string, source string, size long").selectExpr("*", "1 doc_id", "'' text")
     mixture = Mixture((Level("domain", "domain"), Level("source", "source", {("c", "off"): 0})), 600, max_epochs=2)
     budgets = {row.source: row.budget for row in leaf_budgets(docs, mixture, SIZE).collect()}
     assert budgets == {"small": 20, "large": 260, "only": 280, "tiny": 40}
@@ -40,7 +41,8 @@ def test_each_leaf_gets_a_prefix_of_its_seeded_epochs_that_just_fills_its_budget
     rng = random.Random(1)
     weights = {"web": 1, "books": 3, "en": 2, "de": 1, "s0": 0.5}
     names = [("web", "books"), ("en", "de"), ("s0", "s1", "s2")]
-    rows = [(no, None, *(rng.choices(level, (12, 2, 1)[: len(level)])[0] for level in names), rng.randint(1, 40)) for no in range(900)]
+    paths = [[rng.choices(level, (12, 2, 1)[: len(level)])[0] for level in names] for _ in range(900)]
+    rows = [(no, None, *path, rng.randint(1, 40)) for no, path in enumerate(paths)]
     supplies = Counter()
     for row in rows:
         supplies[row[2:5]] += row[5]

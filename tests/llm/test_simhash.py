@@ -35,13 +35,14 @@ def _simhash(text):
 def _fingerprints(seed):
     rng = random.Random(seed)
     centres = [rng.getrandbits(64) for _ in range(25)]
-    flipped = [rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 5))) for _ in range(400)]
-    return dict(enumerate(map(_signed, flipped)))
+    flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 5))) for _ in range(400)]
+    return {no: _signed(rng.choice(centres) ^ flip) for no, flip in enumerate(flips)}
 
 
 def test_fingerprints_follow_the_weighted_votes(spark):
     rng = random.Random(1)
-    texts = [None, "", "?!", "one two", "Été, été; ÉTÉ 漢字", "a " * 8 + "bb " * 7, " ".join(prose(rng, 20_000))]
+    texts = [None, "", "?!", "one two", "Été, été; ÉTÉ 漢字", "a " * 8 + "bb " * 7]
+    texts.append(" ".join(prose(rng, 20_000)))
     rows = [*enumerate(texts), (3, "one two"), (3, "another text"), (None, "no id")]
     prints = fingerprint_texts(with_clashes(table(spark, rows), "fingerprint", "words", "key_0"))
     assert not runs_python(prints) and prints.columns[:3] == ["doc_id", "words", "key_0"]

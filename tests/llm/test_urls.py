@@ -12,7 +12,8 @@ def _urls(spark, urls):
 
 
 def test_the_longest_rule_decides_and_the_list_judges_the_rest(spark):
-    rules = [Rule(ALLOW, "org", "/"), Rule(BLOCK, "example.org", "/es/"), Rule(ALLOW, "tie.test"), Rule(BLOCK, "tie.test")]
+    rules = [Rule(ALLOW, "org", "/"), Rule(BLOCK, "example.org", "/es/")]
+    rules += [Rule(ALLOW, "tie.test"), Rule(BLOCK, "tie.test")]
     expected = {
         "https://WWW.Example.ORG/es/1?x#y": ("www.example.org", "/es/1", "example.org/es/", BLOCK),
         "https://notexample.org/es/1": ("notexample.org", "/es/1", "org/", ALLOW),
@@ -51,7 +52,8 @@ def test_the_filter_passes_every_entry_and_few_others(spark):
 
 
 def test_the_exact_join_removes_the_false_positives_of_an_overfull_filter(spark, no_broadcasts):
-    pages = spark.range(3000).select("id", F.format_string("https://site.test/%d", F.greatest("id", F.lit(999))).alias("url"))
+    url = F.format_string("https://site.test/%d", F.greatest("id", F.lit(999)))
+    pages = spark.range(3000).withColumn("url", url)
     judged = filter_urls(pages, pages.where("id % 3 = 0"), bits_per_url=0.5)
     assert {row.id for row in judged.where("verdict = 'block'").collect()} == {*range(999), *range(999, 3000, 3)}
 

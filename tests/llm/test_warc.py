@@ -10,7 +10,8 @@ from rebuy.llm.warc import payload_index, read_archives, write_archives
 from tests.llm.support import table, with_clashes
 
 PAGES = "page_id long, url string, html string"
-CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n5;note=x\r\nhello\r\nA\r\n\r\n0\r\n\r\nend\r\n0\r\nTrailer: y\r\n\r\n"
+HEAD = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+CHUNKED = HEAD + b"5;note=x\r\nhello\r\nA\r\n\r\n0\r\n\r\nend\r\n0\r\nTrailer: y\r\n\r\n"
 PAYLOAD = b"hello\r\n0\r\n\r\nend"
 
 
@@ -31,8 +32,10 @@ def _segments(name, total=len(CHUNKED)):
 def test_pages_come_back_exactly_and_equal_payloads_are_stored_once(spark, tmp_path):
     rng = random.Random(1)
     pieces = ["\r\n", "\r\n\r\n", "0\r\n", "WARC/1.1\r\n", "\0", "😀", "é", "<p>"]
-    bodies = [None, "", "same", "same", "same", "long " * 100_000, *("".join(rng.choices(pieces, k=no)) for no in range(60))]
-    pages = [(no, f"https://site.test/{no}\r\nWARC-Type: fake" if no % 2 else None, html) for no, html in enumerate(bodies)]
+    bodies = [None, "", "same", "same", "same", "long " * 100_000]
+    bodies += ["".join(rng.choices(pieces, k=no)) for no in range(60)]
+    urls = [None, "https://site.test/\r\nWARC-Type: fake"]
+    pages = [(no, urls[no % 2], html) for no, html in enumerate(bodies)]
     pages += [pages[3], pages[5], (None, "https://site.test/unnamed", "same")]
     folder = tmp_path / "archives"
     rows = with_clashes(table(spark, pages, PAGES), "payload", "content")
@@ -62,8 +65,9 @@ def test_small_payloads_may_stay_responses(spark, tmp_path):
 def test_segments_are_joined_across_files_and_damage_is_reported(spark, tmp_path):
     # The archives are made up for the test, and damaged on purpose.
     whole, gap = _segments("whole"), _segments("gap")
-    records = [*whole, whole[4], *gap[:3], *gap[4:], *_segments("cut")[:-1], *_segments("headless")[1:], *_segments("short", 9)]
+    records = [*whole, whole[4], *gap[:3], *gap[4:], *_segments("cut")[:-1], *_segments("headless")[1:]]
     records += [
+        *_segments("short", 9),
         _record(b"software: test", Type="warcinfo", Record_ID="info"),
         _record(b"HTTP/1.0 200 OK\r\n\r\n" + PAYLOAD, Type="response", Record_ID="plain"),
         _record(CHUNKED[:-25], Type="response", Record_ID="framing"),
@@ -77,7 +81,7 @@ def test_segments_are_joined_across_files_and_damage_is_reported(spark, tmp_path
     captures = read_archives(spark, str(tmp_path))
     found = {row.record_id: row.problem or row.payload for row in captures.collect()}
     assert found.pop("whole") == found.pop("plain") == PAYLOAD and found.pop("orphan") is None
-    words = {"gap": "missing", "cut": "missing", "headless": "missing", "short": "total length", None: "a.warc is damaged"}
+    words = dict.fromkeys(["gap", "cut", "headless"], "missing") | {"short": "total length", None: "a.warc is damaged"}
     assert len(found) == 7 and all(words.get(name, name) in problem for name, problem in found.items())
     assert "missing" in payload_index(captures).where("record_type = 'revisit'").first().problem
 
