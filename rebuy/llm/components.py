@@ -46,22 +46,23 @@ class Components(NamedTuple):
 
 
 def shared_buckets(postings: DataFrame) -> DataFrame:
-    """The postings whose ``bucket`` holds another one. The postings are read twice."""
-    sizes = postings.groupBy("bucket").count()
-    shared, count = materialize_counted(sizes.where(F.col("count") > 1).select("bucket"))
-    return lookup_join(postings, shared, ["bucket"], "left_semi", lookup_rows=count)
+    """The postings whose ``bucket`` holds another one, with the ``bucket_size``. The postings are read twice."""
+    sizes = postings.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
+    shared, count = materialize_counted(sizes.where(F.col("bucket_size") > 1))
+    return lookup_join(postings, shared, ["bucket"], "inner", lookup_rows=count)
 
 
 def connect_buckets(
     postings: DataFrame,
     compatible: Callable[[Column, Column], Column],
-    verify: Callable[[DataFrame], DataFrame] = lambda pairs: pairs.withColumn("linked", F.lit(True)),
+    verify: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> tuple[Components, DataFrame]:
     """The components under all links between nodes that share a bucket, and the pairs that ``verify`` refused.
 
     ``postings`` has ``bucket``, ``node``, a ``rank`` that is low for nodes likely to have many links, and
     whatever ``compatible`` needs: it gets two postings as structs and rules pairs out cheaply. ``verify``
-    gets distinct pairs as ``left`` and ``right`` and adds ``linked``.
+    gets a stored table of distinct pairs, ``left`` and ``right``, with its size, and adds ``linked``. Without
+    it, compatible pairs are linked.
 
     A bucket is not expanded into all its pairs. In each pass a few pivots meet the members of other
     components and then leave the bucket: its best-ranked member, and a growing number from outside its
@@ -74,16 +75,29 @@ def connect_buckets(
         members, count, unfinished = materialize_counted(
             _with_pivots(components.label(members), quota, count), F.col("outsiders") > quota
         )
-        verdicts = verify(_pivot_pairs(members, compatible)).select("left", "right", "linked")
-        verdicts, _, links = materialize_counted(verdicts, F.col("linked"))
-        components = components.union(verdicts.where("linked"), links)
-        refused.append(verdicts.where(~F.col("linked")).drop("linked"))
+        links, found = materialize_counted(_pivot_pairs(members, compatible))
+        refused.append(links.limit(0))
+        if verify and found:
+            verdicts = verify(links, found).select("left", "right", "linked")
+            verdicts, _, found = materialize_counted(verdicts, F.col("linked"))
+            links, refused[-1] = verdicts.where("linked"), verdicts.where("not linked").drop("linked")
+        components = components.union(links, found)
         if not unfinished:
             return components, reduce(DataFrame.unionByName, refused)
         members = members.where(~F.col("pivot") & (F.col("outsiders") > quota)).select(*columns)
         count, quota = unfinished, quota * _PIVOT_GROWTH
 
 
+def with_both_sides(pairs: DataFrame, count: int, members: DataFrame) -> DataFrame:
+    """Add to ``count`` stored pairs the rows of their two nodes, as the structs ``one`` and ``other``.
+
+    Only the rows that are asked for are shuffled. Spark splits the partition of a node with very many pairs.
+    """
+    wanted = pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct()
+    sides = lookup_join(members, wanted, ["node"], "left_semi", lookup_rows=2 * count).select("node", F.struct("*"))
+    return pairs.join(sides.toDF("left", "one"), "left").join(sides.toDF("right", "other"), "right")
+
+
 def with_first(rows: DataFrame, by: str, order: Column, into: str = "first") -> DataFrame:
     """Add the least ``order`` among the rows with the same ``by``, however large that group is."""
     groups = rows.groupBy(by).agg(F.min(order).alias(into), F.count("*").alias("rows"))

@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.llm.components import connect_buckets, with_first
+from rebuy.llm.components import connect_buckets, with_both_sides, with_first
 from rebuy.llm.expressions import document_key, packed, seniority, unpacked
 from rebuy.llm.shingles import shared_shingles
+from rebuy.llm.shuffles import releasing_shuffles
 from rebuy.operators.joins import lookup_join
 from rebuy.sources.folders import materialize, materialize_counted
 
@@ -86,7 +87,7 @@ def jaccard_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     within = members.select(F.col("node").alias("left"), F.col("node").alias("right"))
     overlap = F.size(F.array_intersect(one.tokens, other.tokens))
     links = materialize(
-        _expand(across.union(within).distinct(), members)
+        with_both_sides(*materialize_counted(across.union(within).distinct()), members)
         .where(((one.node != other.node) | (one.text_key < other.text_key)) & similarity.links(one, other))
         .select(one.text_key, other.text_key, overlap / (one.size + other.size - overlap))
         .toDF("left", "right", "jaccard")
@@ -109,14 +110,14 @@ def _with_seniors(docs: DataFrame, similarity: Similarity) -> DataFrame:
     heads = members.where(F.col("text_key") == F.col("node"))
     linked = similarity.links(F.col("one"), F.col("other"))
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        return _expand(pairs, heads).withColumn("linked", linked)
+    def verify(pairs: DataFrame, count: int) -> DataFrame:
+        return with_both_sides(pairs, count, heads).withColumn("linked", linked)
 
     components, refused = connect_buckets(_prefix_postings(members, similarity), _compatible, verify)
     refused = components.label(components.label(refused, "left", "left_root"), "right", "right_root")
     apart, count = materialize_counted(refused.where("left_root != right_root").select("left", "right"))
     if count:
-        found = _expand(apart, members).where(linked).select("left", "right").distinct()
+        found = with_both_sides(apart, count, members).where(linked).select("left", "right").distinct()
         components = components.union(*materialize_counted(found))
 
     classes, count = materialize_counted(components.label(members).select("text_key", "component"))
@@ -132,11 +133,9 @@ def _group(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
     """
     rows, tokens = shared_shingles(docs, similarity.words)
     prefix = similarity.prefix(F.col("size"), F.col("tokens"))
-    sets = materialize(
-        tokens.join(rows.groupBy("text_key").agg(F.max("size").alias("size")), "text_key")
-        .where(F.size(prefix) > 0)
-        .withColumn("prefix_key", F.xxhash64("size", prefix))
-    )
+    sized = tokens.join(rows.groupBy("text_key").agg(F.max("size").alias("size")), "text_key")
+    with releasing_shuffles(docs.sparkSession):
+        sets = materialize(sized.where(F.size(prefix) > 0).withColumn("prefix_key", F.xxhash64("size", prefix)))
     grouped = with_first(sets, "prefix_key", F.col("text_key"), "node").drop("prefix_key")
     is_head = F.col("text_key") == F.col("node")
     one, other = F.col("one"), F.col("other")
@@ -174,9 +173,3 @@ def _compatible(one: Column, other: Column) -> Column:
 
 def _side(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.select(key, F.struct("*").alias(name))
-
-
-def _expand(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The members of each pair of groups, as the structs ``one`` and ``other``."""
-    sides = _side(members, "node", "member")
-    return pairs.join(sides.toDF("left", "one"), "left").join(sides.toDF("right", "other"), "right")

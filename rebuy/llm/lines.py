@@ -5,19 +5,30 @@ are verified by the exact Jaccard similarity of their shingles, and union-find j
 """
 
 import random
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched, islice
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.llm.components import Components, connect_buckets, shared_buckets, with_first
+from rebuy.llm.components import Components, connect_buckets, shared_buckets, with_both_sides, with_first
 from rebuy.llm.expressions import document_key, let, packed, seniority, unpacked
+from rebuy.llm.shuffles import releasing_shuffles
 from rebuy.operators.joins import lookup_join
 from rebuy.sources.folders import materialize, materialize_counted
 
 _CHAR_BYTES = 4
+# The upper bits of a shingle's hash name its bin, and the others are its rank there.
+_BIN_BITS = 5
+_BINS, _RANK_BITS = 1 << _BIN_BITS, 64 - _BIN_BITS
+# The minima of a long line are sought among this many shingles per bin, those of the lowest ranks. If more
+# bins than the limit stay empty, as when a line repeats itself, they are sought again among all its shingles.
+_CONTENDERS, _MAX_EMPTY_BINS = 4, 2
+# Members of buckets beyond this size get parity bitmaps.
+_SMALL_BUCKET = 3
 _PARITY_WORDS = [f"parity_{no}" for no in range(16)]
 # So many line numbers take about as much memory as one row of a narrow lookup.
 _NUMBERS_PER_ROW = 16
@@ -33,11 +44,15 @@ class LineMatching:
 
     shingle_chars: int = 8
     percent: int = 80
-    bands: int = 10
+    bands: int = 12
     band_rows: int = 4
     min_chars: int = 1
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.shingle_chars, self.percent, self.bands, self.band_rows) < 1 or self.band_rows > _BINS:
+            raise ValueError(f"All sizes have to be positive, and a band has at most {_BINS} rows.")
+
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Keep one line of each component in ``text``, the first by ``doc_id`` and place, and add ``lines_removed``.
@@ -48,7 +63,8 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     one document and are changed alike. Other columns pass through; ``lines_removed`` is replaced.
     """
     lines = _lines(docs, matching)
-    labelled = similar_lines(lines, matching).label(lines)
+    with releasing_shuffles(docs.sparkSession):
+        labelled = similar_lines(lines, matching).label(lines)
     places = materialize(labelled.select("doc_id", "doc_key", "line_no", "component"))
     place = seniority("line_no")
     repeats = with_first(places, "component", place).where(F.col("first") != place)
@@ -70,27 +86,29 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 def similar_lines(lines: DataFrame, matching: LineMatching) -> Components:
     """The components of the texts in ``line``, each of which is named by its hash in ``node``."""
-    signatures = materialize(_band_hashes(_distinct(lines), matching))
     # The most frequent spelling of a line is its likely original, and so the best first pivot.
-    postings = signatures.select("node", (-F.col("copies")).alias("rank"), F.explode("bands").alias("bucket"))
+    rank = (-F.col("copies")).alias("rank")
+    postings = _signatures(lines, matching).select("node", rank, F.explode("bands").alias("bucket"))
     postings = materialize(shared_buckets(postings))
     wanted, count = materialize_counted(postings.select("node").distinct())
-    texts = materialize(_distinct(lookup_join(lines, wanted, ["node"], "left_semi", lookup_rows=count)).drop("copies"))
+    texts = materialize(_distinct(_among(lines, wanted, count)).drop("copies"))
+    crowded = _among(texts, postings.where(F.col("bucket_size") > _SMALL_BUCKET), count)
 
     def compatible(one: Column, other: Column) -> Column:
         differing = reduce(add, (F.bit_count(one[word].bitwiseXOR(other[word])) for word in _PARITY_WORDS))
         least_difference = F.greatest(differing, F.abs(one.size - other.size))
-        return least_difference * (100 + matching.percent) <= (one.size + other.size) * (100 - matching.percent)
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        paired = pairs.join(texts.toDF("left", "left_line"), "left").join(texts.toDF("right", "right_line"), "right")
-        sets = F.struct(*(_shingle_set(f"{side}_line", matching).alias(f"{side}_set") for side in ("left", "right")))
-        common = F.size(F.array_intersect("left_set", "right_set")).cast("long")
-        sizes = F.size("left_set").cast("long") + F.size("right_set")
+        may_link = least_difference * (100 + matching.percent) <= (one.size + other.size) * (100 - matching.percent)
+        return F.coalesce(may_link, F.lit(True))
+
+    def verify(pairs: DataFrame, count: int) -> DataFrame:
+        paired = with_both_sides(pairs, count, texts)
+        sets = F.struct(*(_shingle_set(f"{side}.line", matching).alias(f"{side}_set") for side in ("one", "other")))
+        common = F.size(F.array_intersect("one_set", "other_set")).cast("long")
+        sizes = F.size("one_set").cast("long") + F.size("other_set")
         linked = common * (100 + matching.percent) >= sizes * matching.percent
         return paired.select("left", "right", F.inline(F.array(sets))).withColumn("linked", linked)
 
-    return connect_buckets(postings.join(_parities(texts, matching), "node"), compatible, verify)[0]
+    return connect_buckets(postings.join(_parities(crowded, matching), "node", "left"), compatible, verify)[0]
 
 
 def _lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
@@ -107,6 +125,10 @@ def _distinct(lines: DataFrame) -> DataFrame:
     return lines.groupBy("node").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
 
 
+def _among(lines: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    return lookup_join(lines, wanted.select("node").distinct(), ["node"], "left_semi", lookup_rows=count)
+
+
 def _fixed_width(line: str) -> Column:
     """Four bytes per character, so that a shingle is cut out in constant time wherever it starts."""
     return F.encode(line, "UTF-32")
@@ -128,27 +150,50 @@ def _shingle_set(line: str, matching: LineMatching) -> Column:
     return F.array_distinct(let(_fixed_width(line), shingles))
 
 
-def _band_hashes(distinct: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line's ``bands``. The shingles stream into their minima in generated code and are never shuffled.
+def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The stored ``bands`` and ``copies`` of each distinct line."""
+    signed = _min_hashes(_distinct(lines), matching, pruned=True)
+    signed, _, count = materialize_counted(signed, F.col("sparse"))
+    if not count:
+        return signed
+    again = _min_hashes(_distinct(_among(lines, signed.where("sparse"), count)), matching, pruned=False)
+    return signed.where(~F.col("sparse")).unionByName(materialize(again))
 
-    A shingle is hashed once; each permutation is an exclusive or with a random mask.
-    """
-    draw = random.Random(matching.seed)
 
-    def band(no: int) -> Column:
-        masks = [draw.randrange(-(1 << 63), 1 << 63) for _ in range(matching.band_rows)]
-        return F.xxhash64(F.lit(no), *(F.min(F.col("shingle").bitwiseXOR(mask)) for mask in masks))
+def _min_hashes(distinct: DataFrame, matching: LineMatching, pruned: bool) -> DataFrame:
+    """One-permutation MinHash: every shingle is hashed once, and each bin keeps its lowest.
 
-    wide = F.col("wide")
+    Flipping the bin bits puts one bin's hashes first and its neighbours' next, so an empty bin borrows from
+    the nearest full one. The shingles stream into the minima in generated code and are never shuffled.
+    """
+    wide, shingle = F.col("wide"), F.col("shingle")
+    contending = F.least(_CONTENDERS * _BINS * _CHAR_BYTES / F.length(wide), F.lit(1.0)) if pruned else F.lit(1.0)
+    minima = [F.min(shingle.bitwiseXOR((no << _RANK_BITS) - (1 << 63))) for no in range(_BINS)]
+    borrowed = F.filter("minima", lambda least: F.shiftright(least, _RANK_BITS) != -_BINS // 2)
+    bands = [
+        F.xxhash64(F.lit(no), *(F.col("minima")[bin_no] for bin_no in bins))
+        for no, bins in enumerate(islice(_band_bins(matching), matching.bands))
+    ]
+    sparse = (F.col("rank_limit") < 1 << _RANK_BITS) & (F.size(borrowed) > _MAX_EMPTY_BINS)
     return (
         distinct.select("node", "copies", _fixed_width("line").alias("wide"))
+        .withColumn("rank_limit", (contending * float(1 << _RANK_BITS)).cast("long"))
         .withColumn("start", F.explode(_starts(wide, matching)))
-        .select("node", "copies", _shingle(wide, F.col("start"), matching).alias("shingle"))
-        .groupBy("node", "copies")
-        .agg(F.array(*map(band, range(matching.bands))).alias("bands"))
+        .withColumn("shingle", _shingle(wide, F.col("start"), matching))
+        .where((shingle.bitwiseAND((1 << _RANK_BITS) - 1) < F.col("rank_limit")) | (F.col("start") == 1))
+        .groupBy("node", "copies", "rank_limit")
+        .agg(F.array(*minima).alias("minima"))
+        .select("node", "copies", F.array(*bands).alias("bands"), sparse.alias("sparse"))
     )
 
 
+def _band_bins(matching: LineMatching) -> Iterator[tuple[int, ...]]:
+    """The bins of each band: the bins are dealt out in a random order, again and again."""
+    draw = random.Random(matching.seed)
+    while True:
+        yield from batched(draw.sample(range(_BINS), _BINS - _BINS % matching.band_rows), matching.band_rows)
+
+
 def _parities(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Each line's ``size`` and a bitmap in which every shingle flips one bit.
 

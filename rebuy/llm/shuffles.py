@@ -1,0 +1,24 @@
+"""Keeping a chain of stored steps from piling up shuffle files."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release each step's shuffles when it ends, unless the session says otherwise.
+
+    By default they stay until a garbage collection happens to find them unused.
+    """
+    if spark.conf.get(_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SETTING)

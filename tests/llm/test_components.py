@@ -31,8 +31,8 @@ def test_a_group_of_copies_takes_a_linear_number_of_comparisons(spark):
     postings = spark.range(5000).selectExpr("explode(array(1L, 2L, 3L)) AS bucket", "id AS node", "id AS rank")
     compared = []
 
-    def verify(pairs):
-        compared.append(pairs.count())
+    def verify(pairs, count):
+        compared.append(count)
         return pairs.withColumn("linked", F.lit(True))
 
     components, refused = connect_buckets(postings, lambda one, other: F.lit(True), verify)
