@@ -7,11 +7,12 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.llm.expressions import or_empty, running_sums
+from rebuy.llm.expressions import let, or_empty, running
 from rebuy.operators.joins import lookup_join
 from rebuy.operators.ranking import with_running_totals
 from rebuy.sources.folders import materialize, materialize_counted
 
+_CHAR_BYTES = 4
 _IN_ORDER = ("unnumbered", "position", "turn_no", "role", "text")
 
 
@@ -55,8 +56,13 @@ class Template:
 
     def masked_texts(self, formatted: Column, loss_spans: Column) -> Column:
         """The original of each text under the loss mask."""
-        escaped = F.transform(loss_spans, lambda span: formatted.substr(span.start + 1, span.end - span.start))
-        return F.transform(escaped, self.unescape)
+
+        def cut(wide: Column, span: Column) -> Column:
+            """In constant time, and from one character earlier, since decoding drops a leading byte order mark."""
+            stretch = wide.substr(_CHAR_BYTES * (span.start - 1) + 1, _CHAR_BYTES * (span.end - span.start + 1))
+            return self.unescape(F.substr(F.decode(stretch, "UTF-32"), F.lit(2)))
+
+        return let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)))
 
 
 def format_conversations(
@@ -108,7 +114,7 @@ def format_conversations(
         "conv_id",
         "part",
         F.array_join(F.transform("turns", rendered), "").alias("formatted"),
-        F.array_compact(F.zip_with("turns", running_sums(F.col("turns.chars")), loss_span)).alias("loss_spans"),
+        F.array_compact(F.zip_with("turns", running(F.col("turns.chars")), loss_span)).alias("loss_spans"),
     )
 
 

@@ -57,7 +57,7 @@ def find_leaks(
     """
     items = materialize(items.select("item_id", "text").dropna(subset="text").distinct())
     blocks = (items.agg(F.sum(F.length("text") + _ITEM_OVERHEAD)).first()[0] or 0) // block_chars + 1
-    texts = docs.select("doc_id", document_key(), "text").dropna(subset="text")
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", document_key(), F.make_valid_utf8("text"))
 
     def scan(block_no: int) -> DataFrame:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block_no)

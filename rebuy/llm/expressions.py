@@ -1,6 +1,7 @@
 """Column expressions on texts and arrays that several operators share."""
 
 from collections.abc import Callable, Sequence
+from operator import add
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -27,12 +28,15 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
-def running_sums(numbers: Column) -> Column:
-    """Each element plus all before it. Doubling the reach per pass avoids the quadratic cost of appending."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column] = add) -> Column:
+    """Each element of an array of sizes or places, added to or otherwise combined with all before it.
 
-    def widen(sums: Column, step: Column) -> Column:
+    Doubling the reach in each pass avoids the quadratic cost of appending element by element.
+    """
+
+    def widen(so_far: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda value, at: value + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(so_far, lambda value, at: combine(value, F.coalesce(F.get(so_far, at - reach), F.lit(0))))
 
     def scan(values: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, widen)

@@ -59,7 +59,7 @@ def test_a_new_nested_layout_needs_only_a_declaration(spark):
 @pytest.mark.parametrize("template", [Template(), Template("[|start|]", "[|says|]", "$end")])
 def test_texts_full_of_markers_come_back_exactly(spark, template):
     rng = random.Random(1)
-    pieces = ["<turn>", "<text>", "</turn>", "/turn>", "[|says|]", "$end", "$1", *'\\\\<\n😀"\0a']
+    pieces = ["<turn>", "<text>", "</turn>", "/turn>", "[|says|]", "$end", "$1", "\N{BYTE ORDER MARK}", *'\\\\<\n😀"\0a']
 
     def turn():
         text = "".join(rng.choices(pieces, k=rng.randint(0, 9)))
