@@ -61,7 +61,7 @@ def _winner(folds: pd.DataFrame) -> str:
     return folds.groupby("model").macro_f1.mean().idxmax()
 
 
-def test_the_ensembles_have_their_documented_settings():
+def test_the_ensembles_have_their_documented_settings(spark):
     forest, boosting = Forest()._classifier(), Boosting()._classifier()
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (300, 8, 10)
     assert (boosting.getMaxIter(), boosting.getMaxDepth(), boosting.getStepSize()) == (250, 3, 0.04)
