@@ -1,6 +1,6 @@
 """The word shingles of every text, counted over the whole corpus and ordered from rare to frequent.
 
-Shingles travel to their counts as packed arrays, one per task and block of the hash range, not as rows.
+Shingles travel to their counts and back as packed arrays, one per task and block of the hash range.
 Those that only one text has can never be shared and are dropped there, so little comes back.
 """
 
@@ -12,10 +12,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from rebuy.llm.batches import map_rows
 from rebuy.llm.expressions import document_key, or_empty
+from rebuy.schemas import BINARY, LONG, schema_of
 from rebuy.session import ship_with_tasks
 from rebuy.sources.folders import materialize
 
@@ -30,6 +32,7 @@ _LOCAL_REPEATS = 4
 # A token has its shingle's count in the upper bits, hot ones the highest, and a serial number below.
 _SERIAL_BITS, _HOT_COUNT = 48, (1 << 15) - 1
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_PARCELS = schema_of(block=LONG, owners=BINARY, lengths=BINARY, values=BINARY)
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -67,11 +70,11 @@ def shared_shingles(docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
 
     pack = partial(_parcels, words=words, blocks=blocks, hot=hot)
     tokens = (
-        map_rows(texts.select("text_key", "body"), pack, "block long, owners binary, lengths binary, shingles binary")
+        map_rows(texts.select("text_key", "body"), pack, _PARCELS.toDDL())
         .groupBy("block")
-        .applyInArrow(count_block, "text_key long, tokens array<long>")
-        .groupBy("text_key")
-        .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+        .applyInArrow(count_block, _PARCELS)
+        .groupBy("block")
+        .applyInArrow(_token_lists, "text_key long, tokens array<long>")
     )
     return rows, tokens
 
@@ -127,31 +130,35 @@ def _look_up(shingles: np.ndarray, hot: Broadcast) -> tuple[np.ndarray, np.ndarr
     return is_hot, tokens[places[is_hot]]
 
 
+def _pack(owners: np.ndarray, values: np.ndarray, dealt_by: np.ndarray, blocks: int) -> Iterator[tuple]:
+    """A parcel per block, with its values and the runs of their owners. An owner's values must be adjacent."""
+    block_nos = (dealt_by.view(np.uint64) % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
+    order = np.argsort(block_nos, kind="stable")
+    for part in np.split(order, _run_starts(block_nos[order]))[1:]:
+        runs = _run_starts(owners[part])
+        lengths = np.diff(runs, append=len(part)).astype(np.int32)
+        yield int(block_nos[part[0]]), owners[part[runs]].tobytes(), lengths.tobytes(), values[part].tobytes()
+
+
+def _unpack(parcels: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(cell.as_buffer(), kind) for cell in parcels[name]])
+
+
 def _parcels(texts: Iterable[tuple], words: int, blocks: int, hot: Broadcast) -> Iterator[tuple]:
-    """Per block, the shingles and the runs of their owners. A hot shingle goes to its owner's block instead."""
+    """Send each shingle to the block of its hash, but a hot one to that of its text."""
     for _, sets in _loads(texts, words):
         shingles = np.concatenate(list(sets.values()))
         owners = np.repeat(np.fromiter(sets, np.int64), list(map(len, sets.values())))
         dealt_by = np.where(_look_up(shingles, hot)[0], owners.view(np.uint64), shingles)
-        block_nos = (dealt_by % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
-        order = np.argsort(block_nos, kind="stable")
-        for part in np.split(order, _run_starts(block_nos[order]))[1:]:
-            runs = _run_starts(owners[part])
-            lengths = np.diff(runs, append=len(part)).astype(np.int32)
-            yield int(block_nos[part[0]]), owners[part[runs]].tobytes(), lengths.tobytes(), shingles[part].tobytes()
+        yield from _pack(owners, shingles, dealt_by, blocks)
 
 
 def _shared_tokens(parcels: pa.Table, blocks: int, hot: Broadcast) -> pa.Table:
-    """Count one block's shingles over distinct texts, and give each text the tokens of its shared ones."""
-
-    def unpack(name: str, kind: type) -> np.ndarray:
-        return np.concatenate([np.frombuffer(cell.as_buffer(), kind) for cell in parcels[name]])
-
-    owners, lengths = unpack("owners", np.int64), unpack("lengths", np.int32)
+    """Count one block's shingles over distinct texts, and send the shared ones' tokens to their texts' blocks."""
+    owners, lengths = _unpack(parcels, "owners", np.int64), _unpack(parcels, "lengths", np.int32)
     is_first_copy = np.zeros(len(owners), bool)
     is_first_copy[np.unique(owners, return_index=True)[1]] = True
-    shingles = unpack("shingles", np.uint64)[np.repeat(is_first_copy, lengths)]
-    owners, lengths = owners[is_first_copy], lengths[is_first_copy]
+    shingles = _unpack(parcels, "values", np.uint64)[np.repeat(is_first_copy, lengths)]
 
     order = np.argsort(shingles)
     shingles = shingles[order]
@@ -167,7 +174,16 @@ def _shared_tokens(parcels: pa.Table, blocks: int, hot: Broadcast) -> pa.Table:
 
     places = order[shared]
     by_owner = np.argsort(places)
-    owner_nos = np.searchsorted(np.cumsum(lengths), places[by_owner], side="right")
-    runs = _run_starts(owner_nos)
-    lists = pa.ListArray.from_arrays(np.append(runs, len(places)), np.repeat(tokens, counts)[by_owner])
-    return pa.table({"text_key": owners[owner_nos[runs]], "tokens": lists})
+    owners = owners[is_first_copy][np.searchsorted(np.cumsum(lengths[is_first_copy]), places[by_owner], side="right")]
+    answers = _pack(owners, np.repeat(tokens, counts)[by_owner], owners, blocks)
+    return pa.Table.from_pylist([dict(zip(_PARCELS.names, answer)) for answer in answers], to_arrow_schema(_PARCELS))
+
+
+def _token_lists(parcels: pa.Table) -> pa.Table:
+    """The ascending tokens of each text in a block."""
+    owners = np.repeat(_unpack(parcels, "owners", np.int64), _unpack(parcels, "lengths", np.int32))
+    tokens = _unpack(parcels, "values", np.int64)
+    order = np.lexsort((tokens, owners))
+    runs = _run_starts(owners[order])
+    lists = pa.ListArray.from_arrays(np.append(runs, len(order)), tokens[order])
+    return pa.table({"text_key": owners[order[runs]], "tokens": lists})
