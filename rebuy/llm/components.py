@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebuy.operators.joins import lookup_join
-from rebuy.sources.folders import materialize_counted
+from rebuy.sources.folders import materialize, materialize_counted
 
 # Pivots per bucket in the first pass, and the factor by which they grow from pass to pass.
-_FIRST_PIVOTS, _PIVOT_GROWTH = 2, 32
+_FIRST_PIVOTS, _PIVOT_GROWTH = 1, 48
 _LOTS = 1 << 40
 
 
@@ -46,10 +46,22 @@ class Components(NamedTuple):
 
 
 def shared_buckets(postings: DataFrame) -> DataFrame:
-    """The postings whose ``bucket`` holds another one, with the ``bucket_size``. The postings are read twice."""
-    sizes = postings.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    shared, count = materialize_counted(sizes.where(F.col("bucket_size") > 1))
-    return lookup_join(postings, shared, ["bucket"], "inner", lookup_rows=count)
+    """The postings whose ``bucket`` holds another one, as ``distinct_buckets``. The postings are read twice."""
+    shared, count = materialize_counted(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
+    return distinct_buckets(lookup_join(postings, shared, ["bucket"], "left_semi", lookup_rows=count))
+
+
+def distinct_buckets(postings: DataFrame) -> DataFrame:
+    """The postings of just one of all buckets that have the same nodes, with the ``bucket_size``."""
+    postings = materialize(postings)
+    kept, count = materialize_counted(
+        postings.groupBy("bucket")
+        .agg(F.count("*").alias("bucket_size"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+        .groupBy("bucket_size", "nodes")
+        .agg(F.min("bucket").alias("bucket"))
+        .drop("nodes")
+    )
+    return lookup_join(postings, kept, ["bucket"], "inner", lookup_rows=count)
 
 
 def connect_buckets(

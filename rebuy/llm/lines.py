@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched, islice
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +20,14 @@ from rebuy.llm.shuffles import releasing_shuffles
 from rebuy.operators.joins import lookup_join
 from rebuy.sources.folders import materialize, materialize_counted
 
-_CHAR_BYTES = 4
+_BLANKS = " \t\r"
+_CHAR_BYTES = 2
 # The upper bits of a shingle's hash name its bin, and the others are its rank there.
 _BIN_BITS = 5
 _BINS, _RANK_BITS = 1 << _BIN_BITS, 64 - _BIN_BITS
 # The minima of a long line are sought among this many shingles per bin, those of the lowest ranks. If more
 # bins than the limit stay empty, as when a line repeats itself, they are sought again among all its shingles.
-_CONTENDERS, _MAX_EMPTY_BINS = 4, 2
+_CONTENDERS, _MAX_EMPTY_BINS = 3, 6
 # Members of buckets beyond this size get parity bitmaps.
 _SMALL_BUCKET = 3
 _PARITY_WORDS = [f"parity_{no}" for no in range(16)]
@@ -39,7 +40,8 @@ class LineMatching:
     """Lines match if their sets of ``shingle_chars`` characters have a Jaccard similarity of ``percent`` or more.
 
     The default bands propose about 99 percent of the pairs at a similarity of 0.8 and all but 0.01 percent at 0.9.
-    Lines of fewer than ``min_chars`` characters are left alone.
+    Lines of fewer than ``min_chars`` characters are left alone. In shingles, as in UTF-16, a character beyond the
+    basic plane counts as two.
     """
 
     shingle_chars: int = 8
@@ -62,10 +64,8 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     if it loses all its lines. Rows without an id come last, and rows that repeat both id and text count as
     one document and are changed alike. Other columns pass through; ``lines_removed`` is replaced.
     """
-    lines = _lines(docs, matching)
     with releasing_shuffles(docs.sparkSession):
-        labelled = similar_lines(lines, matching).label(lines)
-    places = materialize(labelled.select("doc_id", "doc_key", "line_no", "component"))
+        places = _repeated_places(_lines(docs, matching), matching)
     place = seniority("line_no")
     repeats = with_first(places, "component", place).where(F.col("first") != place)
     removals = materialize(repeats.groupBy("doc_key").agg(F.collect_set("line_no").alias("removed")))
@@ -84,15 +84,26 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     return unpacked(joined.withColumns(results), list(results))
 
 
-def similar_lines(lines: DataFrame, matching: LineMatching) -> Components:
-    """The components of the texts in ``line``, each of which is named by its hash in ``node``."""
+def _repeated_places(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The place and ``component`` of every line that has a copy or a candidate."""
+    signatures = _signatures(lines, matching)
     # The most frequent spelling of a line is its likely original, and so the best first pivot.
     rank = (-F.col("copies")).alias("rank")
-    postings = _signatures(lines, matching).select("node", rank, F.explode("bands").alias("bucket"))
-    postings = materialize(shared_buckets(postings))
-    wanted, count = materialize_counted(postings.select("node").distinct())
-    texts = materialize(_distinct(_among(lines, wanted, count)).drop("copies"))
-    crowded = _among(texts, postings.where(F.col("bucket_size") > _SMALL_BUCKET), count)
+    postings = shared_buckets(signatures.select("node", rank, F.explode("bands").alias("bucket")))
+    involved, count = materialize_counted(
+        postings.select("node", F.lit(True).alias("candidate"))
+        .union(signatures.where("copies > 1").select("node", F.lit(False)))
+        .groupBy("node")
+        .agg(F.max("candidate").alias("candidate"))
+    )
+    places = lookup_join(lines, involved, ["node"], "inner", lookup_rows=count)
+    places = materialize(places.withColumn("line", F.when(F.col("candidate"), F.col("line"))))
+    texts = materialize(_distinct(places.where("candidate")).drop("copies"))
+    return _similar_lines(postings, texts, count, matching).label(places.drop("line", "candidate"))
+
+
+def _similar_lines(postings: DataFrame, texts: DataFrame, count: int, matching: LineMatching) -> Components:
+    """The components among at most ``count`` candidates."""
 
     def compatible(one: Column, other: Column) -> Column:
         differing = reduce(add, (F.bit_count(one[word].bitwiseXOR(other[word])) for word in _PARITY_WORDS))
@@ -108,6 +119,7 @@ def similar_lines(lines: DataFrame, matching: LineMatching) -> Components:
         linked = common * (100 + matching.percent) >= sizes * matching.percent
         return paired.select("left", "right", F.inline(F.array(sets))).withColumn("linked", linked)
 
+    crowded = _among(texts, postings.where(F.col("bucket_size") > _SMALL_BUCKET), count)
     return connect_buckets(postings.join(_parities(crowded, matching), "node", "left"), compatible, verify)[0]
 
 
@@ -115,12 +127,18 @@ def _lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return (
         docs.select("doc_id", document_key().alias("doc_key"), "text")
         .select("doc_id", "doc_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", F.btrim("line", F.lit(" \t\r")))
+        .withColumn("line", _trimmed(F.col("line")))
         .where(F.substring("line", max(matching.min_chars, 1), 1) != "")
         .withColumn("node", F.xxhash64("line"))
     )
 
 
+def _trimmed(line: Column) -> Column:
+    """Trimming by a set of characters reads the whole line, so only lines with a blank end take it."""
+    padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
+
+
 def _distinct(lines: DataFrame) -> DataFrame:
     return lines.groupBy("node").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
 
@@ -130,8 +148,8 @@ def _among(lines: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
 
 
 def _fixed_width(line: str) -> Column:
-    """Four bytes per character, so that a shingle is cut out in constant time wherever it starts."""
-    return F.encode(line, "UTF-32")
+    """Two bytes per character, so that a shingle is cut out in constant time wherever it starts."""
+    return F.encode(line, "UTF-16BE")
 
 
 def _starts(wide: Column, matching: LineMatching) -> Column:

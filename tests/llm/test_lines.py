@@ -7,7 +7,8 @@ from tests.llm.support import classes, edited, prose, runs_python, similar, tabl
 
 
 def _shingles(line):
-    return {line[at : at + 8] for at in range(max(len(line) - 7, 1))}
+    wide = line.encode("utf-16-be")
+    return {wide[at : at + 16] for at in range(0, max(len(wide) - 15, 1), 2)}
 
 
 def _expected(texts):
