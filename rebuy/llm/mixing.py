@@ -54,7 +54,7 @@ def word_count(text: Column | str = "text") -> Column:
     return F.regexp_count(or_empty(text), F.lit(r"\S+"))
 
 
-def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
+def mix(docs: DataFrame, mixture: Mixture, tokens: Column | str | None = None) -> DataFrame:
     """The selected rows, once for each ``epoch`` they are in, with ``n_tokens`` and a ``shuffle_key`` to train by.
 
     ``tokens`` gives each row's size and defaults to its words. Documents are taken whole while they start
@@ -90,17 +90,17 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
     return unpacked(selected, ["n_tokens", "epoch", "shuffle_key"])
 
 
-def leaf_budgets(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
+def leaf_budgets(docs: DataFrame, mixture: Mixture, tokens: Column | str | None = None) -> DataFrame:
     """The plan that ``mix`` follows: per leaf its name at each level, the ``tokens`` it has and its ``budget``."""
     names = [F.col("path")[no].alias(level.name) for no, level in enumerate(mixture.levels)]
     return _allocate(_keyed(docs, mixture, tokens), mixture).select(*names, "tokens", "budget")
 
 
-def _keyed(docs: DataFrame, mixture: Mixture, tokens: Column | None) -> DataFrame:
+def _keyed(docs: DataFrame, mixture: Mixture, tokens: Column | str | None) -> DataFrame:
     """The packed rows with their ``path`` in the tree, their ``n_tokens`` and a ``unit`` that repeated rows share."""
     columns = [F.col(level.column) if isinstance(level.column, str) else level.column for level in mixture.levels]
     path = F.array(*(F.coalesce(column.cast("string"), F.lit(UNKNOWN)) for column in columns))
-    size = F.greatest((word_count() if tokens is None else tokens).cast("long"), F.lit(0))
+    size = F.greatest(word_count() if tokens is None else tokens, F.lit(0)).cast("long")
     rows = packed(docs, path=path, n_tokens=size, doc_key=document_key())
     return rows.withColumn("unit", F.xxhash64("doc_key", "path", "n_tokens"))
 

@@ -10,7 +10,6 @@ from rebuy.llm.mixing import Level, Mixture, leaf_budgets, mix
 from tests.llm.support import runs_python, table, with_clashes
 
 DOCS = "doc_id long, text string, domain string, lang string, source string, size long"
-SIZE = F.col("size")
 
 
 def _water_filled(capacities, weights, budget, path=()):
@@ -33,7 +32,7 @@ def test_a_shortage_goes_to_siblings_before_cousins(spark):
     supplies = [("a", "small", 10), ("a", "large", 900), ("b", "only", 900), ("c", "tiny", 20), ("c", "off", 900)]
     docs = table(spark, supplies, "domain string, source string, size long").selectExpr("*", "1 doc_id", "'' text")
     mixture = Mixture((Level("domain", "domain"), Level("source", "source", {("c", "off"): 0})), 600, max_epochs=2)
-    budgets = {row.source: row.budget for row in leaf_budgets(docs, mixture, SIZE).collect()}
+    budgets = {row.source: row.budget for row in leaf_budgets(docs, mixture, "size").collect()}
     assert budgets == {"small": 20, "large": 260, "only": 280, "tiny": 40}
 
 
@@ -50,7 +49,7 @@ def test_each_leaf_gets_a_prefix_of_its_seeded_epochs_that_just_fills_its_budget
     levels = tuple(Level(name, name, weights) for name in ("domain", "lang", "source"))
 
     selected = defaultdict(list)
-    for row in mix(table(spark, rows, DOCS), Mixture(levels, 9000, 3), SIZE).orderBy("epoch", "shuffle_key").collect():
+    for row in mix(table(spark, rows, DOCS), Mixture(levels, 9000, 3), "size").orderBy("epoch", "shuffle_key").collect():
         selected[row[2:5]].append(row)
     assert selected.keys() == budgets.keys()
     for leaf, taken in selected.items():
