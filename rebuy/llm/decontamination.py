@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rebuy.llm.batches import map_rows
 from rebuy.llm.expressions import document_key, packed, unpacked
+from rebuy.llm.footprint import small_footprint
 from rebuy.operators.joins import lookup_join
 from rebuy.session import ship_with_tasks
 from rebuy.sources.folders import materialize, materialize_counted
@@ -63,7 +64,8 @@ def find_leaks(
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block_no)
         shipped = docs.sparkSession.sparkContext.broadcast([tuple(item) for item in block.collect()])
         search = partial(_search, items=shipped, tolerance=tolerance)
-        found = materialize(map_rows(texts, search, "doc_id long, doc_key long, item_id long, distance long"))
+        with small_footprint(docs.sparkSession):
+            found = materialize(map_rows(texts, search, "doc_id long, doc_key long, item_id long, distance long"))
         shipped.destroy()
         return found
 

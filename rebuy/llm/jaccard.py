@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rebuy.llm.components import connect_buckets, with_both_sides, with_first
 from rebuy.llm.expressions import document_key, packed, seniority, unpacked
+from rebuy.llm.footprint import small_footprint
 from rebuy.llm.shingles import shared_shingles
-from rebuy.llm.shuffles import releasing_shuffles
 from rebuy.operators.joins import lookup_join
 from rebuy.sources.folders import materialize, materialize_counted
 
@@ -131,10 +131,10 @@ def _group(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
 
     A text that is not linked with its group's head becomes a group of its own, so every group is connected.
     """
-    rows, tokens = shared_shingles(docs, similarity.words)
     prefix = similarity.prefix(F.col("size"), F.col("tokens"))
-    sized = tokens.join(rows.groupBy("text_key").agg(F.max("size").alias("size")), "text_key")
-    with releasing_shuffles(docs.sparkSession):
+    with small_footprint(docs.sparkSession):
+        rows, tokens = shared_shingles(docs, similarity.words)
+        sized = tokens.join(rows.groupBy("text_key").agg(F.max("size").alias("size")), "text_key")
         sets = materialize(sized.where(F.size(prefix) > 0).withColumn("prefix_key", F.xxhash64("size", prefix)))
     grouped = with_first(sets, "prefix_key", F.col("text_key"), "node").drop("prefix_key")
     is_head = F.col("text_key") == F.col("node")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rebuy.llm.batches import map_rows
 from rebuy.llm.expressions import let, or_empty, packed, total, unpacked
+from rebuy.llm.footprint import small_footprint
 from rebuy.llm.language_model import LanguageModel
 from rebuy.operators.joins import BROADCAST_ROWS, lookup_join
 from rebuy.sources.folders import materialize, materialize_counted
@@ -106,7 +107,8 @@ def _judge(
     columns = "row_key long, host string, declared string, likelihoods array<double>"
     texts = rows.select(row_key, host, declared, text.cast("binary")).toDF("row_key", "host", "declared", "body")
     scored = map_rows(texts, score, columns)
-    evidence = materialize(scored.dropDuplicates(["row_key"]).withColumn("vote", _softmax(F.col("likelihoods"))))
+    with small_footprint(rows.sparkSession):
+        evidence = materialize(scored.dropDuplicates(["row_key"]).withColumn("vote", _softmax(F.col("likelihoods"))))
     fused = _fuse(evidence, model.languages, smoothing)
     posterior = F.col("posterior")
     best_no = F.array_position(posterior, F.array_max(posterior)).cast("int")

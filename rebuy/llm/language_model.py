@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebuy.llm.batches import map_rows
+from rebuy.llm.footprint import small_footprint
 from rebuy.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -62,7 +63,8 @@ def fit_language_model(labelled: DataFrame, label: str = "lang", sample_rows: in
     share = F.coalesce(*(F.when(F.col("label") == name, sample_rows / rows) for name, rows in sizes), F.lit(0.0))
     sample = examples.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40) < share)
     counted = map_rows(sample, _count_trigrams, "label string, feature int, seen long")
-    found = counted.groupBy("label", "feature").agg(F.sum("seen").alias("seen")).toArrow()
+    with small_footprint(labelled.sparkSession):
+        found = counted.groupBy("label", "feature").agg(F.sum("seen").alias("seen")).toArrow()
 
     languages, language_nos = np.unique(found["label"].to_numpy(), return_inverse=True)
     counts = np.zeros((_FEATURES, len(languages)))

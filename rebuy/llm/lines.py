@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rebuy.llm.components import Components, connect_buckets, shared_buckets, with_both_sides, with_first
 from rebuy.llm.expressions import document_key, let, packed, seniority, unpacked
-from rebuy.llm.shuffles import releasing_shuffles
+from rebuy.llm.footprint import small_footprint
 from rebuy.operators.joins import lookup_join
 from rebuy.sources.folders import materialize, materialize_counted
 
@@ -64,7 +64,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     if it loses all its lines. Rows without an id come last, and rows that repeat both id and text count as
     one document and are changed alike. Other columns pass through; ``lines_removed`` is replaced.
     """
-    with releasing_shuffles(docs.sparkSession):
+    with small_footprint(docs.sparkSession):
         places = _repeated_places(_lines(docs, matching), matching)
     place = seniority("line_no")
     repeats = with_first(places, "component", place).where(F.col("first") != place)

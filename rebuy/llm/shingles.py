@@ -23,12 +23,12 @@ from rebuy.sources.folders import materialize
 
 ship_with_tasks(__name__)
 
-# About this many shingles are in a task's memory at once, while packing and while counting.
-BLOCK_SHINGLES = 2_000_000
+# About this many shingles are in a task's memory at once, while it reads texts and while it counts a block.
+LOAD_SHINGLES, BLOCK_SHINGLES = 500_000, 1_500_000
 # A shingle is hot above this share of all shingles, so there are fewer than 1 / HOT_SHARE hot ones.
 HOT_SHARE = 1e-6
 # The search for hot shingles follows those that a task sees this often among the shingles it holds.
-_LOCAL_REPEATS = 4
+_LOCAL_REPEATS = 3
 # A token has its shingle's count in the upper bits, hot ones the highest, and a serial number below.
 _SERIAL_BITS, _HOT_COUNT = 48, (1 << 15) - 1
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -97,7 +97,7 @@ def _loads(texts: Iterable[tuple], words: int) -> Iterator[tuple[list[tuple], di
             sets[text_key] = shingle_set(body, words)
             held += len(sets[text_key])
         # A row's Python objects take about as much memory as twenty shingles.
-        if held + 20 * len(rows) >= BLOCK_SHINGLES:
+        if held + 20 * len(rows) >= LOAD_SHINGLES:
             yield rows, sets
             rows, sets, held = [], {}, 0
     if rows:
