@@ -24,9 +24,10 @@ ship_with_tasks(__name__)
 _STACK = ["customer_id", "stock_code"]
 _IN_ORDER = ["booked_at", "is_return", "invoice_no"]
 _STACK_COLUMNS = "customer_id long, stock_code string"
+# Times travel as text, which sorts alike and is not confined to the few centuries that pandas covers.
 _MATCHES = (
-    f"{_STACK_COLUMNS}, slice_no int, is_return int, invoice_no string, booked_at timestamp_ntz, units long, "
-    "sale_invoice_no string, sold_at timestamp_ntz"
+    f"{_STACK_COLUMNS}, slice_no int, is_return int, invoice_no string, booked_at string, units long, "
+    "sale_invoice_no string, sold_at string"
 )
 _BRIDGES = f"{_STACK_COLUMNS}, return_slice int, sale_slice int, width long, return_offset long, sale_offset long"
 
@@ -43,7 +44,7 @@ def match_returns(lines: DataFrame) -> DataFrame:
     bookings = (
         lookup_join(moving, returned, _STACK, "left_semi")
         .groupBy(*_STACK, "is_return", "invoice_no")
-        .agg(F.min("invoice_date").alias("booked_at"), F.sum(units).alias("units"))
+        .agg(F.min("invoice_date").cast("string").alias("booked_at"), F.sum(units).alias("units"))
     )
     settled = materialize(into_slices(bookings, _STACK, _IN_ORDER).groupBy("slice_no").applyInPandas(_settle, _MATCHES))
     is_open = F.col("sale_invoice_no").isNull()
@@ -53,6 +54,7 @@ def match_returns(lines: DataFrame) -> DataFrame:
     return (
         settled.where(~is_open)
         .unionByName(bridges.applyInPandas(_settle, _MATCHES))
+        .withColumns({name: F.col(name).cast("timestamp_ntz") for name in ("booked_at", "sold_at")})
         .select(
             *_STACK,
             F.col("invoice_no").alias("return_invoice_no"),
@@ -108,7 +110,7 @@ def _settle(bookings: pd.DataFrame) -> pd.DataFrame:
     return bookings.iloc[np.append(takers, unsettled)].assign(
         units=np.append(units, left[unsettled]),
         sale_invoice_no=sales["invoice_no"].to_numpy(object, na_value=None),
-        sold_at=sales["booked_at"].to_numpy(),
+        sold_at=sales["booked_at"].to_numpy(object, na_value=None),
     )
 
 

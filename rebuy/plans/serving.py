@@ -20,7 +20,6 @@ from rebuy.plans.panel import stored_panel
 from rebuy.plans.workspace import NotEnoughHistory, Workspace
 from rebuy.schemas import MODEL_CARD, PROMOTION
 from rebuy.session import run_concurrently
-from rebuy.sources.folders import materialize
 
 INCUMBENT, CHALLENGER = "incumbent", "challenger"
 

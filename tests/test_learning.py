@@ -82,7 +82,8 @@ def test_the_lookahead_effect_compares_the_same_test_rows(spark, odd_dir):
 
 def test_full_size_trees_rank_held_out_customers_at_least_as_well_as_frequency(panel):
     [fold] = PanelSizes(panel).holdout()
-    predictions = to_pandas(backtest(panel, [fold], [Boosting(), Forest()]).predictions).merge(to_pandas(panel))
+    learners = [Boosting(partitions=2), Forest()]
+    predictions = to_pandas(backtest(panel, [fold], learners).predictions).merge(to_pandas(panel))
     assert len(predictions) == 2 * fold.test_rows and predictions.purchase_probability.between(0, 1).all()
     for _, test in predictions.groupby("model"):
         floor = brute_force.auc(test.target, test.frequency) - 0.03

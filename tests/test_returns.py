@@ -33,7 +33,7 @@ def _with_stacks(lines) -> list[tuple]:
 
 
 def test_a_return_takes_the_latest_units_first_and_keeps_its_rest(spark):
-    lines = [line("1", "2024-01-01", quantity=5), line("2", "2024-01-10", quantity=2), line("3", "2024-03-01")]
+    lines = [line("1", "2024-01-01", quantity=5), line("2", "2024-01-10", quantity=2), line("3", "9999-03-01")]
     lines += [line("C4", "2024-01-10", quantity=-3), line("C5", "2024-02-01 12:00", quantity=-6)]
     first, second = datetime(2024, 1, 10), datetime(2024, 2, 1, 12)
     assert rows_of(match_returns(clean_lines(table(spark, "invoice_lines", lines)))) == [
