@@ -49,7 +49,8 @@ def test_each_leaf_gets_a_prefix_of_its_seeded_epochs_that_just_fills_its_budget
     levels = tuple(Level(name, name, weights) for name in ("domain", "lang", "source"))
 
     selected = defaultdict(list)
-    for row in mix(table(spark, rows, DOCS), Mixture(levels, 9000, 3), "size").orderBy("epoch", "shuffle_key").collect():
+    mixed = mix(table(spark, rows, DOCS), Mixture(levels, 9000, 3), "size")
+    for row in mixed.orderBy("epoch", "shuffle_key").collect():
         selected[row[2:5]].append(row)
     assert selected.keys() == budgets.keys()
     for leaf, taken in selected.items():
