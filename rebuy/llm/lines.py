@@ -22,12 +22,8 @@ from rebuy.sources.folders import materialize, materialize_counted
 
 _BLANKS = " \t\r"
 _CHAR_BYTES = 2
-# The upper bits of a shingle's hash name its bin, and the others are its rank there.
-_BIN_BITS = 5
-_BINS, _RANK_BITS = 1 << _BIN_BITS, 64 - _BIN_BITS
-# The minima of a long line are sought among this many shingles per bin, those of the lowest ranks. If more
-# bins than the limit stay empty, as when a line repeats itself, they are sought again among all its shingles.
-_CONTENDERS, _MAX_EMPTY_BINS = 3, 6
+# A signature has this many minima, a power of two.
+_BINS = 32
 # Members of buckets beyond this size get parity bitmaps.
 _SMALL_BUCKET = 3
 _PARITY_WORDS = [f"parity_{no}" for no in range(16)]
@@ -39,7 +35,7 @@ _NUMBERS_PER_ROW = 16
 class LineMatching:
     """Lines match if their sets of ``shingle_chars`` characters have a Jaccard similarity of ``percent`` or more.
 
-    The default bands propose about 99 percent of the pairs at a similarity of 0.8 and all but 0.01 percent at 0.9.
+    The default bands propose about 99 percent of the pairs at a similarity of 0.8, and more above it.
     Lines of fewer than ``min_chars`` characters are left alone. In shingles, as in UTF-16, a character beyond the
     basic plane counts as two.
     """
@@ -86,7 +82,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 def _repeated_places(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The place and ``component`` of every line that has a copy or a candidate."""
-    signatures = _signatures(lines, matching)
+    signatures = materialize(_signatures(_distinct(lines), matching))
     # The most frequent spelling of a line is its likely original, and so the best first pivot.
     rank = (-F.col("copies")).alias("rank")
     postings = shared_buckets(signatures.select("node", rank, F.explode("bands").alias("bucket")))
@@ -119,7 +115,8 @@ def _similar_lines(postings: DataFrame, texts: DataFrame, count: int, matching:
         linked = common * (100 + matching.percent) >= sizes * matching.percent
         return paired.select("left", "right", F.inline(F.array(sets))).withColumn("linked", linked)
 
-    crowded = _among(texts, postings.where(F.col("bucket_size") > _SMALL_BUCKET), count)
+    crowding = postings.where(F.col("bucket_size") > _SMALL_BUCKET).select("node").distinct()
+    crowded = lookup_join(texts, crowding, ["node"], "left_semi", lookup_rows=count)
     return connect_buckets(postings.join(_parities(crowded, matching), "node", "left"), compatible, verify)[0]
 
 
@@ -143,10 +140,6 @@ def _distinct(lines: DataFrame) -> DataFrame:
     return lines.groupBy("node").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
 
 
-def _among(lines: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
-    return lookup_join(lines, wanted.select("node").distinct(), ["node"], "left_semi", lookup_rows=count)
-
-
 def _fixed_width(line: str) -> Column:
     """Two bytes per character, so that a shingle is cut out in constant time wherever it starts."""
     return F.encode(line, "UTF-16BE")
@@ -168,40 +161,31 @@ def _shingle_set(line: str, matching: LineMatching) -> Column:
     return F.array_distinct(let(_fixed_width(line), shingles))
 
 
-def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The stored ``bands`` and ``copies`` of each distinct line."""
-    signed = _min_hashes(_distinct(lines), matching, pruned=True)
-    signed, _, count = materialize_counted(signed, F.col("sparse"))
-    if not count:
-        return signed
-    again = _min_hashes(_distinct(_among(lines, signed.where("sparse"), count)), matching, pruned=False)
-    return signed.where(~F.col("sparse")).unionByName(materialize(again))
+def _signatures(distinct: DataFrame, matching: LineMatching) -> DataFrame:
+    """The ``bands`` of each line by one-permutation MinHash: a shingle is hashed once, and each bin keeps its lowest.
 
+    An empty bin borrows from the nearest full one. The shingles stream into the minima in generated code
+    and are never shuffled.
+    """
+    wide, minima = F.col("wide"), F.col("minima")
 
-def _min_hashes(distinct: DataFrame, matching: LineMatching, pruned: bool) -> DataFrame:
-    """One-permutation MinHash: every shingle is hashed once, and each bin keeps its lowest.
+    def filled(least: Column, bin_no: Column) -> Column:
+        return F.coalesce(least, *(minima[bin_no.bitwiseXOR(distance)] for distance in range(1, _BINS)))
 
-    Flipping the bin bits puts one bin's hashes first and its neighbours' next, so an empty bin borrows from
-    the nearest full one. The shingles stream into the minima in generated code and are never shuffled.
-    """
-    wide, shingle = F.col("wide"), F.col("shingle")
-    contending = F.least(_CONTENDERS * _BINS * _CHAR_BYTES / F.length(wide), F.lit(1.0)) if pruned else F.lit(1.0)
-    minima = [F.min(shingle.bitwiseXOR((no << _RANK_BITS) - (1 << 63))) for no in range(_BINS)]
-    borrowed = F.filter("minima", lambda least: F.shiftright(least, _RANK_BITS) != -_BINS // 2)
+    lowest = [F.expr(f"min(shingle) FILTER (WHERE bin_no = {no})") for no in range(_BINS)]
     bands = [
-        F.xxhash64(F.lit(no), *(F.col("minima")[bin_no] for bin_no in bins))
+        F.xxhash64(F.lit(no), *(minima[bin_no] for bin_no in bins))
         for no, bins in enumerate(islice(_band_bins(matching), matching.bands))
     ]
-    sparse = (F.col("rank_limit") < 1 << _RANK_BITS) & (F.size(borrowed) > _MAX_EMPTY_BINS)
     return (
         distinct.select("node", "copies", _fixed_width("line").alias("wide"))
-        .withColumn("rank_limit", (contending * float(1 << _RANK_BITS)).cast("long"))
         .withColumn("start", F.explode(_starts(wide, matching)))
         .withColumn("shingle", _shingle(wide, F.col("start"), matching))
-        .where((shingle.bitwiseAND((1 << _RANK_BITS) - 1) < F.col("rank_limit")) | (F.col("start") == 1))
-        .groupBy("node", "copies", "rank_limit")
-        .agg(F.array(*minima).alias("minima"))
-        .select("node", "copies", F.array(*bands).alias("bands"), sparse.alias("sparse"))
+        .withColumn("bin_no", F.col("shingle").bitwiseAND(_BINS - 1))
+        .groupBy("node", "copies")
+        .agg(F.array(*lowest).alias("minima"))
+        .withColumn("minima", F.transform(minima, filled))
+        .select("node", "copies", F.array(*bands).alias("bands"))
     )
 
 
