@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rebuy.llm.expressions import let, or_empty, running
 from rebuy.operators.joins import lookup_join
 from rebuy.operators.ranking import with_running_totals
-from rebuy.sources.folders import materialize, materialize_counted
+from rebuy.sources.folders import materialize_counted
 
 _CHAR_BYTES = 4
 _IN_ORDER = ("unnumbered", "position", "turn_no", "role", "text")
@@ -75,8 +75,8 @@ def format_conversations(
     """Render the ``turns`` of each ``conv_id`` as rows of ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
 
     The spans give the (start, end) of the trained roles' texts in code points from 0, the end exclusive.
-    A conversation is one row with part 0 unless it is longer than ``part_chars``. Then no task holds all of
-    it: part n has the turns that begin in the n-th stretch of that length. A turn is never cut.
+    A conversation is one row that ``is_whole`` unless it is longer than ``part_chars``. Then no task holds all
+    of it: part n has the turns that begin in the n-th stretch of that length, from 0. A turn is never cut.
 
     The records of a conversation follow the column ``position``, nulls last, and tied ones their roles and
     texts. Repeated rows are repeated turns, null roles and texts are empty, and the records without an id
@@ -86,7 +86,7 @@ def format_conversations(
     turns = records.select("conv_id", place.alias("position"), F.posexplode_outer("turns").alias("turn_no", "turn"))
     role, text = or_empty("turn.role"), or_empty("turn.text")
     markers = len("".join(astuple(template))) + 1
-    escaped = materialize(
+    sized = (
         turns.where(F.col("turn_no").isNotNull())
         .select("conv_id", "position", "turn_no", role.alias("role"), text.alias("text"))
         .withColumn("unnumbered", F.col("position").isNull())
@@ -94,8 +94,8 @@ def format_conversations(
         .withColumn("chars", sum(F.length(template.escape(F.col(name))) for name in ("role", "text")) + markers)
     )
     parts = (
-        _with_parts(escaped, part_chars)
-        .groupBy("conv_id", "part")
+        _with_parts(sized, part_chars)
+        .groupBy("conv_id", "part", "is_whole")
         .agg(F.sort_array(F.collect_list(F.struct(*_IN_ORDER, "chars"))).alias("turns"))
     )
 
@@ -115,6 +115,7 @@ def format_conversations(
         "part",
         F.array_join(F.transform("turns", rendered), "").alias("formatted"),
         F.array_compact(F.zip_with("turns", running(F.col("turns.chars")), loss_span)).alias("loss_spans"),
+        "is_whole",
     )
 
 
@@ -123,7 +124,7 @@ def _with_parts(turns: DataFrame, part_chars: int) -> DataFrame:
     sizes = turns.groupBy("conv_key").agg(F.sum("chars").alias("chars"))
     overlong, count = materialize_counted(sizes.where(F.col("chars") > part_chars).select("conv_key"))
     whole = lookup_join(turns, overlong, ["conv_key"], "left_anti", lookup_rows=count)
-    whole = whole.withColumn("part", F.lit(0).cast("long"))
+    whole = whole.withColumns({"part": F.lit(0).cast("long"), "is_whole": F.lit(True)})
     if not count:
         return whole
     distinct = (
@@ -134,4 +135,4 @@ def _with_parts(turns: DataFrame, part_chars: int) -> DataFrame:
     placed = with_running_totals(distinct, ["conv_key"], _IN_ORDER, {"offset": F.col("chars") * F.col("copies")})
     copies = placed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     part = F.call_function("div", F.col("offset_before") + F.col("copy") * F.col("chars"), F.lit(part_chars))
-    return whole.unionByName(copies.select(*turns.columns, part.alias("part")))
+    return whole.unionByName(copies.select(*turns.columns, part.alias("part"), F.lit(False).alias("is_whole")))

@@ -52,7 +52,7 @@ def test_a_new_nested_layout_needs_only_a_declaration(spark):
     layouts = {"log": [Messages("by.name", "said", "log.lines", {"me": "user"})]}
     turns = canonical_turns(table(spark, [(1, json.dumps(record))], RECORDS), layouts=layouts)
     assert format_conversations(turns).collect() == [
-        (1, 0, "<turn>user<text>Hi</turn>\n<turn>assistant<text>Hello</turn>\n", [(47, 52)])
+        (1, 0, "<turn>user<text>Hi</turn>\n<turn>assistant<text>Hello</turn>\n", [(47, 52)], True)
     ]
 
 
