@@ -181,11 +181,13 @@ class Calendar:
 
     def with_distinct_count(self, windows: DataFrame, lines: DataFrame, column: str, name: str) -> DataFrame:
         """Add the exact number of a column's distinct observed values to rows of customer and ``cutoff_no``."""
+        # Catalyst drops a constant grouping key, so with a single mask the last grouping needs no shuffle.
+        first_no = F.lit(0).alias("first_no") if len(self.cutoffs) <= _MASK_BITS else F.col("first_no")
         counts = (
             self.with_masks(lines, mask=lambda cutoff: cutoff.observed)
             .groupBy("customer_id", "first_no", column)
             .agg(F.bit_or("mask").alias("mask"))
-            .groupBy("customer_id", "first_no")
+            .groupBy("customer_id", first_no)
             .agg(self.per_bit("sum(getbit(mask, {bit}))").alias("counts"))
             .groupBy("customer_id")
             .agg(F.map_from_entries(F.collect_list(F.struct("first_no", "counts"))).alias(name))

@@ -86,6 +86,11 @@ def test_unselected_features_cost_nothing(spark, odd_dir):
     assert "stock_code" not in plan and "description" not in plan
 
 
+def test_product_counts_come_together_by_customer_in_one_shuffle(spark, odd_dir):
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", physical_plan(inputs.panel(spark, odd_dir)))
+    assert len(shuffles) == 6 and all("stock_code" in keys for keys in shuffles if "first_no" in keys)
+
+
 def test_an_accounts_rows_in_one_task_grow_neither_with_its_invoices_nor_with_the_cluster(spark, many_slices):
     def account(session, invoices):
         raw = session.range(invoices).selectExpr(
