@@ -1,6 +1,6 @@
 """Session settings that keep the memory and disk of a chain of stored steps small."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -11,15 +11,20 @@ _SETTINGS = {
     # Each batch of texts is held several times over, outside the heap, on its way to Python.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
+# For steps that store mostly hashes, on which Parquet would build dictionaries only to discard them.
+PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
+# For aggregations whose keys are nearly all different, and so always miss the small first-level hash map.
+DISTINCT_KEYS = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
 
 
 @contextmanager
-def small_footprint(spark: SparkSession) -> Iterator[None]:
-    """Run the enclosed actions with those of the settings that the session does not name itself."""
-    unset = [name for name in _SETTINGS if spark.conf.get(name, None) is None]
+def small_footprint(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Run the enclosed actions with those of the settings, and of ``more``, that the session does not name itself."""
+    settings = {**_SETTINGS, **(more or {})}
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, _SETTINGS[name])
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name in unset:

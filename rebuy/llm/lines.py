@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rebuy.llm.components import Components, connect_buckets, shared_buckets, with_both_sides, with_first
 from rebuy.llm.expressions import document_key, let, packed, seniority, unpacked
-from rebuy.llm.footprint import small_footprint
+from rebuy.llm.footprint import DISTINCT_KEYS, PLAIN_ENCODING, small_footprint
 from rebuy.operators.joins import lookup_join
 from rebuy.sources.folders import materialize, materialize_counted
 
@@ -60,7 +60,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     if it loses all its lines. Rows without an id come last, and rows that repeat both id and text count as
     one document and are changed alike. Other columns pass through; ``lines_removed`` is replaced.
     """
-    with small_footprint(docs.sparkSession):
+    with small_footprint(docs.sparkSession, PLAIN_ENCODING):
         places = _repeated_places(_lines(docs, matching), matching)
     place = seniority("line_no")
     repeats = with_first(places, "component", place).where(F.col("first") != place)
@@ -85,7 +85,8 @@ def _repeated_places(lines: DataFrame, matching: LineMatching) -> DataFrame:
     signatures = materialize(_signatures(_distinct(lines), matching))
     # The most frequent spelling of a line is its likely original, and so the best first pivot.
     rank = (-F.col("copies")).alias("rank")
-    postings = shared_buckets(signatures.select("node", rank, F.explode("bands").alias("bucket")))
+    with small_footprint(lines.sparkSession, DISTINCT_KEYS):
+        postings = shared_buckets(signatures.select("node", rank, F.explode("bands").alias("bucket")))
     involved, count = materialize_counted(
         postings.select("node", F.lit(True).alias("candidate"))
         .union(signatures.where("copies > 1").select("node", F.lit(False)))
@@ -108,18 +109,30 @@ def _similar_lines(postings: DataFrame, texts: DataFrame, count: int, matching:
         return F.coalesce(may_link, F.lit(True))
 
     def verify(pairs: DataFrame, count: int) -> DataFrame:
-        paired = with_both_sides(pairs, count, texts)
-        sets = F.struct(*(_shingle_set(f"{side}.line", matching).alias(f"{side}_set") for side in ("one", "other")))
-        common = F.size(F.array_intersect("one_set", "other_set")).cast("long")
-        sizes = F.size("one_set").cast("long") + F.size("other_set")
-        linked = common * (100 + matching.percent) >= sizes * matching.percent
-        return paired.select("left", "right", F.inline(F.array(sets))).withColumn("linked", linked)
+        return _verified(with_both_sides(pairs, count, texts), matching)
 
     crowding = postings.where(F.col("bucket_size") > _SMALL_BUCKET).select("node").distinct()
     crowded = lookup_join(texts, crowding, ["node"], "left_semi", lookup_rows=count)
     return connect_buckets(postings.join(_parities(crowded, matching), "node", "left"), compatible, verify)[0]
 
 
+def _verified(paired: DataFrame, matching: LineMatching) -> DataFrame:
+    """Whether the exact Jaccard similarity of each pair's lines, ``one`` and ``other``, makes it ``linked``.
+
+    Counting a repeated shingle every time can only overstate the union. A pair that is linked even so needs
+    no set of all its shingles.
+    """
+    common = F.col("common")
+    most_union = F.size("one") - common + F.size("other")
+    union = F.size(F.array_union("one", "other")).cast("long")
+    linked = (common * 100 >= most_union * matching.percent) | (common * 100 >= union * matching.percent)
+    return (
+        paired.select("left", "right", *(_shingles(f"{side}.line", matching).alias(side) for side in ("one", "other")))
+        .withColumn("common", F.size(F.array_intersect("one", "other")).cast("long"))
+        .select("left", "right", linked.alias("linked"))
+    )
+
+
 def _lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return (
         docs.select("doc_id", document_key().alias("doc_key"), "text")
@@ -154,11 +167,13 @@ def _shingle(wide: Column, start: Column, matching: LineMatching) -> Column:
     return F.xxhash64(F.substring(wide, start, F.lit(matching.shingle_chars * _CHAR_BYTES)))
 
 
-def _shingle_set(line: str, matching: LineMatching) -> Column:
+def _shingles(line: str, matching: LineMatching) -> Column:
+    """The hash of the shingle at each place of a line, repeats included."""
+
     def shingles(wide: Column) -> Column:
         return F.transform(_starts(wide, matching), lambda start: _shingle(wide, start, matching))
 
-    return F.array_distinct(let(_fixed_width(line), shingles))
+    return let(_fixed_width(line), shingles)
 
 
 def _signatures(distinct: DataFrame, matching: LineMatching) -> DataFrame:
@@ -172,6 +187,7 @@ def _signatures(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     def filled(least: Column, bin_no: Column) -> Column:
         return F.coalesce(least, *(minima[bin_no.bitwiseXOR(distance)] for distance in range(1, _BINS)))
 
+    has_empty_bin = reduce(or_, (minima[no].isNull() for no in range(_BINS)))
     lowest = [F.expr(f"min(shingle) FILTER (WHERE bin_no = {no})") for no in range(_BINS)]
     bands = [
         F.xxhash64(F.lit(no), *(minima[bin_no] for bin_no in bins))
@@ -182,9 +198,9 @@ def _signatures(distinct: DataFrame, matching: LineMatching) -> DataFrame:
         .withColumn("start", F.explode(_starts(wide, matching)))
         .withColumn("shingle", _shingle(wide, F.col("start"), matching))
         .withColumn("bin_no", F.col("shingle").bitwiseAND(_BINS - 1))
-        .groupBy("node", "copies")
-        .agg(F.array(*lowest).alias("minima"))
-        .withColumn("minima", F.transform(minima, filled))
+        .groupBy("node")
+        .agg(F.expr("max(copies) FILTER (WHERE start = 1)").alias("copies"), F.array(*lowest).alias("minima"))
+        .withColumn("minima", F.when(has_empty_bin, F.transform(minima, filled)).otherwise(minima))
         .select("node", "copies", F.array(*bands).alias("bands"))
     )
 
@@ -205,9 +221,11 @@ def _parities(texts: DataFrame, matching: LineMatching) -> DataFrame:
     word_no = F.pmod(F.shiftright("shingle", 6), F.lit(len(_PARITY_WORDS)))
     bit = F.expr("shiftleft(1L, int(shingle & 63))")
     flips = [(F.col("word_no") == no).cast("long") * F.col("bit") for no in range(len(_PARITY_WORDS))]
+    # No set is empty. The outer explode spares the filter for empty ones, which would build each set again.
     return (
         texts.repartition("node")
-        .select("node", F.explode(_shingle_set("line", matching)).alias("shingle"))
+        .select("node", F.array_distinct(_shingles("line", matching)).alias("shingles"))
+        .select("node", F.explode_outer("shingles").alias("shingle"))
         .select("node", word_no.alias("word_no"), bit.alias("bit"))
         .groupBy("node")
         .agg(F.count("*").alias("size"), *(F.bit_xor(flip).alias(word) for flip, word in zip(flips, _PARITY_WORDS)))

@@ -2,7 +2,7 @@
 
 import random
 
-from rebuy.llm.lines import LineMatching, dedup_lines
+from rebuy.llm.lines import LineMatching, _verified, dedup_lines
 from tests.llm.support import classes, edited, prose, runs_python, similar, table, with_clashes
 
 
@@ -49,6 +49,26 @@ def test_the_default_bands_find_pairs_just_above_the_threshold_and_none_below(sp
     assert len(found & barely) >= 0.98 * len(barely)
 
 
+def test_verification_is_exact_for_lines_that_repeat_their_own_shingles(spark):
+    rng = random.Random(3)
+    originals = [prose(rng, rng.randint(2, 30)) for _ in range(400)]
+    versions = [(words, edited(rng, words, 1)) for words in originals]
+    pairs = [tuple(" ".join(words * rng.randint(1, 3)) for words in pair) for pair in versions]
+    pairs += [("abcdefghijk", "abcdefghijkl"), ("abcdefghij", "abcdefghijk")]
+    rows = table(spark, [(no, *pair) for no, pair in enumerate(pairs)], "no long, one string, other string")
+    sides = (f"named_struct('line', {side}) AS {side}" for side in ("one", "other"))
+    verdicts = _verified(rows.selectExpr("no AS left", "no AS right", *sides), LineMatching())
+    expected = [similar(*map(_shingles, pair), 80) for pair in pairs]
+    assert [row.linked for row in sorted(verdicts.collect())] == expected
+    assert expected[-2:] == [True, False] and 50 < sum(expected) < 350
+
+
+def test_the_sessions_settings_are_left_as_they_were(spark):
+    before = spark.conf.getAll
+    dedup_lines(table(spark, [(1, "same\nsame")]))
+    assert spark.conf.getAll == before
+
+
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     rows = [(2, "same\nown\nsame"), (2, "same\nown\nsame"), (None, "same\nunnamed"), (3, "same")]
     docs = with_clashes(table(spark, rows), "removed", "LINES_REMOVED")
