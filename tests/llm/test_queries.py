@@ -48,6 +48,16 @@ def test_the_secret_digests_follow_from_the_spans(spark, data_dir, documents):
         assert row.base_sha256 == hashlib.sha256(",".join(known).encode()).hexdigest()
 
 
+def test_an_assignment_is_digested_from_its_keyword_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ["😀 API_Key' : '" + "0f" * 12, "password = short", None]
+    pd.DataFrame({"doc_id": [1, 2, 3], "text": texts}).to_parquet(table_path(str(tmp_path), "documents"))
+    scanned = sorted(queries.secret_scan(spark, str(tmp_path)).collect())
+    digests = [hashlib.sha256(spans).hexdigest() for spans in (b"assign:2:38,hex:14:38", b"", b"")]
+    assert [row.base_sha256 for row in scanned] == digests
+    assert [(row.n_assign, row.n_access, row.n_hex) for row in scanned] == [(1, 0, 1), (0, 0, 0), (0, 0, 0)]
+
+
 def test_no_line_is_left_twice_and_most_distinct_ones_stay(spark, data_dir, documents):
     deduped = to_pandas(queries.line_dedup(spark, data_dir))
     before, after = (Counter(filter(None, "\n".join(rows.text).split("\n"))) for rows in (documents, deduped))
