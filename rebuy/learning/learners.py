@@ -5,19 +5,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rebuy.learning.ensembles import fit_boosting, fit_forest
 from rebuy.learning.folds import TrainingSet
 from rebuy.learning.inputs import MODEL_INPUTS
 from rebuy.learning.logistic import fit_logistic
-from rebuy.learning.models import BOOSTING, FOREST, LOGISTIC, alike_together
+from rebuy.learning.models import BOOSTING, FOREST, LOGISTIC
 from rebuy.schemas import PANEL_KEY
 from rebuy.session import shuffle_partitions
-from rebuy.sources.folders import enable_checkpoints
+
+# Tree training passes over its rows often, so it takes no more tasks than cores until each has this many rows.
+TASK_ROWS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -48,10 +50,10 @@ class Logistic(Learner):
 
 @dataclass(frozen=True)
 class _Trees(Learner):
-    """An MLlib tree ensemble on unscaled inputs.
+    """A tree ensemble on unscaled inputs.
 
-    ``partitions`` is the number of tasks per pass. It defaults to the session's shuffle partitions, or to its
-    cores if it names none. MLlib samples by position, so pin it to get the same trees on every cluster.
+    ``partitions`` is the most tasks per pass. It defaults to the session's shuffle partitions, or to its
+    cores if it names none. Rows are sampled by their keys, so it has no effect on the trees.
     """
 
     seed: int = 42
@@ -59,25 +61,24 @@ class _Trees(Learner):
 
     @abstractmethod
     def _classifier(self) -> Estimator:
-        """The configured MLlib estimator."""
+        """The settings, as the MLlib estimator of the same method."""
 
-    def fit(self, panel: DataFrame, trainings: Sequence[TrainingSet]) -> list[PipelineModel]:
-        enable_checkpoints(panel.sparkSession)
-        assembler = VectorAssembler(inputCols=list(self.inputs), outputCol="features")
-        pipeline = Pipeline(stages=[assembler, self._classifier()])
-        return [pipeline.fit(self._training_rows(panel, training)) for training in trainings]
-
-    def _training_rows(self, panel: DataFrame, training: TrainingSet) -> DataFrame:
-        """The rows in a layout that only the data and the number of partitions decide, also after a lost executor."""
-        partitions = self.partitions or shuffle_partitions(panel.sparkSession)
-        weight = F.when(F.col("target") == 1, training.class_weight(1)).otherwise(training.class_weight(0))
+    def _training_rows(self, panel: DataFrame, *trainings: TrainingSet) -> DataFrame:
+        """Cutoff date, target, seeded hash and inputs of the rows that any of the sets holds, evenly spread."""
+        widest = max(trainings, key=lambda training: training.last_cutoff)
+        row_hash = F.xxhash64(*PANEL_KEY.names, F.lit(self.seed)).alias("row_hash")
         return (
-            panel.where(training.holds_row())
-            .repartition(partitions, *PANEL_KEY.names)
-            .sortWithinPartitions(*alike_together(self.inputs), *PANEL_KEY.names)
-            .select(*self.inputs, "target", weight.alias("class_weight"))
+            panel.where(widest.holds_row())
+            .select("cutoff_date", "target", row_hash, *(F.col(name).cast("double") for name in self.inputs))
+            .repartition(self.partitions or shuffle_partitions(panel.sparkSession), "row_hash")
         )
 
+    def _in_tasks(self, panel: DataFrame, *trainings: TrainingSet) -> DataFrame:
+        """The training rows in as few whole waves of tasks as their number allows."""
+        cores = panel.sparkSession.sparkContext.defaultParallelism
+        waves = sum(training.rows for training in trainings) // (cores * TASK_ROWS) + 1
+        return self._training_rows(panel, *trainings).coalesce(waves * cores)
+
 
 @dataclass(frozen=True)
 class Forest(_Trees):
@@ -89,15 +90,17 @@ class Forest(_Trees):
     min_leaf_rows: int = 10
     inputs_per_split: int = 3
 
+    def fit(self, panel: DataFrame, trainings: Sequence[TrainingSet]) -> list[PipelineModel]:
+        forests = [fit_forest(self._in_tasks(panel, training), training, self._classifier()) for training in trainings]
+        return [PipelineModel([forest]) for forest in forests]
+
     def _classifier(self) -> Estimator:
         return RandomForestClassifier(
             labelCol="target",
-            weightCol="class_weight",
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=str(self.inputs_per_split),
-            cacheNodeIds=True,
             seed=self.seed,
         )
 
@@ -112,6 +115,11 @@ class Boosting(_Trees):
     max_depth: int = 3
     row_share: float = 0.85
     input_share: float = 0.85
+    shares_passes: ClassVar[bool] = True
+
+    def fit(self, panel: DataFrame, trainings: Sequence[TrainingSet]) -> list[PipelineModel]:
+        models = fit_boosting(self._in_tasks(panel, *trainings), trainings, self._classifier()) if trainings else []
+        return [PipelineModel([model]) for model in models]
 
     def _classifier(self) -> Estimator:
         return GBTClassifier(

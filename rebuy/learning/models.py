@@ -1,11 +1,12 @@
 """What can be done with a fitted model, whichever of the three kinds it is."""
 
+from base64 import b64decode, b64encode
 from collections.abc import Sequence
+from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuy.learning.inputs import Scaling
+from rebuy.learning.trees import NODE, binned, total_value
 from rebuy.schemas import FEATURE_IMPORTANCE
 from rebuy.sources.tables import literal_table
 
@@ -49,7 +51,63 @@ class LogisticModel(Transformer, HasInputCols, DefaultParamsReadable, DefaultPar
         return dataset.withColumn("purchase_probability", 1 / (1 + F.exp(-log_odds)))
 
 
-_NAMES = {LogisticModel: LOGISTIC, RandomForestClassificationModel: FOREST, GBTClassificationModel: BOOSTING}
+class _TreesModel(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """A pipeline stage that bins the inputs and adds up the leaves that a row reaches."""
+
+    edges = Param(Params._dummy(), "edges", "bin edges per input", TypeConverters.toListListFloat)
+    nodes = Param(Params._dummy(), "nodes", "each tree's nodes in base 64", TypeConverters.toListString)
+
+    @classmethod
+    def of(cls, inputs: Sequence[str], edges: list[list[float]], trees: Sequence[np.ndarray]) -> Self:
+        """The stage for one grown ensemble."""
+        nodes = [b64encode(tree.tobytes()).decode() for tree in trees]
+        return cls()._set(inputCols=list(inputs), edges=edges, nodes=nodes)
+
+    @property
+    def trees(self) -> list[np.ndarray]:
+        """The nodes of each tree."""
+        return [np.frombuffer(b64decode(nodes), NODE) for nodes in self.getOrDefault(self.nodes)]
+
+    def _gains(self) -> list[np.ndarray]:
+        return [np.bincount(tree["input"], tree["gain"], len(self.getInputCols())) for tree in self.trees]
+
+    def _total(self) -> Column:
+        trees, edges = self.trees, self.getOrDefault(self.edges)
+
+        @F.arrow_udf("double")
+        def leaf_total(*columns: pa.Array) -> pa.Array:
+            return pa.array(total_value(trees, binned(columns, edges), np.zeros(len(columns[0]))))
+
+        return leaf_total(*(F.col(name).cast("double") for name in self.getInputCols()))
+
+
+class ForestModel(_TreesModel):
+    """Trees whose leaves hold probabilities, which are averaged."""
+
+    def importances(self) -> np.ndarray:
+        """Each input's share of a tree's split gain, averaged over the trees."""
+        return _shares(sum(map(_shares, self._gains())))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("purchase_probability", self._total() / len(self.getOrDefault(self.nodes)))
+
+
+class BoostedModel(_TreesModel):
+    """Trees whose leaves add up to half the log odds."""
+
+    def importances(self) -> np.ndarray:
+        """Each input's share of the split gain of all trees."""
+        return _shares(sum(self._gains()))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("purchase_probability", 1 / (1 + F.exp(-2 * self._total())))
+
+
+def _shares(amounts: np.ndarray) -> np.ndarray:
+    return amounts / (amounts.sum() or 1)
+
+
+_NAMES = {LogisticModel: LOGISTIC, ForestModel: FOREST, BoostedModel: BOOSTING}
 
 
 def model_name(model: PipelineModel) -> str:
@@ -57,17 +115,9 @@ def model_name(model: PipelineModel) -> str:
     return _NAMES[type(model.stages[-1])]
 
 
-def alike_together(inputs: Sequence[str]) -> list[Column]:
-    """A row order in which neighbours take the same paths through the trees, which suits the CPU caches."""
-    return [F.floor(F.log1p(F.abs(name))) for name in inputs if name != "cutoff_month"]
-
-
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``purchase_probability`` to rows that hold the model's inputs."""
-    if model_name(model) == LOGISTIC:
-        return model.transform(rows)
-    scored = model.transform(rows.sortWithinPartitions(*alike_together(model.stages[0].getInputCols())))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("purchase_probability"))
+    return model.transform(rows)
 
 
 def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -76,7 +126,7 @@ def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
     if model_name(model) == LOGISTIC:
         importance = {name: abs(classifier.terms[name]) for name in inputs}
     else:
-        importance = dict(zip(inputs, classifier.featureImportances.toArray().tolist()))
+        importance = dict(zip(inputs, classifier.importances().tolist()))
     ranking = sorted(inputs, key=lambda name: (-importance[name], name))
     report = [(name, model_name(model), importance[name], place) for place, name in enumerate(ranking, 1)]
     return literal_table(spark, report, FEATURE_IMPORTANCE).orderBy("place")

@@ -97,7 +97,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
-    """Give iterative MLlib jobs a place to cut their lineage, unless the session has one."""
+    """Give iterative jobs a place to cut their lineage, unless the session has one."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
 
