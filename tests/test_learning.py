@@ -18,7 +18,7 @@ from rebuy.learning.learners import Boosting, Forest
 from rebuy.learning.models import feature_importance, model_name, score
 from rebuy.queries import inputs, models
 from rebuy.schemas import DOUBLE, FEATURES, LONG, schema_of
-from rebuy.sources.folders import materialize
+from rebuy.sources.folders import materialize, materialize_counted
 from rebuy.sources.stored import StoredModel
 from rebuy.sources.tables import literal_table
 from tests import brute_force
@@ -90,6 +90,12 @@ def test_full_size_trees_rank_held_out_customers_at_least_as_well_as_frequency(p
         assert brute_force.auc(test.target, test.purchase_probability) >= floor > 0.6
 
 
+def test_a_forest_scores_in_a_session_that_has_observed_metrics(panel):
+    observed, rows = materialize_counted(panel)
+    [model] = Forest(trees=3).fit(observed, [PanelSizes(observed).whole()])
+    assert score(model, observed).where(F.col("purchase_probability").between(0, 1)).count() == rows
+
+
 def test_the_training_layout_follows_the_setting_and_not_the_size(panel):
     sizes = PanelSizes(panel)
     for training in (sizes.folds()[0].training, sizes.whole(), replace(sizes.whole(), rows=10**9)):
