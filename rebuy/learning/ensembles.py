@@ -21,7 +21,17 @@ from pyspark.sql import functions as F
 
 from rebuy.learning.folds import TrainingSet
 from rebuy.learning.models import BoostedModel, ForestModel
-from rebuy.learning.trees import BINS, binned, deepened, frontier, leaf_numbers, leaves, total_value, tried_inputs
+from rebuy.learning.trees import (
+    BINS,
+    binned,
+    deepened,
+    frontier,
+    leaf_numbers,
+    leaves,
+    pruned,
+    total_value,
+    tried_inputs,
+)
 from rebuy.session import ship_with_tasks
 from rebuy.sources.folders import enable_checkpoints
 
@@ -61,7 +71,7 @@ def fit_forest(rows: DataFrame, training: TrainingSet, settings: RandomForestCla
                 trees.update(by_tree.mapPartitions(partial(_split_trees, trees=growing, **sampling, **rule)).collect())
     finally:
         blocks.unpersist()
-    return ForestModel.of(inputs, edges, [_within(tree, settings.getMaxDepth()) for tree in trees.values()])
+    return ForestModel.of(inputs, edges, [pruned(_within(tree, settings.getMaxDepth())) for tree in trees.values()])
 
 
 def fit_boosting(rows: DataFrame, trainings: Sequence[TrainingSet], settings: GBTClassifier) -> list[BoostedModel]:

@@ -52,7 +52,7 @@ def leaf_numbers(tree: np.ndarray, bins: np.ndarray, row_nos: np.ndarray | None
         low, high = below(left), below(left + 1)
         return low ^ (bins[position] > cut).view(np.uint8) * (low ^ high)
 
-    nodes = below(0) if len(tree) > 1 else np.zeros(rows, np.uint8)
+    nodes = below(0) if tree["left"][0] else np.zeros(rows, np.uint8)
     nodes = nodes if row_nos is None else nodes.take(row_nos)
     if deeper := range(_COLUMN_LEVELS, tree["depth"][-1]):
         starts, lefts, cuts = tree["input"].astype(np.intp) * rows, tree["left"].astype(np.intp), tree["cut"].copy()
@@ -94,3 +94,15 @@ def deepened(tree: np.ndarray, tried: np.ndarray, histograms: Sequence[np.ndarra
     grown["input"][parents], grown["cut"][parents] = tried[split, choice], cut
     grown["left"][parents], grown["gain"][parents] = len(tree) + 2 * np.arange(len(split)), gains.max(axis=1)[split]
     return grown
+
+
+def pruned(tree: np.ndarray) -> np.ndarray:
+    """The tree with a leaf in place of each branch whose leaves all favour the same class."""
+    tree = tree.copy()
+    favours_buyers = tree["value"] > 0.5
+    for depth in reversed(range(tree["depth"][-1])):
+        parents = np.flatnonzero((tree["depth"] == depth) & (tree["cut"] < BINS))
+        low, is_leaf = tree["left"][parents], tree["cut"] == BINS
+        merged = parents[is_leaf[low] & is_leaf[low + 1] & (favours_buyers[low] == favours_buyers[low + 1])]
+        tree["left"][merged], tree["cut"][merged], tree["gain"][merged] = merged, BINS, 0
+    return tree
