@@ -21,6 +21,13 @@ def into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
     return materialize(rows.repartitionByRange(*by, *order).withColumn("slice_no", F.spark_partition_id()))
 
 
+def into_short_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], max_rows: int) -> DataFrame:
+    """Like ``into_slices``, with as many slices as it takes to keep each within ``max_rows``; the numbers have gaps."""
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    slice_no = F.call_function("div", F.monotonically_increasing_id(), F.lit(max_rows))
+    return materialize(in_order.withColumn("slice_no", slice_no))
+
+
 def with_running_totals(
     rows: DataFrame,
     by: Sequence[str],

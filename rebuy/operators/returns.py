@@ -15,21 +15,24 @@ from pyspark.sql import functions as F
 
 from rebuy.functions.clock import whole_days
 from rebuy.operators.joins import lookup_join
-from rebuy.operators.ranking import into_slices
+from rebuy.operators.ranking import into_short_slices
 from rebuy.session import ship_with_tasks
 from rebuy.sources.folders import materialize
 
 ship_with_tasks(__name__)
 
+# The most bookings that are settled together. A bridge holds those of two slices at most.
+SLICE_ROWS = 65_536
+
 _STACK = ["customer_id", "stock_code"]
 _IN_ORDER = ["booked_at", "is_return", "invoice_no"]
 _STACK_COLUMNS = "customer_id long, stock_code string"
 # Times travel as text, which sorts alike and is not confined to the few centuries that pandas covers.
 _MATCHES = (
-    f"{_STACK_COLUMNS}, slice_no int, is_return int, invoice_no string, booked_at string, units long, "
+    f"{_STACK_COLUMNS}, slice_no long, is_return int, invoice_no string, booked_at string, units long, "
     "sale_invoice_no string, sold_at string"
 )
-_BRIDGES = f"{_STACK_COLUMNS}, return_slice int, sale_slice int, width long, return_offset long, sale_offset long"
+_BRIDGES = f"{_STACK_COLUMNS}, return_slice long, sale_slice long, width long, return_offset long, sale_offset long"
 
 
 def match_returns(lines: DataFrame) -> DataFrame:
@@ -46,7 +49,8 @@ def match_returns(lines: DataFrame) -> DataFrame:
         .groupBy(*_STACK, "is_return", "invoice_no")
         .agg(F.min("invoice_date").cast("string").alias("booked_at"), F.sum(units).alias("units"))
     )
-    settled = materialize(into_slices(bookings, _STACK, _IN_ORDER).groupBy("slice_no").applyInPandas(_settle, _MATCHES))
+    sliced = into_short_slices(bookings, _STACK, _IN_ORDER, SLICE_ROWS)
+    settled = materialize(sliced.groupBy("slice_no").applyInPandas(_settle, _MATCHES))
     is_open = F.col("sale_invoice_no").isNull()
     bridges = _onto_bridges(settled.where(is_open)).groupBy("return_slice", "sale_slice")
 
@@ -71,8 +75,8 @@ def _onto_bridges(leftovers: DataFrame) -> DataFrame:
     """The part of each unsettled booking on each bridge; a bridge without a sale slice holds uncovered returns."""
     side = [*_STACK, "slice_no", "is_return"]
     totals = leftovers.groupBy(*side).agg(F.sum("units").alias("units"))
-    tasks = int(leftovers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bridges = totals.groupBy(F.pmod(F.xxhash64(*_STACK), F.lit(tasks))).applyInPandas(_bridge, _BRIDGES)
+    batches = leftovers.count() // SLICE_ROWS + 1
+    bridges = totals.groupBy(F.pmod(F.xxhash64(*_STACK), F.lit(batches))).applyInPandas(_bridge, _BRIDGES)
     both_ends = F.stack(F.lit(2), "return_slice", F.lit(1), "return_offset", "sale_slice", F.lit(0), "sale_offset")
     ends = bridges.select("*", both_ends.alias("slice_no", "is_return", "low"))
     reached = F.sum("units").over(Window.partitionBy(*side).orderBy(*_IN_ORDER))

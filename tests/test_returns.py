@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.sql import GroupedData
 
 from rebuy.operators.cleaning import clean_lines
 from rebuy.operators.returns import match_returns
@@ -60,3 +61,27 @@ def test_one_product_of_one_account_spread_over_all_slices(spark, many_slices):
     cleaned = clean_lines(table(spark, "invoice_lines", lines))
     assert rows_of(match_returns(cleaned)) == _with_stacks(cleaned)
     assert match_returns(cleaned.where("is_return = 0")).isEmpty()
+
+
+def test_python_holds_few_rows_at_once_however_few_the_partitions(spark, monkeypatch):
+    largest, apply_in_pandas = [], GroupedData.applyInPandas
+
+    def recording(groups, *arguments):
+        largest.append(max(group["count"] for group in groups.count().collect()))
+        return apply_in_pandas(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInPandas", recording)
+    monkeypatch.setattr("rebuy.operators.returns.SLICE_ROWS", 32)
+    raw = spark.range(1500).selectExpr(
+        "concat(if(pmod(hash(id), 5) < 2, 'C', ''), id) AS invoice_no",
+        "'A' AS stock_code",
+        "'' AS description",
+        "id % 7 + 1 AS quantity",
+        "timestamp_ntz '2024-01-01 10:00:00' + make_dt_interval(int(id % 331)) AS invoice_date",
+        "1D AS unit_price",
+        "if(id < 600, 1, id % 200 + 2) AS customer_id",
+        "'' AS country",
+    )
+    cleaned = clean_lines(raw)
+    assert rows_of(match_returns(cleaned)) == _with_stacks(cleaned)
+    assert len(largest) == 3 and max(largest) <= 64
