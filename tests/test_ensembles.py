@@ -1,5 +1,6 @@
 """Forests and boosted trees against MLlib, and what growing them costs."""
 
+import gc
 import pickle
 from dataclasses import replace
 
@@ -123,3 +124,23 @@ def test_passes_take_a_task_per_core_until_the_rows_call_for_more(spark, rows):
     learner = replace(BOOSTING, partitions=5 * cores)
     layouts = [learner._in_tasks(rows, replace(whole, rows=size)) for size in (6000, 10_000_000 * cores)]
     assert [layout.rdd.getNumPartitions() for layout in layouts] == [cores, 3 * cores]
+
+
+def test_boosting_counts_only_the_smaller_side_of_each_split(rows, monkeypatch):
+    passes, tree_reduce = [], ensembles.RDD.treeReduce
+    monkeypatch.setattr(ensembles.RDD, "treeReduce", lambda *given: passes.append(tree_reduce(*given)) or passes[-1])
+    learner = replace(BOOSTING, inputs=INPUTS[:3], trees=1, max_depth=4, row_share=1.0, input_share=1.0, partitions=2)
+    [model] = learner.fit(rows, [PanelSizes(rows).whole()])
+    counted = [sums[0][0, :, 0].sum() for sums in passes]
+    assert len(counted) == 4 and counted[0] == 6000 and max(counted[1:]) <= 3000
+    assert _probabilities(score(model, rows)) == pytest.approx(_by_mllib(learner._classifier(), rows)[0], abs=1e-5)
+
+
+def test_a_boosting_task_leaves_the_garbage_collector_little_to_search(spark):
+    residual_sums = ensembles._residual_sums
+
+    def objects_after_task(_):
+        list(residual_sums([], trees={}, rounds=[], seed=(1, 1), row_share=1.0))
+        return len(gc.get_objects())
+
+    assert spark.sparkContext.parallelize([0], 1).map(objects_after_task).max() < 20_000
