@@ -72,6 +72,7 @@ def fit_forest(rows: DataFrame, training: TrainingSet, settings: RandomForestCla
                 counts = blocks.mapPartitions(partial(_class_counts, trees=growing, **sampling))
                 by_tree = counts.partitionBy(min(blocks.getNumPartitions(), len(trees)), int)
                 trees.update(by_tree.mapPartitions(partial(_split_trees, trees=growing, **sampling, **rule)).collect())
+                by_tree.cleanShuffleDependencies(blocking=True)
     finally:
         blocks.unpersist()
     return ForestModel.of(inputs, edges, [pruned(_within(tree, settings.getMaxDepth())) for tree in trees.values()])

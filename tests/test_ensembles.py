@@ -3,6 +3,7 @@
 import gc
 import pickle
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -144,3 +145,16 @@ def test_a_boosting_task_leaves_the_garbage_collector_little_to_search(spark):
         return len(gc.get_objects())
 
     assert spark.sparkContext.parallelize([0], 1).map(objects_after_task).max() < 20_000
+
+
+def test_a_forest_leaves_no_histograms_on_disk(spark, rows):
+    scratch = [Path(str(folder)) for folder in spark._jsc.sc().env().blockManager().getLocalDiskDirs()]
+    trainings = [PanelSizes(rows).whole()]
+
+    def shuffle_files():
+        return {path for folder in scratch for path in folder.glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    replace(FOREST, trees=4, partitions=2).fit(rows, trainings)
+    # Only the rows that place the bins' edges and the training rows may still be there.
+    assert len({path.name.split("_")[1] for path in shuffle_files() - before}) <= 2
