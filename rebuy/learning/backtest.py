@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import groupby
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -67,10 +68,11 @@ def backtest(panel: DataFrame, folds: Sequence[Fold], learners: Sequence[Learner
     """Fit every learner on every fold. The fits run side by side and read ``panel`` often, so store it first."""
     spark = panel.sparkSession
     largest_first = sorted(folds, key=lambda fold: -fold.training.rows)
+    by_training = [list(same) for _, same in groupby(largest_first, key=lambda fold: fold.training)]
     jobs = [
         partial(_fit_and_score, panel, learner, batch)
         for learner in learners
-        for batch in ([largest_first] if learner.shares_passes else [[fold] for fold in largest_first])
+        for batch in ([largest_first] if learner.shares_passes else by_training)
         if batch
     ]
     results = [(literal_table(spark, [], LABELLED_SCORES), literal_table(spark, [], _HISTOGRAMS))]
@@ -79,9 +81,13 @@ def backtest(panel: DataFrame, folds: Sequence[Fold], learners: Sequence[Learner
 
 
 def _fit_and_score(panel: DataFrame, learner: Learner, folds: Sequence[Fold]) -> tuple[DataFrame, DataFrame]:
-    """The stored test scores and training histograms of the folds, after which the models can be forgotten."""
-    models = learner.fit(panel, [fold.training for fold in folds])
-    fits = [Fit(learner.name, model, fold) for model, fold in zip(models, folds)]
+    """The stored test scores and training histograms of the folds, after which the models can be forgotten.
+
+    Behind an embargo, close test cutoffs can have the same training set. They share its model.
+    """
+    trainings = list(dict.fromkeys(fold.training for fold in folds))
+    models = learner.fit(panel, trainings)
+    fits = [Fit(learner.name, models[trainings.index(fold.training)], fold) for fold in folds]
     return (
         materialize(reduce(DataFrame.unionByName, [fit.test_scores(panel) for fit in fits])),
         materialize(reduce(DataFrame.unionByName, [fit.training_histogram(panel) for fit in fits])),

@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from rebuy.learning import ensembles
+from rebuy.learning.backtest import backtest
 from rebuy.learning.folds import PanelSizes
 from rebuy.learning.learners import Boosting, Forest
 from rebuy.learning.models import score
@@ -36,6 +37,14 @@ def rows(spark):
     return materialize(inputs.selectExpr("*", "int(pmod(xxhash64(customer_id), 500) < a * b + 6 * c) AS target"))
 
 
+@pytest.fixture
+def binned_sets(monkeypatch):
+    """The training sets that trees are grown on."""
+    trainings, blocks = [], ensembles._blocks
+    monkeypatch.setattr(ensembles, "_blocks", lambda *given: trainings.extend(given[1]) or blocks(*given))
+    return trainings
+
+
 def _probabilities(scored):
     return scored.select("customer_id", "purchase_probability").toArrow().sort_by("customer_id")[1].to_numpy()
 
@@ -158,3 +167,13 @@ def test_a_forest_leaves_no_histograms_on_disk(spark, rows):
     replace(FOREST, trees=4, partitions=2).fit(rows, trainings)
     # Only the rows that place the bins' edges and the training rows may still be there.
     assert len({path.name.split("_")[1] for path in shuffle_files() - before}) <= 2
+
+
+@pytest.mark.parametrize("learner", [FOREST, BOOSTING], ids=lambda learner: learner.name)
+def test_folds_with_the_same_training_set_share_one_fit(rows, learner, binned_sets):
+    learner = replace(learner, trees=2, max_depth=2, partitions=2)
+    first, second = PanelSizes(rows).folds()
+    result = backtest(rows, [first, replace(second, training=first.training)], [learner])
+    assert binned_sets == [first.training] and result.tuned.count() == 2
+    [alone] = learner.fit(rows, [first.training])
+    assert (_probabilities(result.predictions) == _probabilities(score(alone, rows[~first.training.holds_row()]))).all()
