@@ -70,9 +70,9 @@ def backtest(panel: DataFrame, folds: Sequence[Fold], learners: Sequence[Learner
     largest_first = sorted(folds, key=lambda fold: -fold.training.rows)
     by_training = [list(same) for _, same in groupby(largest_first, key=lambda fold: fold.training)]
     jobs = [
-        partial(_fit_and_score, panel, learner, batch)
-        for learner in learners
-        for batch in ([largest_first] if learner.shares_passes else by_training)
+        partial(_fit_and_score, panel, family, batch)
+        for family in _families(learners)
+        for batch in ([largest_first] if family[0].shares_passes else by_training)
         if batch
     ]
     results = [(literal_table(spark, [], LABELLED_SCORES), literal_table(spark, [], _HISTOGRAMS))]
@@ -80,14 +80,25 @@ def backtest(panel: DataFrame, folds: Sequence[Fold], learners: Sequence[Learner
     return Backtest.of(*(reduce(DataFrame.unionByName, tables) for tables in zip(*results)))
 
 
-def _fit_and_score(panel: DataFrame, learner: Learner, folds: Sequence[Fold]) -> tuple[DataFrame, DataFrame]:
+def _families(learners: Sequence[Learner]) -> list[list[Learner]]:
+    """The learners in groups that can be fitted together."""
+    keys, families = [learner.family() for learner in learners], {}
+    for key, learner in zip(keys, learners):
+        families.setdefault(keys.index(key), []).append(learner)
+    return list(families.values())
+
+
+def _fit_and_score(panel: DataFrame, family: Sequence[Learner], folds: Sequence[Fold]) -> tuple[DataFrame, DataFrame]:
     """The stored test scores and training histograms of the folds, after which the models can be forgotten.
 
     Behind an embargo, close test cutoffs can have the same training set. They share its model.
     """
     trainings = list(dict.fromkeys(fold.training for fold in folds))
-    models = learner.fit(panel, trainings)
-    fits = [Fit(learner.name, models[trainings.index(fold.training)], fold) for fold in folds]
+    fits = [
+        Fit(learner.name, models[trainings.index(fold.training)], fold)
+        for learner, models in zip(family, family[0].fit_family(panel, trainings, family))
+        for fold in folds
+    ]
     return (
         materialize(reduce(DataFrame.unionByName, [fit.test_scores(panel) for fit in fits])),
         materialize(reduce(DataFrame.unionByName, [fit.training_histogram(panel) for fit in fits])),

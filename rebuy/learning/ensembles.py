@@ -57,8 +57,13 @@ _STEPS, _ONE_ROW = 2.0**18, 2.0**36
 Block = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def fit_forest(rows: DataFrame, training: TrainingSet, settings: RandomForestClassifier) -> ForestModel:
-    """A class-balanced forest on bootstrap samples; each level of all its trees takes one pass and one shuffle."""
+def fit_forests(
+    rows: DataFrame, training: TrainingSet, settings: RandomForestClassifier, depths: Sequence[int]
+) -> list[ForestModel]:
+    """A class-balanced forest on bootstrap samples, as it stands on reaching each of these depths.
+
+    Each level of all its trees takes one pass and one shuffle.
+    """
     inputs, edges = rows.columns[3:], _edges(rows, training)
     blocks = _blocks(rows, [training], [edges])
     sampling = {"seed": settings.getSeed() % 2**64, "inputs": len(inputs)}
@@ -66,16 +71,19 @@ def fit_forest(rows: DataFrame, training: TrainingSet, settings: RandomForestCla
     weights = [training.class_weight(0), training.class_weight(1)]
     rule = {"class_weights": weights, "min_leaf_rows": settings.getMinInstancesPerNode()}
     trees = dict.fromkeys(range(settings.getNumTrees()), leaves([0]))
+    forests = {}
     try:
-        for depth in range(max(settings.getMaxDepth(), 1)):
+        for depth in range(max(*depths, 1)):
             if growing := {tree_no: tree for tree_no, tree in trees.items() if tree["depth"][-1] == depth}:
                 counts = blocks.mapPartitions(partial(_class_counts, trees=growing, **sampling))
                 by_tree = counts.partitionBy(min(blocks.getNumPartitions(), len(trees)), int)
                 trees.update(by_tree.mapPartitions(partial(_split_trees, trees=growing, **sampling, **rule)).collect())
                 by_tree.cleanShuffleDependencies(blocking=True)
+            for done in {wanted for wanted in depths if max(wanted, 1) == depth + 1}:
+                forests[done] = ForestModel.of(inputs, edges, [pruned(_within(tree, done)) for tree in trees.values()])
     finally:
         blocks.unpersist()
-    return ForestModel.of(inputs, edges, [pruned(_within(tree, settings.getMaxDepth())) for tree in trees.values()])
+    return [forests[depth] for depth in depths]
 
 
 def fit_boosting(rows: DataFrame, trainings: Sequence[TrainingSet], settings: GBTClassifier) -> list[BoostedModel]:

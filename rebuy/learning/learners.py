@@ -2,15 +2,15 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import ClassVar
+from dataclasses import dataclass, replace
+from typing import ClassVar, Self
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.learning.ensembles import fit_boosting, fit_forest
+from rebuy.learning.ensembles import fit_boosting, fit_forests
 from rebuy.learning.folds import TrainingSet
 from rebuy.learning.inputs import MODEL_INPUTS
 from rebuy.learning.logistic import fit_logistic
@@ -36,6 +36,16 @@ class Learner(ABC):
     def fit(self, panel: DataFrame, trainings: Sequence[TrainingSet]) -> list[PipelineModel]:
         """One model per training set."""
 
+    def family(self) -> Self:
+        """Equal for learners that can be fitted together for the cost of one."""
+        return self
+
+    def fit_family(
+        self, panel: DataFrame, trainings: Sequence[TrainingSet], members: Sequence[Self]
+    ) -> list[list[PipelineModel]]:
+        """For each of these members of the learner's family, one model per training set."""
+        return [member.fit(panel, trainings) for member in members]
+
 
 @dataclass(frozen=True)
 class Logistic(Learner):
@@ -91,8 +101,18 @@ class Forest(_Trees):
     inputs_per_split: int = 3
 
     def fit(self, panel: DataFrame, trainings: Sequence[TrainingSet]) -> list[PipelineModel]:
-        forests = [fit_forest(self._in_tasks(panel, training), training, self._classifier()) for training in trainings]
-        return [PipelineModel([forest]) for forest in forests]
+        return self.fit_family(panel, trainings, [self])[0]
+
+    def family(self) -> Self:
+        """A shallower forest is an earlier state of a deeper one."""
+        return replace(self, name=FOREST, max_depth=0)
+
+    def fit_family(
+        self, panel: DataFrame, trainings: Sequence[TrainingSet], members: Sequence[Self]
+    ) -> list[list[PipelineModel]]:
+        settings, depths = self._classifier(), [member._classifier().getMaxDepth() for member in members]
+        grown = [fit_forests(self._in_tasks(panel, training), training, settings, depths) for training in trainings]
+        return [[PipelineModel([forests[member_no]]) for forests in grown] for member_no in range(len(members))]
 
     def _classifier(self) -> Estimator:
         return RandomForestClassifier(

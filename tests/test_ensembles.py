@@ -177,3 +177,14 @@ def test_folds_with_the_same_training_set_share_one_fit(rows, learner, binned_se
     assert binned_sets == [first.training] and result.tuned.count() == 2
     [alone] = learner.fit(rows, [first.training])
     assert (_probabilities(result.predictions) == _probabilities(score(alone, rows[~first.training.holds_row()]))).all()
+
+
+def test_forests_that_differ_in_depth_alone_are_grown_once_and_as_if_alone(rows, binned_sets):
+    fold, forest = PanelSizes(rows).folds()[-1], replace(FOREST, trees=3, partitions=2)
+    grid = [(2, 10), (5, 10), (3, 400), (0, 10), (9, 400)]
+    variants = [replace(forest, name=f"{depth}/{leaf}", max_depth=depth, min_leaf_rows=leaf) for depth, leaf in grid]
+    predictions = backtest(rows, [fold], variants).predictions
+    assert len(binned_sets) == 2
+    for variant in variants:
+        alone = score(*variant.fit(rows, [fold.training]), rows.where(F.col("cutoff_date") == fold.test_cutoff))
+        assert (_probabilities(predictions.where(F.col("model") == variant.name)) == _probabilities(alone)).all()
