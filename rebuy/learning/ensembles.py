@@ -191,6 +191,16 @@ def _sampler(seed: Sequence[int]) -> Callable[[np.ndarray], np.ndarray]:
     return lambda hashes: (hashes ^ mask) * (factor | 1)
 
 
+def _bootstrap(draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the rows that these draws put into a sample, and how often each."""
+    row_nos = np.flatnonzero(draws >= _POISSON_BOUNDS[0])
+    draws = draws.take(row_nos)
+    times = sum(((draws >= bound).view(np.uint8) for bound in _POISSON_BOUNDS[1:4]), 1).astype(np.int32)
+    rare = np.flatnonzero(draws >= _POISSON_BOUNDS[4])
+    times[rare] = _POISSON_BOUNDS.searchsorted(draws.take(rare), "right")
+    return row_nos, times
+
+
 def _class_counts(blocks: Iterable[Block], trees: dict, seed: int, inputs: int, tried: int) -> Iterator[tuple]:
     """Per tree, its bootstrap sample of these rows counted by class, frontier node, tried input and bin."""
     for held in batched(blocks, BLOCKS_HELD):
@@ -198,15 +208,12 @@ def _class_counts(blocks: Iterable[Block], trees: dict, seed: int, inputs: int,
             nodes, draw = frontier(tree), _sampler((seed, tree_no))
             chosen = np.zeros((tried, len(tree)), np.intp)
             chosen[:, nodes.start :] = tried_inputs(tree, (seed, tree_no), inputs, tried).T
-            counts = np.zeros((tried, (len(nodes) + 1) * 2 * BINS))
+            counts = np.zeros((tried, (len(nodes) + 1) * 2 * BINS), np.int32)
             # Rows in the leaves of earlier levels share the first cells, which are left out in the end.
             first_cells = (np.arange(len(tree)) - nodes.start + 1).clip(0) * 2 * BINS
             for _, bins, bought, hashes, _ in held:
-                draws = draw(hashes)
-                row_nos = np.flatnonzero(draws >= _POISSON_BOUNDS[0])
-                draws = draws.take(row_nos)
-                times = sum((draws >= bound).view(np.uint8) for bound in _POISSON_BOUNDS).astype(float)
-                leaf = leaf_numbers(tree, bins, row_nos).astype(np.intp, copy=False)
+                row_nos, times = _bootstrap(draw(hashes))
+                leaf = leaf_numbers(tree, bins, row_nos).astype(np.intp, copy=False) if len(tree) > 1 else 0
                 cells = first_cells.take(leaf) + bought.take(row_nos) * BINS
                 for own, starts in zip(counts, chosen * len(bought)):
                     np.add.at(own, cells + bins.take(starts.take(leaf) + row_nos), times)

@@ -16,7 +16,7 @@ ship_with_tasks(__name__)
 BINS = 32
 NODE = np.dtype([("value", "<f4"), ("gain", "<f4"), ("left", "<i4"), ("input", "<u2"), ("cut", "u1"), ("depth", "u1")])
 # Down to this depth, testing every node on whole columns is faster than looking up each row's node.
-_COLUMN_LEVELS = 5
+_COLUMN_LEVELS = 4
 # Sides whose means differ by less than this differ by rounding alone.
 _LEAST_DIFFERENCE = 1e-9
 
@@ -49,16 +49,17 @@ def leaf_numbers(tree: np.ndarray, bins: np.ndarray, row_nos: np.ndarray | None
         *_, left, position, cut, depth = tree.item(node)
         if left == node or depth == _COLUMN_LEVELS:
             return np.uint8(node)
-        low, high = below(left), below(left + 1)
-        return low ^ (bins[position] > cut).view(np.uint8) * (low ^ high)
+        low, high, exceeds = below(left), below(left + 1), (bins[position] > cut).view(np.uint8)
+        return low ^ exceeds * (low ^ high) if low.ndim or high.ndim else exceeds + low
 
     nodes = below(0) if tree["left"][0] else np.zeros(rows, np.uint8)
     nodes = nodes if row_nos is None else nodes.take(row_nos)
     if deeper := range(_COLUMN_LEVELS, tree["depth"][-1]):
-        starts, lefts, cuts = tree["input"].astype(np.intp) * rows, tree["left"].astype(np.intp), tree["cut"].copy()
+        # A bin beyond the cut carries over from the lowest byte into the number of the left child.
+        starts, steps = tree["input"].astype(np.intp) * rows, (tree["left"].astype(np.intp) << 8) + (255 - tree["cut"])
         nodes, row_nos = nodes.astype(np.intp), np.arange(rows) if row_nos is None else row_nos
         for _ in deeper:
-            nodes = lefts.take(nodes) + (bins.take(starts.take(nodes) + row_nos) > cuts.take(nodes))
+            nodes = (steps.take(nodes) + bins.take(starts.take(nodes) + row_nos)) >> 8
     return nodes
 
 

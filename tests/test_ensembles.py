@@ -188,3 +188,10 @@ def test_forests_that_differ_in_depth_alone_are_grown_once_and_as_if_alone(rows,
     for variant in variants:
         alone = score(*variant.fit(rows, [fold.training]), rows.where(F.col("cutoff_date") == fold.test_cutoff))
         assert (_probabilities(predictions.where(F.col("model") == variant.name)) == _probabilities(alone)).all()
+
+
+def test_a_bootstrap_sample_holds_a_row_once_per_bound_that_its_draw_reaches():
+    bounds = ensembles._POISSON_BOUNDS
+    draws = np.concatenate([bounds - 1, bounds, np.array([0, 2**32 - 1], np.uint32)])
+    row_nos, times = ensembles._bootstrap(draws)
+    assert times.all() and (np.bincount(row_nos, times) == (draws[:, None] >= bounds).sum(axis=1)).all()
