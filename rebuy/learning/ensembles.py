@@ -2,13 +2,12 @@
 
 The method is MLlib's, and its estimators name the settings. MLlib, however, stores a sample count and a node per
 row and tree, which is kilobytes a row for a large forest, and it passes over the data once per fit. Here a row
-is cached as a byte per input and a hash of its key, from which its place in every sample follows. All sums are
-whole numbers, so the trees do not depend on how the rows are partitioned.
+is shuffled and cached as a byte per input and a hash of its key, from which its place in every sample follows. All
+sums are whole numbers, so the trees do not depend on how the rows are partitioned.
 """
 
 import gc
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched
@@ -55,17 +54,25 @@ _STEPS, _ONE_ROW = 2.0**18, 2.0**36
 
 # The fit's number, then per row its bins, target, 32-bit hash and, while boosting, its margin.
 Block = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# Per input, the edges of its bins.
+Edges = list[list[float]]
+
+_PARCEL_COLUMNS = {"task_no": "long", "fit_no": "long", "bins": "binary", "bought": "binary", "hashes": "binary"}
 
 
 def fit_forests(
-    rows: DataFrame, training: TrainingSet, settings: RandomForestClassifier, depths: Sequence[int]
+    parcels: DataFrame,
+    training: TrainingSet,
+    inputs: Sequence[str],
+    edges: Edges,
+    settings: RandomForestClassifier,
+    depths: Sequence[int],
 ) -> list[ForestModel]:
     """A class-balanced forest on bootstrap samples, as it stands on reaching each of these depths.
 
     Each level of all its trees takes one pass and one shuffle.
     """
-    inputs, edges = rows.columns[3:], _edges(rows, training)
-    blocks = _blocks(rows, [training], [edges])
+    blocks = _blocks(parcels, [training])
     sampling = {"seed": settings.getSeed() % 2**64, "inputs": len(inputs)}
     sampling["tried"] = min(int(settings.getFeatureSubsetStrategy()), len(inputs))
     weights = [training.class_weight(0), training.class_weight(1)]
@@ -86,14 +93,19 @@ def fit_forests(
     return [forests[depth] for depth in depths]
 
 
-def fit_boosting(rows: DataFrame, trainings: Sequence[TrainingSet], settings: GBTClassifier) -> list[BoostedModel]:
+def fit_boosting(
+    parcels: DataFrame,
+    trainings: Sequence[TrainingSet],
+    inputs: Sequence[str],
+    edges: Sequence[Edges],
+    settings: GBTClassifier,
+) -> list[BoostedModel]:
     """Boosted trees on the log loss for each training set; each level of a round takes one pass for all of them.
 
     The first tree fits the labels as -1 and 1, and each later one the loss's gradient, times the step size.
     """
-    inputs, edges = rows.columns[3:], [_edges(rows, training) for training in trainings]
     tried = math.ceil(float(settings.getFeatureSubsetStrategy()) * len(inputs))
-    cached = [_blocks(rows, trainings, edges)]
+    cached = [_blocks(parcels, trainings)]
     merges = max(1, math.ceil(math.log(cached[0].getNumPartitions(), _FAN_IN)))
     rounds, recent = [], []
     try:
@@ -102,7 +114,7 @@ def fit_boosting(rows: DataFrame, trainings: Sequence[TrainingSet], settings: GB
                 cached.append(cached[-1].map(partial(_advanced, rounds=recent)).persist(StorageLevel.MEMORY_AND_DISK))
                 recent = []
                 if round_no % CHECKPOINT_ROUNDS == 0:
-                    enable_checkpoints(rows.sparkSession)
+                    enable_checkpoints(parcels.sparkSession)
                     cached[-1].checkpoint()
             seed, trees = (settings.getSeed() % 2**64, round_no), [leaves([0])] * len(trainings)
             sample = {"seed": seed, "row_share": settings.getSubsamplingRate()}
@@ -141,7 +153,7 @@ def _within(tree: np.ndarray, max_depth: int) -> np.ndarray:
     return tree if max_depth else leaves(tree["value"][:1])
 
 
-def _edges(rows: DataFrame, training: TrainingSet) -> list[list[float]]:
+def bin_edges(rows: DataFrame, training: TrainingSet) -> Edges:
     """Per input the midpoints between all its values if they are few, or else those that give even bins."""
     sampled = F.pmod(F.xxhash64("row_hash"), F.lit(training.rows)) < EDGE_SAMPLE_ROWS
     edges = []
@@ -156,33 +168,64 @@ def _edges(rows: DataFrame, training: TrainingSet) -> list[list[float]]:
     return edges
 
 
-def _blocks(rows: DataFrame, trainings: Sequence[TrainingSet], edges: Sequence[list]) -> RDD:
-    """Each training set's binned rows, cached. ``rows`` holds cutoff date, target, row hash and then the inputs."""
+def binned_parcels(rows: DataFrame, trainings: Sequence[TrainingSet], edges: Sequence[Edges], tasks: int) -> DataFrame:
+    """Each training set's rows, binned where they are read and then dealt to ``tasks`` partitions by their hashes.
+
+    ``rows`` holds cutoff date, target, row hash and then the inputs.
+    """
     fits = [(training.last_cutoff, own) for training, own in zip(trainings, edges)]
-    packed = rows.mapInArrow(partial(_pack, fits=fits), "fit_no long, bins binary, bought binary, hashes binary")
-    return packed.rdd.map(_unpack).persist(StorageLevel.MEMORY_AND_DISK)
+    schema = ", ".join(map(" ".join, _PARCEL_COLUMNS.items()))
+    parcels = rows.mapInArrow(partial(_pack, fits=fits, tasks=tasks), schema)
+    return parcels.repartitionById(tasks, F.col("task_no").cast("int"))
+
+
+def _blocks(parcels: DataFrame, trainings: Sequence[TrainingSet]) -> RDD:
+    """The parcels of each training set, joined to blocks and cached."""
+    return parcels.rdd.mapPartitions(partial(_unpack, fits=len(trainings))).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _pack(batches: Iterator[pa.RecordBatch], fits: Sequence[tuple]) -> Iterator[pa.RecordBatch]:
-    waiting = defaultdict(list)
+def _joined(pieces: Iterable[tuple], fits: int) -> Iterator[tuple]:
+    """Pieces of a fit's number and its rows' bins, targets and hashes, joined until they fill a block."""
+    waiting, sizes = [[] for _ in range(fits)], [0] * fits
 
-    def block(fit_no: int) -> pa.RecordBatch:
-        columns = [[np.concatenate(parts, axis=-1).tobytes()] for parts in zip(*waiting.pop(fit_no))]
-        return pa.record_batch([[fit_no], *columns], ["fit_no", "bins", "bought", "hashes"])
+    def block(fit_no: int) -> tuple:
+        own, waiting[fit_no], sizes[fit_no] = waiting[fit_no], [], 0
+        return fit_no, *(np.concatenate(parts, axis=-1) for parts in zip(*own))
 
+    for fit_no, *columns in pieces:
+        waiting[fit_no].append(columns)
+        sizes[fit_no] += len(columns[-1])
+        if sizes[fit_no] >= BLOCK_ROWS:
+            yield block(fit_no)
+    yield from (block(fit_no) for fit_no in range(fits) if sizes[fit_no])
+
+
+def _binned_rows(batches: Iterable[pa.RecordBatch], fits: Sequence[tuple]) -> Iterator[tuple]:
     for batch in (whole.slice(start, BLOCK_ROWS) for whole in batches for start in range(0, len(whole), BLOCK_ROWS)):
         for fit_no, (last_cutoff, edges) in enumerate(fits):
             if len(own := batch.filter(batch[0].to_numpy(zero_copy_only=False) <= np.datetime64(last_cutoff))):
                 bought, hashes = own[1].to_numpy().astype(np.uint8), own[2].to_numpy().astype(np.uint32)
-                waiting[fit_no].append((binned(own.columns[3:], edges), bought, hashes))
-                if sum(len(part[1]) for part in waiting[fit_no]) >= BLOCK_ROWS:
-                    yield block(fit_no)
-    yield from map(block, list(waiting))
+                yield fit_no, binned(own.columns[3:], edges), bought, hashes
+
+
+def _pack(batches: Iterator[pa.RecordBatch], fits: Sequence[tuple], tasks: int) -> Iterator[pa.RecordBatch]:
+    for fit_no, *columns in _joined(_binned_rows(batches, fits), len(fits)):
+        places = columns[-1] % tasks
+        order = places.argsort()
+        task_nos, starts = np.unique(places[order], return_index=True)
+        parcels = [
+            (task_no, fit_no, *(column.take(row_nos, axis=-1).tobytes() for column in columns))
+            for task_no, row_nos in zip(task_nos.tolist(), np.split(order, starts[1:]))
+        ]
+        yield pa.record_batch(list(zip(*parcels)), list(_PARCEL_COLUMNS))
+
 
+def _unpack(parcels: Iterable[Row], fits: int) -> Iterator[Block]:
+    def opened(parcel: Row) -> tuple:
+        bins = np.frombuffer(parcel.bins, np.uint8).reshape(-1, len(parcel.bought))
+        return parcel.fit_no, bins, np.frombuffer(parcel.bought, np.uint8), np.frombuffer(parcel.hashes, np.uint32)
 
-def _unpack(row: Row) -> Block:
-    bins = np.frombuffer(row.bins, np.uint8).reshape(-1, len(row.bought))
-    return row.fit_no, bins, np.frombuffer(row.bought, np.uint8), np.frombuffer(row.hashes, np.uint32), np.float32(0)
+    return ((*block, np.float32(0)) for block in _joined(map(opened, parcels), fits))
 
 
 def _sampler(seed: Sequence[int]) -> Callable[[np.ndarray], np.ndarray]:

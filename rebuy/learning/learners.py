@@ -1,8 +1,10 @@
 """The three candidate classifiers and their settings."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import ClassVar, Self
 
 from pyspark.ml import Estimator, PipelineModel
@@ -10,13 +12,13 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.learning.ensembles import fit_boosting, fit_forests
+from rebuy.learning.ensembles import Edges, bin_edges, binned_parcels, fit_boosting, fit_forests
 from rebuy.learning.folds import TrainingSet
 from rebuy.learning.inputs import MODEL_INPUTS
 from rebuy.learning.logistic import fit_logistic
 from rebuy.learning.models import BOOSTING, FOREST, LOGISTIC
 from rebuy.schemas import PANEL_KEY
-from rebuy.session import shuffle_partitions
+from rebuy.session import run_concurrently, shuffle_partitions
 
 # Tree training passes over its rows often, so it takes no more tasks than cores until each has this many rows.
 TASK_ROWS = 4_000_000
@@ -73,21 +75,30 @@ class _Trees(Learner):
     def _classifier(self) -> Estimator:
         """The settings, as the MLlib estimator of the same method."""
 
-    def _training_rows(self, panel: DataFrame, *trainings: TrainingSet) -> DataFrame:
-        """Cutoff date, target, seeded hash and inputs of the rows that any of the sets holds, evenly spread."""
-        widest = max(trainings, key=lambda training: training.last_cutoff)
+    def _input_rows(self, panel: DataFrame) -> DataFrame:
+        """Cutoff date, target, seeded hash and inputs."""
         row_hash = F.xxhash64(*PANEL_KEY.names, F.lit(self.seed)).alias("row_hash")
-        return (
-            panel.where(widest.holds_row())
-            .select("cutoff_date", "target", row_hash, *(F.col(name).cast("double") for name in self.inputs))
-            .repartition(self.partitions or shuffle_partitions(panel.sparkSession), "row_hash")
-        )
+        return panel.select("cutoff_date", "target", row_hash, *(F.col(name).cast("double") for name in self.inputs))
+
+    def _edges(self, panel: DataFrame, *trainings: TrainingSet) -> list[Edges]:
+        """Each set's bins, placed by its own rows only."""
+        rows = self._input_rows(panel)
+        return run_concurrently(panel.sparkSession, [partial(bin_edges, rows, training) for training in trainings])
+
+    def _training_rows(
+        self, panel: DataFrame, *trainings: TrainingSet, edges: Sequence[Edges] = (), most_tasks: float = math.inf
+    ) -> DataFrame:
+        """Parcels of each set's binned rows, evenly spread. The ``edges`` are looked for unless they are known."""
+        widest = max(trainings, key=lambda training: training.last_cutoff)
+        tasks = self.partitions or shuffle_partitions(panel.sparkSession)
+        rows = self._input_rows(panel.where(widest.holds_row()))
+        return binned_parcels(rows, trainings, edges or self._edges(panel, *trainings), min(tasks, most_tasks))
 
-    def _in_tasks(self, panel: DataFrame, *trainings: TrainingSet) -> DataFrame:
+    def _in_tasks(self, panel: DataFrame, *trainings: TrainingSet, edges: Sequence[Edges] = ()) -> DataFrame:
         """The training rows in as few whole waves of tasks as their number allows."""
         cores = panel.sparkSession.sparkContext.defaultParallelism
         waves = sum(training.rows for training in trainings) // (cores * TASK_ROWS) + 1
-        return self._training_rows(panel, *trainings).coalesce(waves * cores)
+        return self._training_rows(panel, *trainings, edges=edges, most_tasks=waves * cores)
 
 
 @dataclass(frozen=True)
@@ -111,7 +122,10 @@ class Forest(_Trees):
         self, panel: DataFrame, trainings: Sequence[TrainingSet], members: Sequence[Self]
     ) -> list[list[PipelineModel]]:
         settings, depths = self._classifier(), [member._classifier().getMaxDepth() for member in members]
-        grown = [fit_forests(self._in_tasks(panel, training), training, settings, depths) for training in trainings]
+        grown = [
+            fit_forests(self._in_tasks(panel, training, edges=[edges]), training, self.inputs, edges, settings, depths)
+            for training, edges in zip(trainings, self._edges(panel, *trainings))
+        ]
         return [[PipelineModel([forests[member_no]]) for forests in grown] for member_no in range(len(members))]
 
     def _classifier(self) -> Estimator:
@@ -138,7 +152,11 @@ class Boosting(_Trees):
     shares_passes: ClassVar[bool] = True
 
     def fit(self, panel: DataFrame, trainings: Sequence[TrainingSet]) -> list[PipelineModel]:
-        models = fit_boosting(self._in_tasks(panel, *trainings), trainings, self._classifier()) if trainings else []
+        if not trainings:
+            return []
+        edges = self._edges(panel, *trainings)
+        parcels = self._in_tasks(panel, *trainings, edges=edges)
+        models = fit_boosting(parcels, trainings, self.inputs, edges, self._classifier())
         return [PipelineModel([model]) for model in models]
 
     def _classifier(self) -> Estimator:

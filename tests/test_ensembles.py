@@ -195,3 +195,22 @@ def test_a_bootstrap_sample_holds_a_row_once_per_bound_that_its_draw_reaches():
     draws = np.concatenate([bounds - 1, bounds, np.array([0, 2**32 - 1], np.uint32)])
     row_nos, times = ensembles._bootstrap(draws)
     assert times.all() and (np.bincount(row_nos, times) == (draws[:, None] >= bounds).sum(axis=1)).all()
+
+
+@pytest.mark.parametrize("learner", [FOREST, BOOSTING], ids=lambda learner: learner.name)
+def test_training_rows_are_shuffled_as_a_byte_per_input(spark, learner, monkeypatch):
+    names = [f"input_{no}" for no in range(15)]
+    keys = "id AS customer_id", "date '2024-01-31' AS cutoff_date", "int(id % 2) AS target"
+    values = [f"rand({seed}) AS {name}" for seed, name in enumerate(names)]
+    wide = materialize(spark.range(0, 20_000, 1, 2).selectExpr(*keys, *values))
+    trainings = [PanelSizes(wide).whole()]
+    scratch = [Path(str(folder)) for folder in spark._jsc.sc().env().blockManager().getLocalDiskDirs()]
+
+    def shuffle_files():
+        return {path for folder in scratch for path in folder.glob("*/shuffle_*.data")}
+
+    # Spark keeps the shuffle's files for as long as the blocks are referred to.
+    before, held, blocks = shuffle_files(), [], ensembles._blocks
+    monkeypatch.setattr(ensembles, "_blocks", lambda *given: held.append(blocks(*given)) or held[-1])
+    replace(learner, inputs=names, trees=1, max_depth=1, partitions=2).fit(wide, trainings)
+    assert 0 < sum(path.stat().st_size for path in shuffle_files() - before) < 24 * 20_000
