@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rebuy.functions.customers import segment
-from rebuy.learning.learners import Forest, Logistic
+from rebuy.learning.learners import Boosting, Forest, Logistic
 from rebuy.learning.models import model_name, score
 from rebuy.operators.calendar import training_calendar
 from rebuy.operators.panel import build_panel
@@ -226,3 +226,16 @@ def test_a_refresh_after_a_compaction_still_sees_the_changes(spark, tmp_path):
     merge_changes(workspace, table(spark, "invoice_changes", [change(1, 1, line("607", "2024-06-10 09:00", 9))]))
     workspace.cleaned_lines.compact(min_patches=1)
     assert set(rows_of(refresh_panel(workspace).where("is_new"), "customer_id")) == {(9,)}
+
+
+def test_a_boosted_winner_is_refitted_in_the_passes_of_its_folds_and_as_if_alone(spark, tmp_path, monkeypatch):
+    fitted, fit = [], Boosting.fit
+    monkeypatch.setattr(Boosting, "fit", lambda *given: fitted.append(given[2]) or fit(*given))
+    workspace = workspace_of(spark, tmp_path)
+    workspace.settings = Settings(learners=[Boosting(trees=2, partitions=2)])
+    modelling.run_backtest(workspace)
+    [trainings] = fitted
+    assert len(trainings) > 1 and trainings[-1].rows == workspace.panel.read().count()
+    saved, alone = workspace.final_model.read().stages[0], modelling.refit_winner(workspace).stages[0]
+    assert fitted[1:] == [trainings[-1:]]
+    assert all(saved.getOrDefault(part) == alone.getOrDefault(part) for part in ("edges", "nodes"))
