@@ -16,7 +16,7 @@ from rebuy.learning.backtest import backtest
 from rebuy.learning.folds import PanelSizes
 from rebuy.learning.learners import Boosting, Forest
 from rebuy.learning.models import score
-from rebuy.learning.trees import BINS, leaf_numbers, leaves
+from rebuy.learning.trees import BINS, leaf_numbers, leaves, split_outcomes, total_value
 from rebuy.sources.folders import materialize
 from rebuy.sources.stored import StoredModel
 
@@ -214,3 +214,28 @@ def test_training_rows_are_shuffled_as_a_byte_per_input(spark, learner, monkeypa
     monkeypatch.setattr(ensembles, "_blocks", lambda *given: held.append(blocks(*given)) or held[-1])
     replace(learner, inputs=names, trees=1, max_depth=1, partitions=2).fit(wide, trainings)
     assert 0 < sum(path.stat().st_size for path in shuffle_files() - before) < 24 * 20_000
+
+
+def _random_tree(rng, depth):
+    tree = leaves(rng.random(1))
+    for level in range(depth):
+        nodes = np.flatnonzero(tree["depth"] == level)
+        split = nodes[(rng.random(len(nodes)) < 0.8) | (nodes == nodes[0])]
+        tree["left"][split] = len(tree) + 2 * np.arange(len(split))
+        tree["input"][split], tree["cut"][split] = rng.integers(0, 15, len(split)), rng.integers(0, BINS, len(split))
+        tree = np.concatenate([tree, leaves(rng.random(2 * len(split)), len(tree), level + 1)])
+    return tree
+
+
+@pytest.mark.parametrize("size", [0, 1, 1003])
+def test_rows_routed_as_bits_reach_the_leaves_of_a_plain_walk(size):
+    rng = np.random.default_rng(3)
+    trees, bins = [_random_tree(rng, depth) for depth in range(13)], rng.integers(0, BINS, (15, size), np.uint8)
+    outcomes, row_nos, total = split_outcomes(trees, bins), np.arange(size), np.zeros(size)
+    for tree in trees:
+        walked = np.zeros(size, int)
+        for _ in range(12):
+            walked = tree["left"][walked] + (bins[tree["input"][walked], row_nos] > tree["cut"][walked])
+        assert (leaf_numbers(tree, bins, row_nos[::3], outcomes) == walked[::3]).all()
+        total += tree["value"][walked]
+    assert (total_value(trees, bins, np.zeros(size)) == total).all()
