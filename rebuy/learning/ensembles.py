@@ -29,6 +29,7 @@ from rebuy.learning.trees import (
     leaf_numbers,
     leaves,
     pruned,
+    split_outcomes,
     total_value,
     tried_inputs,
 )
@@ -41,6 +42,8 @@ ship_with_tasks(__name__)
 EDGE_SAMPLE_ROWS = 10_000
 # Blocks of about this size suit the CPU caches, and a task holds only so many of them at once.
 BLOCK_ROWS, BLOCKS_HELD = 30_000, 128
+# While a block is in the caches, it is counted for as many of a forest's trees as have this many histogram cells.
+CELLS_HELD = 8_000_000
 # Boosting caches the rows' margins anew after this many rounds, and cuts their lineage after this many.
 CACHE_ROUNDS, CHECKPOINT_ROUNDS = 10, 250
 # The most partitions whose histograms are added up in one place.
@@ -246,22 +249,37 @@ def _bootstrap(draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _class_counts(blocks: Iterable[Block], trees: dict, seed: int, inputs: int, tried: int) -> Iterator[tuple]:
     """Per tree, its bootstrap sample of these rows counted by class, frontier node, tried input and bin."""
+    most_cells = tried * (max(len(frontier(tree)) for tree in trees.values()) + 1) * 2 * BINS
     for held in batched(blocks, BLOCKS_HELD):
-        for tree_no, tree in trees.items():
-            nodes, draw = frontier(tree), _sampler((seed, tree_no))
-            chosen = np.zeros((tried, len(tree)), np.intp)
-            chosen[:, nodes.start :] = tried_inputs(tree, (seed, tree_no), inputs, tried).T
-            counts = np.zeros((tried, (len(nodes) + 1) * 2 * BINS), np.int32)
-            # Rows in the leaves of earlier levels share the first cells, which are left out in the end.
-            first_cells = (np.arange(len(tree)) - nodes.start + 1).clip(0) * 2 * BINS
+        for tree_nos in batched(trees, max(CELLS_HELD // most_cells, 1)):
+            counters = {tree_no: _class_counter(trees[tree_no], (seed, tree_no), inputs, tried) for tree_no in tree_nos}
             for _, bins, bought, hashes, _ in held:
-                row_nos, times = _bootstrap(draw(hashes))
-                leaf = leaf_numbers(tree, bins, row_nos).astype(np.intp, copy=False) if len(tree) > 1 else 0
-                cells = first_cells.take(leaf) + bought.take(row_nos) * BINS
-                for own, starts in zip(counts, chosen * len(bought)):
-                    np.add.at(own, cells + bins.take(starts.take(leaf) + row_nos), times)
-            counts = counts.reshape(tried, -1, 2, BINS)[:, 1:].swapaxes(0, 2)
-            yield tree_no, counts.astype(np.min_scalar_type(int(counts.max())), order="C")
+                outcomes, class_cells = split_outcomes(trees.values(), bins), bought.astype(np.intp) * BINS
+                for _, add_block in counters.values():
+                    add_block(bins, outcomes, class_cells, hashes)
+            for tree_no, (counts, _) in counters.items():
+                counts = counts.reshape(tried, -1, 2, BINS)[:, 1:].swapaxes(0, 2)
+                yield tree_no, counts.astype(np.min_scalar_type(int(counts.max())), order="C")
+
+
+def _class_counter(tree: np.ndarray, seed: Sequence[int], inputs: int, tried: int) -> tuple[np.ndarray, Callable]:
+    """A tree's empty counts by tried input and cell, and a function that adds its sample of a block to them."""
+    nodes, draw = frontier(tree), _sampler(seed)
+    chosen = np.zeros((tried, len(tree)), np.intp)
+    chosen[:, nodes.start :] = tried_inputs(tree, seed, inputs, tried).T
+    counts = np.zeros((tried, (len(nodes) + 1) * 2 * BINS), np.int32)
+    # Rows in the leaves of earlier levels share the first cells, which are left out in the end.
+    first_cells = (np.arange(len(tree)) - nodes.start + 1).clip(0) * 2 * BINS
+
+    def add_block(bins: np.ndarray, outcomes: np.ndarray | None, class_cells: np.ndarray, hashes: np.ndarray) -> None:
+        row_nos, times = _bootstrap(draw(hashes))
+        leaf = leaf_numbers(tree, bins, row_nos, outcomes).astype(np.intp, copy=False) if len(tree) > 1 else 0
+        cells = class_cells.take(row_nos)
+        cells += first_cells.take(leaf)
+        for own, starts in zip(counts, chosen * len(hashes)):
+            np.add.at(own, cells + bins.take(starts.take(leaf) + row_nos), times)
+
+    return counts, add_block
 
 
 def _split_trees(

@@ -239,3 +239,18 @@ def test_rows_routed_as_bits_reach_the_leaves_of_a_plain_walk(size):
         assert (leaf_numbers(tree, bins, row_nos[::3], outcomes) == walked[::3]).all()
         total += tree["value"][walked]
     assert (total_value(trees, bins, np.zeros(size)) == total).all()
+
+
+def test_a_blocks_splits_are_tested_once_for_as_many_trees_as_fit_in_memory(monkeypatch):
+    rng, tested = np.random.default_rng(4), []
+    trees = {tree_no: _random_tree(rng, 6) for tree_no in range(5)}
+    columns = (BINS, (15, 500), "u1"), (2, 500, "u1"), (2**32, 500, "u4")
+    blocks = [(0, *(rng.integers(0, *column) for column in columns), 0) for _ in range(2)]
+    monkeypatch.setattr(ensembles, "split_outcomes", lambda *given: tested.append(1) or split_outcomes(*given))
+    together = dict(ensembles._class_counts(blocks, trees, seed=42, inputs=15, tried=3))
+    assert len(tested) == len(blocks)
+    monkeypatch.setattr(ensembles, "split_outcomes", lambda *_: tested.append(1))
+    monkeypatch.setattr(ensembles, "CELLS_HELD", 1)
+    singly = dict(ensembles._class_counts(blocks, trees, seed=42, inputs=15, tried=3))
+    assert len(tested) == len(blocks) * (1 + len(trees))
+    assert all(np.array_equal(together[tree_no], singly[tree_no]) for tree_no in trees)
