@@ -14,6 +14,7 @@ from rebuy.plans import serving
 from rebuy.plans.workspace import Settings
 from rebuy.queries import features, features_sql, ingest_sql, inputs, models
 from rebuy.schemas import PANEL_KEY
+from rebuy.sources.folders import materialize_counted
 from tests import brute_force
 from tests.brute_force import BalancedLogistic
 from tests.builders import line, rows_of, write_tables
@@ -184,3 +185,10 @@ def test_a_better_challenger_is_promoted_and_an_equal_one_is_not(session, data_d
     assert set(rows_of(serving.serve_forecast(workspace), "selected_threshold")) == {(winner.selected_threshold,)}
     assert serving.retrain_and_promote(workspace).where("is_serving").first().role == "incumbent"
     assert workspace.serving_model.latest_path() == promoted
+
+
+def test_the_experiment_runs_from_workbooks_in_a_session_that_has_observed_metrics(session, data_dir, fitted):
+    materialize_counted(session.range(1))
+    summary, workspace = models.run_experiment(session, data_dir), inputs.workbook_workspace(session, data_dir)
+    assert rows_of(summary, "model") == [(BOOSTING,), (LOGISTIC,), (FOREST,)] and fitted == {Forest(), Boosting()}
+    assert rows_of(summary.where("is_best"), "model") == [(model_name(workspace.final_model.read()),)]
