@@ -25,9 +25,13 @@ EMBARGO = timedelta(days=90)
 
 @pytest.fixture(scope="module")
 def session(spark):
-    """A session of its own, in which the stages share one workspace and small tables take few tasks."""
+    """A session of its own, in which the stages share one workspace and small tables take few tasks.
+
+    It has observed metrics, after which a model that refers to its session can no longer be sent to tasks.
+    """
     own = spark.newSession()
     own.conf.set("spark.sql.shuffle.partitions", "2")
+    materialize_counted(own.range(1))
     return own
 
 
