@@ -196,3 +196,9 @@ def test_the_experiment_runs_from_workbooks_in_a_session_that_has_observed_metri
     summary, workspace = models.run_experiment(session, data_dir), inputs.workbook_workspace(session, data_dir)
     assert rows_of(summary, "model") == [(BOOSTING,), (LOGISTIC,), (FOREST,)] and fitted == {Forest(), Boosting()}
     assert rows_of(summary.where("is_best"), "model") == [(model_name(workspace.final_model.read()),)]
+
+
+def test_the_headlines_cover_all_three_reports(session, data_dir, folds):
+    headlines = to_pandas(models.run_reports(session, data_dir))
+    assert headlines.report.value_counts().to_dict() == {"baseline": 5, "importance": 12, "segment": 4}
+    assert (headlines.figure >= 0).all()
