@@ -254,3 +254,25 @@ def test_a_blocks_splits_are_tested_once_for_as_many_trees_as_fit_in_memory(monk
     singly = dict(ensembles._class_counts(blocks, trees, seed=42, inputs=15, tried=3))
     assert len(tested) == len(blocks) * (1 + len(trees))
     assert all(np.array_equal(together[tree_no], singly[tree_no]) for tree_no in trees)
+
+
+def test_forests_that_grow_side_by_side_share_the_cores_by_their_rows(spark, rows, monkeypatch):
+    panel = rows.withColumn("cutoff_date", F.expr("date_add(date '2024-01-31', int(customer_id % 5))"))
+    tasks, blocks = {}, ensembles._blocks
+
+    def recording(parcels, trainings):
+        tasks[trainings[0].rows] = parcels.rdd.getNumPartitions()
+        return blocks(parcels, trainings)
+
+    monkeypatch.setattr(ensembles, "_blocks", recording)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    backtest(panel, PanelSizes(panel).folds(), [replace(FOREST, trees=1, max_depth=1)])
+    assert tasks == {1200: 2, 2400: 4, 3600: 5, 4800: 7}
+
+
+def test_no_pass_has_to_decompress_the_cached_rows(rows, monkeypatch):
+    levels, persist = [], ensembles.RDD.persist
+    monkeypatch.setattr(ensembles.RDD, "persist", lambda rdd, level: levels.append(level) or persist(rdd, level))
+    monkeypatch.setattr(ensembles, "CACHE_ROUNDS", 1)
+    replace(BOOSTING, trees=2, max_depth=1, partitions=2).fit(rows, [PanelSizes(rows).whole()])
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
