@@ -1,5 +1,6 @@
 """The stages of the experiment: what they store, what they reuse and how they recover."""
 
+import time
 from datetime import date
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from rebuy.plans.panel import load_or_build_panel, refresh_panel, stored_panel
 from rebuy.plans.workspace import MissingSource, NotEnoughHistory, Settings, Workspace
 from rebuy.queries import features, inputs
 from rebuy.schemas import PANEL_KEY
+from rebuy.sources import folders
 from tests import brute_force
 from tests.builders import QUICK_LEARNERS, change, line, rows_of, table
 from tests.compare import assert_same_rows, to_pandas
@@ -239,3 +241,34 @@ def test_a_boosted_winner_is_refitted_in_the_passes_of_its_folds_and_as_if_alone
     saved, alone = workspace.final_model.read().stages[0], modelling.refit_winner(workspace).stages[0]
     assert fitted[1:] == [trainings[-1:]]
     assert all(saved.getOrDefault(part) == alone.getOrDefault(part) for part in ("edges", "nodes"))
+
+
+def test_panel_and_predictions_are_stored_as_gzipped_csv_with_a_header(finished):
+    for output in (finished.panel, finished.predictions):
+        files = Path(output.latest_path().removeprefix("file:")).glob("part-*")
+        stored = pd.concat([pd.read_csv(file, compression="gzip", dtype=str) for file in files])
+        assert list(stored.columns) == output.schema.names and len(stored) == output.read().count() > 0
+
+
+def test_building_the_panel_leaves_no_shuffle_file_scratch_table_or_setting_behind(spark, tmp_path, monkeypatch):
+    scratch = [Path(str(folder)) for folder in spark._jsc.sc().env().blockManager().getLocalDiskDirs()]
+
+    def shuffle_files():
+        return {path for folder in scratch for path in folder.glob("*/shuffle_*.data")}
+
+    def left_behind():
+        # Spark frees the files in the background.
+        deadline = time.monotonic() + 3
+        while shuffle_files() - before and time.monotonic() < deadline:
+            time.sleep(0.05)
+        return shuffle_files() - before
+
+    workspace = workspace_of(spark, tmp_path)
+    calendar = training_calendar(load_or_clean(workspace))
+    midway, write = [], workspace.panel.write
+    monkeypatch.setattr("rebuy.plans.panel.training_calendar", lambda *_: calendar)
+    monkeypatch.setattr(workspace.panel, "write", lambda rows: midway.append(left_behind()) or write(rows))
+    before, settings = shuffle_files(), spark.conf.getAll
+    tables = folders.list_names(spark, folders.scratch_root(spark))
+    assert stored_panel(workspace).collect() and folders.list_names(spark, folders.scratch_root(spark)) == tables
+    assert midway == [set()] and not left_behind() and spark.conf.getAll == settings
