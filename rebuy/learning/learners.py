@@ -69,7 +69,8 @@ class _Trees(Learner):
     """A tree ensemble on unscaled inputs.
 
     ``partitions`` is the most tasks per pass. It defaults to the session's shuffle partitions, or to its
-    cores if it names none. Rows are sampled by their keys, so it has no effect on the trees.
+    cores if it names none, and to more if a task would otherwise hold over ``TASK_ROWS`` rows. Rows are
+    sampled by their keys, so it has no effect on the trees.
     """
 
     seed: int = 42
@@ -106,8 +107,11 @@ class _Trees(Learner):
     def _in_tasks(self, panel: DataFrame, *trainings: TrainingSet, edges: Sequence[Edges] = ()) -> DataFrame:
         """The training rows in as few whole waves of tasks as their number allows."""
         cores = math.ceil(panel.sparkSession.sparkContext.defaultParallelism * self.core_share)
-        waves = sum(training.rows for training in trainings) // (cores * TASK_ROWS) + 1
-        return self._training_rows(panel, *trainings, edges=edges, most_tasks=waves * cores)
+        rows = sum(training.rows for training in trainings)
+        tasks = (rows // (cores * TASK_ROWS) + 1) * cores
+        outgrown = self.partitions is None and rows > shuffle_partitions(panel.sparkSession) * TASK_ROWS
+        learner = replace(self, partitions=tasks) if outgrown else self
+        return learner._training_rows(panel, *trainings, edges=edges, most_tasks=tasks)
 
 
 @dataclass(frozen=True)

@@ -276,3 +276,12 @@ def test_no_pass_has_to_decompress_the_cached_rows(rows, monkeypatch):
     monkeypatch.setattr(ensembles, "CACHE_ROUNDS", 1)
     replace(BOOSTING, trees=2, max_depth=1, partitions=2).fit(rows, [PanelSizes(rows).whole()])
     assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
+
+
+def test_few_shuffle_partitions_do_not_let_a_tasks_rows_grow_with_the_panel(spark, rows, monkeypatch):
+    monkeypatch.setattr("rebuy.learning.learners.TASK_ROWS", 500)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    whole = PanelSizes(rows).whole()
+    held = FOREST._in_tasks(rows, whole).rdd.map(lambda parcel: len(parcel.bought)).glom().map(sum).collect()
+    assert sum(held) == 6000 and max(held) <= 500
+    assert replace(FOREST, partitions=3)._in_tasks(rows, whole).rdd.getNumPartitions() == 3
