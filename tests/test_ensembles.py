@@ -285,3 +285,15 @@ def test_few_shuffle_partitions_do_not_let_a_tasks_rows_grow_with_the_panel(spar
     held = FOREST._in_tasks(rows, whole).rdd.map(lambda parcel: len(parcel.bought)).glom().map(sum).collect()
     assert sum(held) == 6000 and max(held) <= 500
     assert replace(FOREST, partitions=3)._in_tasks(rows, whole).rdd.getNumPartitions() == 3
+
+
+def test_both_ensembles_of_a_holdout_take_the_tasks_that_their_rows_call_for(spark, rows, monkeypatch):
+    learners = [replace(learner, trees=1, max_depth=2) for learner in (FOREST, BOOSTING)]
+    holdout = PanelSizes(rows).folds()[-1:]
+    expected = sorted(backtest(rows, holdout, learners).predictions.collect())
+    cached, blocks = [], ensembles._blocks
+    monkeypatch.setattr(ensembles, "_blocks", lambda *given: cached.append(own := blocks(*given)) or own)
+    monkeypatch.setattr("rebuy.learning.learners.TASK_ROWS", 400)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    assert sorted(backtest(rows, holdout, learners).predictions.collect()) == expected
+    assert [own.getNumPartitions() for own in cached] == [12, 12]
